@@ -58,10 +58,12 @@ def demand_profile_clusters(sales: DataFrame, history: Period, n_clusters: int =
             F.count("*").alias("n_products"), mean_profile.alias("mean_profile")
         )
     )
-    members = assigned.join(F.broadcast(means), "cluster").select(
-        "product_code", "peak_month", "cluster", _distance(F.col("mean_profile")).alias("distance")
-    )
-    return Clustering(members, means)
+    distances = [
+        F.when(F.col("cluster") == row.cluster, _distance(row.mean_profile))
+        for row in means.collect()
+    ]
+    members = assigned.withColumn("distance", F.coalesce(*distances, F.lit(0.0)))
+    return Clustering(members.drop("profile"), means)
 
 
 def _centres(profiles: DataFrame, n_clusters: int) -> list[list[float]]:
@@ -77,7 +79,8 @@ def _centres(profiles: DataFrame, n_clusters: int) -> list[list[float]]:
         .sortWithinPartitions("product_code")
         .select(array_to_vector("profile").alias("features"))
     )
-    model = KMeans(k=n_clusters, seed=SEED, maxIter=100).fit(points)
+    # Unlike the default solver, this one copes with fewer distinct profiles than clusters.
+    model = KMeans(k=n_clusters, seed=SEED, maxIter=100, solver="row").fit(points)
     centres = [centre.round(12).tolist() for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: (centre.index(max(centre)), centre))
 
@@ -85,10 +88,10 @@ def _centres(profiles: DataFrame, n_clusters: int) -> list[list[float]]:
 def _nearest(centres: list[list[float]]) -> Column:
     if not centres:
         return F.lit(0)
-    distances = F.array(*(_distance(F.lit(centre)) for centre in centres))
+    distances = F.array(*(_distance(centre) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
+def _distance(centre: list[float]) -> Column:
+    squares = F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) * (a - b))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -2,8 +2,9 @@
 
 Names only nominate pairs, since sister products are named alike too. Each pair is then compared
 on name, brand, price and sales timeline, and a Fellegi-Sunter model learns without labels how
-those comparisons turn out for true duplicates and for look-alikes. The codes themselves are
-never evidence, which leaves codes that merely lost their leading zeros as an honest test.
+those comparisons turn out for true duplicates and for look-alikes. It is anchored by pairs that
+are one product for certain: each product's earlier prices against its later ones. The codes
+themselves are never evidence, which leaves codes that lost their leading zeros as a fair test.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from stocklens.functions.dates import in_period
 from stocklens.functions.numbers import parse_price
 from stocklens.functions.text import normal_name
 from stocklens.operators.joins import lookup, outer_merge, stack
-from stocklens.operators.sales import during
 from stocklens.operators.similarity import close_texts
 from stocklens.scratch import checkpoint
 from stocklens.settings import PRODUCT, Period
@@ -44,19 +45,26 @@ Chances = Mapping[str, Mapping[str, tuple[float, float]]]
 def duplicate_product_matching(
     sources: Sources, history: Period, min_probability: float = 0.5
 ) -> DataFrame:
-    """Proposed merges of a ``duplicate_code`` into a better-selling ``keep_code``, with evidence."""
+    """Proposals to merge a ``duplicate_code`` into a better-selling ``keep_code``, and why."""
     descriptions = checkpoint(_descriptions(sources))
     products = checkpoint(_profiles(descriptions, sources.sales, history))
     pairs = checkpoint(_compare(checkpoint(_nominate(descriptions, products)), products))
     # One row per combination of outcomes, however many pairs there are.
     patterns = pairs.groupBy(*FIRST_GUESS).count().collect()
-    scored = pairs.withColumn("probability", _probability(*fit_linkage(patterns)))
+    drift = _price_match(F.col("price_drift")).alias("price_match")
+    certain = products.groupBy(drift).count().collect()
+    scored = pairs.withColumn("probability", _probability(*fit_linkage(patterns, certain)))
     return scored.where(F.col("probability") >= min_probability)
 
 
-def fit_linkage(patterns: Sequence[Row]) -> tuple[float, Chances]:
-    """Expectation-maximisation: the odds of a duplicate and each outcome's chance per class."""
+def fit_linkage(patterns: Sequence[Row], certain: Sequence[Row]) -> tuple[float, Chances]:
+    """Expectation-maximisation: the odds of a duplicate and each outcome's chance per class.
+
+    Both arguments hold comparison outcomes with a ``count``: ``patterns`` for the unlabelled
+    pairs and ``certain`` for known duplicates.
+    """
     odds, chances = 1.0, FIRST_GUESS
+    known = [(pattern, (pattern["count"], 0)) for pattern in certain]
     for _ in range(EM_PASSES):
         expected = []
         for pattern in patterns:
@@ -66,16 +74,18 @@ def fit_linkage(patterns: Sequence[Row]) -> tuple[float, Chances]:
             expected.append((pattern, (duplicates, pattern["count"] - duplicates)))
         n_duplicates, n_others = (math.fsum(n[side] for _, n in expected) for side in (0, 1))
         odds = (n_duplicates + PRIOR_PAIRS) / (n_others + PRIOR_PAIRS)
-        chances = {name: _outcome_chances(name, expected) for name in FIRST_GUESS}
+        chances = {name: _outcome_chances(name, expected + known) for name in FIRST_GUESS}
     return odds, chances
 
 
 def _outcome_chances(
     name: str, expected: Sequence[tuple[Row, tuple[float, float]]]
 ) -> dict[str, tuple[float, float]]:
+    seen = [(pattern[name], n) for pattern, n in expected if pattern.asDict().get(name)]
+
     def chance(outcome: str, side: int) -> float:
-        hits = math.fsum(n[side] for pattern, n in expected if pattern[name] == outcome)
-        compared = math.fsum(n[side] for pattern, n in expected if pattern[name])
+        hits = math.fsum(n[side] for found, n in seen if found == outcome)
+        compared = math.fsum(n[side] for _, n in seen)
         return (hits + PRIOR_PAIRS * FIRST_GUESS[name][outcome][side]) / (compared + PRIOR_PAIRS)
 
     return {outcome: (chance(outcome, 0), chance(outcome, 1)) for outcome in FIRST_GUESS[name]}
@@ -102,14 +112,18 @@ def _descriptions(sources: Sources) -> DataFrame:
 def _profiles(descriptions: DataFrame, sales: DataFrame, history: Period) -> DataFrame:
     commonest = F.max(F.when(F.col("brand").isNotNull(), F.struct("count", "brand")))
     brands = descriptions.groupBy("product_code").agg(F.lower(commonest["brand"]).alias("brand"))
+    # Dates outside the history include mistyped years, which would stretch a product's life.
+    day = F.when(in_period(F.col("invoice_date"), history), F.col("invoice_date"))
+    early, price = day < history.months[history.length // 2], F.col("log_price")
     trade = (
-        during(sales, history)
+        sales.withColumn("log_price", F.log(parse_price(F.col("unit_price"))))
         .groupBy("product_code")
         .agg(
             F.count("*").alias("n_sales"),
-            F.min("invoice_date").alias("first_sale"),
-            F.max("invoice_date").alias("last_sale"),
-            F.avg(F.log(parse_price(F.col("unit_price")))).alias("log_price"),
+            F.min(day).alias("first_sale"),
+            F.max(day).alias("last_sale"),
+            F.avg(price).alias("log_price"),
+            (F.avg(F.when(early, price)) - F.avg(F.when(~early, price))).alias("price_drift"),
         )
     )
     return outer_merge([brands, trade], PRODUCT).fillna({"n_sales": 0})
@@ -133,8 +147,8 @@ def _nominate(descriptions: DataFrame, products: DataFrame) -> DataFrame:
     members = named.select("product", F.explode(blocks).alias("block"))
     leaders = members.groupBy("block").agg(F.min("product").alias("leader"))
     alike = lookup(members, leaders, ["block"], "product").select("product", "leader", F.lit(0))
-    texts = named.groupBy("name").agg(F.struct(F.min("product").alias("product"), F.xxhash64("name")))
-    close = close_texts(checkpoint(texts.toDF("text", "id")))
+    name_id = F.struct(F.min("product").alias("product"), F.xxhash64("name"))
+    close = close_texts(checkpoint(named.groupBy("name").agg(name_id).toDF("text", "id")))
     pairs = alike.union(close.select("id_a.product", "id_b.product", "distance"))
     return (
         pairs.toDF("a", "b", "distance")
@@ -153,7 +167,6 @@ def _compare(pairs: DataFrame, products: DataFrame) -> DataFrame:
         side = products.select(F.col("product_code").alias(f"{own}_code"), F.struct("*").alias(own))
         pairs = lookup(pairs, side, [f"{own}_code"], f"{other}_code")
     minor, major = F.col("duplicate"), F.col("keep")
-    price_gap = F.abs(minor.log_price - major.log_price)
     overlap_days = F.datediff(
         F.least(minor.last_sale, major.last_sale), F.greatest(minor.first_sale, major.first_sale)
     )
@@ -164,12 +177,7 @@ def _compare(pairs: DataFrame, products: DataFrame) -> DataFrame:
     timeline = (
         F.when(within_span & (minor.n_sales <= major.n_sales * STRAY_SHARE), "stray")
         .when(~within_span & (F.abs(overlap_days) <= HANDOVER_DAYS), "handover")
-        .when(minor.n_sales > 0, "parallel")
-    )
-    price_match = (
-        F.when(price_gap <= SAME_PRICE, "same")
-        .when(price_gap <= NEAR_PRICE, "near")
-        .when(price_gap > NEAR_PRICE, "different")
+        .when(within_span.isNotNull(), "parallel")
     )
     same_brand = minor.brand == major.brand
     return pairs.select(
@@ -177,6 +185,15 @@ def _compare(pairs: DataFrame, products: DataFrame) -> DataFrame:
         "keep_code",
         F.when(F.col("distance") == 0, "same").otherwise("close").alias("name_match"),
         F.when(same_brand, "same").when(~same_brand, "different").alias("brand_match"),
-        price_match.alias("price_match"),
+        _price_match(minor.log_price - major.log_price).alias("price_match"),
         timeline.alias("timeline"),
     )
+
+
+def _price_match(log_ratio: Column) -> Column:
+    gap = F.abs(log_ratio)
+    return (
+        F.when(gap <= SAME_PRICE, "same")
+        .when(gap <= NEAR_PRICE, "near")
+        .when(gap > NEAR_PRICE, "different")
+    )

@@ -67,9 +67,8 @@ def source_audit(lines: DataFrame, folders: DataFrame, settings: Settings) -> Da
         lines.withColumn("day", day),
         *(F.count_if(checked & test).alias(name) for name, test in value_counts.items()),
     )
-    expected = (
-        folders.select("folder").distinct().withColumn("source", F.explode(F.lit(list(ALL_SOURCES))))
-    )
+    each_source = F.explode(F.lit(list(ALL_SOURCES)))
+    expected = folders.select("folder").distinct().withColumn("source", each_source)
     return expected.join(files, ["folder", "source"], "left").fillna(0).fillna({"state": "absent"})
 
 

@@ -75,7 +75,8 @@ def incoming_quantity_plan(
         F.sum(pending).alias("on_order_qty"),
         sum_where(F.col("in_transit"), pending).alias("transit_qty"),
     )
-    products = _per_product(product_demand(sales, settings.window), first_stock_rows(stock), ordered)
+    demand = product_demand(sales, settings.window)
+    products = _per_product(demand, first_stock_rows(stock), ordered)
     return buy_advice(stock_position(products, F.col("transit_qty")), settings).select(
         "product_code",
         "available_qty",

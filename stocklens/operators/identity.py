@@ -77,7 +77,7 @@ def product_identity_groups(sources: Sources, window: Period) -> DataFrame:
     """Group codes that chains of shared names connect, with each group's size and window units."""
     described = ["product_code", "product_name"]
     sold = sources.sales.groupBy(*described).agg(units_in(window).alias("qty"))
-    others = stack(rows.select(*described) for rows in (sources.stock, sources.orders, sources.lots))
+    others = stack([sources.stock, sources.orders, sources.lots]).select(*described)
     names = checkpoint(
         stack([sold, others.distinct()])
         .groupBy("product_code", normal_name(F.col("product_name")).alias("name"))
@@ -87,7 +87,8 @@ def product_identity_groups(sources: Sources, window: Period) -> DataFrame:
     members = checkpoint(
         stack([names, roots])
         .groupBy("product_code")
-        .agg(F.coalesce(F.max("root"), "product_code").alias("group_code"), F.sum("qty").alias("qty"))
+        .agg(F.max("root").alias("root"), F.sum("qty").alias("qty"))
+        .select("product_code", F.coalesce("root", "product_code").alias("group_code"), "qty")
     )
     groups = members.groupBy("group_code").agg(
         F.count("*").alias("group_size"), F.sum("qty").alias("group_qty")

@@ -34,7 +34,8 @@ class MonthlySalesTable:
         if self._table.has_label(label):
             log.info("delivery %d is already in %s", delivery, self._table.path)
             return False
-        touched = monthly_sales(sales).alias("new").join(self.read().alias("old"), self.KEYS, "left")
+        new, old = monthly_sales(sales).alias("new"), self.read().alias("old")
+        touched = new.join(old, self.KEYS, "left")
         sums = [
             (F.col(f"new.{name}") + F.coalesce(f"old.{name}", F.lit(0))).alias(name)
             for name in ("qty", "n_lines")

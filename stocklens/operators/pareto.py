@@ -73,5 +73,5 @@ def with_class(
     rows: DataFrame, name: str, measure: str, limits: AbcLimits, tiebreak: Tiebreak = PRODUCT
 ) -> DataFrame:
     """Add only the class that a ranking by ``measure`` gives each row."""
-    ranked = cumulative_share(rows, measure, tiebreak)
-    return ranked.select(*rows.columns, classify_share(F.col("cumulative_share"), limits).alias(name))
+    letter = classify_share(F.col("cumulative_share"), limits)
+    return cumulative_share(rows, measure, tiebreak).select(*rows.columns, letter.alias(name))

@@ -41,7 +41,8 @@ def brand_from_sales(sales: DataFrame, window: Period, keys: Sequence[str] = PRO
         (F.sum("n_sales").over(product) > 0).alias("has_sale"),
         *(F.sum(month).over(product).alias(month) for month in month_columns(window)),
     )
-    return totals.where(F.col("sales_brand").isNotNull() | (F.col("n_brands") == 0)).drop("n_brands")
+    branded_or_only_row = F.col("sales_brand").isNotNull() | (F.col("n_brands") == 0)
+    return totals.where(branded_or_only_row).drop("n_brands")
 
 
 def brand_from_stock(

@@ -73,7 +73,8 @@ def candidate_pairs(texts: DataFrame, bucket_size: int) -> DataFrame:
 
 def _refile(entries: DataFrame) -> DataFrame:
     """Move entries to finer buckets, named by the kept segments; ``text`` becomes the rest."""
-    cuts = [(*pair, *change) for pair in combinations(range(SEGMENTS), 2) for change in _LENGTH_CHANGES]
+    left_out = combinations(range(SEGMENTS), 2)
+    cuts = [[*segments, *changes] for segments in left_out for changes in _LENGTH_CHANGES]
     first, second, first_change, second_change = (F.col("cut")[index] for index in range(4))
     text, length = F.col("text"), F.col("anchor_length")
 
@@ -89,7 +90,7 @@ def _refile(entries: DataFrame) -> DataFrame:
     fits = (first_change + second_change == F.length(text) - length) & (a <= b) & (c <= d)
     kept = [between(F.lit(0), a), between(b, c), between(d, F.length(text))]
     return (
-        entries.withColumn("cut", F.explode(F.lit([list(cut) for cut in cuts])))
+        entries.withColumn("cut", F.explode(F.lit(cuts)))
         .where(fits)
         .select(
             "id",

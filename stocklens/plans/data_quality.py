@@ -22,8 +22,8 @@ def flag_value_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every spelling of the status, transit and inactive flags, and how it is read."""
-    tables = Tables(spark, data_dir, settings)
-    return quality.flag_value_profile(tables.raw("purchase_order_lines"), tables.raw("stock_levels"))
+    raw = read_sources(spark, data_dir)
+    return quality.flag_value_profile(raw.orders, raw.stock)
 
 
 def decimal_comma_sales(

@@ -72,7 +72,8 @@ def branch_reports(
     """Write one report per branch folder, and record the folders that were skipped and why."""
     files, outputs = _files(spark, data_dir, settings), Outputs(spark, output_dir)
     lines = stage_for_report(file_table.scan_export(files))
-    gate = outputs.save("folder_gate", audit.report_gate(audit.source_audit(lines, files, settings)))
+    findings = audit.source_audit(lines, files, settings)
+    gate = outputs.save("folder_gate", audit.report_gate(findings))
     outputs.set_aside("skipped_folders", gate.where("NOT can_report").select("folder", "reason"))
     sources = cleaning.clean_sources(split_sources(lines), settings)
     reports = report.branch_reports(sources, gate, settings)

@@ -70,7 +70,8 @@ def brand_from_name_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Brands predicted from product names, to fill missing brands and question doubtful ones."""
-    names, outputs = stock_names(Tables(spark, data_dir, settings).stock), Outputs(spark, output_dir)
+    names = stock_names(Tables(spark, data_dir, settings).stock)
+    outputs = Outputs(spark, output_dir)
     predictions = outputs.save("brand_predictions", brands.brand_from_name_model(names))
     outputs.report_quality("brand_accuracy", brands.brand_accuracy(predictions))
     return predictions

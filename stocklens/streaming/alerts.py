@@ -85,7 +85,7 @@ def draw_down(lines: DataFrame, balances: DataFrame, settings: Settings) -> Data
     return after_each_sale.groupBy("product_code").agg(
         (F.max("opening") - F.sum("quantity")).alias("balance"),
         F.max("total_qty").alias("total_qty"),
-        *((F.max(f"{a}_armed") & first.isNull()).alias(f"{a}_armed") for a, first in firsts.items()),
+        *((F.max(f"{a}_armed") & firsts[a].isNull()).alias(f"{a}_armed") for a in ALERTS),
         *(first.alias(alert) for alert, first in firsts.items()),
     )
 

@@ -8,10 +8,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stocklens.settings import Settings
@@ -94,6 +96,13 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_once(owner: type, method: str) -> Iterator[None]:
+    """Expect the block to die at the given method, as if its process were killed there."""
+    with patch.object(owner, method, side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
@@ -125,3 +134,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     columns, rows = run_sql(statement, data_dir)
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
