@@ -12,19 +12,25 @@ WHITE_SPACE = (
 )
 
 
+def _starts_plainly(text: Column) -> Column:
+    """A byte comparison that clears nearly all values far faster than trimming them would."""
+    return (text >= "!") & (text < "~")
+
+
 def strip(text: Column) -> Column:
     """The text without white space at either end."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    unpadded = _starts_plainly(text) & _starts_plainly(F.substring(text, -1, 1))
+    return F.when(unpadded, text).otherwise(F.trim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_to_null(text: Column) -> Column:
     """The stripped text, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    return F.when(has_text(text), strip(text))
 
 
 def has_text(text: Column) -> Column:
     """True if the value holds anything but white space; never null."""
-    return text.isNotNull() & (F.ltrim(text, F.lit(WHITE_SPACE)) != "")
+    return text.isNotNull() & (_starts_plainly(text) | (F.ltrim(text, F.lit(WHITE_SPACE)) != ""))
 
 
 def normal_code(text: Column) -> Column:

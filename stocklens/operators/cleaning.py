@@ -33,9 +33,15 @@ def clean_quantities(rows: DataFrame, name: str, decimal_comma: bool = False) ->
 
 
 def clean_invoice_dates(lines: DataFrame) -> DataFrame:
-    """Type ``invoice_date`` and add its ``month``; both are null where the text is invalid."""
-    dated = lines.withColumn("invoice_date", once(long_date(F.col("invoice_date"))))
-    return dated.withColumn("month", F.trunc("invoice_date", "month"))
+    """Type ``invoice_date`` and add its ``month``; both are null where the text is invalid.
+
+    The text stays as ``date_text``, as only a filter on that can reach the file scan.
+    """
+    return (
+        lines.withColumnRenamed("invoice_date", "date_text")
+        .withColumn("invoice_date", once(long_date(F.col("date_text"))))
+        .withColumn("month", F.trunc("invoice_date", "month"))
+    )
 
 
 def clean_purchase_dates(lots: DataFrame, long_years: bool = False) -> DataFrame:

@@ -7,6 +7,8 @@ combined before they are shuffled and a best seller costs no more than any other
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +26,10 @@ def dated(lines: DataFrame) -> DataFrame:
 
 
 def during(lines: DataFrame, period: Period) -> DataFrame:
-    """The sales of a period."""
-    return lines.where(in_period(F.col("invoice_date"), period))
+    """The sales of a period. Other years are dropped in the scan, before any value is parsed."""
+    years = range(period.first.year, period.last.year + 1)
+    right_year = reduce(or_, (F.col("date_text").endswith(f"/{year}") for year in years))
+    return lines.where(right_year & in_period(F.col("invoice_date"), period))
 
 
 def month_column(month: date) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from stocklens.plans import classes, inventory, reports, steps
@@ -75,7 +77,7 @@ def test_insufficient_tables_give_no_report(spark, tmp_path, caplog, line, stock
 def test_the_report_reads_four_sales_columns_once_and_only_open_orders(spark):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(steps.replenishment_table(spark, sample_dir("sf0.001")))
-    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    scans = re.findall(r"FileScan.*?ReadSchema: \S+", plan, re.DOTALL)
     (sales_scan,) = [scan for scan in scans if "invoice_date" in scan or "quantity" in scan]
     assert "<product_code:string,brand:string,quantity:string,invoice_date:string>" in sales_scan
     assert {"In(status" in scan for scan in scans if "status" in scan} == {True}
