@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.operators.joins import find_skew, salted_join
-from stocklens.scratch import checkpoint
+from stocklens.scratch import checkpoint, materialize
 
 # A word that every name has. It votes for the commonest brand when no other word knows better.
 _ANY_NAME = ""
@@ -20,8 +20,8 @@ _ANY_NAME = ""
 def brand_from_name_model(names: DataFrame) -> DataFrame:
     """Predict a brand, with a confidence, for each row of ``identity.stock_names``."""
     words = F.array_union(F.split("name", " "), F.lit([_ANY_NAME]))
-    uses = checkpoint(names).select("product_code", "brand", F.explode(words).alias("word"))
-    vocabulary = checkpoint(_vocabulary(uses))
+    uses = materialize(names.select("product_code", "brand", F.explode(words).alias("word")))
+    vocabulary = materialize(_vocabulary(uses))
     skew = find_skew(vocabulary, ["word"], "product_code", weight="n_uses")
 
     brand = F.col("brand")
@@ -36,7 +36,7 @@ def brand_from_name_model(names: DataFrame) -> DataFrame:
     # The added 1 keeps a word seen only once from being certain.
     purity = leader.n / (F.col("n_branded") - brand.isNotNull().cast("int") + 1)
     support = (
-        salted_join(uses, vocabulary, ["word"], "inner", left_skew=skew)
+        salted_join(uses, vocabulary, ["word"], "left", left_skew=skew)
         .withColumn("leader", F.array_max(without_own))
         .groupBy("product_code", "brand", F.when(leader.n > 0, leader.brand).alias("candidate"))
         .agg(F.coalesce(F.max(purity), F.lit(0.0)).alias("purity"), F.count("*").alias("n_votes"))

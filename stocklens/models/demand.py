@@ -8,21 +8,24 @@ slip in a quantity does not drag the forecast along.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.functions.evaluation import once
 from stocklens.functions.numbers import at_least_zero
 from stocklens.models.linear import fit_score
 from stocklens.operators.sales import demand_series, during
-from stocklens.scratch import checkpoint
+from stocklens.scratch import checkpoint, materialize
 from stocklens.settings import Period
 
 # Months of sales behind one forecast, and past seasons replayed as training examples.
 LOOKBACK = 24
 TRAINING_ORIGINS = 4
 REWEIGHTING_PASSES = 3
+MONTH_ANGLE = 2 * math.pi / 12
 FEATURES = ("mean_level", "typical_level", "last_month", "seasonal_swing", "year_before")
 
 
@@ -37,7 +40,7 @@ def demand_forecast_model(sales: DataFrame, held_out: Period) -> DataFrame:
     span = Period.ending(held_out.last, LOOKBACK + (TRAINING_ORIGINS + 1) * horizon)
     series = checkpoint(demand_series(during(sales, span), span, gap=None))
     offsets = [origin * horizon for origin in range(TRAINING_ORIGINS + 1)]
-    forecast = _fit(checkpoint(_examples(series, offsets[:-1], horizon).drop("product_code")))
+    forecast = _fit(materialize(_examples(series, offsets[:-1], horizon).drop("product_code")))
     return _examples(series, offsets[-1:], horizon).select(
         "product_code",
         F.add_months(F.lit(held_out.first), "ahead").alias("month"),
@@ -74,42 +77,63 @@ def _fit(examples: DataFrame) -> Column:
 
 def _examples(series: DataFrame, offsets: list[int], horizon: int) -> DataFrame:
     """A row for each lookback that starts at one of the ``offsets`` and each month after it."""
-    lookbacks = (
-        series.withColumn("offset", F.explode(F.lit(offsets)))
-        .withColumn("units", F.slice("units", F.col("offset") + 1, LOOKBACK + horizon))
-        .withColumn("last_year", F.array_compact(F.slice("units", LOOKBACK - 11, 12)))
-        .where(F.size("last_year") > 0)
-        .select(
-            "product_code",
-            (at_least_zero(_total(F.col("last_year"))) / 12).alias("baseline_qty"),
-            F.transform("units", at_least_zero).alias("units"),
-        )
-    )
     ahead = F.col("ahead")
-    past, year = F.slice("units", 1, LOOKBACK), F.slice("units", LOOKBACK - 11, 12)
-    # Products stop, so every level is discounted by how many of the last three months sold.
-    still_selling = _share_positive(F.slice("units", LOOKBACK - 2, 3))
-    typical = _total(F.slice(F.sort_array(year), 4, 6)) / 6 * still_selling
+    angle = ahead * MONTH_ANGLE
+    # From -1 to 1: how much of the past demand fell near the target's month of the year.
+    season = F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle)
     same_season = F.sort_array(F.slice("units", ahead + LOOKBACK - 12, 3))[1]
+    levels = {
+        "mean_level": F.col("mean"),
+        "typical_level": F.col("typical"),
+        "seasonal_swing": F.col("typical") * season * F.col("regularity"),
+        "year_before": same_season,
+    }
+    lookbacks = _describe(_lookbacks(series, offsets, horizon))
     return lookbacks.withColumn("ahead", F.explode(F.lit(list(range(horizon))))).select(
         "product_code",
         "ahead",
         "baseline_qty",
         F.get("units", ahead + LOOKBACK).alias("actual_qty"),
-        (_total(year) / 12 * still_selling).alias("mean_level"),
-        typical.alias("typical_level"),
         F.get("units", LOOKBACK - 1).alias("last_month"),
-        (typical * _season(past, ahead) * _share_positive(past)).alias("seasonal_swing"),
-        (same_season * still_selling).alias("year_before"),
+        # Products stop, so every level is discounted by how many of the last three months sold.
+        *((level * F.col("still_selling")).alias(name) for name, level in levels.items()),
+    )
+
+
+def _lookbacks(series: DataFrame, offsets: list[int], horizon: int) -> DataFrame:
+    """Stretches of the series, each a lookback and its horizon, that end a year with a sale."""
+    return (
+        series.withColumn("offset", F.explode(F.lit(offsets)))
+        .withColumn("units", F.slice("units", F.col("offset") + 1, LOOKBACK + horizon))
+        .withColumn("last_year", once(F.array_compact(F.slice("units", LOOKBACK - 11, 12))))
+        .where(F.size("last_year") > 0)
+        .select(
+            "product_code",
+            (at_least_zero(_total(F.col("last_year"))) / 12).alias("baseline_qty"),
+            F.transform("units", at_least_zero).alias("units"),
+        )
     )
 
 
-def _season(past: Column, ahead: Column) -> Column:
-    """From -1 to 1, how much of the past demand fell near the target's month of the year."""
-    aligned = F.transform(
-        past, lambda units, month: F.sqrt(units) * F.cos((month - ahead) * (math.pi / 6))
+def _describe(lookbacks: DataFrame) -> DataFrame:
+    """Level, regularity and yearly cycle of each lookback; square roots mute its spikes."""
+    past, year = F.slice("units", 1, LOOKBACK), F.slice("units", LOOKBACK - 11, 12)
+    middle_half = F.slice(F.sort_array(year), 4, 6)
+
+    def cycle(wave: Callable[[Column], Column]) -> Column:
+        waves = F.transform("roots", lambda root, month: root * wave(month * MONTH_ANGLE))
+        return _total(waves) / F.greatest(_total(F.col("roots")), F.lit(1.0))
+
+    return lookbacks.withColumn("roots", F.transform(past, F.sqrt)).withColumns(
+        {
+            "mean": _total(year) / 12,
+            "typical": _total(middle_half) / 6,
+            "regularity": _share_positive(past),
+            "still_selling": _share_positive(F.slice("units", LOOKBACK - 2, 3)),
+            "cosine": cycle(F.cos),
+            "sine": cycle(F.sin),
+        }
     )
-    return _total(aligned) / F.greatest(_total(F.transform(past, F.sqrt)), F.lit(1.0))
 
 
 def _total(values: Column) -> Column:

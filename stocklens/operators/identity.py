@@ -13,6 +13,7 @@ from stocklens.operators.similarity import close_texts
 from stocklens.scratch import checkpoint
 from stocklens.settings import Period
 from stocklens.sources.tables import Sources
+from stocklens.tuning import shuffle_partitions
 
 
 def stock_names(stock: DataFrame) -> DataFrame:
@@ -35,20 +36,15 @@ def similar_product_names(stock: DataFrame) -> DataFrame:
     names = checkpoint(
         products.groupBy("name").agg(F.min("product_code").alias("id"), F.count("*").alias("n"))
     )
-    bearers = checkpoint(
-        salted_join(
-            products, names, ["name"], "inner", find_skew(names, ["name"], "product_code", "n")
-        ).select("id", "product_code")
-    )
-    shared = names.where(F.col("n") > 1).select(
-        F.col("id").alias("id_a"), F.col("id").alias("id_b"), F.lit(0).alias("distance")
-    )
-    pairs = shared.unionByName(close_texts(names.select("id", F.col("name").alias("text"))))
-    for side, row_id in (("a", "id_b"), ("b", "code_a")):
-        pairs, key = checkpoint(pairs), [f"id_{side}"]
-        codes = bearers.toDF(f"id_{side}", f"code_{side}")
+    close = close_texts(names.select("id", F.col("name").alias("text")))
+    shared = names.where(F.col("n") > 1).select("name", "name", F.lit(0))
+    pairs = close.select("text_a", "text_b", "distance").union(shared)
+    for side, row_id in (("a", "text_b"), ("b", "code_a")):
+        # Few rows can give very many here, so they are spread whatever their size.
+        pairs = checkpoint(pairs.repartition(shuffle_partitions(stock.sparkSession), row_id))
+        key, codes = [f"text_{side}"], products.toDF(f"code_{side}", f"text_{side}")
         skews = find_skew(pairs, key, row_id), find_skew(codes, key, f"code_{side}")
-        pairs = salted_join(pairs, codes, key, "inner", *skews)
+        pairs = salted_join(pairs, codes, key, "left", *skews)
     return pairs.where((F.col("distance") > 0) | (F.col("code_a") < F.col("code_b"))).select(
         F.least("code_a", "code_b").alias("code_a"),
         F.greatest("code_a", "code_b").alias("code_b"),

@@ -3,18 +3,32 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.functions.flags import is_true
 from stocklens.operators.sales import monthly_sales
+from stocklens.scratch import checkpoint
 from stocklens.settings import PRODUCT
 from stocklens.sinks.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
 
+def add_to_totals(added: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that ``added`` touches or creates, with its amounts added to them."""
+    amounts = [name for name in added.columns if name not in keys]
+    sums = {name: F.col("added")[name] + F.coalesce(name, F.lit(0)) for name in amounts}
+    return (
+        added.select(*keys, F.struct(*amounts).alias("added"))
+        .join(stored, list(keys), "left")
+        .withColumns(sums)
+        .select(*stored.columns)
+    )
+
+
 class MonthlySalesTable:
     """Units per product and month, built up from numbered deliveries of invoice lines."""
 
@@ -34,14 +48,12 @@ class MonthlySalesTable:
         if self._table.has_label(label):
             log.info("delivery %d is already in %s", delivery, self._table.path)
             return False
-        new, old = monthly_sales(sales).alias("new"), self.read().alias("old")
-        touched = new.join(old, self.KEYS, "left")
-        sums = [
-            (F.col(f"new.{name}") + F.coalesce(f"old.{name}", F.lit(0))).alias(name)
-            for name in ("qty", "n_lines")
-        ]
-        latest = F.greatest("last_delivery", F.lit(delivery)).alias("last_delivery")
-        self._table.upsert(touched.select(*self.KEYS, *sums, latest), label)
+        added = checkpoint(monthly_sales(sales))
+        # Stored files are sorted by month, so the months that a delivery misses are not read.
+        months = [row.month for row in added.select("month").distinct().collect()]
+        touched = add_to_totals(added, self.read().where(F.col("month").isin(months)), self.KEYS)
+        stamped = touched.withColumn("last_delivery", F.greatest("last_delivery", F.lit(delivery)))
+        self._table.upsert(stamped.sortWithinPartitions("month"), label)
         return True
 
     def read(self) -> DataFrame:

@@ -11,11 +11,13 @@ remainders, which halve each time, until every bucket is small. No candidate is
 
 from __future__ import annotations
 
+import json
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.functions.evaluation import once
 from stocklens.operators.joins import find_skew, lookup, salted_join, stack
 from stocklens.scratch import materialize
 
@@ -28,7 +30,7 @@ _LENGTH_CHANGES = ((0, 0), (-1, 1), (-1, 0), (0, -1), (-1, -1), (-2, 0), (0, -2)
 
 
 def close_texts(texts: DataFrame, bucket_size: int = 32) -> DataFrame:
-    """``id_a``, ``id_b`` and ``distance`` for all texts at most two edits apart, once per pair.
+    """Each pair of texts at most two edits apart: ``id_`` and ``text_`` a and b, ``distance``.
 
     Args:
         texts: Distinct values of ``text``, each with a unique ``id``. It is read several times.
@@ -39,7 +41,7 @@ def close_texts(texts: DataFrame, bucket_size: int = 32) -> DataFrame:
         side = texts.select(F.col("id").alias(f"id_{own}"), F.col("text").alias(f"text_{own}"))
         pairs = lookup(pairs, side, [f"id_{own}"], f"id_{other}")
     distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
-    return pairs.select("id_a", "id_b", distance.alias("distance")).where(F.col("distance") >= 0)
+    return pairs.withColumn("distance", once(distance)).where(F.col("distance") >= 0)
 
 
 def candidate_pairs(texts: DataFrame, bucket_size: int) -> DataFrame:
@@ -74,7 +76,7 @@ def candidate_pairs(texts: DataFrame, bucket_size: int) -> DataFrame:
 def _refile(entries: DataFrame) -> DataFrame:
     """Move entries to finer buckets, named by the kept segments; ``text`` becomes the rest."""
     left_out = combinations(range(SEGMENTS), 2)
-    cuts = [[*segments, *changes] for segments in left_out for changes in _LENGTH_CHANGES]
+    cuts = json.dumps([pair + changes for pair in left_out for changes in _LENGTH_CHANGES])
     first, second, first_change, second_change = (F.col("cut")[index] for index in range(4))
     text, length = F.col("text"), F.col("anchor_length")
 
@@ -90,7 +92,7 @@ def _refile(entries: DataFrame) -> DataFrame:
     fits = (first_change + second_change == F.length(text) - length) & (a <= b) & (c <= d)
     kept = [between(F.lit(0), a), between(b, c), between(d, F.length(text))]
     return (
-        entries.withColumn("cut", F.explode(F.lit(cuts)))
+        entries.withColumn("cut", F.explode(F.from_json(F.lit(cuts), "array<array<int>>")))
         .where(fits)
         .select(
             "id",

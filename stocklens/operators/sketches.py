@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.text import has_text
@@ -49,13 +49,20 @@ def approx_line_quantity_quantiles(sales: DataFrame, window: Period) -> DataFram
     """The median, 90th and 99th percentile of each product's positive line quantities."""
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("quantity", list(levels.values()), QUANTILE_ACCURACY)
+    largest = F.max("quantity")
+
+    def estimate(index: int) -> Column:
+        # The sketch holds doubles, which blur a keying slip of sixteen digits or more.
+        is_largest = quantiles[index].cast("double") == largest.cast("double")
+        return F.when(is_largest, largest).otherwise(quantiles[index])
+
     return (
         during(sales, window)
         .where(F.col("quantity") > 0)
         .groupBy("product_code")
         .agg(
             F.count("*").alias("n_lines"),
-            *(quantiles[index].alias(name) for index, name in enumerate(levels)),
+            *(estimate(index).alias(name) for index, name in enumerate(levels)),
         )
     )
 

@@ -26,7 +26,7 @@ def stream_export_ingest(
     outputs = Outputs(spark, output_dir)
     path = outputs.path("branch_sales")
     job = ingest.export_ingest(stream_table(spark, data_dir, "export_files"), path, settings)
-    catch_up(spark, job, outputs.path("branch_sales_progress"))
+    catch_up(job, outputs.path("branch_sales_progress"))
     return ingest.staged_lines(spark, path)
 
 
@@ -42,8 +42,11 @@ def stream_distinct_daily_sales(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep daily sales totals current, counting a line that is sent again only once."""
-    daily = totals.distinct_daily_sales(_arriving_sales(spark, data_dir, settings))
-    return _keep_current(daily, output_dir, "daily_sales", ["invoice_date"])
+    outputs = Outputs(spark, output_dir)
+    daily = outputs.table("daily_sales", totals.DAILY_KEYS, totals.DAILY_SCHEMA)
+    job = totals.distinct_daily_sales(_arriving_sales(spark, data_dir, settings), daily)
+    catch_up(job, outputs.path("daily_sales_progress"))
+    return daily.read()
 
 
 def stream_lot_summary(
@@ -66,7 +69,7 @@ def stream_reorder_alerts(
         balances.replace(alerts.watch_list(tables.sales, tables.snapshots, settings))
     sales = _arriving_sales(spark, data_dir, settings)
     job = alerts.reorder_alerts(sales, balances, raised, settings)
-    catch_up(spark, job, outputs.path(f"alerts_{month}_progress"))
+    catch_up(job, outputs.path(f"alerts_{month}_progress"))
     return raised.read().select(*alerts.ALERT_KEYS, "src_order", "received_at", "balance")
 
 
@@ -80,5 +83,5 @@ def _keep_current(
     spark = summary.sparkSession
     outputs = Outputs(spark, output_dir)
     table = outputs.table(name, keys, summary.schema.toDDL())
-    catch_up(spark, upserting(summary, table), outputs.path(f"{name}_progress"))
+    catch_up(upserting(summary, table), outputs.path(f"{name}_progress"))
     return table.read()

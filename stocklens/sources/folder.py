@@ -69,6 +69,7 @@ def _read_lines(spark: SparkSession, header: str, paths: list[str]) -> DataFrame
         [escape_glob(path) for path in paths],
         encoding=ENCODING,
         header=True,
+        lineSep="\n",
         sep="\u241f",
         quote="\u2402",
         escape="\u241b",
@@ -76,7 +77,9 @@ def _read_lines(spark: SparkSession, header: str, paths: list[str]) -> DataFrame
     order = F.struct(
         "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    ordered = lines.select(order.cast(_ORDER_TYPE).alias("src_order"), "text")
+    text = F.col("text")
+    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    ordered = lines.select(order.cast(_ORDER_TYPE).alias("src_order"), text.alias("text"))
     (names,) = csv.reader([header], delimiter=SEPARATOR)
     present = _placeholder(spark, readable=True).select("src_order", "text")
     return ordered.unionByName(present).withColumns(

@@ -1,6 +1,8 @@
 """Structured Streaming jobs.
 
-Each job is a function that returns a ``DataStreamWriter``. Pass it to ``runner.start`` to keep
-it running, or to ``runner.catch_up`` to process what has arrived and stop. None sets a
-watermark: ERP lines arrive months late and with mistyped years, and none may be dropped.
+Each job is a function that returns a ``DataStreamWriter``. Start it with a checkpoint location
+to keep it running, or pass it to ``runner.catch_up`` to process what has arrived and stop.
+
+No job sets a watermark: ERP lines arrive months late and with mistyped years, and none may be
+dropped. State therefore never expires, which is why ``build_session`` keeps it in RocksDB.
 """

@@ -21,6 +21,7 @@ from stocklens.operators.snapshots import closing_stock
 from stocklens.scratch import checkpoint
 from stocklens.settings import PRODUCT, Settings, month_start
 from stocklens.sinks.stored_table import StoredTable
+from stocklens.streaming.runner import batch_label
 
 ALERTS = ("low_cover", "out_of_stock")
 ALERT_KEYS = ("product_code", "alert")
@@ -54,7 +55,7 @@ def reorder_alerts(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch_{batch_id}"
+        label = batch_label(batch_id)
         if balances.has_label(label):
             return
         outcome = checkpoint(draw_down(checkpoint(batch), balances.read(), settings))

@@ -1,14 +1,16 @@
-"""Starting streaming jobs so that they resume where they stopped."""
+"""Connecting streams to stored tables, and running them so that they resume where they stopped."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from stocklens.sinks.stored_table import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+def batch_label(batch_id: int) -> str:
+    """The label under which a stored table records a batch."""
+    return f"batch_{batch_id}"
 
 
 def upserting(totals: DataFrame, table: StoredTable) -> DataStreamWriter:
@@ -18,27 +20,12 @@ def upserting(totals: DataFrame, table: StoredTable) -> DataStreamWriter:
     """
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, label=f"batch_{batch_id}")
+        table.upsert(changed, batch_label(batch_id))
 
     return totals.writeStream.outputMode("update").foreachBatch(store)
 
 
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
-    """Start or resume a job.
-
-    State never expires here, so it is kept in RocksDB rather than on the heap, unless the
-    session chooses a state store itself.
-    """
-    job = job.option("checkpointLocation", checkpoint_dir)
-    if spark.conf.get(_STATE_STORE, None):
-        return job.start()
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        return job.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
-def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Process everything that has arrived since the last run, then stop."""
-    start(spark, job.trigger(availableNow=True), checkpoint_dir).awaitTermination()
+def catch_up(job: DataStreamWriter, checkpoint_dir: str) -> None:
+    """Process everything that has arrived since the last run with this checkpoint, then stop."""
+    query = job.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    query.awaitTermination()

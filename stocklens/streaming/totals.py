@@ -1,17 +1,21 @@
-"""Live versions of the batch summaries, built from the very same operators."""
+"""Live sales totals, built from the same operators as their batch counterparts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from stocklens.functions.aggregates import sold_and_returned
 from stocklens.functions.text import has_text
+from stocklens.operators.incremental import add_to_totals
 from stocklens.operators.quality import COPY_KEY, with_copy_key
 from stocklens.operators.sales import monthly_sales
+from stocklens.sinks.stored_table import StoredTable
+from stocklens.streaming.runner import batch_label
 
-# Part of the state's key: changing it needs a new checkpoint.
-COPY_SALTS = 1024
+DAILY_KEYS = ("invoice_date",)
+DAILY_SCHEMA = "invoice_date date, n_lines long, sold_qty long, returned_qty long"
 
 
 def live_monthly_sales(sales: DataFrame) -> DataFrame:
@@ -19,22 +23,28 @@ def live_monthly_sales(sales: DataFrame) -> DataFrame:
     return monthly_sales(sales, F.max("received_at").alias("last_received_at"))
 
 
-def distinct_daily_sales(sales: DataFrame) -> DataFrame:
-    """Daily totals in which copies of a line count once, however far apart they arrive.
+def distinct_daily_sales(sales: DataFrame, totals: StoredTable) -> DataStreamWriter:
+    """Keep daily totals in which copies of a line count once, however far apart they arrive.
 
-    Streaming deduplication does not combine before its shuffle, so a flood of copies of one
-    line would land on one task. A first, salted pass thins such a flood to one row per salt.
+    A streaming ``dropDuplicates`` shuffles every row, so a flood of copies would land on one
+    task. An aggregation combines them first. It remembers the first and the latest batch that
+    held each line, and a line is new exactly when those are the same.
     """
     own_identity = F.when(~has_text(F.col("invoice_no")), F.col("src_order"))
-    lines = with_copy_key(sales).select(
-        *COPY_KEY,
-        own_identity.alias("unnumbered_line"),
-        F.pmod(F.xxhash64("src_order"), COPY_SALTS).alias("salt"),
-    )
-    return (
-        lines.dropDuplicates()
-        .drop("salt")
-        .dropDuplicates()
-        .groupBy("invoice_date")
-        .agg(F.count("*").alias("n_lines"), *sold_and_returned())
+    sightings = (
+        with_copy_key(sales)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*COPY_KEY, own_identity.alias("unnumbered_line"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
+
+    def add_new_lines(batch: DataFrame, batch_id: int) -> None:
+        if totals.has_label(batch_label(batch_id)):
+            # The totals have this batch, but the state advances only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        daily = batch.where("is_new").groupBy(*DAILY_KEYS)
+        added = daily.agg(F.count("*").alias("n_lines"), *sold_and_returned())
+        totals.upsert(add_to_totals(added, totals.read(), DAILY_KEYS), batch_label(batch_id))
+
+    return sightings.writeStream.outputMode("update").foreachBatch(add_new_lines)

@@ -14,7 +14,8 @@ from stocklens.sources.layouts import ENCODING, LAYOUTS
 from tests.support import write_tables
 
 HOT_CODE = "HOT-1"
-CODES = [f"P{n}" for n in range(14)] + ["007", "7", "AÇ-1", "Z\U0001f9ea", "ZＡ", "NA", 'Q"|1']
+CODES = [f"P{n}" for n in range(14)] + ["007", "7", "AÇ-1", "Z\U0001f9ea", "ZＡ"]
+CODES += ["NA", 'Q"|1', "#1", "\x00X\x1a"]
 NAMES = [
     *(f"Luva {size} cx {count}" for size in "PMG" for count in (10, 100)),
     "LUVA  p cx 10 ",

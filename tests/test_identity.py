@@ -43,7 +43,7 @@ def test_close_texts_finds_exactly_the_close_pairs(spark, bucket_size):
     short = {"".join(letters) for n in range(1, 5) for letters in product("ab", repeat=n)}
     texts = dict(enumerate(sorted({*seeds, *variants, *short} - {""})))
     found = close_texts(frame(spark, "id long, text string", texts.items()), bucket_size)
-    assert_same_rows(found.collect(), close_pairs(texts))
+    assert_same_rows(found.select("id_a", "id_b", "distance").collect(), close_pairs(texts))
 
 
 def test_names_that_share_most_of_their_text_are_not_all_compared(spark):

@@ -204,7 +204,7 @@ def test_line_order_and_text_survive_pieces_and_splits(spark, tmp_path):
     pieces = tmp_path / LAYOUTS["orders"].file_name
     pieces.mkdir()
     usual = ["Situação|Cód.Pr.Sv.|Nr.OC|Em Trânsito", *(f"P|{n:04}|1|S" for n in range(900))]
-    other = ["", "Nr.OC|Cód.Pr.Sv.|Em Trânsito|Situação", '1|" é""|\\ "', "", '1|3/4" \\|x', "1|NA"]
+    other = ["", "Nr.OC|Cód.Pr.Sv.|Em Trânsito|Situação", '1|" é""|\\ "', "", '1|3/4"\r\\|x', "1|NA"]
     (pieces / "1.txt").write_bytes("\n".join(usual).encode(ENCODING))
     (pieces / "2.txt").write_bytes("\r\n".join(other).encode(ENCODING))
     (pieces / "3.txt").write_bytes(b"")
@@ -213,7 +213,7 @@ def test_line_order_and_text_survive_pieces_and_splits(spark, tmp_path):
         lines = usable(scan_folder(spark, str(tmp_path))).orderBy("src_order").collect()
     assert [line.product_code for line in lines] == [
         *(f"{n:04}" for n in range(900)),
-        *(' é"|\\ ', '3/4" \\', None, "0000", "0001"),
+        *(' é"|\\ ', '3/4"\r\\', None, "0000", "0001"),
     ]
 
 

@@ -15,7 +15,7 @@ from stocklens.plans.common import Tables
 from stocklens.settings import PRODUCT
 from stocklens.sinks.stored_table import StoredTable
 from stocklens.sources.tables import stream_table
-from stocklens.streaming import alerts, ingest
+from stocklens.streaming import alerts, ingest, totals
 from stocklens.streaming.runner import catch_up, upserting
 from tests.support import SETTINGS, add_file, assert_matches_sql
 
@@ -60,11 +60,25 @@ def test_a_replayed_batch_is_not_counted_twice(huge, awkward_dir, tmp_path):
     lots = clean_lots(stream_table(huge, str(tmp_path), "stock_lots", files_per_batch=1), SETTINGS)
     table = StopsAfterSecondUpsert(huge, str(tmp_path / "summary"), PRODUCT)
     with pytest.raises(StreamingQueryException, match="stopped"):
-        catch_up(huge, upserting(lot_summary(lots), table), str(tmp_path / "progress"))
-    catch_up(huge, upserting(lot_summary(lots), table), str(tmp_path / "progress"))
+        catch_up(upserting(lot_summary(lots), table), str(tmp_path / "progress"))
+    catch_up(upserting(lot_summary(lots), table), str(tmp_path / "progress"))
     assert_matches_sql(table.read(), sql.statement("lot_summary"), awkward_dir)
 
 
+def test_copies_are_still_recognised_after_a_replayed_batch(huge, awkward_dir, tmp_path):
+    rows = rows_of(awkward_dir, "invoice_lines")
+    for start in range(4):
+        add_file(tmp_path, "invoice_lines", rows[start::4])
+    lines = stream_table(huge, str(tmp_path), "invoice_lines", files_per_batch=1)
+    path = str(tmp_path / "daily")
+    table = StopsAfterSecondUpsert(huge, path, totals.DAILY_KEYS, totals.DAILY_SCHEMA)
+    job = totals.distinct_daily_sales(clean_sales_lines(lines, SETTINGS), table)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        catch_up(job, str(tmp_path / "progress"))
+    catch_up(job, str(tmp_path / "progress"))
+    assert_matches_sql(table.read(), sql.statement("stream_distinct_daily_sales"), awkward_dir)
+
+
 def test_alerts_are_raised_once_across_batches_and_stops(spark, awkward_dir, tmp_path):
     rows = rows_of(awkward_dir, "invoice_lines")
     rows.sort(key=lambda row: (row["received_at"], row["src_order"]))
@@ -78,7 +92,7 @@ def test_alerts_are_raised_once_across_batches_and_stops(spark, awkward_dir, tmp
 
     def run():
         job = alerts.reorder_alerts(clean_sales_lines(lines, SETTINGS), balances, raised, SETTINGS)
-        catch_up(spark, job, str(tmp_path / "progress"))
+        catch_up(job, str(tmp_path / "progress"))
 
     for _ in (raised, balances):
         with pytest.raises(StreamingQueryException, match="stopped"):
