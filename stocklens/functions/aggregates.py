@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from stocklens.functions.numbers import at_least_zero
 from stocklens.settings import Period
 
 
+def sums(names: Iterable[str]) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def sum_where(condition: Column, value: Column) -> Column:
     """The sum over the rows that meet the condition, 0 if none does."""
     return F.sum(F.when(condition, value).otherwise(0))

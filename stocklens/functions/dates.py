@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocklens.functions.evaluation import constant
 from stocklens.settings import Period
 
 # Four-digit years outside this range are keying slips.
@@ -49,4 +50,4 @@ def month_label(day: Column) -> Column:
 
 def months_of(period: Period) -> Column:
     """The period's months as an array, oldest first."""
-    return F.lit(period.months)
+    return constant(period.months, "array<date>")

@@ -1,7 +1,9 @@
-"""Control over how often Spark evaluates a costly expression."""
+"""Control over how often an expression is built and evaluated."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def once(value: Column) -> Column:
     Use the result as a whole column of ``select`` or ``withColumn``.
     """
     return F.explode(F.array(value))
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A nested literal of lists and dicts. ``lit`` would take a JVM call for every element."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

@@ -34,8 +34,11 @@ def has_text(text: Column) -> Column:
 
 
 def normal_code(text: Column) -> Column:
-    """A product code as it is joined on: stripped and upper-cased, leading zeros kept."""
-    return F.upper(strip(text))
+    """A product code as it is joined on: stripped and upper-cased, leading zeros kept.
+
+    It is never null, or every join would compute it a second time just to filter nulls out.
+    """
+    return F.coalesce(F.upper(strip(text)), F.lit(""))
 
 
 def normal_name(text: Column) -> Column:

@@ -58,6 +58,7 @@ def demand_profile_clusters(sales: DataFrame, history: Period, n_clusters: int =
             F.count("*").alias("n_products"), mean_profile.alias("mean_profile")
         )
     )
+    # One row for each cluster.
     distances = [
         F.when(F.col("cluster") == row.cluster, _distance(row.mean_profile))
         for row in means.collect()

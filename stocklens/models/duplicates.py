@@ -45,7 +45,11 @@ Chances = Mapping[str, Mapping[str, tuple[float, float]]]
 def duplicate_product_matching(
     sources: Sources, history: Period, min_probability: float = 0.5
 ) -> DataFrame:
-    """Proposals to merge a ``duplicate_code`` into a better-selling ``keep_code``, and why."""
+    """Every nominated pair with its evidence and the ``probability`` that it is one product.
+
+    Where ``propose_merge`` is true, ``duplicate_code`` should go into the better-selling
+    ``keep_code``. The other pairs stay, to show which look-alikes were cleared and why.
+    """
     descriptions = checkpoint(_descriptions(sources))
     products = checkpoint(_profiles(descriptions, sources.sales, history))
     pairs = checkpoint(_compare(checkpoint(_nominate(descriptions, products)), products))
@@ -54,7 +58,7 @@ def duplicate_product_matching(
     drift = _price_match(F.col("price_drift")).alias("price_match")
     certain = products.groupBy(drift).count().collect()
     scored = pairs.withColumn("probability", _probability(*fit_linkage(patterns, certain)))
-    return scored.where(F.col("probability") >= min_probability)
+    return scored.withColumn("propose_merge", F.col("probability") >= min_probability)
 
 
 def fit_linkage(patterns: Sequence[Row], certain: Sequence[Row]) -> tuple[float, Chances]:

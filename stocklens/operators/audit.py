@@ -2,74 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.aggregates import sum_where
+from stocklens.functions.aggregates import sum_where, sums
 from stocklens.functions.dates import long_date, purchase_date
-from stocklens.functions.numbers import parse_quantity, quantity
+from stocklens.functions.numbers import parse_quantity
 from stocklens.functions.text import has_text
-from stocklens.operators.cleaning import normalize_keys
 from stocklens.settings import Settings
-from stocklens.sources.delimited import is_well_formed, usable
+from stocklens.sources.delimited import is_usable, is_well_formed
 from stocklens.sources.layouts import ALL_SOURCES
 
-AUDIT_COLUMNS = (
-    "folder",
-    "source",
-    "state",
-    "missing_columns",
-    "n_rows",
-    "n_malformed",
-    "n_null_keys",
-    "n_bad_numbers",
-    "n_bad_dates",
-)
-
-
-def conform_columns(lines: DataFrame, settings: Settings) -> DataFrame:
-    """The coded lines of all usable files as one table, whatever their source."""
-    units = F.when(F.col("source") != "orders", quantity(_raw_quantity(), settings.decimal_comma))
-    return normalize_keys(usable(lines)).select(
-        "folder",
-        "source",
-        F.col("src_order").alias("line_no"),
-        "product_code",
-        "product_name",
-        "brand",
-        "po_number",
-        units.alias("qty"),
-    )
+# The lines that were read by one header.
+HEADER_KEY = ("folder", "source", "missing_columns")
+
+_LINE_COUNTS = ("n_unreadable", "n_rows", "n_malformed")
+_FAULT_COUNTS = ("n_null_keys", "n_bad_numbers", "n_bad_dates")
+COUNTS = (*_LINE_COUNTS, *_FAULT_COUNTS, "n_sales", "n_branded")
+AUDIT_COLUMNS = ("folder", "source", "state", "missing_columns", *_LINE_COUNTS[1:], *_FAULT_COUNTS)
 
 
-def source_audit(lines: DataFrame, folders: DataFrame, settings: Settings) -> DataFrame:
-    """The state of each source in each of the ``folders``, with counts of its faulty values.
+def check_lines(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Add each export line's parsed ``units`` and ``day``, and a 0 or 1 for each of ``COUNTS``.
 
-    Besides ``AUDIT_COLUMNS`` the result counts coded lines with a valid invoice date
-    (``n_sales``) and with a brand (``n_branded``), from which ``report_gate`` decides.
+    Values are checked only on usable lines. ``n_sales`` marks a coded sales line with a valid
+    date and ``n_branded`` any coded line with a brand.
     """
-    units = parse_quantity(_raw_quantity(), settings.decimal_comma)
-    day = F.coalesce(
-        long_date(F.col("invoice_date")),
-        purchase_date(F.col("last_purchase_date"), settings.long_purchase_years),
+    exported_units = F.coalesce("quantity", "available_qty", "lot_qty")
+    purchased = purchase_date(F.col("last_purchase_date"), settings.long_purchase_years)
+    parsed = lines.withColumns(
+        {
+            "units": parse_quantity(exported_units, settings.decimal_comma),
+            "day": F.coalesce(long_date(F.col("invoice_date")), purchased),
+            "coded": has_text(F.col("product_code")),
+        }
     )
-    has_dates = (F.col("source") == "sales") | (F.col("last_purchase_date_from") != "none")
-    coded = has_text(F.col("product_code"))
-    value_counts = {
-        "n_null_keys": ~coded,
-        "n_bad_numbers": (F.col("source") != "orders") & units.isNull(),
-        "n_bad_dates": has_dates & F.col("day").isNull(),
-        "n_sales": coded & (F.col("source") == "sales") & F.col("day").isNotNull(),
-        "n_branded": coded & has_text(F.col("brand")),
+    source, coded, dated = F.col("source"), F.col("coded"), F.col("day").isNotNull()
+    has_dates = (source == "sales") | (F.col("date_from") != "none")
+    usable = is_usable()
+    tests = {
+        "n_unreadable": F.col("line_state") == "unreadable",
+        "n_rows": is_well_formed(),
+        "n_malformed": F.col("line_state") == "malformed",
+        "n_null_keys": usable & ~coded,
+        "n_bad_numbers": usable & (source != "orders") & F.col("units").isNull(),
+        "n_bad_dates": usable & has_dates & ~dated,
+        "n_sales": usable & coded & (source == "sales") & dated,
+        "n_branded": usable & coded & has_text(F.col("brand")),
     }
-    checked = is_well_formed() & F.col("missing_columns").isNull()
-    files = _file_states(
-        lines.withColumn("day", day),
-        *(F.count_if(checked & test).alias(name) for name, test in value_counts.items()),
-    )
+    return parsed.withColumns({name: test.cast("long") for name, test in tests.items()})
+
+
+def source_audit(checked: DataFrame, folders: DataFrame) -> DataFrame:
+    """The ``state`` and ``COUNTS`` of each source in each of the ``folders``.
+
+    ``checked`` holds the rows of ``check_lines``, singly or already summed.
+    """
     each_source = F.explode(F.lit(list(ALL_SOURCES)))
     expected = folders.select("folder").distinct().withColumn("source", each_source)
-    return expected.join(files, ["folder", "source"], "left").fillna(0).fillna({"state": "absent"})
+    found = expected.join(_file_states(checked, COUNTS), ["folder", "source"], "left")
+    return found.fillna(0).fillna({"state": "absent"})
 
 
 def report_gate(audit: DataFrame) -> DataFrame:
@@ -101,12 +95,13 @@ def scan_problems(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_problems(lines: DataFrame) -> DataFrame:
-    """One row for each file that was skipped, or that was loaded without a brand column."""
-    lacks_brand = F.bool_or(F.col("brand_from") == "none") & (F.col("source") != "orders")
-    files = _file_states(lines, lacks_brand.alias("lacks_brand"))
+def header_problems(checked: DataFrame) -> DataFrame:
+    """From ``check_lines``: each file that is skipped, or is loaded without a brand column."""
+    brandless = (F.col("brand_from") == "none") & (F.col("source") != "orders")
+    marked = checked.withColumn("n_brandless", brandless.cast("long"))
+    files = _file_states(marked, [*_LINE_COUNTS, "n_brandless"])
     skipped = F.col("state") != "ok"
-    return files.where(skipped | F.col("lacks_brand")).select(
+    return files.where(skipped | (F.col("n_brandless") > 0)).select(
         "folder",
         "source",
         skipped.alias("skipped"),
@@ -115,23 +110,16 @@ def header_problems(lines: DataFrame) -> DataFrame:
     )
 
 
-def _file_states(lines: DataFrame, *extra: Column) -> DataFrame:
-    n_rows = F.count_if(is_well_formed())
-    lacking = F.when(is_well_formed(), F.col("missing_columns"))
+def _file_states(checked: DataFrame, counts: Sequence[str]) -> DataFrame:
+    # Lines are summed by header first; aggregating its text would make Spark sort them all.
+    by_header = checked.groupBy(*HEADER_KEY).agg(*sums(counts))
+    lacking = F.max(F.when(F.col("n_rows") > 0, F.col("missing_columns")))
     state = (
-        F.when(F.bool_or(F.col("line_state") == "unreadable"), "unreadable")
-        .when(n_rows == 0, "empty")
-        .when(F.count(lacking) > 0, "missing_columns")
+        F.when(F.sum("n_unreadable") > 0, "unreadable")
+        .when(F.sum("n_rows") == 0, "empty")
+        .when(lacking.isNotNull(), "missing_columns")
         .otherwise("ok")
     )
-    return lines.groupBy("folder", "source").agg(
-        state.alias("state"),
-        F.max(lacking).alias("missing_columns"),
-        n_rows.alias("n_rows"),
-        F.count_if(F.col("line_state") == "malformed").alias("n_malformed"),
-        *extra,
+    return by_header.groupBy("folder", "source").agg(
+        state.alias("state"), lacking.alias("missing_columns"), *sums(counts)
     )
-
-
-def _raw_quantity() -> Column:
-    return F.coalesce("quantity", "available_qty", "lot_qty")

@@ -8,7 +8,7 @@ from operator import mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.aggregates import sum_where, units_in
+from stocklens.functions.aggregates import sum_where, sums, units_in
 from stocklens.functions.metrics import purchase_quantity, rounded_cover
 from stocklens.functions.numbers import at_least_zero
 from stocklens.operators.catalog import branded_demand
@@ -59,7 +59,7 @@ def purchase_plan_rollup(products: DataFrame) -> DataFrame:
         level.alias("level"),
         F.count("*").alias("n_products"),
         F.count_if("reorder").alias("n_reorder"),
-        *(F.sum(name).alias(name) for name in ("total_qty", "total_balance", "purchase_qty")),
+        *sums(["total_qty", "total_balance", "purchase_qty"]),
         sum_where(F.col("reorder"), F.col("purchase_qty")).alias("reorder_qty"),
     )
     columns = ["level", *(name for name in totals.columns if name != "level")]

@@ -11,7 +11,6 @@ from stocklens.functions.flags import is_in_transit, is_inactive, is_open
 from stocklens.functions.numbers import quantity
 from stocklens.functions.text import has_text, normal_code, strip_to_null
 from stocklens.settings import Settings
-from stocklens.sources.tables import Sources
 
 
 def normalize_keys(rows: DataFrame) -> DataFrame:
@@ -79,13 +78,3 @@ def open_orders(orders: DataFrame, settings: Settings) -> DataFrame:
     if "pending_qty" not in lines.columns:
         return lines
     return clean_quantities(lines, "pending_qty", settings.decimal_comma)
-
-
-def clean_sources(raw: Sources, settings: Settings) -> Sources:
-    """All four report inputs typed, with orders narrowed to the open lines."""
-    return Sources(
-        sales=clean_sales_lines(raw.sales, settings),
-        stock=stock_status(raw.stock, settings),
-        orders=open_orders(raw.orders, settings),
-        lots=clean_lots(raw.lots, settings),
-    )

@@ -49,7 +49,7 @@ class MonthlySalesTable:
             log.info("delivery %d is already in %s", delivery, self._table.path)
             return False
         added = checkpoint(monthly_sales(sales))
-        # Stored files are sorted by month, so the months that a delivery misses are not read.
+        # The calendar bounds this list. Files are sorted by month, so other months are not read.
         months = [row.month for row in added.select("month").distinct().collect()]
         touched = add_to_totals(added, self.read().where(F.col("month").isin(months)), self.KEYS)
         stamped = touched.withColumn("last_delivery", F.greatest("last_delivery", F.lit(delivery)))

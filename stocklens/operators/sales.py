@@ -89,13 +89,9 @@ def demand_averages(lines: DataFrame, settings: Settings) -> DataFrame:
 
 def demand_series(lines: DataFrame, period: Period, gap: int | None = 0) -> DataFrame:
     """An array ``units`` over the period for every product ever sold; ``gap`` where none sold."""
-    month = F.when(in_period(F.col("month"), period), F.col("month")).alias("month")
-    monthly = dated(lines).groupBy("product_code", month).agg(F.sum("quantity").alias("qty"))
-    # At most one entry for each month of the period.
-    entries = F.collect_list(F.when(F.col("month").isNotNull(), F.struct("month", "qty")))
-    by_month = monthly.groupBy("product_code").agg(F.map_from_entries(entries).alias("by_month"))
-    units = F.transform(months_of(period), lambda m: F.coalesce(F.col("by_month")[m], F.lit(gap)))
-    return by_month.select("product_code", units.alias("units"))
+    monthly = [F.sum(F.when(F.col("month") == m, F.col("quantity"))) for m in period.months]
+    units = F.array(*(F.coalesce(month, F.lit(gap)) for month in monthly))
+    return dated(lines).groupBy("product_code").agg(units.alias("units"))
 
 
 def monthly_demand_series(lines: DataFrame, settings: Settings) -> DataFrame:

@@ -11,13 +11,12 @@ remainders, which halve each time, until every bucket is small. No candidate is
 
 from __future__ import annotations
 
-import json
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.evaluation import once
+from stocklens.functions.evaluation import constant, once
 from stocklens.operators.joins import find_skew, lookup, salted_join, stack
 from stocklens.scratch import materialize
 
@@ -76,7 +75,7 @@ def candidate_pairs(texts: DataFrame, bucket_size: int) -> DataFrame:
 def _refile(entries: DataFrame) -> DataFrame:
     """Move entries to finer buckets, named by the kept segments; ``text`` becomes the rest."""
     left_out = combinations(range(SEGMENTS), 2)
-    cuts = json.dumps([pair + changes for pair in left_out for changes in _LENGTH_CHANGES])
+    cuts = [segments + changes for segments in left_out for changes in _LENGTH_CHANGES]
     first, second, first_change, second_change = (F.col("cut")[index] for index in range(4))
     text, length = F.col("text"), F.col("anchor_length")
 
@@ -92,7 +91,7 @@ def _refile(entries: DataFrame) -> DataFrame:
     fits = (first_change + second_change == F.length(text) - length) & (a <= b) & (c <= d)
     kept = [between(F.lit(0), a), between(b, c), between(d, F.length(text))]
     return (
-        entries.withColumn("cut", F.explode(F.from_json(F.lit(cuts), "array<array<int>>")))
+        entries.withColumn("cut", F.explode(constant(cuts, "array<array<int>>")))
         .where(fits)
         .select(
             "id",

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.operators import audit, cleaning, report
+from stocklens.operators import audit, cleaning, loading, report
 from stocklens.plans.common import DEFAULTS, Outputs, Tables
 from stocklens.settings import Settings
 from stocklens.sinks.sheet import ROWS_PER_FILE
 from stocklens.sources import file_table
-from stocklens.sources.delimited import is_well_formed, split_sources, stage_for_report, usable
+from stocklens.sources.delimited import is_usable, is_well_formed
 from stocklens.sources.layouts import LAYOUTS
 from stocklens.tuning import shuffle_partitions
 
@@ -31,7 +31,7 @@ def conform_columns(
 ) -> DataFrame:
     """Stage the lines of all four kinds of export under shared column names, by source."""
     lines = file_table.scan_export(_files(spark, data_dir, settings))
-    staged = audit.conform_columns(lines, settings)
+    staged = loading.conform_columns(lines, settings)
     return Outputs(spark, output_dir).save("export_lines", staged, "source")
 
 
@@ -40,8 +40,9 @@ def resolve_optional_columns(
 ) -> DataFrame:
     """Load lot files whose columns have drifted; skipped and brandless files are logged."""
     lines = file_table.scan_export(_files(spark, data_dir, settings), ["lots"])
-    Outputs(spark, output_dir).set_aside("lot_file_log", audit.header_problems(lines))
-    return cleaning.clean_lots(usable(lines), settings).select(
+    problems = audit.header_problems(audit.check_lines(lines, settings))
+    Outputs(spark, output_dir).set_aside("lot_file_log", problems)
+    return cleaning.clean_lots(lines.where(is_usable()), settings).select(
         "folder",
         F.col("src_order").alias("line_no"),
         "product_code",
@@ -49,7 +50,7 @@ def resolve_optional_columns(
         "expiry",
         "lot_qty",
         "last_purchase_date",
-        F.col("last_purchase_date_from").alias("date_from"),
+        "date_from",
     )
 
 
@@ -71,12 +72,10 @@ def branch_reports(
 ) -> DataFrame:
     """Write one report per branch folder, and record the folders that were skipped and why."""
     files, outputs = _files(spark, data_dir, settings), Outputs(spark, output_dir)
-    lines = stage_for_report(file_table.scan_export(files))
-    findings = audit.source_audit(lines, files, settings)
-    gate = outputs.save("folder_gate", audit.report_gate(findings))
+    loaded = loading.load_for_report(file_table.scan_export(files), files, settings)
+    gate = outputs.save("folder_gate", audit.report_gate(loaded.audit))
     outputs.set_aside("skipped_folders", gate.where("NOT can_report").select("folder", "reason"))
-    sources = cleaning.clean_sources(split_sources(lines), settings)
-    reports = report.branch_reports(sources, gate, settings)
+    reports = report.branch_reports(loaded.sources, gate, settings)
     # One file for a small branch, several from several tasks for a large one.
     piece = F.floor(F.col("position") / ROWS_PER_FILE)
     in_files = reports.repartition(shuffle_partitions(spark), "folder", piece)
@@ -90,4 +89,4 @@ def _files(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
 
 def _audit(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     files = _files(spark, data_dir, settings)
-    return audit.source_audit(file_table.scan_export(files), files, settings)
+    return audit.source_audit(audit.check_lines(file_table.scan_export(files), settings), files)

@@ -80,7 +80,7 @@ def brand_from_name_model(
 def duplicate_product_matching(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Proposed merges of codes that names, brands, prices and sales timelines show to be one."""
+    """Look-alike codes scored on name, brand, price and sales timeline, with merge proposals."""
     tables = Tables(spark, data_dir, settings)
     sources = tables.coded._replace(sales=tables.sales)
     return duplicates.duplicate_product_matching(sources, settings.history)

@@ -8,12 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from stocklens.operators import audit, layout, report
-from stocklens.operators.cleaning import clean_sources
+from stocklens.operators.loading import load_for_report
 from stocklens.plans.common import Outputs
 from stocklens.settings import Settings
 from stocklens.sinks.report_runs import ReportRuns, checked_stamp, run_stamp
 from stocklens.sinks.sheet import write_sheet
-from stocklens.sources.delimited import split_sources, stage_for_report
 from stocklens.sources.folder import scan_folder
 
 log = logging.getLogger(__name__)
@@ -51,10 +50,9 @@ def run_report(
         raise ValueError("the input and output folders must not be blank")
     stamp = checked_stamp(stamp) if stamp else run_stamp()
 
-    lines = stage_for_report(scan_folder(spark, input_dir))
     folders = spark.sql("SELECT :folder AS folder", {"folder": input_dir})
-    findings = audit.source_audit(lines, folders, settings)
-    findings = Outputs(spark, output_dir).save(f"audit_{stamp}", findings)
+    loaded = load_for_report(scan_folder(spark, input_dir), folders, settings)
+    findings = Outputs(spark, output_dir).save(f"audit_{stamp}", loaded.audit)
     sources = findings.select(*audit.AUDIT_COLUMNS).collect()
     for source in sources:
         _log_source(source)
@@ -65,8 +63,9 @@ def run_report(
         return RunOutcome(stamp, sources, refusal=refusal)
 
     runs = ReportRuns(spark, output_dir)
-    cleaned = clean_sources(split_sources(lines), settings)
-    runs.write_report(report.inventory_report(cleaned, settings), stamp)
+    rows = report.inventory_report(loaded.sources, settings)
+    log.info("report as of %s built", settings.as_of)
+    runs.write_report(rows, stamp)
     saved = runs.read(stamp)
     if with_sheet:
         path = write_sheet(layout.report_layout(saved), settings.window, output_dir, stamp)

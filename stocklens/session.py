@@ -6,22 +6,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_OPTIONS = {
-    "spark.sql.adaptive.enabled": "true",
+# Options that Spark reads only when it starts.
+STARTUP_OPTIONS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One report compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression dominates plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Options that apply unless the cluster or the caller has set them.
+DEFAULT_OPTIONS = {
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so Spark should not generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Parsing exported text is costly per stored byte, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # One report compiles more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # Counting state rows would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression dominates plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -32,4 +38,8 @@ def build_session(
     builder = SparkSession.builder.appName("stocklens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_OPTIONS, **(options or {})}).getOrCreate()
+    for key, value in DEFAULT_OPTIONS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -11,98 +11,108 @@ Both file readers end here, so they return the same *export lines*:
     The line as it was read.
 ``missing_columns``
     The required columns that its file lacks, sorted and comma-separated; null if none.
-``<name>``, ``<name>_from``
-    Each shared column as untouched text, and whether it was found by ``name``, by
-    ``position`` or not at all (``none``).
+``brand_from``, ``date_from``
+    Whether brand and purchase date were found by ``name``, by ``position`` or not (``none``).
+the ``SHARED_NAMES``
+    Each column as untouched text; null where the source or the file does not have it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.evaluation import once
-from stocklens.scratch import materialize
-from stocklens.sources.layouts import LAYOUTS, MISSING_WORDS, SEPARATOR, Field
-from stocklens.sources.tables import Sources
+from stocklens.functions.evaluation import constant, once
+from stocklens.sources.layouts import LAYOUTS, MISSING_WORDS, SEPARATOR, SHARED_NAMES, Field
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"({_QUOTED}|[^{SEPARATOR}]*+)[{SEPARATOR}]"
+_INSIDE_QUOTES = r'(?:[^"\n]++|"")*+'
+_FIELD = rf'("{_INSIDE_QUOTES}"|[^{SEPARATOR}]*+)[{SEPARATOR}]'
+# From a quoted field's opening quote, or from the previous match, through its next quote. The
+# groups keep the text between and, if that quote is doubled, one of the two.
+_QUOTED_STRETCH = rf'(?md)(?:^"(?={_INSIDE_QUOTES}"$)|\G(?!^))([^"\n]*+)"("?)'
 
+# The layouts as data for Spark: per source, how to find each of the shared columns.
+_NOT_EXPORTED = Field(headers=(), required=False)
+_FIELDS_BY_SOURCE = {
+    source: [{"name": n, **asdict(layout.fields.get(n, _NOT_EXPORTED))} for n in SHARED_NAMES]
+    for source, layout in LAYOUTS.items()
+}
+_FIELDS_TYPE = (
+    "map<string, array<struct<name:string, headers:array<string>, required:boolean, position:int>>>"
+)
 
-def split_fields(line: Column) -> Column:
-    """A line's unquoted fields. A quote is plain text unless it encloses a whole field."""
 
-    def unquote(field: Column) -> Column:
-        inside = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), unescaped).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """A line's unquoted fields. A quote is plain text unless it encloses a whole field.
 
+    The few lines with quotes are unquoted as text with one field per line. Doing it with
+    ``transform`` would take every line out of Spark's generated code.
+    """
     fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD))
-    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(
-        F.split(line, "\\" + SEPARATOR)
+    unquoted = F.regexp_replace(F.array_join(fields, "\n"), _QUOTED_STRETCH, "$1$2")
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(
+        F.split(line, re.escape(SEPARATOR))
     )
 
 
-def resolve_columns(files: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Replace a file's ``header`` array by the position of each shared column, once per file."""
-    header = F.col("header")
-
-    def by_name(field: Field) -> Column:
-        return F.coalesce(*(F.nullifzero(F.array_position(header, h)) for h in field.headers))
-
-    def position(field: Field) -> Column:
-        if field.position is None:
-            return by_name(field)
-        return F.coalesce(by_name(field), F.when(F.size(header) >= field.position, field.position))
+def resolve_columns(files: DataFrame) -> DataFrame:
+    """Replace the ``header`` line of each file by what its lines need to know about it."""
+    header, found = F.col("header"), F.col("found")
 
-    def for_source(name: str, rule: Callable[[Field], Column]) -> Column:
-        fields = {s: LAYOUTS[s].fields[name] for s in sources if name in LAYOUTS[s].fields}
-        return F.coalesce(*(F.when(F.col("source") == s, rule(f)) for s, f in fields.items()))
+    def locate(field: Column) -> Column:
+        places = F.transform(field.headers, lambda name: F.array_position(header, name))
+        by_name = F.get(F.array_remove(places, 0), 0).cast("int")
+        place = F.coalesce(by_name, F.when(F.size(header) >= field.position, field.position))
+        origin = F.when(by_name.isNotNull(), "name").when(place.isNotNull(), "position")
+        return F.struct(
+            place.alias("place"),
+            origin.otherwise("none").alias("origin"),
+            F.when(field.required & place.isNull(), field["name"]).alias("missing"),
+        )
 
-    def origin(name: str) -> Column:
-        found = F.when(F.col(f"{name}_at").isNull(), "none")
-        return found.when(for_source(name, by_name).isNull(), "position").otherwise("name")
-
-    def if_missing(name: str) -> Column:
-        required = for_source(name, lambda field: F.lit(field.required))
-        return F.when(required & F.col(f"{name}_at").isNull(), name)
-
-    names = _shared_names(sources)
-    missing = F.concat_ws(",", *(if_missing(name) for name in sorted(names)))
+    fields = constant(_FIELDS_BY_SOURCE, _FIELDS_TYPE)[F.col("source")]
+    missing = F.array_join(F.sort_array(found.missing), ",")
     return (
-        files.withColumns({f"{n}_at": for_source(n, position).cast("int") for n in names})
-        .withColumns({f"{name}_from": origin(name) for name in names})
-        .withColumns({"n_columns": F.size(header), "missing_columns": F.nullif(missing, F.lit(""))})
-        .drop("header")
+        files.withColumn("header", once(split_fields(header)))
+        .withColumn("found", once(F.transform(fields, locate)))
+        .withColumns(
+            {
+                "n_columns": F.size(header),
+                "places": found.place,
+                "missing_columns": F.nullif(missing, F.lit("")),
+                "brand_from": found.origin[SHARED_NAMES.index("brand")],
+                "date_from": found.origin[SHARED_NAMES.index("last_purchase_date")],
+            }
+        )
+        .drop("header", "found")
     )
 
 
-def parse_lines(lines: DataFrame, sources: Sequence[str]) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Export lines from rows with ``text``, ``readable`` and the resolved columns of their file."""
-
-    def value(name: str) -> Column:
-        field = F.try_element_at(F.col("fields"), F.col(f"{name}_at"))
-        return F.when(~field.isin(*MISSING_WORDS), field).alias(name)
+    fields, places = F.col("fields"), F.col("places")
+    missing_words = constant(MISSING_WORDS, "array<string>")
+    picked = {name: F.try_element_at(fields, places[i]) for i, name in enumerate(SHARED_NAMES)}
 
     state = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("text").isNull(), "no_line")
-        .when(F.size("fields") > F.col("n_columns"), "malformed")
+        .when(F.size(fields) > F.col("n_columns"), "malformed")
         .otherwise("ok")
     )
-    names = _shared_names(sources)
-    return lines.withColumn("fields", once(split_fields(F.col("text")))).select(
-        "folder",
-        "source",
-        "src_order",
-        state.alias("line_state"),
-        "text",
-        "missing_columns",
-        *(value(name) for name in names),
-        *(f"{name}_from" for name in names),
+    values = {n: F.when(~F.array_contains(missing_words, F.col(n)), F.col(n)) for n in picked}
+    about = ["text", "missing_columns", "brand_from", "date_from"]
+    return (
+        lines.withColumn("fields", once(split_fields(F.col("text"))))
+        .withColumns(picked)
+        .withColumns(values)
+        # This also starts a new generated method; together with the callers' parsing, this one
+        # would be too long for the JVM to compile.
+        .withColumn("line_state", once(state))
+        .select("folder", "source", "src_order", "line_state", *about, *SHARED_NAMES)
     )
 
 
@@ -111,28 +121,6 @@ def is_well_formed() -> Column:
     return F.col("line_state") == "ok"
 
 
-def usable(lines: DataFrame) -> DataFrame:
-    """The well-formed lines of files that have all their required columns."""
-    return lines.where(is_well_formed() & F.col("missing_columns").isNull())
-
-
-def stage_for_report(lines: DataFrame) -> DataFrame:
-    """Parse export lines once for audit and report, without the bulky text that neither needs."""
-    not_sales = F.col("source") != "sales"
-    slim = {name: F.when(not_sales, F.col(name)) for name in ("product_name", "src_order")}
-    return materialize(lines.drop("text").withColumns(slim), "source")
-
-
-def split_sources(lines: DataFrame) -> Sources:
-    """Usable export lines as four raw tables, each with its ``folder``."""
-    tables = {
-        source: usable(lines)
-        .where(F.col("source") == source)
-        .select("folder", "src_order", *layout.fields)
-        for source, layout in LAYOUTS.items()
-    }
-    return Sources(**tables)
-
-
-def _shared_names(sources: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys(name for source in sources for name in LAYOUTS[source].fields))
+def is_usable() -> Column:
+    """Whether an export line is well-formed and its file has all required columns."""
+    return is_well_formed() & F.col("missing_columns").isNull()

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.sources.delimited import parse_lines, resolve_columns, split_fields
+from stocklens.functions.evaluation import once
+from stocklens.sources.delimited import parse_lines, resolve_columns
 from stocklens.sources.layouts import ALL_SOURCES, ENCODING, LAYOUTS
 from stocklens.tuning import large_file_bytes, rows_per_task
 
@@ -17,10 +18,10 @@ def scan_export(files: DataFrame, sources: Sequence[str] = ALL_SOURCES) -> DataF
 
     ``src_order`` numbers the non-empty lines after the header from 1. Works on streams too.
     """
-    blocks = resolve_columns(_line_blocks(_files_of(files, sources)), sources)
+    blocks = resolve_columns(_line_blocks(_files_of(files, sources)))
     lines = blocks.select("*", F.posexplode_outer("block").alias("offset", "text"))
     numbered = lines.withColumn("src_order", F.col("first_line_no").cast("long") + F.col("offset"))
-    return parse_lines(numbered, sources)
+    return parse_lines(numbered)
 
 
 def _files_of(files: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -51,7 +52,7 @@ def _line_blocks(files: DataFrame) -> DataFrame:
         ]
 
     is_large = F.coalesce(F.length("file_bytes"), F.lit(0)) > large_file_bytes(spark)
-    split = files.withColumn("lines", lines)
+    split = files.withColumn("lines", once(lines))
     whole = split.where(~is_large).select(*block(F.lit(1), F.size("lines")))
     step = F.lit(rows_per_task(spark))
     starts = F.sequence(F.lit(1), F.greatest(n_lines, F.lit(1)), step)
@@ -61,4 +62,4 @@ def _line_blocks(files: DataFrame) -> DataFrame:
         .select(*block(F.col("start"), step))
         .repartition("folder", "source", "first_line_no")
     )
-    return whole.unionByName(pieces).withColumn("header", split_fields(F.col("header")))
+    return whole.unionByName(pieces)

@@ -6,23 +6,34 @@ order and each start with a header. Spark splits large files among tasks by itse
 
 from __future__ import annotations
 
-import csv
 import logging
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.filesystem import FileSystem, escape_glob, join_path
+from stocklens.functions.evaluation import constant
 from stocklens.sources.delimited import parse_lines, resolve_columns
-from stocklens.sources.layouts import ENCODING, LAYOUTS, SEPARATOR
+from stocklens.sources.layouts import ENCODING, LAYOUTS
 
 log = logging.getLogger(__name__)
 
 _ORDER_TYPE = "struct<piece:string, split:long, line:long>"
+_HEADERS_TYPE = "array<struct<number:int, source:string, readable:boolean, header:string>>"
+
+
+class _Pieces(NamedTuple):
+    """The files of one export that have the same header, or none at all."""
+
+    source: str
+    header: str | None
+    paths: list[str]
+    readable: bool = True
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,37 +43,41 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     decides what that means for the report.
     """
     files = FileSystem(spark)
-    parts = []
-    for source, layout in LAYOUTS.items():
-        origin = {"folder": F.lit(folder), "source": F.lit(source)}
-        for lines in _scan(spark, files, join_path(folder, layout.file_name)):
-            resolved = resolve_columns(lines.withColumns(origin), [source])
-            parts.append(parse_lines(resolved, [source]))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
-def _scan(spark: SparkSession, files: FileSystem, path: str) -> list[DataFrame]:
-    """One scan for each distinct header among the pieces of an export."""
+    groups = [group for source in LAYOUTS for group in _find_pieces(files, folder, source)]
+    headers = [
+        {"number": number, "source": g.source, "readable": g.readable, "header": g.header}
+        for number, g in enumerate(groups)
+    ]
+    one_row = spark.range(0, 1, numPartitions=1).select(F.lit(folder).alias("folder"))
+    resolved = resolve_columns(one_row.select("*", F.inline(constant(headers, _HEADERS_TYPE))))
+
+    no_line = {"src_order": F.lit(None).cast(_ORDER_TYPE), "text": F.lit(None).cast("string")}
+    parts = [resolved.withColumns(no_line)]
+    for facts in resolved.collect():
+        group = groups[facts.number]
+        if group.header:
+            columns = {f.name: F.lit(facts[f.name]).cast(f.dataType) for f in resolved.schema}
+            parts.append(_read_lines(spark, group.paths).withColumns(columns))
+    return parse_lines(reduce(DataFrame.unionByName, parts))
+
+
+def _find_pieces(files: FileSystem, folder: str, source: str) -> list[_Pieces]:
+    export = join_path(folder, LAYOUTS[source].file_name)
     try:
-        pieces = _pieces_by_header(files, path)
+        in_pieces = [join_path(export, name) for name in files.names_in(export)]
+        paths = [export] if files.is_file(export) else in_pieces
+        with ThreadPoolExecutor() as pool:
+            headers = list(pool.map(partial(files.first_line, encoding=ENCODING), paths))
     except Py4JJavaError as error:
-        log.error("%s is unreadable: %s", path, error.java_exception.getMessage())
-        return [_placeholder(spark, readable=False)]
-    scans = [_read_lines(spark, header, paths) for header, paths in pieces.items() if header]
-    return scans or [_placeholder(spark, readable=True).where(F.lit(bool(pieces)))]
-
+        log.error("%s is unreadable: %s", export, error.java_exception.getMessage())
+        return [_Pieces(source, None, [], readable=False)]
+    by_header = defaultdict(list)
+    for header, path in zip(headers, paths):
+        by_header[header].append(path)
+    return [_Pieces(source, header, alike) for header, alike in by_header.items()]
 
-def _pieces_by_header(files: FileSystem, path: str) -> dict[str | None, list[str]]:
-    paths = [path] if files.is_file(path) else [join_path(path, n) for n in files.names_in(path)]
-    with ThreadPoolExecutor() as pool:
-        headers = pool.map(partial(files.first_line, encoding=ENCODING), paths)
-    pieces = defaultdict(list)
-    for header, piece in zip(headers, paths):
-        pieces[header].append(piece)
-    return pieces
 
-
-def _read_lines(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     # The CSV reader decodes, splits large files and skips each piece's header. Its special
     # characters are set outside Latin-1 to keep lines whole, as it cannot tell short from long.
     lines = spark.read.schema("text string").csv(
@@ -78,19 +93,5 @@ def _read_lines(spark: SparkSession, header: str, paths: list[str]) -> DataFrame
         "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
     text = F.col("text")
-    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    ordered = lines.select(order.cast(_ORDER_TYPE).alias("src_order"), text.alias("text"))
-    (names,) = csv.reader([header], delimiter=SEPARATOR)
-    present = _placeholder(spark, readable=True).select("src_order", "text")
-    return ordered.unionByName(present).withColumns(
-        {"readable": F.lit(True), "header": F.lit(names)}
-    )
-
-
-def _placeholder(spark: SparkSession, readable: bool) -> DataFrame:
-    return spark.range(0, 1, numPartitions=1).select(
-        F.lit(None).cast(_ORDER_TYPE).alias("src_order"),
-        F.lit(None).cast("string").alias("text"),
-        F.lit(readable).alias("readable"),
-        F.lit(None).cast("array<string>").alias("header"),
-    )
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.select(order.cast(_ORDER_TYPE).alias("src_order"), without_return.alias("text"))

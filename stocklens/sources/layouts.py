@@ -83,3 +83,4 @@ LAYOUTS = {
 }
 
 ALL_SOURCES = tuple(LAYOUTS)
+SHARED_NAMES = tuple(dict.fromkeys(name for layout in LAYOUTS.values() for name in layout.fields))

@@ -165,15 +165,33 @@ class _Maker:
         return files
 
 
+def _draining_product() -> tuple[list[dict], dict]:
+    """Sales and a snapshot of a product that runs low, runs out, recovers and runs out again."""
+    moves = {"1/3": 120, "2/10": 10, "6/10": 30, "12/10": 50, "21/10": -70, "30/10": 80}
+    sales = [
+        {
+            "src_order": 50_000 + number,
+            "product_code": "DRAINED",
+            "quantity": str(units),
+            "invoice_date": f"{day}/2024",
+            "received_at": datetime.strptime(f"{day}/2024", "%d/%m/%Y"),
+        }
+        for number, (day, units) in enumerate(moves.items())
+    ]
+    stock = {"product_code": "DRAINED", "available_qty": "80", "snapshot_date": date(2024, 9, 30)}
+    return sales, {"src_order": 50_000, **stock}
+
+
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     maker = _Maker(seed)
     snapshots = maker.table(maker.snapshot, 700)
+    drain_sales, drain_snapshot = _draining_product()
     return write_tables(
         folder,
-        invoice_lines=maker.table(maker.sales, 1200),
+        invoice_lines=maker.table(maker.sales, 1200) + drain_sales,
         stock_levels=maker.table(maker.stock, 36),
         purchase_order_lines=maker.table(maker.orders, 120),
         stock_lots=maker.table(maker.lots, 90),
-        stock_snapshots=snapshots + snapshots[:40],
+        stock_snapshots=[*snapshots, *snapshots[:40], drain_snapshot],
         export_files=maker.export_files(),
     )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 from random import Random
 
 import pytest
@@ -31,14 +30,16 @@ def close_pairs(texts: dict) -> list[tuple]:
 def mutate(random: Random, text: str) -> str:
     for _ in range(random.randint(1, 3)):
         at = random.randint(0, len(text))
-        text = text[:at] + random.choice(["", "a", "é", "\U0001f9ea"]) + text[at + random.randint(0, 1) :]
+        inserted, removed = random.choice(["", "a", "é", "\U0001f9ea"]), random.randint(0, 1)
+        text = text[:at] + inserted + text[at + removed :]
     return text
 
 
 @pytest.mark.parametrize("bucket_size", [1, 32])
 def test_close_texts_finds_exactly_the_close_pairs(spark, bucket_size):
     random = Random(5)
-    seeds = ["luva de latex m cx 100 ref ab12", "aaaaaaaaaaaa", "gaze", "".join(map(str, range(60)))]
+    long_text = "".join(map(str, range(60)))
+    seeds = ["luva de latex m cx 100 ref ab12", "aaaaaaaaaaaa", "gaze", long_text]
     variants = {mutate(random, seed) for seed in seeds for _ in range(45)}
     short = {"".join(letters) for n in range(1, 5) for letters in product("ab", repeat=n)}
     texts = dict(enumerate(sorted({*seeds, *variants, *short} - {""})))
@@ -62,14 +63,14 @@ def test_similar_product_names_pairs_codes_by_their_first_name(huge, tmp_path):
     stock = [{"product_code": code, "product_name": name} for code, name in names.items()]
     stock.append({"product_code": " far", "product_name": "Luva Azul"})
     result = products.similar_product_names(huge, write_tables(tmp_path, stock_levels=stock))
-    compared = {c: re.sub(r"\s+", " ", n.strip().lower()) for c, n in names.items() if n and n.strip()}
+    compared = {c: " ".join(n.lower().split()) for c, n in names.items() if n and n.strip()}
     assert_same_rows(result.collect(), close_pairs(compared))
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = Random(9).sample(range(150), 150)
     hub, cycle = list(range(200, 260)), [303, 301, 302, 300]
-    edges = [*zip(chain, chain[1:]), *((230, spoke) for spoke in hub), *zip(cycle, cycle[1:] + [303])]
+    edges = [*pairwise(chain), *((230, spoke) for spoke in hub), *pairwise([*cycle, 303])]
     roots = connected_components(frame(spark, "a long, b long", edges + edges[:5]))
     expected = [(n, min(part)) for part in (chain, hub, cycle) for n in part if n != min(part)]
     assert_same_rows(roots.collect(), expected)

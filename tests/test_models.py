@@ -48,7 +48,7 @@ def test_the_forecast_beats_the_average_without_seeing_the_held_out_months(table
 
     past = tables.sales.where(F.col("month") < HELD_OUT.first).repartition(3)
     blind = demand.demand_forecast_model(past, HELD_OUT)
-    assert sorted(blind.drop("actual_qty").collect()) == sorted(forecasts.drop("actual_qty").collect())
+    assert set(blind.drop("actual_qty").collect()) == set(forecasts.drop("actual_qty").collect())
     assert forecasts.agg(F.min("forecast_qty")).first()[0] >= 0
 
 
@@ -76,7 +76,8 @@ def test_stockout_risk_is_calibrated_and_blind_to_the_future(tables, data_dir):
         tables.sales.where("invoice_date <= '2024-06-30'"),
         JUNE,
     )
-    assert {r.product_code: r.risk for r in blind.collect()} == {r.product_code: r.risk for r in rows}
+    with_future = {row.product_code: row.risk for row in rows}
+    assert {row.product_code: row.risk for row in blind.collect()} == with_future
 
 
 def test_clusters_are_tight_and_the_same_in_any_session(tables, huge, data_dir):
@@ -128,7 +129,8 @@ def test_a_products_own_brand_never_shapes_its_prediction(huge):
 def test_codes_that_lost_their_zeros_are_matched_without_looking_at_codes(spark, tables, data_dir):
     codes = {row[0] for row in tables.sales.select("product_code").distinct().collect()}
     truth = {frozenset([c, c.lstrip("0")]) for c in codes if c[0] == "0" and c.lstrip("0") in codes}
-    proposals = predictions.duplicate_product_matching(spark, data_dir).collect()
+    scored = predictions.duplicate_product_matching(spark, data_dir)
+    proposals = scored.where("propose_merge").collect()
     proposed = {frozenset([row.duplicate_code, row.keep_code]) for row in proposals}
     assert len(truth) >= 4
     assert len(truth & proposed) >= 0.8 * max(len(truth), len(proposed))
@@ -144,7 +146,10 @@ def test_a_recoded_product_is_merged_and_its_sister_is_not(spark, tmp_path):
         *lines("NEW", "LUVA  AZUL CX 10", "5.20", [2024]),
         *lines("SISTER", "Luva azul cx 100", "45.00", [2022, 2023, 2024]),
     ]
-    found = predictions.duplicate_product_matching(spark, write_tables(tmp_path, invoice_lines=sales))
-    assert found.select("duplicate_code", "keep_code", "timeline").collect() == [
-        ("NEW", "OLD", "handover")
+    data_dir = write_tables(tmp_path, invoice_lines=sales)
+    scored = predictions.duplicate_product_matching(spark, data_dir)
+    verdicts = scored.select("duplicate_code", "keep_code", "timeline", "propose_merge")
+    assert sorted(verdicts.collect()) == [
+        ("NEW", "OLD", "handover", True),
+        ("OLD", "SISTER", "parallel", False),
     ]

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import csv
 import gzip
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -16,8 +15,9 @@ import pytest
 from stocklens import cli
 from stocklens.operators.layout import empty_report
 from stocklens.plans.report_job import run_report
+from stocklens.settings import Settings
 from stocklens.sinks.report_runs import ReportRuns
-from stocklens.sources.delimited import usable
+from stocklens.sources.delimited import is_usable
 from stocklens.sources.folder import scan_folder
 from stocklens.sources.layouts import ENCODING, LAYOUTS
 from tests.support import SETTINGS, sample_dir, session_options
@@ -74,7 +74,8 @@ def export_folder(tmp_path: Path, **changes: str | None) -> Path:
 
 
 def run(spark, tmp_path, settings=SETTINGS, **changes):
-    return run_report(spark, str(export_folder(tmp_path, **changes)), str(tmp_path / "out"), settings)
+    folder = export_folder(tmp_path, **changes)
+    return run_report(spark, str(folder), str(tmp_path / "out"), settings)
 
 
 def columns(report, *names):
@@ -169,9 +170,7 @@ def test_orders_and_lots_are_optional(spark, tmp_path):
 
 
 def test_settings_change_the_window_and_the_reading(spark, tmp_path):
-    settings = replace(
-        SETTINGS, as_of=date(2024, 4, 1), window_months=2, decimal_comma=True, long_purchase_years=True
-    )
+    settings = Settings(date(2024, 4, 1), 2, decimal_comma=True, long_purchase_years=True)
     report = run(spark, tmp_path, settings).report
     assert [name for name in report.columns if name.startswith("m_")] == ["m_2024_03", "m_2024_04"]
     assert columns(report, "product_code", "total_qty", "last_purchase_date")[:3] == [
@@ -204,13 +203,14 @@ def test_line_order_and_text_survive_pieces_and_splits(spark, tmp_path):
     pieces = tmp_path / LAYOUTS["orders"].file_name
     pieces.mkdir()
     usual = ["Situação|Cód.Pr.Sv.|Nr.OC|Em Trânsito", *(f"P|{n:04}|1|S" for n in range(900))]
-    other = ["", "Nr.OC|Cód.Pr.Sv.|Em Trânsito|Situação", '1|" é""|\\ "', "", '1|3/4"\r\\|x', "1|NA"]
+    other = ["", "Nr.OC|Cód.Pr.Sv.|Em Trânsito|Situação"]
+    other += ['1|" é""|\\ "', "", '1|3/4"\r\\|x', "1|NA"]
     (pieces / "1.txt").write_bytes("\n".join(usual).encode(ENCODING))
     (pieces / "2.txt").write_bytes("\r\n".join(other).encode(ENCODING))
     (pieces / "3.txt").write_bytes(b"")
     (pieces / "4.txt.gz").write_bytes(gzip.compress("\n".join(usual[:3]).encode(ENCODING)))
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        lines = usable(scan_folder(spark, str(tmp_path))).orderBy("src_order").collect()
+        lines = scan_folder(spark, str(tmp_path)).where(is_usable()).orderBy("src_order").collect()
     assert [line.product_code for line in lines] == [
         *(f"{n:04}" for n in range(900)),
         *(' é"|\\ ', '3/4"\r\\', None, "0000", "0001"),
@@ -222,7 +222,8 @@ def test_an_unreadable_piece_marks_its_whole_export(spark, tmp_path):
     pieces.mkdir()
     (pieces / "1.txt").write_bytes(EXPORTS["lots"].encode(ENCODING))
     (pieces / "2.txt.gz").write_bytes(b"not really compressed")
-    assert [line.line_state for line in scan_folder(spark, str(tmp_path)).collect()] == ["unreadable"]
+    lines = scan_folder(spark, str(tmp_path)).collect()
+    assert [line.line_state for line in lines] == ["unreadable"]
 
 
 @pytest.mark.usefixtures("spark")

@@ -46,7 +46,7 @@ def test_a_value_share_exactly_on_the_limit_is_inside(spark, tmp_path):
 def test_a_variation_exactly_on_the_limit_takes_the_earlier_letter(spark, tmp_path):
     months = ["1/11/2023", "1/12/2023", *(f"1/{month}/2024" for month in range(1, 11))]
     swings = {"X": (10**9, 3 * 10**9), "Y": (0, 14), "Z": (-1, 14)}
-    lines = [sale(c, swing[n % 2], day) for c, swing in swings.items() for n, day in enumerate(months)]
+    lines = [sale(c, swings[c][n % 2], day) for c in swings for n, day in enumerate(months)]
     result = classes.abc_xyz_classes(spark, write_tables(tmp_path, invoice_lines=lines))
     assert by_code(result, "xyz") == {"X": ("X",), "Y": ("Y",), "Z": ("Z",)}
 

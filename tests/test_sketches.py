@@ -28,6 +28,7 @@ def data_dir(request, awkward_dir, tmp_path_factory):
         }
         for _ in range(90_000)
     ]
+    lines.append({**lines[0], "product_code": "SLIP", "quantity": str(2**53 + 1)})
     return write_tables(tmp_path_factory.mktemp("many"), invoice_lines=lines)
 
 
@@ -42,11 +43,13 @@ def test_distinct_counts(spark, data_dir):
         for period in (f"{sale.month:%Y-%m}", "all"):
             groups[sale.brand, period].append(sale)
     estimates = demand.approx_products_sold(spark, data_dir).collect()
-    assert {(r.brand, r.period): r.n_lines for r in estimates} == {k: len(v) for k, v in groups.items()}
+    assert {(row.brand, row.period) for row in estimates} == set(groups)
     for row in estimates:
         sales = groups[row.brand, row.period]
         invoices = {sale.invoice_no for sale in sales if (sale.invoice_no or "").strip()}
-        assert row.n_products == pytest.approx(len({s.product_code for s in sales}), rel=0.05, abs=2)
+        products = {sale.product_code for sale in sales}
+        assert row.n_lines == len(sales)
+        assert row.n_products == pytest.approx(len(products), rel=0.05, abs=2)
         assert row.n_invoices == pytest.approx(len(invoices), rel=0.05, abs=2)
 
 
@@ -56,9 +59,10 @@ def test_quantiles(spark, data_dir):
         if sale.quantity > 0:
             quantities[sale.product_code].append(sale.quantity)
     estimates = demand.approx_line_quantity_quantiles(spark, data_dir).collect()
-    assert {r.product_code: r.n_lines for r in estimates} == {k: len(v) for k, v in quantities.items()}
+    assert {row.product_code for row in estimates} == set(quantities)
     for row in estimates:
         seen = quantities[row.product_code]
+        assert row.n_lines == len(seen)
         for level, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert value in seen
             assert sum(q < value for q in seen) / len(seen) <= level + 0.005
@@ -69,7 +73,8 @@ def test_top_sellers(spark, data_dir):
     sales = sales_in(spark, data_dir, SETTINGS.window)
     brand_lines = Counter(sale.brand for sale in sales)
     lines = Counter((sale.brand, sale.product_code) for sale in sales)
-    found = {(r.brand, r.product_code): r for r in demand.approx_top_sellers(spark, data_dir).collect()}
+    estimates = demand.approx_top_sellers(spark, data_dir).collect()
+    found = {(row.brand, row.product_code): row for row in estimates}
     assert {key for key, n in lines.items() if n >= 0.02 * brand_lines[key[0]]} <= set(found)
     for key, row in found.items():
         assert row.brand_lines == brand_lines[row.brand]

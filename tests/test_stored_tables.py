@@ -63,16 +63,20 @@ def test_a_stamp_cannot_point_outside_the_folder(spark, tmp_path):
 
 def test_deliveries_count_once_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path):
     sales = Tables(spark, awkward_dir, SETTINGS).sales
-    late = F.year("received_at") >= 2024
+    late = F.day("received_at") > 15
     assert MonthlySalesTable(spark, str(tmp_path)).merge(sales.where(late), 2)
     with stopping_once(FileSystem, "publish"):
         MonthlySalesTable(spark, str(tmp_path)).merge(sales.where(~late), 1)
     table = MonthlySalesTable(spark, str(tmp_path))
     assert table.merge(sales.where(~late), 1)
     assert not table.merge(sales.where(late), 2)
-    assert_matches_sql(table.read().drop("last_delivery"), sql.statement("monthly_sales"), awkward_dir)
-    spanning = table.read().where("product_code = 'HOT-1' AND month = '2023-12-01'")
-    assert spanning.first().last_delivery == 2
+    merged = sql.compose(
+        map(sql.fragment, ["table_rows", "typed_rows"]),
+        """SELECT product_code, month, sum(qty)::BIGINT AS qty, count(*) AS n_lines,
+                  max(if(day(received_at) > 15, 2, 1)) AS last_delivery
+           FROM sales GROUP BY ALL""",
+    )
+    assert_matches_sql(table.read(), merged, awkward_dir)
 
 
 def test_stock_exports_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path):
@@ -114,7 +118,7 @@ def test_file_logs_agree_with_the_audit(spark, awkward_dir, tmp_path):
 
     logged = StoredTable(spark, str(tmp_path / "lot_file_log")).read().collect()
     lots = [row for row in audit if row.source == "lots" and row.state not in ("ok", "absent")]
-    assert {(r.folder, r.problem) for r in logged if r.skipped} == {(r.folder, r.state) for r in lots}
+    assert {r.folder: r.problem for r in logged if r.skipped} == {r.folder: r.state for r in lots}
     assert "no_brand_column" in {row.problem for row in logged}
 
 

@@ -71,7 +71,9 @@ def test_other_text_is_no_quantity_and_counts_as_zero(spark):
     assert_reads(spark, numbers.quantity, dict.fromkeys(invalid, 0))
 
 
-NUMBER_LIKE = st.from_regex(r"[+-]?[019]{0,21}(\.[059]{0,25})?([eE][+-]?[0-9]{1,2})?", fullmatch=True)
+NUMBER_LIKE = st.from_regex(
+    r"[+-]?[019]{0,21}(\.[059]{0,25})?([eE][+-]?[0-9]{1,2})?", fullmatch=True
+)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -91,8 +93,8 @@ def test_quantities_agree_with_exact_arithmetic(spark, values):
 
 
 def test_decimal_comma_reading(spark):
-    expected = {"2,5": 2, "-2,5": -2, "1.234": 1234, " 1.234,50 ": 1234, "3.75": 3, "1234.567": 1234}
-    expected |= {"1e2": 100, "1,": None, "1.23,4": None, "9" * 20 + ",1": None}
+    expected = {"2,5": 2, "-2,5": -2, "1.234": 1234, " 1.234,50 ": 1234, "3.75": 3}
+    expected |= {"1234.567": 1234, "1e2": 100, "1,": None, "1.23,4": None, "9" * 20 + ",1": None}
     assert_reads(spark, partial(numbers.parse_quantity, decimal_comma=True), expected)
     fractions = {"1.234": False, "2,00": False, "2,05": True, "3.75": True}
     assert_reads(spark, partial(numbers.has_fraction, decimal_comma=True), fractions)
@@ -154,6 +156,20 @@ def test_quotes_matter_only_around_a_whole_field(spark):
     assert_reads(spark, split_fields, expected)
 
 
+FIELD = st.tuples(st.text(alphabet='a"|\\ \r\x85', max_size=5), st.booleans())
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(FIELD, min_size=1, max_size=4), min_size=40, max_size=80))
+def test_any_fields_survive_quoting(spark, rows):
+    def written(field, always_quoted):
+        needs_quotes = always_quoted or "|" in field or field.startswith('"')
+        return '"' + field.replace('"', '""') + '"' if needs_quotes else field
+
+    lines = {"|".join(written(*f) for f in row): [field for field, _ in row] for row in rows}
+    assert_reads(spark, split_fields, lines)
+
+
 def test_cover_rounds_half_to_even_and_flags_one_to_five_months(spark):
     pairs = [(balance, total) for balance in range(-3, 60) for total in range(-2, 80)]
     balance, total = F.col("balance"), F.col("total")
