@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.aggregates import sum_where, sums
-from stocklens.functions.dates import long_date, purchase_date
+from stocklens.functions.dates import purchase_date
 from stocklens.functions.numbers import parse_quantity
 from stocklens.functions.text import has_text
+from stocklens.operators.date_lookup import with_long_date
 from stocklens.settings import Settings
 from stocklens.sources.delimited import is_usable, is_well_formed
 from stocklens.sources.layouts import ALL_SOURCES
@@ -32,10 +33,10 @@ def check_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     """
     exported_units = F.coalesce("quantity", "available_qty", "lot_qty")
     purchased = purchase_date(F.col("last_purchase_date"), settings.long_purchase_years)
-    parsed = lines.withColumns(
+    parsed = with_long_date(lines, "day", "invoice_date", settings.as_of).withColumns(
         {
             "units": parse_quantity(exported_units, settings.decimal_comma),
-            "day": F.coalesce(long_date(F.col("invoice_date")), purchased),
+            "day": F.coalesce("day", purchased),
             "coded": has_text(F.col("product_code")),
         }
     )

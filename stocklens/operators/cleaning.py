@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.dates import long_date, purchase_date
-from stocklens.functions.evaluation import once
+from stocklens.functions.dates import purchase_date
 from stocklens.functions.flags import is_in_transit, is_inactive, is_open
 from stocklens.functions.numbers import quantity
 from stocklens.functions.text import has_text, normal_code, strip_to_null
+from stocklens.operators.date_lookup import with_long_date
 from stocklens.settings import Settings
 
 
@@ -31,16 +33,14 @@ def clean_quantities(rows: DataFrame, name: str, decimal_comma: bool = False) ->
     return rows.withColumn(name, quantity(F.col(name), decimal_comma))
 
 
-def clean_invoice_dates(lines: DataFrame) -> DataFrame:
+def clean_invoice_dates(lines: DataFrame, as_of: date) -> DataFrame:
     """Type ``invoice_date`` and add its ``month``; both are null where the text is invalid.
 
     The text stays as ``date_text``, as only a filter on that can reach the file scan.
     """
-    return (
-        lines.withColumnRenamed("invoice_date", "date_text")
-        .withColumn("invoice_date", once(long_date(F.col("date_text"))))
-        .withColumn("month", F.trunc("invoice_date", "month"))
-    )
+    as_text = lines.withColumnRenamed("invoice_date", "date_text")
+    typed = with_long_date(as_text, "invoice_date", "date_text", as_of)
+    return typed.withColumn("month", F.trunc("invoice_date", "month"))
 
 
 def clean_purchase_dates(lots: DataFrame, long_years: bool = False) -> DataFrame:
@@ -51,7 +51,7 @@ def clean_purchase_dates(lots: DataFrame, long_years: bool = False) -> DataFrame
 
 def clean_sales_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     """Typed invoice lines. Undated ones stay: they are no sale, but still tell a brand."""
-    dated = clean_invoice_dates(normalize_keys(lines))
+    dated = clean_invoice_dates(normalize_keys(lines), settings.as_of)
     return clean_quantities(dated, "quantity", settings.decimal_comma)
 
 

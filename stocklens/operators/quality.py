@@ -16,7 +16,7 @@ from stocklens.operators.joins import find_skew, lookup, salted_join, stack
 from stocklens.operators.running import RunningTotals
 from stocklens.operators.sales import dated, during
 from stocklens.scratch import checkpoint
-from stocklens.settings import PRODUCT, Period, Settings
+from stocklens.settings import PRODUCT, Settings
 from stocklens.sources.tables import SOURCE_TABLES, Sources
 
 # Sales that agree in all of these are copies of one line; see ``with_copy_key``.
@@ -87,9 +87,10 @@ def flag_value_profile(raw_orders: DataFrame, raw_stock: DataFrame) -> DataFrame
     )
 
 
-def decimal_comma_sales(raw_sales: DataFrame, window: Period) -> DataFrame:
+def decimal_comma_sales(raw_sales: DataFrame, settings: Settings) -> DataFrame:
     """Each product's window units under the standard and the Brazilian reading of numbers."""
-    readings = during(clean_invoice_dates(normalize_keys(raw_sales)), window).select(
+    lines = clean_invoice_dates(normalize_keys(raw_sales), settings.as_of)
+    readings = during(lines, settings.window).select(
         "product_code",
         quantity(F.col("quantity")).alias("standard"),
         quantity(F.col("quantity"), decimal_comma=True).alias("local"),

@@ -23,6 +23,8 @@ def refusal(sources: Sources) -> str | None:
     Orders and lots may be empty. Every probe stops at the first row that it finds.
     """
     branded = F.col("brand").isNotNull()
+    if not any(rows.where(branded).isEmpty() for rows in (dated(sources.sales), sources.stock)):
+        return None
     needs = {
         "no_sales": dated(sources.sales),
         "no_stock": sources.stock,

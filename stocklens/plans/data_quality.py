@@ -31,7 +31,7 @@ def decimal_comma_sales(
 ) -> DataFrame:
     """The demand that is lost by not reading quantities in Brazilian number format."""
     lines = Tables(spark, data_dir, settings).raw("invoice_lines")
-    return quality.decimal_comma_sales(lines, settings.window)
+    return quality.decimal_comma_sales(lines, settings)
 
 
 def report_fanout_audit(

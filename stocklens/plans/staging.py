@@ -93,7 +93,7 @@ def clean_invoice_dates(
 ) -> DataFrame:
     """Every invoice date as exported and as the date and month that count."""
     lines = Tables(spark, data_dir, settings).raw("invoice_lines")
-    cleaned = cleaning.clean_invoice_dates(_keeping_raw(lines, "invoice_date"))
+    cleaned = cleaning.clean_invoice_dates(_keeping_raw(lines, "invoice_date"), settings.as_of)
     return cleaned.select("src_order", "raw_value", "invoice_date", "month")
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stocklens.filesystem import escape_glob
-from stocklens.functions.dates import long_date
-from stocklens.functions.numbers import quantity
-from stocklens.functions.text import has_text, normal_code, strip_to_null
+from stocklens.functions.text import normal_code, strip_to_null
+from stocklens.operators.audit import check_lines
 from stocklens.settings import Settings
 from stocklens.sources.delimited import is_well_formed
 from stocklens.sources.file_table import scan_export
@@ -29,21 +28,20 @@ def export_ingest(files: DataFrame, path: str, settings: Settings) -> DataStream
         F.when(F.col("line_state") == "no_line", "empty")
         .when(~is_well_formed(), F.col("line_state"))
         .when(F.col("missing_columns").isNotNull(), "missing_columns")
-        .when(~has_text(F.col("product_code")), "blank_code")
-        .when(F.col("invoice_date").isNull(), "invalid_date")
+        .when(~F.col("coded"), "blank_code")
+        .when(F.col("day").isNull(), "invalid_date")
     )
     staged = F.col("reason").isNull()
     lines = (
-        scan_export(files, ["sales"])
-        .withColumn("invoice_date", long_date(F.col("invoice_date")))
+        check_lines(scan_export(files, ["sales"]), settings)
         .withColumn("reason", reason)
         .select(
             "folder",
             F.col("src_order").alias("line_no"),
             normal_code(F.col("product_code")).alias("product_code"),
             strip_to_null(F.col("brand")).alias("brand"),
-            quantity(F.col("quantity"), settings.decimal_comma).alias("quantity"),
-            "invoice_date",
+            F.coalesce("units", F.lit(0)).alias("quantity"),
+            F.col("day").alias("invoice_date"),
             "reason",
             F.when(~staged, F.col("text")).alias("text"),
             F.when(staged, "staged").otherwise("set_aside").alias("outcome"),

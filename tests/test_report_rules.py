@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from stocklens.operators.loading import conform_columns
 from stocklens.plans import classes, inventory, reports, steps
-from tests.support import physical_plan, sample_dir, session_options, write_tables
+from stocklens.sources.file_table import scan_export
+from stocklens.sources.tables import read_table
+from tests.support import SETTINGS, physical_plan, sample_dir, session_options, write_tables
 
 
 def sale(code, quantity, day="1/10/2024", **more):
@@ -74,6 +77,25 @@ def test_insufficient_tables_give_no_report(spark, tmp_path, caplog, line, stock
     assert caplog.messages[-1].endswith(reason)
 
 
+def test_the_sale_and_the_brand_may_be_on_different_lines(spark, tmp_path):
+    lines = [sale("A", 1), sale("B", 1, "?", brand="Beta")]
+    stock = [{"product_code": "A", "brand": "Alfa"}]
+    data_dir = write_tables(tmp_path, invoice_lines=lines, stock_levels=stock)
+    assert by_code(reports.inventory_report(spark, data_dir), "brand") == {"A": ("Alfa",)}
+
+
+def test_the_years_of_a_period_reach_the_parquet_scan(spark):
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(inventory.safety_stock_levels(spark, sample_dir("sf0.001")))
+    assert "Or(StringEndsWith(invoice_date,/2023),StringEndsWith(invoice_date,/2024))" in plan
+
+
+def test_filters_on_export_lines_do_not_decode_files_again(spark):
+    files = read_table(spark, sample_dir("sf0.001"), "export_files")
+    plan = physical_plan(conform_columns(scan_export(files), SETTINGS))
+    assert plan.count("ISO-8859-1") == len(["ordinary files", "large files"])
+
+
 def test_the_report_reads_four_sales_columns_once_and_only_open_orders(spark):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(steps.replenishment_table(spark, sample_dir("sf0.001")))

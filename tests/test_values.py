@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stocklens.functions import dates, flags, metrics, numbers, text
+from stocklens.operators.date_lookup import with_long_date
 from stocklens.settings import Period, Settings
 from stocklens.sources.delimited import split_fields
-from tests.support import SETTINGS, frame, session_options
+from tests.support import SETTINGS, assert_same_rows, frame, session_options
 
 LARGEST = 2**63 - 1
 
@@ -127,7 +128,11 @@ def test_every_day_and_month_number_agrees_with_the_calendar(spark):
 
     parts = [(d, m, y) for d in range(34) for m in range(15) for y in (1900, 2000, 2023, 2024)]
     forms = ("{}/{}/{}", "{:02}/{:02}/{}", "{}/{:02}/{}", "{:02}/{}/{}")
-    assert_reads(spark, dates.long_date, {f.format(*p): real(*p) for p in parts for f in forms})
+    expected = {form.format(*part): real(*part) for part in parts for form in forms} | {None: None}
+    assert_reads(spark, dates.long_date, expected)
+    texts = frame(spark, "raw string", [(raw,) for raw in expected])
+    looked_up = with_long_date(texts, "day", "raw", SETTINGS.as_of)
+    assert_same_rows(looked_up.collect(), expected.items())
 
 
 def test_short_dates_turn_over_between_68_and_69(spark):
