@@ -22,9 +22,9 @@ class FileSystem:
     """Lists folders, and reads or creates one-line files. It never deletes."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = self._hadoop.fs.Path
 
     def _locate(self, path: str):
         location = self._path_class(path)
@@ -43,15 +43,16 @@ class FileSystem:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def first_line(self, path: str, encoding: str = "UTF-8") -> str | None:
-        """The first non-empty line of a plain or compressed file, or None if it has none."""
+        """A plain or compressed file's first non-empty line up to its line feed, if it has one."""
         system, location = self._locate(path)
-        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
-        codec = codecs.getCodec(location)
+        codec = self._hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(location)
         with closing(system.open(location)) as stream:
             content = codec.createInputStream(stream) if codec else stream
-            java_io = self._jvm.java.io
-            reader = java_io.BufferedReader(java_io.InputStreamReader(content, encoding))
-            return next(filter(None, iter(reader.readLine, None)), None)
+            reader, line = self._hadoop.util.LineReader(content, b"\n"), self._hadoop.io.Text()
+            while reader.readLine(line):
+                if (found := line.copyBytes()) not in (b"", b"\r"):
+                    return found.decode(encoding)
+        return None
 
     def publish(self, path: str, line: str) -> None:
         """Create a file that appears whole or not at all."""

@@ -144,7 +144,7 @@ def recover_uncoded_sales(
     )
     found = F.coalesce("n_candidates", F.lit(0))
     outcome = F.when(found == 0, "unknown").when(found == 1, "recovered").otherwise("ambiguous")
-    return lookup(lines, candidates, ["name"], "src_order").select(
+    return lookup(checkpoint(lines), candidates, ["name"], "src_order").select(
         "src_order",
         "quantity",
         found.alias("n_candidates"),

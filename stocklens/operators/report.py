@@ -23,6 +23,7 @@ def refusal(sources: Sources) -> str | None:
     Orders and lots may be empty. Every probe stops at the first row that it finds.
     """
     branded = F.col("brand").isNotNull()
+    # Two rows settle the usual case; the four separate probes only find out what is missing.
     if not any(rows.where(branded).isEmpty() for rows in (dated(sources.sales), sources.stock)):
         return None
     needs = {

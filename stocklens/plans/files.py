@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from stocklens.operators import audit, cleaning, loading, report
 from stocklens.plans.common import DEFAULTS, Outputs, Tables
 from stocklens.settings import Settings
-from stocklens.sinks.sheet import ROWS_PER_FILE
+from stocklens.sinks.branches import write_by_folder
 from stocklens.sources import file_table
 from stocklens.sources.delimited import is_usable, is_well_formed
 from stocklens.sources.layouts import LAYOUTS
-from stocklens.tuning import shuffle_partitions
 
 
 def scan_export(
@@ -76,10 +75,7 @@ def branch_reports(
     gate = outputs.save("folder_gate", audit.report_gate(loaded.audit))
     outputs.set_aside("skipped_folders", gate.where("NOT can_report").select("folder", "reason"))
     reports = report.branch_reports(loaded.sources, gate, settings)
-    # One file for a small branch, several from several tasks for a large one.
-    piece = F.floor(F.col("position") / ROWS_PER_FILE)
-    in_files = reports.repartition(shuffle_partitions(spark), "folder", piece)
-    outputs.table("branch_reports").replace(in_files, partition_by=["folder"])
+    write_by_folder(reports, outputs.table("branch_reports"))
     return reports
 
 

@@ -13,8 +13,9 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocklens.filesystem import FileSystem, escape_glob, join_path
 from stocklens.functions.evaluation import constant
@@ -49,7 +50,8 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
         for number, g in enumerate(groups)
     ]
     one_row = spark.range(0, 1, numPartitions=1).select(F.lit(folder).alias("folder"))
-    resolved = resolve_columns(one_row.select("*", F.inline(constant(headers, _HEADERS_TYPE))))
+    found = one_row.select("*", F.inline(constant(headers, _HEADERS_TYPE)))
+    resolved = resolve_columns(found.withColumn("header", _without_return(F.col("header"))))
 
     no_line = {"src_order": F.lit(None).cast(_ORDER_TYPE), "text": F.lit(None).cast("string")}
     parts = [resolved.withColumns(no_line)]
@@ -57,7 +59,7 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
         group = groups[facts.number]
         if group.header:
             columns = {f.name: F.lit(facts[f.name]).cast(f.dataType) for f in resolved.schema}
-            parts.append(_read_lines(spark, group.paths).withColumns(columns))
+            parts.append(_read_lines(spark, group).withColumns(columns))
     return parse_lines(reduce(DataFrame.unionByName, parts))
 
 
@@ -77,11 +79,11 @@ def _find_pieces(files: FileSystem, folder: str, source: str) -> list[_Pieces]:
     return [_Pieces(source, header, alike) for header, alike in by_header.items()]
 
 
-def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _read_lines(spark: SparkSession, pieces: _Pieces) -> DataFrame:
     # The CSV reader decodes, splits large files and skips each piece's header. Its special
     # characters are set outside Latin-1 to keep lines whole, as it cannot tell short from long.
-    lines = spark.read.schema("text string").csv(
-        [escape_glob(path) for path in paths],
+    lines = spark.read.schema(StructType().add(pieces.header, "string")).csv(
+        [escape_glob(path) for path in pieces.paths],
         encoding=ENCODING,
         header=True,
         lineSep="\n",
@@ -92,6 +94,9 @@ def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     order = F.struct(
         "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.select(order.cast(_ORDER_TYPE).alias("src_order"), without_return.alias("text"))
+    ordered = lines.select(order.cast(_ORDER_TYPE), "*").toDF("src_order", "text")
+    return ordered.withColumn("text", _without_return(F.col("text")))
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

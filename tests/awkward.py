@@ -44,6 +44,7 @@ STATUSES = ["Pendente", "Pendente", "Parcialm. Atend.", "Atendida", "pendente",
 TRANSIT_NOTES = ["Sim", " SIM ", "Assim que faturar", "Não", "S", None]
 INACTIVE_FLAGS = ["Não", "Não", "0", "1", "1.0", " SIM", "inativo\xa0", "Sim?", None]
 PURCHASE_DATES = ["10/01/24", "1/7/24", "5/3/69", "5/3/68", "01/07/2024", "2/7/2024", "/ /", None]
+FOLDERS = ["filial-", "São Paulo " * 40]
 
 
 class _Maker:
@@ -155,7 +156,7 @@ class _Maker:
 
     def export_files(self) -> list[dict]:
         files = [{"folder": "only backups", "file_name": "old.txt.bak", "file_bytes": b"a|b\n1|2"}]
-        for folder in ["a/b=c%", "", *(f"branch {n}" for n in range(28))]:
+        for folder in ["a/b=c%", "", *(f"{name}{n}" for name in FOLDERS for n in range(14))]:
             for source, layout in LAYOUTS.items():
                 if not self.chance(0.05):
                     content = self.export(source, self.pick([1, 4, 12, 25]))

@@ -127,5 +127,6 @@ def test_every_branch_is_either_written_or_recorded_as_skipped(spark, awkward_di
     gate = files.report_gate(spark, awkward_dir).collect()
     skipped = StoredTable(spark, str(tmp_path / "skipped_folders")).read().collect()
     assert_same_rows(skipped, [(row.folder, row.reason) for row in gate if not row.can_report])
-    assert len(list(tmp_path.glob("branch_reports/*/folder=*"))) == len(gate) - len(skipped)
-    assert StoredTable(spark, str(tmp_path / "branch_reports")).read().count() == reports.count()
+    assert len(list(tmp_path.glob("branch_reports/*/branch=*"))) == len(gate) - len(skipped)
+    stored = StoredTable(spark, str(tmp_path / "branch_reports")).read()
+    assert_same_rows(stored.drop("branch").collect(), reports.collect())
