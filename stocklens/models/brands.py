@@ -36,7 +36,7 @@ def brand_from_name_model(names: DataFrame) -> DataFrame:
     # The added 1 keeps a word seen only once from being certain.
     purity = leader.n / (F.col("n_branded") - brand.isNotNull().cast("int") + 1)
     support = (
-        salted_join(uses, vocabulary, ["word"], "left", left_skew=skew)
+        salted_join(uses, vocabulary, ["word"], "left", skew)
         .withColumn("leader", F.array_max(without_own))
         .groupBy("product_code", "brand", F.when(leader.n > 0, leader.brand).alias("candidate"))
         .agg(F.coalesce(F.max(purity), F.lit(0.0)).alias("purity"), F.count("*").alias("n_votes"))

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from stocklens.functions.aggregates import first_value, units_in
 from stocklens.functions.text import normal_name
 from stocklens.operators.graph import connected_components
-from stocklens.operators.joins import find_skew, lookup, salted_join, stack
+from stocklens.operators.joins import grid_join, lookup, stack
 from stocklens.operators.similarity import close_texts
 from stocklens.scratch import checkpoint
 from stocklens.settings import Period
 from stocklens.sources.tables import Sources
-from stocklens.tuning import shuffle_partitions
 
 
 def stock_names(stock: DataFrame) -> DataFrame:
@@ -40,11 +39,9 @@ def similar_product_names(stock: DataFrame) -> DataFrame:
     shared = names.where(F.col("n") > 1).select("name", "name", F.lit(0))
     pairs = close.select("text_a", "text_b", "distance").union(shared)
     for side, row_id in (("a", "text_b"), ("b", "code_a")):
-        # Few rows can give very many here, so they are spread whatever their size.
-        pairs = checkpoint(pairs.repartition(shuffle_partitions(stock.sparkSession), row_id))
-        key, codes = [f"text_{side}"], products.toDF(f"code_{side}", f"text_{side}")
-        skews = find_skew(pairs, key, row_id), find_skew(codes, key, f"code_{side}")
-        pairs = salted_join(pairs, codes, key, "left", *skews)
+        code, text = f"code_{side}", f"text_{side}"
+        bearers = products.toDF(code, text)
+        pairs = grid_join(checkpoint(pairs), bearers, [text], "inner", (row_id, code))
     return pairs.where((F.col("distance") > 0) | (F.col("code_a") < F.col("code_b"))).select(
         F.least("code_a", "code_b").alias("code_a"),
         F.greatest("code_a", "code_b").alias("code_b"),

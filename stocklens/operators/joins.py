@@ -11,10 +11,11 @@ from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.tuning import rows_per_task
+from stocklens.scratch import checkpoint
+from stocklens.tuning import rows_per_task, shuffle_partitions
 
 # Bounds the broadcast. A key that misses the list holds under 1/10,000 of the rows and is
 # simply joined without salt.
@@ -54,65 +55,96 @@ def find_skew(
         row_id: A never-null column of the join input that varies within a key.
     """
     n_rows = F.sum(weight) if weight else F.count("*")
-    needed = F.ceil(n_rows / rows_per_task(rows.sparkSession))
-    hot_keys = (
-        rows.groupBy(*keys)
-        .agg(needed.alias("n_salts"))
-        .where(F.col("n_salts") > 1)
-        .orderBy(F.desc("n_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .withColumn("n_salts", F.least("n_salts", F.lit(MAX_SALTS)))
-    )
-    return Skew(F.broadcast(hot_keys), row_id)
+    return Skew(_hot_keys(rows.groupBy(*keys).agg(n_rows.alias("n_rows")), keys), row_id)
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    left_skew: Skew | None = None,
-    right_skew: Skew | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, skew: Skew
 ) -> DataFrame:
-    """The rows of ``left.join(right, keys, how)`` for an inner, left, right or full join.
+    """The result of ``rows.join(table, keys, how)`` for an inner, left, right or full join.
 
-    Each row of a hot key takes one salt, and its partners on the other side are copied to all
-    of them. A key that is hot on both sides becomes a grid. Other keys are not copied at all.
+    Each of a hot key's ``rows`` takes one salt, and its few partners in ``table`` are copied to
+    all of them. Other keys are not copied at all.
     """
-    skews = {}
-    if left_skew:
-        left, right = _salt(left, right, keys, left_skew, "_left")
-        skews["_left"] = left_skew
-    if right_skew:
-        right, left = _salt(right, left, keys, right_skew, "_right")
-        skews["_right"] = right_skew
-    joined = left.join(right, [*keys, *(f"{side}_salt" for side in skews)], how)
-    for side, skew in skews.items():
-        # A copy that met no row is not an unmatched row: its partners sit under other salts.
-        idle_copy = F.col(f"{side}_copies").isNotNull() & F.col(skew.row_id).isNull()
-        joined = joined.where(~idle_copy).drop(f"{side}_salt", f"{side}_copies")
-    return joined
+    rows, table = _salt(rows, table, keys, skew, "_left")
+    return _unsalt(rows.join(table, [*keys, "_left_salt"], how), skew, "_left")
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a table with few rows per key."""
-    return salted_join(rows, table, keys, how, left_skew=find_skew(rows, keys, row_id))
+    """A ``salted_join`` that counts ``rows`` to find their hot keys."""
+    return salted_join(rows, table, keys, how, find_skew(rows, keys, row_id))
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    row_ids: tuple[str, str],
+    left_counts: DataFrame | None = None,
+) -> DataFrame:
+    """The result of ``left.join(right, keys, how)`` where a key may repeat on both sides.
+
+    A key is hot here if it produces many rows, however few go in. Its output is cut into a grid
+    of roughly square cells, which needs the fewest copies of either side.
+
+    Args:
+        row_ids: For each side, a never-null column that varies within a key.
+        left_counts: An estimated ``count`` per key of ``left``, if that is costly to compute
+            twice. It must list only keys that ``left`` has.
+    """
+    if left_counts is None:
+        left_counts = left.groupBy(*keys).count()
+    counts = left_counts.toDF(*keys, "n_left"), right.groupBy(*keys).count().toDF(*keys, "n_right")
+    n_left, n_right = F.col("n_left").cast("double"), F.col("n_right")
+    sizes = outer_merge(counts, keys).fillna(1, ["n_left", "n_right"])
+    hot = checkpoint(_hot_keys(sizes.withColumn("n_rows", n_left * n_right), keys))
+    if hot.isEmpty():
+        return left.join(right, list(keys), how)
+
+    def side(n_salts: Column, row_id: str) -> Skew:
+        return Skew(hot.withColumn("n_salts", n_salts).where(F.col("n_salts") > 1), row_id)
+
+    n_cells = F.col("n_salts")
+    across = F.least(F.ceil(F.sqrt(n_cells * n_left / n_right)), n_cells)
+    left_skew, right_skew = side(across, row_ids[0]), side(F.ceil(n_cells / across), row_ids[1])
+    left, right = _salt(left, right, keys, left_skew, "_left")
+    right, left = _salt(right, left, keys, right_skew, "_right")
+    # A fixed width keeps Spark from merging cells that are small going in but large coming out.
+    cell, width = [*keys, "_left_salt", "_right_salt"], shuffle_partitions(left.sparkSession)
+    joined = left.repartition(width, *cell).join(right.repartition(width, *cell), cell, how)
+    return _unsalt(_unsalt(joined, left_skew, "_left"), right_skew, "_right")
+
+
+def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    needed = F.ceil(F.col("n_rows") / rows_per_task(sizes.sparkSession))
+    return (
+        sizes.where(needed > 1)
+        .orderBy(F.desc("n_rows"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .withColumn("n_salts", F.least(needed, F.lit(MAX_SALTS)))
+    )
 
 
 def _salt(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], skew: Skew, side: str
 ) -> tuple[DataFrame, DataFrame]:
+    hot_keys = F.broadcast(skew.hot_keys.select(*keys, "n_salts"))
     n_salts = F.coalesce("n_salts", F.lit(1))
-    spread = (
-        rows.join(skew.hot_keys, list(keys), "left")
-        .withColumn(f"{side}_salt", F.pmod(F.xxhash64(skew.row_id), n_salts))
-        .drop("n_salts")
+    spread = rows.join(hot_keys, list(keys), "left").select(
+        *rows.columns, F.pmod(F.xxhash64(skew.row_id), n_salts).alias(f"{side}_salt")
     )
-    copied = (
-        partners.join(skew.hot_keys, list(keys), "left")
-        .withColumn(f"{side}_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        .withColumnRenamed("n_salts", f"{side}_copies")
+    copied = partners.join(hot_keys, list(keys), "left").select(
+        *partners.columns,
+        F.col("n_salts").alias(f"{side}_copies"),
+        F.explode(F.sequence(F.lit(0), n_salts - 1)).alias(f"{side}_salt"),
     )
     return spread, copied
+
+
+def _unsalt(joined: DataFrame, skew: Skew, side: str) -> DataFrame:
+    # A copy that met no row is not an unmatched row: its partners sit under other salts.
+    idle_copy = F.col(f"{side}_copies").isNotNull() & F.col(skew.row_id).isNull()
+    return joined.where(~idle_copy).drop(f"{side}_salt", f"{side}_copies")

@@ -118,7 +118,7 @@ def repeated_sales_lines(sales: DataFrame) -> DataFrame:
     )
     skew = find_skew(repeated, COPY_KEY, "src_order", weight="n_copies")
     return (
-        salted_join(lines, repeated, COPY_KEY, "inner", left_skew=skew)
+        salted_join(lines, repeated, COPY_KEY, "inner", skew)
         .where(F.col("src_order") != F.col("original_src_order"))
         .select("src_order", "original_src_order", *COPY_KEY)
         .drop("price_key")
@@ -173,7 +173,7 @@ def sales_quantity_outliers(sales: DataFrame, factor: int = 10, min_lines: int =
     large = F.col("quantity") > factor
     skew = find_skew(cumulative.rows().where(large), PRODUCT, "src_order", weight="count")
     return (
-        salted_join(dated(sales).where(large), medians, PRODUCT, "inner", left_skew=skew)
+        salted_join(dated(sales).where(large), medians, PRODUCT, "inner", skew)
         .where(F.col("quantity") > F.try_multiply("median_qty", F.lit(factor)))
         .select("src_order", "product_code", "invoice_date", "quantity", "median_qty", "n_lines")
     )

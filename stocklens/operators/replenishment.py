@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions import metrics
 from stocklens.operators.catalog import distinct_brands, product_catalog
-from stocklens.operators.joins import Skew, find_skew, salted_join
+from stocklens.operators.joins import grid_join, lookup
 from stocklens.operators.lots import lot_summary
 from stocklens.operators.sales import month_columns, month_sums
 from stocklens.settings import PRODUCT, Period, Settings
@@ -64,11 +64,6 @@ def attach_names(sold: DataFrame, catalog: DataFrame, keys: Sequence[str] = PROD
     return sold.join(catalog.drop("source"), list(keys), "full")
 
 
-def stock_skew(stock: DataFrame, keys: Sequence[str] = PRODUCT) -> Skew:
-    """The hot products of the stock export, and so of anything repeated per stock row."""
-    return find_skew(stock, keys, "stock_src_order")
-
-
 def stock_with_sales(
     stock: DataFrame, products: DataFrame, keys: Sequence[str] = PRODUCT
 ) -> DataFrame:
@@ -76,20 +71,25 @@ def stock_with_sales(
     rows = stock.select(
         *keys, F.col("src_order").alias("stock_src_order"), "available_qty", "is_inactive"
     )
-    return salted_join(rows, products, keys, "full", left_skew=stock_skew(stock, keys))
+    return lookup(rows, products, keys, "stock_src_order", how="full")
 
 
 def attach_open_orders(
-    rows: DataFrame, orders: DataFrame, keys: Sequence[str] = PRODUCT, skew: Skew | None = None
+    rows: DataFrame,
+    orders: DataFrame,
+    keys: Sequence[str] = PRODUCT,
+    row_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Repeat each row once per open line, keeping products known only from orders.
 
-    ``skew`` describes ``rows`` if they can already hold very many rows of one product.
+    ``row_counts`` estimates each product's ``count`` of rows, to spare computing them twice.
     """
     lines = orders.select(
         *keys, F.col("src_order").alias("order_src_order"), "po_number", "in_transit"
     )
-    return salted_join(rows, lines, keys, "full", skew, find_skew(lines, keys, "order_src_order"))
+    keyed = rows.withColumn("row_key", F.struct(*(c for c in ROW_KEY if c in rows.columns)))
+    joined = grid_join(keyed, lines, keys, "full", ("row_key", "order_src_order"), row_counts)
+    return joined.drop("row_key")
 
 
 def fill_defaults(rows: DataFrame, window: Period) -> DataFrame:
@@ -131,7 +131,9 @@ def combine_sources(sources: Sources, window: Period, within: Sequence[str] = ()
     catalog = brand_from_stock(catalog, sources.stock, keys)
     products = attach_names(brand_from_sales(sources.sales, window, keys), catalog, keys)
     rows = stock_with_sales(sources.stock, products, keys)
-    rows = attach_open_orders(rows, sources.orders, keys, stock_skew(sources.stock, keys))
+    repeats = F.count("*") * F.greatest(F.count_distinct("brand"), F.lit(1))
+    row_counts = sources.stock.groupBy(*keys).agg(repeats.alias("count"))
+    rows = attach_open_orders(rows, sources.orders, keys, row_counts)
 
     # Undated invoice lines alone do not list a product, and orders or lots alone do not name it.
     traded = F.col("stock_src_order").isNotNull() | F.col("has_sale")

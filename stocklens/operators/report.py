@@ -53,7 +53,7 @@ def branch_reports(sources: Sources, gate: DataFrame, settings: Settings) -> Dat
         passed.select("folder"),
         folder,
         "inner",
-        left_skew=find_skew(passed, folder, "row_key", weight="n_rows"),
+        find_skew(passed, folder, "row_key", weight="n_rows"),
     )
     return _finish(rows, settings, folder)
 

@@ -66,7 +66,7 @@ def candidate_pairs(texts: DataFrame, bucket_size: int) -> DataFrame:
             return stack([*found, _bucket_mates(entries)]).distinct()
         skew = find_skew(crowded, ["bucket"], "id", weight="n_entries")
         is_crowded = F.col("n_entries").isNotNull()
-        marked = salted_join(entries, crowded, ["bucket"], "left", left_skew=skew)
+        marked = salted_join(entries, crowded, ["bucket"], "left", skew)
         marked = materialize(marked.withColumn("text", F.when(is_crowded, F.col("text"))))
         found.append(_bucket_mates(marked.where(~is_crowded)))
         pending = marked.where(is_crowded).drop("n_entries")

@@ -11,6 +11,7 @@ from stocklens.operators.catalog import product_catalog
 from stocklens.operators.replenishment import ROW_KEY
 from stocklens.operators.sales import month_columns, product_demand
 from stocklens.plans.common import DEFAULTS, Tables
+from stocklens.scratch import checkpoint
 from stocklens.settings import Settings
 
 
@@ -72,7 +73,7 @@ def attach_open_orders(
 ) -> DataFrame:
     """Each sold product once per open order line, keeping unordered and unsold products."""
     tables = Tables(spark, data_dir, settings)
-    demand = product_demand(tables.sales, settings.window)
+    demand = checkpoint(product_demand(tables.sales, settings.window))
     return replenishment.attach_open_orders(demand, tables.open_orders)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stocklens.operators import joins
-from stocklens.operators.joins import find_skew, lookup, outer_merge, salted_join
+from stocklens.operators.joins import grid_join, lookup, outer_merge
 from stocklens.operators.running import RunningTotals
 from tests.support import assert_same_rows, frame
 
@@ -25,12 +25,12 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
-def test_salted_join_equals_a_plain_join(huge, how):
+def test_salted_joins_equal_a_plain_join(huge, how):
     left = keyed(huge, "a", {"both": 25, "left": 40, "right": 1, "only left": 9, "x": 1, None: 7})
     right = keyed(huge, "b", {"both": 11, "left": 2, "right": 31, "only right": 8, "y": 2, None: 5})
-    skews = find_skew(left, ["key"], "a"), find_skew(right, ["key"], "b")
-    salted = salted_join(left, right, ["key"], how, *skews)
-    assert_same_rows(salted.collect(), left.join(right, "key", how).collect())
+    expected = left.join(right, "key", how).collect()
+    assert_same_rows(lookup(left, right, ["key"], "a", how).collect(), expected)
+    assert_same_rows(grid_join(left, right, ["key"], how, ("a", "b")).collect(), expected)
 
 
 def test_hot_keys_beyond_the_broadcast_bound_are_still_joined(huge, monkeypatch):
@@ -46,6 +46,11 @@ def test_a_hot_key_is_joined_by_many_tasks(huge):
     assert largest_task_share(lookup(rows, table, ["key"], "a")) < 0.3
 
 
+def test_few_rows_that_multiply_are_joined_by_many_tasks(spark):
+    left, right = keyed(spark, "a", {"hot": 1500}), keyed(spark, "b", {"hot": 700, "cold": 1})
+    assert largest_task_share(grid_join(left, right, ["key"], "full", ("a", "b"))) < 0.3
+
+
 def test_outer_merge_keeps_every_key(huge):
     names = frame(huge, "key long, name string", [(1, "a"), (2, None)])
     flags = frame(huge, "key long, flag boolean", [(2, False), (3, True)])
