@@ -61,6 +61,18 @@ def duplicate_product_matching(
     return scored.withColumn("propose_merge", F.col("probability") >= min_probability)
 
 
+def match_quality(scored: DataFrame) -> DataFrame:
+    """How many pairs were proposed, overall and among codes that differ only in leading zeros."""
+    zero = F.lit("0")
+    known = F.ltrim("duplicate_code", zero) == F.ltrim("keep_code", zero)
+    return scored.agg(
+        F.count("*").alias("n_pairs"),
+        F.count_if("propose_merge").alias("n_proposed"),
+        F.count_if(known).alias("n_known"),
+        F.count_if(known & F.col("propose_merge")).alias("n_known_proposed"),
+    )
+
+
 def fit_linkage(patterns: Sequence[Row], certain: Sequence[Row]) -> tuple[float, Chances]:
     """Expectation-maximisation: the odds of a duplicate and each outcome's chance per class.
 

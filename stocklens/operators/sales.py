@@ -26,7 +26,13 @@ def dated(lines: DataFrame) -> DataFrame:
 
 
 def during(lines: DataFrame, period: Period) -> DataFrame:
-    """The sales of a period. Other years are dropped in the scan, before any value is parsed."""
+    """The sales of a period, by a filter that reaches the scan.
+
+    Staged lines are pruned by their month partitions. Raw lines are first narrowed by the year
+    in their text, so that other years are never parsed.
+    """
+    if "date_text" not in lines.columns:
+        return lines.where(in_period(F.col("month"), period))
     years = range(period.first.year, period.last.year + 1)
     right_year = reduce(or_, (F.col("date_text").endswith(f"/{year}") for year in years))
     return lines.where(right_year & in_period(F.col("invoice_date"), period))

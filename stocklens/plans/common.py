@@ -63,6 +63,11 @@ class Tables:
         """All coded rows, closed orders included, with nothing typed but their keys."""
         return Sources(*map(cleaning.normalize_keys, read_sources(self._spark, self._data_dir)))
 
+    @cached_property
+    def all_rows(self) -> Sources:
+        """Like ``coded``, but with typed sales, so that demand can be summed as well."""
+        return self.coded._replace(sales=self.sales)
+
 
 class Outputs:
     """Where a plan stores its tables: ``folder``, or else a new one in the shared folder."""

@@ -1,4 +1,4 @@
-"""Forecasts and learned models, each reported with its quality on held-out data."""
+"""Forecasts and learned models. Those that predict also store and log their held-out quality."""
 
 from __future__ import annotations
 
@@ -78,9 +78,10 @@ def brand_from_name_model(
 
 
 def duplicate_product_matching(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Look-alike codes scored on name, brand, price and sales timeline, with merge proposals."""
-    tables = Tables(spark, data_dir, settings)
-    sources = tables.coded._replace(sales=tables.sales)
-    return duplicates.duplicate_product_matching(sources, settings.history)
+    sources, outputs = Tables(spark, data_dir, settings).all_rows, Outputs(spark, output_dir)
+    scored = duplicates.duplicate_product_matching(sources, settings.history)
+    outputs.report_quality("duplicate_match_quality", duplicates.match_quality(scored))
+    return scored

@@ -46,8 +46,7 @@ def product_master(
 
 def source_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Products and their sales by which sources know them, to expose orphan codes."""
-    tables = Tables(spark, data_dir, settings)
-    return catalog.source_coverage(tables.coded._replace(sales=tables.sales), settings.window)
+    return catalog.source_coverage(Tables(spark, data_dir, settings).all_rows, settings.window)
 
 
 def similar_product_names(
@@ -61,6 +60,5 @@ def product_identity_groups(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Codes grouped through shared names, so that demand split over them shows together."""
-    tables = Tables(spark, data_dir, settings)
-    sources = tables.coded._replace(sales=tables.sales)
+    sources = Tables(spark, data_dir, settings).all_rows
     return identity.product_identity_groups(sources, settings.window)

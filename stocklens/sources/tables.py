@@ -76,7 +76,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark skips a file whose time stamp lags the newest one by over a week.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only when its path is written as a pattern.

@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 
 from stocklens.filesystem import FileSystem
 from stocklens.operators.incremental import CurrentStockTable, MonthlySalesTable
+from stocklens.operators.stock import safety_stock_levels
 from stocklens.plans import classes, files, sql, staging
 from stocklens.plans.common import Tables
 from stocklens.sinks import stored_table
 from stocklens.sinks.report_runs import ReportRuns, SaveError
 from stocklens.sinks.stored_table import StoredTable
-from tests.support import SETTINGS, assert_matches_sql, assert_same_rows, frame, stopping_once
+from tests.support import (
+    SETTINGS,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    stopping_once,
+)
 
 SEPTEMBER, OCTOBER = "2024-09-15_08-00-00", "2024-10-15_08-00-00"
 
@@ -104,6 +112,13 @@ def test_staging_accounts_for_every_line(spark, awkward_dir, tmp_path):
     assert 0 < aside.count() == n_lines - staged.count()
 
 
+def test_operators_run_on_staged_lines_and_read_only_their_months(spark, awkward_dir):
+    staged = staging.clean_sales_lines(spark, awkward_dir)
+    levels = safety_stock_levels(staged, SETTINGS.window)
+    assert "PartitionFilters: [isnotnull(month" in physical_plan(levels)
+    assert_matches_sql(levels, sql.statement("safety_stock_levels"), awkward_dir)
+
+
 def test_file_logs_agree_with_the_audit(spark, awkward_dir, tmp_path):
     audit = files.source_audit(spark, awkward_dir).collect()
     files.scan_export(spark, awkward_dir, output_dir=str(tmp_path))

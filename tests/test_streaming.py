@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -53,6 +54,15 @@ def test_a_restart_picks_up_only_the_new_files(huge, awkward_dir, tmp_path, plan
     assert_matches_sql(result, sql.statement(plan), awkward_dir)
 
 
+def test_no_file_is_too_old(spark, tmp_path):
+    lots = tmp_path / "in" / "stock_lots.parquet"
+    for number, modified in enumerate([1_700_000_000, 1_600_000_000]):
+        add_file(tmp_path / "in", "stock_lots", [{"product_code": "A"}])
+        os.utime(lots / f"part-{number}.parquet", (modified, modified))
+        summary = PLANS["stream_lot_summary"](spark, str(lots.parent), output_dir=str(tmp_path))
+    assert summary.first().lot_count == 2
+
+
 def test_a_replayed_batch_is_not_counted_twice(huge, awkward_dir, tmp_path):
     rows = rows_of(awkward_dir, "stock_lots")
     for start in range(3):
