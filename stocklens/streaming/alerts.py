@@ -4,11 +4,14 @@ Balances live in a stored table and not in per-key streaming state, because per-
 hand all of a best seller's lines to one task. Each batch is a sliced running sum instead.
 
 Within a batch, lines are put in order of arrival. Batches themselves must come in that order,
-as they do when files are picked up while they land.
+as they do when files are picked up while they land. A line that breaks it still counts toward
+the balance, but cannot revise an alert already raised, so it is logged.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,6 +26,8 @@ from stocklens.settings import PRODUCT, Settings, month_start
 from stocklens.sinks.stored_table import StoredTable
 from stocklens.streaming.runner import batch_label
 
+log = logging.getLogger(__name__)
+
 ALERTS = ("low_cover", "out_of_stock")
 ALERT_KEYS = ("product_code", "alert")
 ALERT_SCHEMA = (
@@ -42,6 +47,7 @@ def watch_list(sales: DataFrame, snapshots: DataFrame, settings: Settings) -> Da
         .join(product_demand(during(sales, year), year), "product_code")
         .where((F.col("balance") > 0) & (F.col("total_qty") > 0))
         .withColumns({f"{alert}_armed": ~holds for alert, holds in _conditions(settings).items()})
+        .withColumn("drawn_until", F.lit(None).cast("timestamp_ntz"))
     )
 
 
@@ -59,9 +65,11 @@ def reorder_alerts(
         if balances.has_label(label):
             return
         outcome = checkpoint(draw_down(checkpoint(batch), balances.read(), settings))
+        if n_late := outcome.agg(F.sum("n_late")).first()[0]:
+            log.warning("batch %d has %d lines out of arrival order", batch_id, n_late)
         raised = outcome.unpivot("product_code", list(ALERTS), "alert", "sale")
         alerts.upsert(raised.where(F.col("sale").isNotNull()).select(*ALERT_KEYS, "sale.*"), label)
-        balances.upsert(outcome.drop(*ALERTS), label)
+        balances.upsert(outcome.drop("n_late", *ALERTS), label)
 
     current = sales.where(F.col("invoice_date") >= month_start(settings.as_of))
     lines = current.select("product_code", "received_at", "src_order", "quantity")
@@ -87,6 +95,8 @@ def draw_down(lines: DataFrame, balances: DataFrame, settings: Settings) -> Data
         (F.max("opening") - F.sum("quantity")).alias("balance"),
         F.max("total_qty").alias("total_qty"),
         *((F.max(f"{a}_armed") & firsts[a].isNull()).alias(f"{a}_armed") for a in ALERTS),
+        F.max(F.greatest("drawn_until", "received_at")).alias("drawn_until"),
+        F.count_if(F.col("received_at") < F.col("drawn_until")).alias("n_late"),
         *(first.alias(alert) for alert, first in firsts.items()),
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from stocklens.sinks.stored_table import StoredTable
 from stocklens.sources.tables import stream_table
 from stocklens.streaming import alerts, ingest, totals
 from stocklens.streaming.runner import catch_up, upserting
-from tests.support import SETTINGS, add_file, assert_matches_sql
+from tests.support import SETTINGS, add_file, assert_matches_sql, write_tables
 
 
 class StopsAfterSecondUpsert(StoredTable):
@@ -113,6 +114,21 @@ def test_alerts_are_raised_once_across_batches_and_stops(spark, awkward_dir, tmp
     assert_matches_sql(result, sql.statement("stream_reorder_alerts"), awkward_dir)
 
 
+def test_a_line_out_of_arrival_order_counts_and_is_logged(spark, tmp_path, caplog):
+    def sale(units, day, received_day):
+        line = {"product_code": "A", "quantity": str(units), "invoice_date": day}
+        return {**line, "received_at": datetime(2024, 10, received_day)}
+
+    held = {"product_code": "A", "available_qty": "10", "snapshot_date": date(2024, 9, 30)}
+    lines = [sale(120, "1/1/2024", 1), sale(4, "9/10/2024", 9)]
+    data_dir = write_tables(tmp_path / "in", invoice_lines=lines, stock_snapshots=[held])
+    assert PLANS["stream_reorder_alerts"](spark, data_dir, output_dir=str(tmp_path)).isEmpty()
+    add_file(tmp_path / "in", "invoice_lines", [sale(7, "2/10/2024", 2)])
+    raised = PLANS["stream_reorder_alerts"](spark, data_dir, output_dir=str(tmp_path))
+    assert raised.select("alert", "balance").collect() == [("out_of_stock", -1)]
+    assert "batch 1 has 1 lines out of arrival order" in caplog.messages
+
+
 def test_every_ingested_line_is_staged_or_set_aside_with_a_reason(spark, awkward_dir, tmp_path):
     staged = PLANS["stream_export_ingest"](spark, awkward_dir, output_dir=str(tmp_path))
     aside = ingest.set_aside_lines(spark, str(tmp_path / "branch_sales")).collect()
