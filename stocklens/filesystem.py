@@ -19,7 +19,7 @@ def escape_glob(path: str) -> str:
 
 
 class FileSystem:
-    """Lists folders, and reads or creates one-line files. It never deletes."""
+    """Lists folders, and reads or creates one-line files."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._hadoop = spark._jvm.org.apache.hadoop
@@ -62,3 +62,8 @@ class FileSystem:
             stream.write(line.encode())
         if not system.rename(draft, location):
             raise OSError(f"could not create {path}")
+
+    def remove(self, own_folder: str) -> None:
+        """Remove a folder of intermediate results that this run named and wrote itself."""
+        system, location = self._locate(own_folder)
+        system.delete(location, True)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.operators.joins import lookup
-from stocklens.scratch import materialize
+from stocklens.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,11 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(downward.where(F.col("node") != F.col("root")).distinct())
     steps = cycle([_large_star, _small_star])
-    while not _is_star_forest(links):
-        links = materialize(next(steps)(links).distinct())
-    return links
+    with Workspace(edges.sparkSession) as work:
+        links = work.table(downward.where(F.col("node") != F.col("root")).distinct())
+        while not _is_star_forest(links):
+            earlier, links = links, work.table(next(steps)(links).distinct())
+            work.release(earlier)
+        return work.keep(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -2,25 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.filesystem import escape_glob, join_path
+from stocklens.filesystem import FileSystem, escape_glob, join_path
+from stocklens.session import session_options, shared_folder
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="stocklens-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+# Once rows are stored, nothing reads the shuffle files that led to them again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,7 +30,53 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column and tells Spark its true size.
     Loops need that: size estimates multiply with every join and a checkpoint passes them on.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return _store(rows, new_folder(rows.sparkSession, "table"), partition_by)
+
+
+class Workspace:
+    """The intermediate tables of one computation; leaving the ``with`` block removes them.
+
+    Whatever the computation returns must be stored with ``materialize`` or ``checkpoint``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def table(self, rows: DataFrame, **write_options: str) -> DataFrame:
+        """Compute the rows once into a table that lasts until it is released."""
+        folder = new_folder(self._spark, "work")
+        table = _store(rows, folder, (), **write_options)
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of the tables outlive the block."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace that nothing will read again."""
+        for table in tables:
+            FileSystem(self._spark).remove(self._folders.pop(table))
+
+
+def write_table(
+    rows: DataFrame, path: str, partition_by: tuple[str, ...] = (), **write_options: str
+) -> None:
+    """Write a new Parquet table and free the executors' disks of the shuffles behind it."""
+    with session_options(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.options(**write_options).partitionBy(*partition_by).parquet(path)
+
+
+def _store(
+    rows: DataFrame, path: str, partition_by: tuple[str, ...], **write_options: str
+) -> DataFrame:
+    write_table(rows, path, partition_by, **write_options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -80,22 +80,6 @@ def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     os.utime(path, (1_700_000_000 + number,) * 2)
 
 
-@contextmanager
-def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Change session options for a while."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopping_once(owner: type, method: str) -> Iterator[None]:
     """Expect the block to die at the given method, as if its process were killed there."""

@@ -15,12 +15,13 @@ import pytest
 from stocklens import cli
 from stocklens.operators.layout import empty_report
 from stocklens.plans.report_job import run_report
+from stocklens.session import session_options
 from stocklens.settings import Settings
 from stocklens.sinks.report_runs import ReportRuns
 from stocklens.sources.delimited import is_usable
 from stocklens.sources.folder import scan_folder
 from stocklens.sources.layouts import ENCODING, LAYOUTS
-from tests.support import SETTINGS, sample_dir, session_options
+from tests.support import SETTINGS, sample_dir
 
 STAMP = "2024-10-15_08-00-00"
 

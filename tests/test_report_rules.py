@@ -8,9 +8,10 @@ import pytest
 
 from stocklens.operators.loading import conform_columns
 from stocklens.plans import classes, inventory, reports, steps
+from stocklens.session import session_options
 from stocklens.sources.file_table import scan_export
 from stocklens.sources.tables import read_table
-from tests.support import SETTINGS, physical_plan, sample_dir, session_options, write_tables
+from tests.support import SETTINGS, physical_plan, sample_dir, write_tables
 
 
 def sale(code, quantity, day="1/10/2024", **more):

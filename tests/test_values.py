@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from stocklens.functions import dates, flags, metrics, numbers, text
 from stocklens.operators.date_lookup import with_long_date
+from stocklens.session import session_options
 from stocklens.settings import Period, Settings
 from stocklens.sources.delimited import split_fields
-from tests.support import SETTINGS, assert_same_rows, frame, session_options
+from tests.support import SETTINGS, assert_same_rows, frame
 
 LARGEST = 2**63 - 1
 
