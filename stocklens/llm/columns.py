@@ -24,6 +24,15 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     return wrapped.select(*kept, *left.values())
 
 
+def corpus_sized(table: DataFrame) -> DataFrame:
+    """Mark a narrow join input that grows with the corpus.
+
+    It is never broadcast, whatever its compressed size suggests, and it is the side that gets
+    hashed, so the texts on the other side stream through without being sorted.
+    """
+    return table.hint("shuffle_hash")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, even where ``use`` reads it in a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

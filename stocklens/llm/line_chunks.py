@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.llm.arrays import ODD_MULTIPLIER, over_texts, utf8
-from stocklens.llm.columns import let, unwrap, wrap
+from stocklens.llm.columns import corpus_sized, let, unwrap, wrap
 from stocklens.operators.joins import find_skew, salted_join
 from stocklens.scratch import Workspace, materialize
 
@@ -62,12 +62,12 @@ def remove_repeated_chunks(
         chunks = work.table(
             rows.select("document", F.inline_outer(over_texts(chunk_all, _CHUNKS, text)))
         ).where(F.col("start").isNotNull())
-        suspects = _spans_by_document(_repeated(work, chunks, "fingerprint"))
+        suspects = corpus_sized(_spans_by_document(_repeated(work, chunks, "fingerprint")))
         passages = work.table(
             rows.join(suspects, "document").select("document", F.inline(_cut_out(text)))
         )
         later = _repeated(work, passages, "content").where(F.col("place") != F.col("first"))
-        removals = materialize(_spans_by_document(later))
+        removals = corpus_sized(materialize(_spans_by_document(later)))
 
     is_cut = F.col("spans").isNotNull()
     cleaned = rows.join(removals, "document", "left").withColumn(

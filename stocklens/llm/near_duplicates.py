@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.llm.arrays import over_texts, slices
+from stocklens.llm.columns import corpus_sized
 from stocklens.llm.minhash import SIGNATURE, MinHash
 from stocklens.operators.graph import connected_components
 from stocklens.operators.joins import find_skew, salted_join
@@ -85,7 +86,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents, unchanged, that ``near_duplicate_classes`` keeps: one of each class."""
     classes = near_duplicate_classes(documents, minhash, id_column, text_column)
-    dropped = classes.where(~F.col("kept")).select(id_column)
+    dropped = corpus_sized(classes.where(~F.col("kept")).select(id_column))
     return documents.join(dropped, documents[id_column] == dropped[id_column], "left_anti")
 
 
@@ -95,7 +96,7 @@ def star_edges(work: Workspace, distinct: DataFrame) -> DataFrame:
         F.col("first").alias("id"), "weight", F.explode("buckets").alias("bucket")
     )
     buckets = members.groupBy("bucket").agg(F.min("id").alias("hub"), _size())
-    shared = work.table(buckets.where(F.col("size") > 1))
+    shared = corpus_sized(work.table(buckets.where(F.col("size") > 1)))
     return _join_groups(members, shared, "bucket").select("hub", "id", "weight").distinct()
 
 
@@ -104,7 +105,7 @@ def _similar_sets(
 ) -> DataFrame:
     """Edges that connect the distinct sets exactly as their confirmed links do."""
     edges = work.table(star_edges(work, distinct))
-    texts = work.table(rows.join(edges.select("id"), "id", "left_semi"))
+    texts = work.table(rows.join(corpus_sized(edges.select("id").distinct()), "id", "left_semi"))
     n_cells = F.ceil(F.sum("weight") / cell_bytes).alias("n_cells")
     stars = work.table(edges.groupBy("hub").agg(n_cells, _size()))
 
