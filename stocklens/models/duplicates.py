@@ -9,6 +9,7 @@ themselves are never evidence, which leaves codes that lost their leading zeros
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Mapping, Sequence
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from stocklens.functions.dates import in_period
 from stocklens.functions.numbers import parse_price
 from stocklens.functions.text import normal_name
-from stocklens.operators.joins import lookup, outer_merge, stack
+from stocklens.operators.joins import grid_join, lookup, outer_merge, stack
 from stocklens.operators.similarity import close_texts
 from stocklens.scratch import checkpoint
 from stocklens.settings import PRODUCT, Period
@@ -148,35 +149,56 @@ def _profiles(descriptions: DataFrame, sales: DataFrame, history: Period) -> Dat
 def _nominate(descriptions: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs worth comparing, linear in number even if a third of all codes share one name.
 
-    A code meets the best seller of its name, and of its name and price band; the best sellers
-    of nearly equal names meet each other.
+    Under its own and every nearly equal name, a code meets the best seller for each combination
+    of evidence that they could share. A rival that outsells a code's true partner therefore takes
+    the partner's place only if it agrees with the code in just as much.
     """
     names = descriptions.where(F.col("name").isNotNull()).select("product_code", "name").distinct()
-    named = checkpoint(
-        lookup(names, products, PRODUCT, "name").select(
-            "name",
-            F.struct((-F.col("n_sales")).alias("rank"), "product_code").alias("product"),
-            F.floor(F.col("log_price") / NEAR_PRICE).alias("price_band"),
-        )
+    product = F.struct((-F.col("n_sales")).alias("rank"), "product_code")
+    named = checkpoint(lookup(names, products, PRODUCT, "name").withColumn("product", product))
+    close = close_texts(checkpoint(named.select("name", "name").distinct().toDF("text", "id")))
+    both_ways = close.select("text_a", "text_b", "distance").union(
+        close.select("text_b", "text_a", "distance")
+    )
+    aliases = checkpoint(both_ways.toDF("name", "alias", "distance"))
+    seekers = named.withColumns({"alias": F.col("name"), "distance": F.lit(0)}).unionByName(
+        grid_join(named, aliases, ["name"], "inner", ("product", "alias"))
     )
-    blocks = F.array(F.xxhash64("name"), F.xxhash64("name", "price_band"))
-    members = named.select("product", F.explode(blocks).alias("block"))
-    leaders = members.groupBy("block").agg(F.min("product").alias("leader"))
-    alike = lookup(members, leaders, ["block"], "product").select("product", "leader", F.lit(0))
-    name_id = F.struct(F.min("product").alias("product"), F.xxhash64("name"))
-    close = close_texts(checkpoint(named.groupBy("name").agg(name_id).toDF("text", "id")))
-    pairs = alike.union(close.select("id_a.product", "id_b.product", "distance"))
+    offered = named.select("product", _blocks("name", "first_sale", "last_sale"))
+    leaders = offered.groupBy("block").agg(F.min("product").alias("leader"))
+    sought = seekers.select("product", "distance", _blocks("alias", "last_sale", "first_sale"))
     return (
-        pairs.toDF("a", "b", "distance")
-        .where(F.col("a") != F.col("b"))
+        lookup(sought, leaders, ["block"], "product", how="inner")
+        .where(F.col("product") != F.col("leader"))
         .groupBy(
-            F.greatest("a", "b")["product_code"].alias("duplicate_code"),
-            F.least("a", "b")["product_code"].alias("keep_code"),
+            F.greatest("product", "leader")["product_code"].alias("duplicate_code"),
+            F.least("product", "leader")["product_code"].alias("keep_code"),
         )
         .agg(F.min("distance").alias("distance"))
     )
 
 
+def _blocks(name: str, *days: str) -> Column:
+    """One ``block`` for the name with or without brand, price band and season of either day.
+
+    Bands and seasons come in two staggered grids, so values that count as equal share one.
+    Seeking with the days swapped brings one code's last sale to another's first.
+    """
+
+    def cells(value: Column, tolerance: float, tag: int) -> list[Column]:
+        grids = (F.floor((value / tolerance + shift) / 2) * 2 - shift for shift in (0, 1))
+        return [F.xxhash64(F.lit(tag), grid) for grid in grids]
+
+    anything = F.lit(0).cast("long")
+    brands = [anything, F.xxhash64("brand")]
+    bands = [anything, *cells(F.col("log_price"), SAME_PRICE, 0)]
+    seasons = [anything]
+    for tag, day in enumerate(days):
+        seasons += cells(F.unix_date(day), HANDOVER_DAYS, tag)
+    blocks = (F.xxhash64(name, *traits) for traits in itertools.product(brands, bands, seasons))
+    return F.explode(F.array(*blocks)).alias("block")
+
+
 def _compare(pairs: DataFrame, products: DataFrame) -> DataFrame:
     """The outcome of each comparison; null where either product lacks the fact."""
     for own, other in (("duplicate", "keep"), ("keep", "duplicate")):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.evaluation import constant, once
 from stocklens.operators.joins import find_skew, lookup, salted_join, stack
-from stocklens.scratch import materialize
+from stocklens.scratch import Workspace, materialize
 
 MAX_EDITS = 2
 SEGMENTS = 4
@@ -35,7 +35,7 @@ def close_texts(texts: DataFrame, bucket_size: int = 32) -> DataFrame:
         texts: Distinct values of ``text``, each with a unique ``id``. It is read several times.
         bucket_size: Buckets with more texts than this are split further instead of compared.
     """
-    pairs = materialize(candidate_pairs(texts, bucket_size))
+    pairs = candidate_pairs(texts, bucket_size)
     for own, other in (("a", "b"), ("b", "a")):
         side = texts.select(F.col("id").alias(f"id_{own}"), F.col("text").alias(f"text_{own}"))
         pairs = lookup(pairs, side, [f"id_{own}"], f"id_{other}")
@@ -59,17 +59,18 @@ def candidate_pairs(texts: DataFrame, bucket_size: int) -> DataFrame:
         (F.col("extra") == 0).alias("is_anchor"),
     )
     found = []
-    while True:
-        entries = _refile(pending)
-        crowded = materialize(_crowded_buckets(entries, bucket_size))
-        if crowded.isEmpty():
-            return stack([*found, _bucket_mates(entries)]).distinct()
-        skew = find_skew(crowded, ["bucket"], "id", weight="n_entries")
-        is_crowded = F.col("n_entries").isNotNull()
-        marked = salted_join(entries, crowded, ["bucket"], "left", skew)
-        marked = materialize(marked.withColumn("text", F.when(is_crowded, F.col("text"))))
-        found.append(_bucket_mates(marked.where(~is_crowded)))
-        pending = marked.where(is_crowded).drop("n_entries")
+    with Workspace(texts.sparkSession) as work:
+        while True:
+            entries = _refile(pending)
+            crowded = work.table(_crowded_buckets(entries, bucket_size))
+            if crowded.isEmpty():
+                return materialize(stack([*found, _bucket_mates(entries)]).distinct())
+            skew = find_skew(crowded, ["bucket"], "id", weight="n_entries")
+            is_crowded = F.col("n_entries").isNotNull()
+            marked = salted_join(entries, crowded, ["bucket"], "left", skew)
+            marked = work.table(marked.withColumn("text", F.when(is_crowded, F.col("text"))))
+            found.append(_bucket_mates(marked.where(~is_crowded)))
+            pending = marked.where(is_crowded).drop("n_entries")
 
 
 def _refile(entries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stocklens.models import brands, clusters, demand, stockout
+from stocklens.models import brands, clusters, demand, duplicates, stockout
 from stocklens.operators.identity import stock_names
 from stocklens.plans import predictions, sql
 from stocklens.plans.common import Tables
@@ -151,5 +151,48 @@ def test_a_recoded_product_is_merged_and_its_sister_is_not(spark, tmp_path):
     verdicts = scored.select("duplicate_code", "keep_code", "timeline", "propose_merge")
     assert sorted(verdicts.collect()) == [
         ("NEW", "OLD", "handover", True),
+        ("NEW", "SISTER", "parallel", False),
         ("OLD", "SISTER", "parallel", False),
     ]
+
+
+def monthly_lines(code, name, brand, price, first, last, per_month=1):
+    """Invoice lines from month ``first`` to month ``last``, where January 2022 is month 0."""
+    product = {"product_code": code, "product_name": name, "brand": brand, "unit_price": price}
+    days = (f"5/{month % 12 + 1}/{2022 + month // 12}" for month in range(first, last + 1))
+    return [{**product, "invoice_date": day} for day in days] * per_month
+
+
+def test_better_selling_rivals_hide_no_merge_that_all_pairs_find(spark, tmp_path, monkeypatch):
+    sales = []
+    for n, name in enumerate(["luva azul", "gaze branca", "seringa fina"]):
+        sales += monthly_lines(f"OLD{n}", name, "Alfa", "5.00", 0, 19 + n)
+        sales += monthly_lines(f"NEW{n}", name, "Alfa", "5.20", 20 + n, 33)
+        sales += monthly_lines(f"RIVAL{n}", name, "Beta", "5.10", 0, 33, per_month=2)
+        sales += monthly_lines(f"DEAR{n}", name, "Alfa", "50.00", 0, 33)
+    data_dir = write_tables(tmp_path, invoice_lines=sales)
+
+    def proposals():
+        scored = predictions.duplicate_product_matching(spark, data_dir).where("propose_merge")
+        return {(row.duplicate_code, row.keep_code) for row in scored.collect()}
+
+    def all_pairs(descriptions, products):
+        named = descriptions.join(products, "product_code")
+        minor, major = (named.selectExpr("name", f"(-n_sales, product_code) {s}") for s in "ab")
+        pairs = minor.join(major, "name").where("a > b")
+        return pairs.selectExpr("a.product_code duplicate_code", "b.product_code keep_code", "0 distance")
+
+    nominated = proposals()
+    assert nominated >= {(f"NEW{n}", f"OLD{n}") for n in range(3)}
+    monkeypatch.setattr(duplicates, "_nominate", all_pairs)
+    assert nominated == proposals()
+
+
+def test_a_name_on_thousands_of_codes_gives_few_pairs_per_code(spark, tmp_path):
+    sales = [
+        line
+        for n in range(3000)
+        for line in monthly_lines(f"C{n}", "diversos", f"b{n % 7}", f"{1 + n % 40}", n % 29, n % 29 + 2)
+    ]
+    data_dir = write_tables(tmp_path, invoice_lines=sales)
+    assert 3000 <= predictions.duplicate_product_matching(spark, data_dir).count() <= 30 * 3000
