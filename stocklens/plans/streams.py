@@ -1,7 +1,8 @@
 """Streaming jobs over the tables.
 
 Each call processes the files that have arrived and returns the stored result. Called again
-with the same ``output_dir``, it resumes and reads only the files that are new.
+with the same ``output_dir``, it resumes and reads only the files that are new. Progress is saved
+after every ``files_per_batch`` files, so a stop during a long catch-up loses no more than that.
 """
 
 from __future__ import annotations
@@ -18,47 +19,71 @@ from stocklens.sources.tables import stream_table
 from stocklens.streaming import alerts, ingest, totals
 from stocklens.streaming.runner import catch_up, upserting
 
+FILES_PER_BATCH = 1000
+
 
 def stream_export_ingest(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stage each arriving branch sales file exactly once, setting unusable lines aside."""
     outputs = Outputs(spark, output_dir)
     path = outputs.path("branch_sales")
-    job = ingest.export_ingest(stream_table(spark, data_dir, "export_files"), path, settings)
-    catch_up(job, outputs.path("branch_sales_progress"))
+    files = stream_table(spark, data_dir, "export_files", files_per_batch)
+    job = ingest.export_ingest(files, path, settings)
+    catch_up(spark, job, outputs.path("branch_sales_progress"))
     return ingest.staged_lines(spark, path)
 
 
 def stream_monthly_sales(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep monthly units per product current as invoice lines arrive."""
-    monthly = totals.live_monthly_sales(_arriving_sales(spark, data_dir, settings))
+    monthly = totals.live_monthly_sales(_arriving_sales(spark, data_dir, settings, files_per_batch))
     return _keep_current(monthly, output_dir, "monthly_sales", ["product_code", "month"])
 
 
 def stream_distinct_daily_sales(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep daily sales totals current, counting a line that is sent again only once."""
     outputs = Outputs(spark, output_dir)
     daily = outputs.table("daily_sales", totals.DAILY_KEYS, totals.DAILY_SCHEMA)
-    job = totals.distinct_daily_sales(_arriving_sales(spark, data_dir, settings), daily)
-    catch_up(job, outputs.path("daily_sales_progress"))
+    sales = _arriving_sales(spark, data_dir, settings, files_per_batch)
+    job = totals.distinct_daily_sales(sales, daily.held())
+    catch_up(spark, job, outputs.path("daily_sales_progress"))
     return daily.read()
 
 
 def stream_lot_summary(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the per-product lot summary current as lot rows arrive in any order."""
-    lots = clean_lots(stream_table(spark, data_dir, "stock_lots"), settings)
+    lots = clean_lots(stream_table(spark, data_dir, "stock_lots", files_per_batch), settings)
     return _keep_current(lot_summary(lots), output_dir, "lot_summary", PRODUCT)
 
 
 def stream_reorder_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alert on the very sale that takes a product to short cover or out of stock this month."""
     tables, outputs = Tables(spark, data_dir, settings), Outputs(spark, output_dir)
@@ -67,14 +92,18 @@ def stream_reorder_alerts(
     raised = outputs.table(f"alerts_{month}", alerts.ALERT_KEYS, alerts.ALERT_SCHEMA)
     if not balances.exists():
         balances.replace(alerts.watch_list(tables.sales, tables.snapshots, settings))
-    sales = _arriving_sales(spark, data_dir, settings)
-    job = alerts.reorder_alerts(sales, balances, raised, settings)
-    catch_up(job, outputs.path(f"alerts_{month}_progress"))
-    return raised.read().select(*alerts.ALERT_KEYS, "src_order", "received_at", "balance")
+    sales = _arriving_sales(spark, data_dir, settings, files_per_batch)
+    lines_dir = outputs.path(f"watched_lines_{month}")
+    job = alerts.reorder_alerts(sales, balances.held(), raised.held(), lines_dir, settings)
+    catch_up(spark, job, outputs.path(f"alerts_{month}_progress"))
+    return alerts.standing_alerts(raised)
 
 
-def _arriving_sales(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return clean_sales_lines(stream_table(spark, data_dir, "invoice_lines"), settings)
+def _arriving_sales(
+    spark: SparkSession, data_dir: str, settings: Settings, files_per_batch: int
+) -> DataFrame:
+    lines = stream_table(spark, data_dir, "invoice_lines", files_per_batch)
+    return clean_sales_lines(lines, settings)
 
 
 def _keep_current(
@@ -83,5 +112,5 @@ def _keep_current(
     spark = summary.sparkSession
     outputs = Outputs(spark, output_dir)
     table = outputs.table(name, keys, summary.schema.toDDL())
-    catch_up(upserting(summary, table), outputs.path(f"{name}_progress"))
+    catch_up(spark, upserting(summary, table.held()), outputs.path(f"{name}_progress"))
     return table.read()

@@ -25,11 +25,6 @@ DEFAULT_OPTIONS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Parsing exported text is costly per stored byte, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # Counting state rows would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -55,6 +55,12 @@ class StoredTable:
         self._keys = list(keys)
         self._schema = schema
         self._files = FileSystem(spark)
+        self._known: list[_Version] | None = None
+
+    def held(self) -> StoredTable:
+        """List the folder one last time and track writes in memory, for a stream that owns it."""
+        self._known = self._versions()
+        return self
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -99,15 +105,19 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
     ) -> None:
-        number = max((v.number for v in self._versions()), default=0) + 1
+        number = max((v.number for v in self._versions()[-1:]), default=0) + 1
         name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         folder = join_path(self.path, name)
+        if self._known is not None:
+            self._known.append(_Version(number, kind, label, folder))
         rows.write.partitionBy(*partition_by).parquet(folder)
         self._files.publish(join_path(folder, SCHEMA_FILE), rows.schema.json())
 
     def _versions(self) -> list[_Version]:
+        if self._known is not None:
+            return self._known
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._files.names_in(self.path)))
         return [_Version(int(m[1]), m[2], m[3], join_path(self.path, m[0])) for m in matches]
 

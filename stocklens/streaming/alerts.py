@@ -3,19 +3,18 @@
 Balances live in a stored table and not in per-key streaming state, because per-key state would
 hand all of a best seller's lines to one task. Each batch is a sliced running sum instead.
 
-Within a batch, lines are put in order of arrival. Batches themselves must come in that order,
-as they do when files are picked up while they land. A line that breaks it still counts toward
-the balance, but cannot revise an alert already raised, so it is logged.
+Lines may be read in any order. The watched products' lines are kept, and a product that gets a
+line from before its latest one is drawn down again from its opening stock, which adds, corrects
+or withdraws its alerts.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stocklens.filesystem import escape_glob
 from stocklens.functions.metrics import rounded_cover
 from stocklens.operators.joins import lookup
 from stocklens.operators.running import RunningTotals
@@ -26,81 +25,98 @@ from stocklens.settings import PRODUCT, Settings, month_start
 from stocklens.sinks.stored_table import StoredTable
 from stocklens.streaming.runner import batch_label
 
-log = logging.getLogger(__name__)
-
 ALERTS = ("low_cover", "out_of_stock")
 ALERT_KEYS = ("product_code", "alert")
 ALERT_SCHEMA = (
     "product_code string, alert string, received_at timestamp_ntz, src_order long, balance long"
 )
+_ARRIVAL = ("received_at", "src_order")
+_LINE = (*PRODUCT, *_ARRIVAL, "quantity")
+_ARRIVAL_TYPE = "struct<received_at: timestamp_ntz, src_order: long>"
 
 
 def watch_list(sales: DataFrame, snapshots: DataFrame, settings: Settings) -> DataFrame:
-    """Opening balances of the products that had stock and demand at the end of last month.
-
-    ``<alert>_armed`` is false for a condition that holds already and so is no news.
-    """
+    """Opening balances of the products that had stock and demand at the end of last month."""
     year = settings.previous_window
-    return (
+    watched = (
         closing_stock(snapshots, year)
-        .withColumnRenamed("stock", "balance")
+        .withColumnRenamed("stock", "opening")
         .join(product_demand(during(sales, year), year), "product_code")
-        .where((F.col("balance") > 0) & (F.col("total_qty") > 0))
-        .withColumns({f"{alert}_armed": ~holds for alert, holds in _conditions(settings).items()})
-        .withColumn("drawn_until", F.lit(None).cast("timestamp_ntz"))
+        .where((F.col("opening") > 0) & (F.col("total_qty") > 0))
     )
+    return _undrawn(watched, settings)
 
 
 def reorder_alerts(
-    sales: DataFrame, balances: StoredTable, alerts: StoredTable, settings: Settings
+    sales: DataFrame, balances: StoredTable, alerts: StoredTable, lines_dir: str, settings: Settings
 ) -> DataStreamWriter:
     """Draw ``balances``, first filled from ``watch_list``, down by this month's streamed sales.
 
-    Alerts are stored before balances and are keyed, and balances record their batch. A batch
-    that is replayed after a stop therefore neither repeats an alert nor counts a sale twice.
+    Balances are stored last and record their batch. Alerts are keyed, and lines stored twice
+    are read once, so a batch that is replayed after a stop changes nothing twice.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         if balances.has_label(label):
             return
-        outcome = checkpoint(draw_down(checkpoint(batch), balances.read(), settings))
-        if n_late := outcome.agg(F.sum("n_late")).first()[0]:
-            log.warning("batch %d has %d lines out of arrival order", batch_id, n_late)
-        raised = outcome.unpivot("product_code", list(ALERTS), "alert", "sale")
-        alerts.upsert(raised.where(F.col("sale").isNotNull()).select(*ALERT_KEYS, "sale.*"), label)
-        balances.upsert(outcome.drop("n_late", *ALERTS), label)
+        state = balances.read()
+        watched = checkpoint(lookup(checkpoint(batch), state, PRODUCT, "src_order", how="inner"))
+        watched.select(*_LINE).write.mode("append").parquet(lines_dir)
+        is_late = F.struct(*_ARRIVAL) < F.col("drawn_until")
+        reopened = checkpoint(_undrawn(watched.where(is_late), settings).distinct())
+        if not reopened.isEmpty():
+            stored = batch.sparkSession.read.schema(batch.schema).parquet(escape_glob(lines_dir))
+            again = lookup(stored, reopened, PRODUCT, "src_order", how="inner").distinct()
+            watched = watched.join(reopened, "product_code", "left_anti").unionByName(again)
+        outcome = checkpoint(draw_down(watched, settings))
+        raised = outcome.unpivot([*PRODUCT, "from_opening"], list(ALERTS), "alert", "sale")
+        decided = raised.where(F.col("sale").isNotNull() | F.col("from_opening"))
+        alerts.upsert(decided.select(*ALERT_KEYS, "sale.*"), label)
+        balances.upsert(outcome.select(*state.columns), label)
 
     current = sales.where(F.col("invoice_date") >= month_start(settings.as_of))
-    lines = current.select("product_code", "received_at", "src_order", "quantity")
-    return lines.writeStream.foreachBatch(process)
+    return current.select(*_LINE).writeStream.foreachBatch(process)
+
 
+def standing_alerts(alerts: StoredTable) -> DataFrame:
+    """The alerts in force. A stored row without a sale says that its alert does not stand."""
+    standing = alerts.read().where(F.col("src_order").isNotNull())
+    return standing.select(*ALERT_KEYS, "src_order", "received_at", "balance")
 
-def draw_down(lines: DataFrame, balances: DataFrame, settings: Settings) -> DataFrame:
-    """The new balance row of each watched product in ``lines``, and the sale behind each alert."""
-    watched = lookup(lines, balances, PRODUCT, "src_order", how="inner")
+
+def draw_down(lines: DataFrame, settings: Settings) -> DataFrame:
+    """From lines with their product's balance row: its next row, and the sale behind each alert."""
     after_each_sale = (
-        RunningTotals(watched, PRODUCT, ["received_at", "src_order"])
+        RunningTotals(lines, PRODUCT, _ARRIVAL)
         .with_sums({"sold_so_far": F.col("quantity")})
         .rows()
-        .withColumnRenamed("balance", "opening")
-        .withColumn("balance", F.col("opening") - F.col("sold_so_far"))
+        .withColumnRenamed("balance", "carried")
+        .withColumn("balance", F.col("carried") - F.col("sold_so_far"))
     )
-    sale = F.struct("received_at", "src_order", "balance")
+    sale = F.struct(*_ARRIVAL, "balance")
     firsts = {
         alert: F.min(F.when(F.col(f"{alert}_armed") & holds, sale))
         for alert, holds in _conditions(settings).items()
     }
-    return after_each_sale.groupBy("product_code").agg(
-        (F.max("opening") - F.sum("quantity")).alias("balance"),
-        F.max("total_qty").alias("total_qty"),
+    return after_each_sale.groupBy("product_code", "opening", "total_qty").agg(
+        (F.max("carried") - F.sum("quantity")).alias("balance"),
         *((F.max(f"{a}_armed") & firsts[a].isNull()).alias(f"{a}_armed") for a in ALERTS),
-        F.max(F.greatest("drawn_until", "received_at")).alias("drawn_until"),
-        F.count_if(F.col("received_at") < F.col("drawn_until")).alias("n_late"),
+        F.max("drawn_until").isNull().alias("from_opening"),
+        F.max(F.struct(*_ARRIVAL)).alias("drawn_until"),
         *(first.alias(alert) for alert, first in firsts.items()),
     )
 
 
+def _undrawn(products: DataFrame, settings: Settings) -> DataFrame:
+    """Balance rows before any sale. An alert whose condition holds already is not armed."""
+    return (
+        products.select("product_code", "opening", "total_qty", F.col("opening").alias("balance"))
+        .withColumns({f"{alert}_armed": ~holds for alert, holds in _conditions(settings).items()})
+        .withColumn("drawn_until", F.lit(None).cast(_ARRIVAL_TYPE))
+    )
+
+
 def _conditions(settings: Settings) -> dict[str, Column]:
     balance = F.col("balance")
     short = rounded_cover(balance, F.col("total_qty"), settings) < settings.reorder_below

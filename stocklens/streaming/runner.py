@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from stocklens.session import session_options
 from stocklens.sinks.stored_table import StoredTable
 
+# State never expires, since no line is ever too late, so by default it is kept off the heap.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting state rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def batch_label(batch_id: int) -> str:
     """The label under which a stored table records a batch."""
@@ -25,7 +35,9 @@ def upserting(totals: DataFrame, table: StoredTable) -> DataStreamWriter:
     return totals.writeStream.outputMode("update").foreachBatch(store)
 
 
-def catch_up(job: DataStreamWriter, checkpoint_dir: str) -> None:
+def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str) -> None:
     """Process everything that has arrived since the last run with this checkpoint, then stop."""
-    query = job.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    unset = {key: value for key, value in STATE_OPTIONS.items() if not spark.conf.get(key, None)}
+    with session_options(spark, unset):
+        query = job.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -71,8 +71,8 @@ def test_a_replayed_batch_is_not_counted_twice(huge, awkward_dir, tmp_path):
     lots = clean_lots(stream_table(huge, str(tmp_path), "stock_lots", files_per_batch=1), SETTINGS)
     table = StopsAfterSecondUpsert(huge, str(tmp_path / "summary"), PRODUCT)
     with pytest.raises(StreamingQueryException, match="stopped"):
-        catch_up(upserting(lot_summary(lots), table), str(tmp_path / "progress"))
-    catch_up(upserting(lot_summary(lots), table), str(tmp_path / "progress"))
+        catch_up(huge, upserting(lot_summary(lots), table), str(tmp_path / "progress"))
+    catch_up(huge, upserting(lot_summary(lots), table), str(tmp_path / "progress"))
     assert_matches_sql(table.read(), sql.statement("lot_summary"), awkward_dir)
 
 
@@ -85,15 +85,15 @@ def test_copies_are_still_recognised_after_a_replayed_batch(huge, awkward_dir, t
     table = StopsAfterSecondUpsert(huge, path, totals.DAILY_KEYS, totals.DAILY_SCHEMA)
     job = totals.distinct_daily_sales(clean_sales_lines(lines, SETTINGS), table)
     with pytest.raises(StreamingQueryException, match="stopped"):
-        catch_up(job, str(tmp_path / "progress"))
-    catch_up(job, str(tmp_path / "progress"))
+        catch_up(huge, job, str(tmp_path / "progress"))
+    catch_up(huge, job, str(tmp_path / "progress"))
     assert_matches_sql(table.read(), sql.statement("stream_distinct_daily_sales"), awkward_dir)
 
 
-def test_alerts_are_raised_once_across_batches_and_stops(spark, awkward_dir, tmp_path):
+def test_alerts_do_not_depend_on_read_order_batches_or_stops(spark, awkward_dir, tmp_path):
     rows = rows_of(awkward_dir, "invoice_lines")
     rows.sort(key=lambda row: (row["received_at"], row["src_order"]))
-    for arrival in (rows[:-300], rows[-300:-200], rows[-200:]):
+    for arrival in (rows[:-200:2], rows[-200::2], rows[1::2]):
         add_file(tmp_path, "invoice_lines", arrival)
     tables = Tables(spark, awkward_dir, SETTINGS)
     balances = StopsAfterSecondUpsert(spark, str(tmp_path / "balances"), PRODUCT)
@@ -102,31 +102,34 @@ def test_alerts_are_raised_once_across_batches_and_stops(spark, awkward_dir, tmp
     lines = stream_table(spark, str(tmp_path), "invoice_lines", files_per_batch=1)
 
     def run():
-        job = alerts.reorder_alerts(clean_sales_lines(lines, SETTINGS), balances, raised, SETTINGS)
-        catch_up(job, str(tmp_path / "progress"))
+        sales = clean_sales_lines(lines, SETTINGS)
+        job = alerts.reorder_alerts(sales, balances, raised, str(tmp_path / "lines"), SETTINGS)
+        catch_up(spark, job, str(tmp_path / "progress"))
 
     for _ in (raised, balances):
         with pytest.raises(StreamingQueryException, match="stopped"):
             run()
     run()
-    result = raised.read().select("product_code", "alert", "src_order", "received_at", "balance")
+    result = alerts.standing_alerts(raised)
     assert {row.alert for row in result.collect()} == set(alerts.ALERTS)
     assert_matches_sql(result, sql.statement("stream_reorder_alerts"), awkward_dir)
 
 
-def test_a_line_out_of_arrival_order_counts_and_is_logged(spark, tmp_path, caplog):
-    def sale(units, day, received_day):
+def test_a_line_read_late_adds_corrects_or_withdraws_an_alert(spark, tmp_path):
+    def sale(units, received_day, day="1/10/2024"):
         line = {"product_code": "A", "quantity": str(units), "invoice_date": day}
-        return {**line, "received_at": datetime(2024, 10, received_day)}
+        return {**line, "src_order": received_day, "received_at": datetime(2024, 10, received_day)}
+
+    def alerts_after(*lines):
+        add_file(tmp_path / "in", "invoice_lines", lines)
+        return PLANS["stream_reorder_alerts"](spark, data_dir, output_dir=str(tmp_path)).collect()
 
     held = {"product_code": "A", "available_qty": "10", "snapshot_date": date(2024, 9, 30)}
-    lines = [sale(120, "1/1/2024", 1), sale(4, "9/10/2024", 9)]
-    data_dir = write_tables(tmp_path / "in", invoice_lines=lines, stock_snapshots=[held])
-    assert PLANS["stream_reorder_alerts"](spark, data_dir, output_dir=str(tmp_path)).isEmpty()
-    add_file(tmp_path / "in", "invoice_lines", [sale(7, "2/10/2024", 2)])
-    raised = PLANS["stream_reorder_alerts"](spark, data_dir, output_dir=str(tmp_path))
-    assert raised.select("alert", "balance").collect() == [("out_of_stock", -1)]
-    assert "batch 1 has 1 lines out of arrival order" in caplog.messages
+    data_dir = write_tables(tmp_path / "in", stock_snapshots=[held])
+    assert alerts_after(sale(120, 20, "1/1/2024"), sale(4, 9)) == []
+    assert alerts_after(sale(7, 5)) == [("A", "out_of_stock", 9, datetime(2024, 10, 9), -1)]
+    assert alerts_after(sale(3, 4)) == [("A", "out_of_stock", 5, datetime(2024, 10, 5), 0)]
+    assert alerts_after(sale(-6, 2)) == []
 
 
 def test_every_ingested_line_is_staged_or_set_aside_with_a_reason(spark, awkward_dir, tmp_path):
