@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from stocklens.functions.text import has_text
 from stocklens.operators.running import RunningTotals
 from stocklens.operators.sales import during, product_demand
-from stocklens.settings import Period, Settings
+from stocklens.settings import PRODUCT, Period, Settings
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 HLL_BITS = 14
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
 # A frequent-items count is off by under 3.5 parts in this many of its brand's lines.
 TRACKED_PRODUCTS = 2048
 
@@ -46,26 +44,23 @@ def approx_products_sold(sales: DataFrame, history: Period) -> DataFrame:
 
 
 def approx_line_quantity_quantiles(sales: DataFrame, window: Period) -> DataFrame:
-    """The median, 90th and 99th percentile of each product's positive line quantities."""
-    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("quantity", list(levels.values()), QUANTILE_ACCURACY)
-    largest = F.max("quantity")
+    """The median, 90th and 99th percentile of each product's positive line quantities.
 
-    def estimate(index: int) -> Column:
-        # The sketch holds doubles, which blur a keying slip of sixteen digits or more.
-        is_largest = quantiles[index].cast("double") == largest.cast("double")
-        return F.when(is_largest, largest).otherwise(quantiles[index])
-
-    return (
-        during(sales, window)
-        .where(F.col("quantity") > 0)
-        .groupBy("product_code")
-        .agg(
-            F.count("*").alias("n_lines"),
-            *(estimate(index).alias(name) for index, name in enumerate(levels)),
-        )
+    Quantities repeat so much that their histogram is as small as a sketch, and it is exact.
+    """
+    lines = during(sales, window).where(F.col("quantity") > 0)
+    histogram = lines.groupBy("product_code", "quantity").count()
+    cumulative = RunningTotals(histogram, PRODUCT, ["quantity"]).with_sums(
+        {"lines_so_far": F.col("count")}, totals={"all_lines": "lines_so_far"}
     )
 
+    def percentile(percent: int) -> Column:
+        reached = F.col("lines_so_far") * 100 >= F.col("all_lines") * percent
+        return F.min(F.when(reached, F.col("quantity"))).alias(f"p{percent}")
+
+    by_product = cumulative.rows().groupBy("product_code")
+    return by_product.agg(F.sum("count").alias("n_lines"), *map(percentile, (50, 90, 99)))
+
 
 def approx_top_sellers(sales: DataFrame, window: Period, min_share: float = 0.02) -> DataFrame:
     """Every product with ``min_share`` of its brand's lines, and perhaps some just below."""
