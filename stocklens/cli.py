@@ -17,7 +17,7 @@ from stocklens.sinks.report_runs import SaveError, checked_stamp
 
 log = logging.getLogger(__name__)
 
-EXIT_FAILED, EXIT_REFUSED = 1, 3
+EXIT_FAILED, EXIT_REFUSED, EXIT_INCOMPLETE = 1, 3, 4
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -42,14 +42,15 @@ def _report(arguments: argparse.Namespace) -> int:
     except SaveError:
         log.exception("the run failed")
         return EXIT_FAILED
-    return 0 if outcome.succeeded else EXIT_REFUSED
+    if not outcome.succeeded:
+        return EXIT_REFUSED
+    return EXIT_INCOMPLETE if outcome.unreadable_pieces else 0
 
 
 def _run(arguments: argparse.Namespace) -> int:
     spark = build_session(arguments.master)
     plan = PLANS[arguments.plan]
-    run_time = datetime.combine(arguments.as_of, datetime.now().time())
-    offered = {"output_dir": arguments.output, "run_times": [run_time]}
+    offered = {"output_dir": arguments.output, "run_time": datetime.now().time()}
     taken = {k: v for k, v in offered.items() if k in inspect.signature(plan).parameters}
     rows = plan(spark, arguments.data, _settings(arguments), **taken)
     if arguments.output:

@@ -30,6 +30,10 @@ class FileSystem:
         location = self._path_class(path)
         return location.getFileSystem(self._conf), location
 
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
     def is_file(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.isFile(location)
@@ -63,6 +67,11 @@ class FileSystem:
         if not system.rename(draft, location):
             raise OSError(f"could not create {path}")
 
+    def rename(self, path: str, unused_path: str) -> None:
+        system, location = self._locate(path)
+        if not system.rename(location, self._path_class(unused_path)):
+            raise OSError(f"could not rename {path}")
+
     def remove(self, own_folder: str) -> None:
         """Remove a folder of intermediate results that this run named and wrote itself."""
         system, location = self._locate(own_folder)

@@ -76,3 +76,8 @@ def exact_square(value: Column) -> Column:
     """The square of a 64-bit integer as a decimal, which cannot overflow."""
     wide = value.cast("decimal(19,0)")
     return wide * wide
+
+
+def widened(value: Column) -> Column:
+    """A whole number as a decimal, so that sums of 64-bit values cannot overflow."""
+    return value.cast("decimal(38,0)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,25 +109,30 @@ def abc_xyz_classes(sales: DataFrame, settings: Settings) -> DataFrame:
     """The volume class beside X, Y or Z for a coefficient of variation up to 0.5, up to 1, above.
 
     The limits are compared in whole numbers, so a product exactly on one is never misplaced.
+    Only squares beyond 38 digits are compared in doubles.
     """
     months = [F.col(name) for name in month_columns(settings.window)]
     sums = sales_pivot(sales, settings.window).select(
         "product_code",
         window_total(months).alias("total_qty"),
-        window_total(exact_square(month) for month in months).alias("squares"),
-    )
-    total = F.col("total_qty")
-    spread = F.col("squares") * settings.window_months - exact_square(total)
-    xyz = (
-        F.when(spread * 4 <= exact_square(total), "X")
-        .when(spread <= exact_square(total), "Y")
-        .otherwise("Z")
+        reduce(F.try_add, map(exact_square, months)).alias("squares"),
+        window_total(F.pow(month, 2) for month in months).alias("rough_squares"),
     )
+    total, n_months = F.col("total_qty"), F.lit(settings.window_months)
+    spread = F.try_multiply("squares", n_months) - exact_square(total)
+    rough_spread = F.greatest(F.col("rough_squares") * n_months - F.pow(total, 2), F.lit(0))
+
+    def within(limit: float) -> Column:
+        factor = F.lit(round(limit**-2))
+        exactly = F.try_multiply(spread, factor) <= exact_square(total)
+        return F.coalesce(exactly, rough_spread * factor <= F.pow(total, 2))
+
+    xyz = F.when(within(0.5), "X").when(within(1), "Y").otherwise("Z")
     return with_class(sums, "abc_qty", "total_qty", settings.abc_qty).select(
         "product_code",
         "total_qty",
         "abc_qty",
-        F.when(total > 0, F.sqrt(spread) / total).alias("variation"),
+        F.when(total > 0, F.sqrt(F.coalesce(spread, rough_spread)) / total).alias("variation"),
         F.when(total > 0, xyz).alias("xyz"),
     )
 

@@ -21,7 +21,8 @@ HEADER_KEY = ("folder", "source", "missing_columns")
 
 _LINE_COUNTS = ("n_unreadable", "n_rows", "n_malformed")
 _FAULT_COUNTS = ("n_null_keys", "n_bad_numbers", "n_bad_dates")
-COUNTS = (*_LINE_COUNTS, *_FAULT_COUNTS, "n_sales", "n_branded")
+_HEADER_COUNTS = ("n_headed", "n_brandless", "n_statusless")
+COUNTS = (*_LINE_COUNTS, *_FAULT_COUNTS, *_HEADER_COUNTS, "n_sales", "n_branded")
 AUDIT_COLUMNS = ("folder", "source", "state", "missing_columns", *_LINE_COUNTS[1:], *_FAULT_COUNTS)
 
 
@@ -52,6 +53,9 @@ def check_lines(lines: DataFrame, settings: Settings) -> DataFrame:
         "n_bad_dates": usable & has_dates & ~dated,
         "n_sales": usable & coded & (source == "sales") & dated,
         "n_branded": usable & coded & has_text(F.col("brand")),
+        "n_headed": F.col("has_header"),
+        "n_brandless": usable & (source != "orders") & (F.col("brand_from") == "none"),
+        "n_statusless": usable & (source == "stock") & (F.col("inactive_from") == "none"),
     }
     return parsed.withColumns({name: test.cast("long") for name, test in tests.items()})
 
@@ -85,6 +89,21 @@ def report_gate(audit: DataFrame) -> DataFrame:
     )
 
 
+def run_warnings(audit: DataFrame) -> DataFrame:
+    """What the report of each folder that passes the gate has to do without."""
+    source = F.col("source")
+    is_loaded, has_rows = F.col("n_headed") > 0, F.col("n_rows") > 0
+    # The cases exclude one another, so a source has one warning at most.
+    warning = (
+        F.when(source.isin("orders", "lots") & ~is_loaded, "not_loaded")
+        .when((source == "lots") & ~has_rows, "no_rows")
+        .when((source == "lots") & (F.col("n_brandless") > 0), "no_brand_column")
+        .when(F.col("n_statusless") > 0, "no_inactive_column")
+    )
+    passed = audit.join(report_gate(audit).where("can_report"), "folder", "left_semi")
+    return passed.select("folder", "source", warning.alias("warning")).dropna(subset="warning")
+
+
 def scan_problems(lines: DataFrame) -> DataFrame:
     """Each malformed line with its text, and one row for each unreadable file."""
     return lines.where(F.col("line_state").isin("malformed", "unreadable")).select(
@@ -98,9 +117,7 @@ def scan_problems(lines: DataFrame) -> DataFrame:
 
 def header_problems(checked: DataFrame) -> DataFrame:
     """From ``check_lines``: each file that is skipped, or is loaded without a brand column."""
-    brandless = (F.col("brand_from") == "none") & (F.col("source") != "orders")
-    marked = checked.withColumn("n_brandless", brandless.cast("long"))
-    files = _file_states(marked, [*_LINE_COUNTS, "n_brandless"])
+    files = _file_states(checked, [*_LINE_COUNTS, "n_brandless"])
     skipped = F.col("state") != "ok"
     return files.where(skipped | (F.col("n_brandless") > 0)).select(
         "folder",
@@ -115,10 +132,11 @@ def _file_states(checked: DataFrame, counts: Sequence[str]) -> DataFrame:
     # Lines are summed by header first; aggregating its text would make Spark sort them all.
     by_header = checked.groupBy(*HEADER_KEY).agg(*sums(counts))
     lacking = F.max(F.when(F.col("n_rows") > 0, F.col("missing_columns")))
+    has_unreadable = F.sum("n_unreadable") > 0
     state = (
-        F.when(F.sum("n_unreadable") > 0, "unreadable")
-        .when(F.sum("n_rows") == 0, "empty")
+        F.when(F.sum("n_rows") == 0, F.when(has_unreadable, "unreadable").otherwise("empty"))
         .when(lacking.isNotNull(), "missing_columns")
+        .when(has_unreadable, "partly_unreadable")
         .otherwise("ok")
     )
     return by_header.groupBy("folder", "source").agg(

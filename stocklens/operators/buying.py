@@ -16,7 +16,7 @@ from stocklens.operators.joins import lookup, outer_merge
 from stocklens.operators.pareto import with_class
 from stocklens.operators.replenishment import buy_advice, stock_position
 from stocklens.operators.running import RunningTotals
-from stocklens.operators.sales import during, product_demand
+from stocklens.operators.sales import during, month_columns, month_sums, product_demand
 from stocklens.operators.stock import first_stock_rows
 from stocklens.settings import PRODUCT, Period, Settings
 from stocklens.sources.tables import Sources
@@ -70,13 +70,8 @@ def incoming_quantity_plan(
     sales: DataFrame, stock: DataFrame, orders: DataFrame, settings: Settings
 ) -> DataFrame:
     """Buy advice that counts the pending units of lines in transit, not one unit per line."""
-    pending = at_least_zero(F.col("pending_qty"))
-    ordered = orders.groupBy("product_code").agg(
-        F.sum(pending).alias("on_order_qty"),
-        sum_where(F.col("in_transit"), pending).alias("transit_qty"),
-    )
     demand = product_demand(sales, settings.window)
-    products = _per_product(demand, first_stock_rows(stock), ordered)
+    products = _per_product(demand, first_stock_rows(stock), _pending_units(orders))
     return buy_advice(stock_position(products, F.col("transit_qty")), settings).select(
         "product_code",
         "available_qty",
@@ -90,6 +85,45 @@ def incoming_quantity_plan(
     )
 
 
+def purchase_schedule(
+    sales: DataFrame, stock: DataFrame, orders: DataFrame, settings: Settings
+) -> DataFrame:
+    """Play the reorder rule through the next twelve months, with last year's demand.
+
+    An order arrives two months after it is placed. Of the open orders, units in transit arrive
+    in the first month and the others in the second. Demand that finds no stock is lost.
+    """
+    year, total = Period.ending(settings.as_of, 12), F.col("total_qty")
+    demand = product_demand(sales, settings.window, *month_sums(year))
+    products = _per_product(demand, first_stock_rows(stock), _pending_units(orders))
+    shown = ("order_qty", "received_qty", "demand_qty", "unmet_qty", "closing_qty")
+
+    def month(*values: Column) -> Column:
+        return F.struct(*(v.cast("long").alias(n) for v, n in zip(values, (*shown, "due_next"))))
+
+    def advance(months: Column, sold_last_year: Column) -> Column:
+        last, wanted = F.element_at(months, -1), at_least_zero(sold_last_year)
+        on_hand = last.closing_qty + last.due_next
+        balance = on_hand + last.order_qty
+        is_short = rounded_cover(balance, total, settings) < settings.reorder_below
+        order = F.when(is_short, purchase_quantity(balance, total)).otherwise(0)
+        unmet, closing = at_least_zero(wanted - on_hand), at_least_zero(on_hand - wanted)
+        planned = month(order, last.due_next, wanted, unmet, closing, last.order_qty)
+        return F.concat(months, F.array(planned))
+
+    zero, in_transit = F.lit(0), F.col("transit_qty")
+    opening = at_least_zero(F.col("available_qty"))
+    today = month(F.col("on_order_qty") - in_transit, zero, zero, zero, opening, in_transit)
+    plan = F.aggregate(F.array(*month_columns(year)), F.array(today), advance)
+    planned_month = F.add_months(F.lit(year.last), F.col("pos")).alias("month")
+    return (
+        products.where(total > 0)
+        .select("product_code", F.posexplode(plan))
+        .where(F.col("pos") > 0)
+        .select("product_code", planned_month, *(f"col.{name}" for name in shown))
+    )
+
+
 def stockout_buy_list(
     sales: DataFrame, stock: DataFrame, orders: DataFrame, settings: Settings
 ) -> DataFrame:
@@ -178,3 +212,11 @@ def _open_order_counts(orders: DataFrame) -> DataFrame:
     return orders.groupBy("product_code").agg(
         F.count("*").alias("open_lines"), F.count_if("in_transit").alias("transit_lines")
     )
+
+
+def _pending_units(orders: DataFrame) -> DataFrame:
+    pending = at_least_zero(F.col("pending_qty"))
+    return orders.groupBy("product_code").agg(
+        F.sum(pending).alias("on_order_qty"),
+        sum_where(F.col("in_transit"), pending).alias("transit_qty"),
+    )

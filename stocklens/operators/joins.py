@@ -78,12 +78,7 @@ def lookup(
 
 
 def grid_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    row_ids: tuple[str, str],
-    left_counts: DataFrame | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, row_ids: tuple[str, str]
 ) -> DataFrame:
     """The result of ``left.join(right, keys, how)`` where a key may repeat on both sides.
 
@@ -92,12 +87,9 @@ def grid_join(
 
     Args:
         row_ids: For each side, a never-null column that varies within a key.
-        left_counts: An estimated ``count`` per key of ``left``, if that is costly to compute
-            twice. It must list only keys that ``left`` has.
     """
-    if left_counts is None:
-        left_counts = left.groupBy(*keys).count()
-    counts = left_counts.toDF(*keys, "n_left"), right.groupBy(*keys).count().toDF(*keys, "n_right")
+    sides = {"n_left": left, "n_right": right}
+    counts = [rows.groupBy(*keys).agg(F.count("*").alias(name)) for name, rows in sides.items()]
     n_left, n_right = F.col("n_left").cast("double"), F.col("n_right")
     sizes = outer_merge(counts, keys).fillna(1, ["n_left", "n_right"])
     hot = checkpoint(_hot_keys(sizes.withColumn("n_rows", n_left * n_right), keys))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import calendar
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +34,10 @@ TRAILING_HEADERS = {
     "total_qty": "Total",
     "available_qty": "Qtde Disponível",
 }
+# Month headers are English whatever the locale.
+MONTH_NAMES = (
+    "January February March April May June July August September October November December".split()
+)
 
 # Report columns that are not whole numbers.
 _TYPES = {
@@ -48,7 +50,7 @@ _TYPES = {
 
 def sheet_headers(window: Period) -> dict[str, str]:
     """The header of each report column, in sheet order."""
-    months = {month_column(m): f"{calendar.month_name[m.month]}, {m.year}" for m in window.months}
+    months = {month_column(m): f"{MONTH_NAMES[m.month - 1]}, {m.year}" for m in window.months}
     return {**LEADING_HEADERS, **months, **TRAILING_HEADERS}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.aggregates import sums
 from stocklens.functions.dates import in_period
+from stocklens.functions.numbers import at_least_zero, widened
 from stocklens.functions.text import normal_code, strip_to_null
-from stocklens.operators.audit import COUNTS, HEADER_KEY, check_lines, source_audit
+from stocklens.operators.audit import COUNTS, HEADER_KEY, check_lines, report_gate, source_audit
 from stocklens.operators.cleaning import clean_lots, normalize_keys, open_orders, stock_status
-from stocklens.operators.joins import stack
+from stocklens.operators.joins import find_skew, salted_join, stack
 from stocklens.scratch import materialize
 from stocklens.settings import Period, Settings, month_start
 from stocklens.sources.delimited import is_usable
@@ -40,16 +42,21 @@ def conform_columns(lines: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def load_for_report(lines: DataFrame, folders: DataFrame, settings: Settings) -> Loaded:
+def load_for_report(
+    scan: Callable[[Sequence[str]], DataFrame], folders: DataFrame, settings: Settings
+) -> Loaded:
     """Parse the exports once for both the audit and the report.
 
     Sales, by far the largest export, are summed on the way in and never stored line by line.
     They are therefore good only for a report with the same settings.
+
+    Args:
+        scan: Gives the export lines of some sources without reading the files of the others.
     """
-    checked = check_lines(lines, settings)
     source = F.col("source")
-    sales = materialize(_summed_sales(checked.where(source == "sales"), settings.window))
-    others = materialize(checked.where(source != "sales").drop("text"), "source")
+    sales = materialize(_summed_sales(check_lines(scan(["sales"]), settings), settings.window))
+    others = check_lines(scan(["stock", "orders", "lots"]), settings)
+    others = materialize(others.drop("text"), "source")
 
     def raw(name: str) -> DataFrame:
         return others.where((source == name) & is_usable())
@@ -65,16 +72,54 @@ def load_for_report(lines: DataFrame, folders: DataFrame, settings: Settings) ->
     return Loaded(sources, source_audit(counts, folders))
 
 
+def folder_gate(loaded: Loaded) -> DataFrame:
+    """``audit.report_gate``, which here also stops a folder whose figures exceed 64 bits."""
+    units, stock = widened(F.col("quantity")), widened(F.col("available_qty"))
+    amounts = stack(
+        [
+            loaded.sources.sales.select("folder", "product_code", "quantity"),
+            loaded.sources.stock.select("folder", "product_code", "available_qty"),
+        ]
+    )
+    total = F.coalesce(F.sum(units), F.lit(0))
+    largest = F.greatest(
+        F.sum(at_least_zero(units)),
+        F.sum(at_least_zero(-units)),
+        total - F.min(stock),
+        F.max(stock) + 1 + at_least_zero(-total),
+    )
+    overflows = F.bool_or(units.isNull() & stock.isNull()) | (largest > 2**63 - 1)
+    products = amounts.groupBy("folder", "product_code").agg(overflows.alias("overflows"))
+    too_large = products.where("overflows").drop("product_code").distinct()
+    reason = F.coalesce("reason", F.when(F.col("overflows"), "quantities_too_large"))
+    gate = report_gate(loaded.audit).join(too_large, "folder", "left")
+    return gate.withColumns({"reason": reason, "can_report": reason.isNull()}).drop("overflows")
+
+
+def passed_sources(sources: Sources, gate: DataFrame) -> Sources:
+    """The loaded rows of the folders that a ``folder_gate`` lets through."""
+    passed = gate.where("can_report")
+
+    def admitted(rows: DataFrame) -> DataFrame:
+        row_id = "src_order" if "src_order" in rows.columns else "product_code"
+        skew = find_skew(passed, ["folder"], row_id, weight="n_rows")
+        return salted_join(rows, passed.select("folder"), ["folder"], "inner", skew)
+
+    return Sources(*map(admitted, sources))
+
+
 def _summed_sales(checked: DataFrame, window: Period) -> DataFrame:
     """Units and audit counts per product, brand and month; unusable lines have no product.
 
-    Outside the window it matters only that a product sold, so those months become one.
+    Outside the window it matters only that a product sold, so those months become one, without
+    units. A sum beyond 64 bits is null.
     """
     day, kept = F.col("day"), is_usable() & F.col("coded")
     month = F.when(in_period(day, window), F.trunc(day, "month"))
+    units = F.coalesce(F.when(in_period(day, window), F.col("units")), F.lit(0))
     return checked.groupBy(
         *HEADER_KEY,
         F.when(kept, normal_code(F.col("product_code"))).alias("product_code"),
         F.when(kept, strip_to_null(F.col("brand"))).alias("brand"),
         month.when(day.isNotNull(), month_start(window.first, -1)).alias("month"),
-    ).agg(F.coalesce(F.sum("units"), F.lit(0)).alias("quantity"), *sums(COUNTS))
+    ).agg(F.try_sum(units).alias("quantity"), *sums(COUNTS))

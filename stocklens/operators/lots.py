@@ -5,21 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.aggregates import first_present
 from stocklens.functions.dates import long_date
 from stocklens.functions.evaluation import once
 from stocklens.functions.numbers import at_least_zero
-from stocklens.operators.joins import lookup
+from stocklens.operators.joins import grid_join, lookup
 from stocklens.operators.running import RunningTotals
 from stocklens.operators.sales import during, product_demand
 from stocklens.operators.stock import first_stock_rows
 from stocklens.settings import PRODUCT, Settings
 
 
-def lot_summary(lots: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
+def lot_summary(lots: DataFrame, keys: Sequence[str] = PRODUCT, *extra: Column) -> DataFrame:
     """One row per product with lots. The expiry is the first in file order, not the earliest."""
     return lots.groupBy(*keys).agg(
         first_present("brand"),
@@ -27,13 +27,15 @@ def lot_summary(lots: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
         F.count("*").alias("lot_count"),
         F.sum("lot_qty").alias("lot_qty"),
         F.max("last_purchase_date").alias("last_purchase_date"),
+        *extra,
     )
 
 
 def attach_purchase_dates(stock: DataFrame, lots: DataFrame) -> DataFrame:
     """Repeat each stock row for every distinct ``purchase_date`` of its lots, null included."""
     dates = lots.select("product_code", F.col("last_purchase_date").alias("purchase_date"))
-    return lookup(stock, dates.distinct(), PRODUCT, "src_order")
+    dates = dates.distinct().withColumn("date_key", F.xxhash64("purchase_date"))
+    return grid_join(stock, dates, PRODUCT, "left", ("src_order", "date_key")).drop("date_key")
 
 
 def stock_lot_reconciliation(stock: DataFrame, lots: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.numbers import ratio
+from stocklens.functions.numbers import ratio, widened
 from stocklens.operators.running import RunningTotals
 from stocklens.settings import PRODUCT, AbcLimits, Settings
 
@@ -16,7 +16,7 @@ Tiebreak = Sequence[Column | str]
 
 def grand_total(rows: DataFrame, measure: str = "total_qty") -> DataFrame:
     """The number of rows in a ranking and the total that their shares refer to."""
-    total = F.coalesce(F.sum(measure), F.lit(0))
+    total = F.coalesce(F.sum(widened(F.col(measure))), F.lit(0)).try_cast("long")
     return rows.agg(F.count("*").alias("n_rows"), total.alias("grand_total"))
 
 
@@ -25,13 +25,16 @@ def sort_by_volume(
     measure: str = "total_qty",
     tiebreak: Tiebreak = PRODUCT,
     within: Sequence[str] = (),
+    weight: Column | None = None,
 ) -> DataFrame:
     """Rank rows by a whole-number measure, largest first, separately ``within`` each group.
 
-    Adds ``position`` from 1, the ``running_total`` including the row, and the ``grand_total``.
-    The tiebreak must tell all rows of a group apart.
+    Adds ``position`` from 1, and as 38-digit decimals the ``running_total`` including the row and
+    the ``grand_total``. The tiebreak must tell all rows of a group apart. A row with a ``weight``
+    stands for that many equal rows and gets the figures of the last.
     """
-    sums = {"position": F.lit(1), "running_total": F.col(measure)}
+    weight = F.lit(1) if weight is None else weight
+    sums = {"position": weight, "running_total": widened(F.col(measure)) * weight}
     ranking = RunningTotals(rows, within, [F.desc(measure), *tiebreak])
     return ranking.with_sums(sums, totals={"grand_total": "running_total"}).rows()
 
@@ -44,10 +47,14 @@ def cumulative_share(
 ) -> DataFrame:
     """``sort_by_volume`` plus the ``cumulative_share``, which is null if the total is 0.
 
-    Negative measures rank last, so the share can rise above 1 before it ends there.
+    Negative measures rank last, so the share can rise above 1 before it ends there. The totals
+    have the measure's type; one that does not fit is null, but its share is still right.
     """
+    kind = rows.schema[measure].dataType
+    totals = {name: F.col(name).try_cast(kind) for name in ("running_total", "grand_total")}
     share = ratio(F.col("running_total"), F.col("grand_total"))
-    return sort_by_volume(rows, measure, tiebreak, within).withColumn("cumulative_share", share)
+    ranked = sort_by_volume(rows, measure, tiebreak, within)
+    return ranked.withColumns({**totals, "cumulative_share": share})
 
 
 def classify_share(share: Column, limits: AbcLimits) -> Column:
@@ -58,15 +65,18 @@ def classify_share(share: Column, limits: AbcLimits) -> Column:
 def abc_curve(
     rows: DataFrame, settings: Settings, tiebreak: Tiebreak = PRODUCT, within: Sequence[str] = ()
 ) -> DataFrame:
+    """``cumulative_share`` of units with the report's three classes."""
+    classes = abc_classes(F.col("cumulative_share"), settings)
+    return cumulative_share(rows, "total_qty", tiebreak, within).withColumns(classes)
+
+
+def abc_classes(share: Column, settings: Settings) -> dict[str, Column]:
     """The report's three classes: three pairs of limits on one and the same share of units."""
-    share = F.col("cumulative_share")
-    return cumulative_share(rows, "total_qty", tiebreak, within).withColumns(
-        {
-            "abc_qty": classify_share(share, settings.abc_qty),
-            "abc_value": classify_share(share, settings.abc_value),
-            "abc_brand": classify_share(share, settings.abc_brand),
-        }
-    )
+    return {
+        "abc_qty": classify_share(share, settings.abc_qty),
+        "abc_value": classify_share(share, settings.abc_value),
+        "abc_brand": classify_share(share, settings.abc_brand),
+    }
 
 
 def with_class(

@@ -3,25 +3,36 @@
 The result is deliberately not one row per product. A product has a row for every combination
 of its stock rows, open order lines, invoice brands and stock brands, each with its full sales.
 ``buying.product_grain_report`` is the variant without that repetition.
+
+The single joins below show one step each. ``product_blocks`` does them all at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.functions import metrics
-from stocklens.operators.catalog import distinct_brands, product_catalog
-from stocklens.operators.joins import grid_join, lookup
+from stocklens.functions.aggregates import sums
+from stocklens.functions.flags import is_true
+from stocklens.operators.catalog import distinct_brands
+from stocklens.operators.joins import grid_join, lookup, stack
 from stocklens.operators.lots import lot_summary
 from stocklens.operators.sales import month_columns, month_sums
+from stocklens.scratch import checkpoint
 from stocklens.settings import PRODUCT, Period, Settings
 from stocklens.sources.tables import Sources
+from stocklens.tuning import rows_per_task
 
 # What tells the rows apart, in the order that ranks rows with equal sales.
 ROW_KEY = ("product_code", "stock_src_order", "order_src_order", "sales_brand", "stock_brand")
+# The lists whose combinations make a product's rows, in the same order.
+FACTORS = ("stock_row", "order_line", "sales_brand", "stock_brand")
+_LOT_FIELDS = ("lot_count", "expiry", "last_purchase_date")
 
 
 def brand_from_sales(sales: DataFrame, window: Period, keys: Sequence[str] = PRODUCT) -> DataFrame:
@@ -55,7 +66,7 @@ def brand_from_stock(
 
 def attach_lots(catalog: DataFrame, lots: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Add the lot summary to the catalog, which already lists every product that has lots."""
-    summary = lot_summary(lots, keys).select(*keys, "lot_count", "expiry", "last_purchase_date")
+    summary = lot_summary(lots, keys).select(*keys, *_LOT_FIELDS)
     return catalog.join(summary, list(keys), "left")
 
 
@@ -74,29 +85,18 @@ def stock_with_sales(
     return lookup(rows, products, keys, "stock_src_order", how="full")
 
 
-def attach_open_orders(
-    rows: DataFrame,
-    orders: DataFrame,
-    keys: Sequence[str] = PRODUCT,
-    row_counts: DataFrame | None = None,
-) -> DataFrame:
-    """Repeat each row once per open line, keeping products known only from orders.
-
-    ``row_counts`` estimates each product's ``count`` of rows, to spare computing them twice.
-    """
+def attach_open_orders(products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Repeat each product once per open line, keeping products known only from orders."""
     lines = orders.select(
-        *keys, F.col("src_order").alias("order_src_order"), "po_number", "in_transit"
+        *PRODUCT, F.col("src_order").alias("order_src_order"), "po_number", "in_transit"
     )
-    keyed = rows.withColumn("row_key", F.struct(*(c for c in ROW_KEY if c in rows.columns)))
-    joined = grid_join(keyed, lines, keys, "full", ("row_key", "order_src_order"), row_counts)
-    return joined.drop("row_key")
+    joined = lookup(lines, products, PRODUCT, "order_src_order", how="full")
+    return joined.select(*products.columns, *lines.drop(*PRODUCT).columns)
 
 
-def fill_defaults(rows: DataFrame, window: Period) -> DataFrame:
+def fill_defaults(rows: DataFrame) -> DataFrame:
     """Close the gaps of the outer joins. Lot fields and the order number stay null."""
-    quantities = dict.fromkeys(["available_qty", *month_columns(window)], 0)
-    flags = dict.fromkeys(["is_inactive", "in_transit", "has_sale"], False)
-    filled = rows.fillna({**quantities, **flags})
+    filled = rows.fillna({"available_qty": 0, "is_inactive": False, "in_transit": False})
     return filled.withColumn("brand", F.coalesce("sales_brand", "stock_brand"))
 
 
@@ -120,38 +120,106 @@ def buy_advice(rows: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def combine_sources(sources: Sources, window: Period, within: Sequence[str] = ()) -> DataFrame:
-    """Join the cleaned sources, separately ``within`` each group, and fill the gaps.
+def replenishment_table(
+    sources: Sources, settings: Settings, within: Sequence[str] = ()
+) -> DataFrame:
+    """The combined rows with window total, stock position and buy advice."""
+    return advised_rows(product_blocks(sources, settings.window, within), settings)
+
+
+def product_blocks(sources: Sources, window: Period, within: Sequence[str] = ()) -> DataFrame:
+    """The joined sources, separately ``within`` each group, with their rows not yet multiplied.
 
-    Everything known per product is joined first, on inputs that their aggregations have already
-    partitioned alike. The two joins that repeat rows come last and are salted.
+    A block has a product's own columns and a sorted list for each of the ``FACTORS``, and stands
+    for ``n_rows`` consecutive report rows. An ordinary product is one block. A product with too
+    many rows for one task is never gathered: grid joins give each of its rows a block.
     """
     keys = [*within, *PRODUCT]
-    catalog = attach_lots(product_catalog(sources.lots, sources.stock, keys), sources.lots, keys)
-    catalog = brand_from_stock(catalog, sources.stock, keys)
-    products = attach_names(brand_from_sales(sources.sales, window, keys), catalog, keys)
-    rows = stock_with_sales(sources.stock, products, keys)
-    repeats = F.count("*") * F.greatest(F.count_distinct("brand"), F.lit(1))
-    row_counts = sources.stock.groupBy(*keys).agg(repeats.alias("count"))
-    rows = attach_open_orders(rows, sources.orders, keys, row_counts)
+    facts = checkpoint(_facts(sources, window, keys))
+    own_columns = [
+        F.min("naming")["product_name"].alias("product_name"),
+        (is_true(F.sum("n_sales") > 0) | (F.count("stock_row") > 0)).alias("traded"),
+        (F.count("order_line") > 0).alias("ordered"),
+        *(F.max(name).alias(name) for name in _LOT_FIELDS),
+        *sums(month_columns(window)),
+    ]
+    at_most = reduce(mul, (F.greatest(F.count(name), F.lit(1.0)) for name in FACTORS))
+    sizes = facts.groupBy(*keys).agg(at_most.alias("n_rows"))
+    hot = sizes.where(F.col("n_rows") > rows_per_task(facts.sparkSession)).select(*keys)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        lists = (F.sort_array(F.collect_set(name)).alias(name) for name in FACTORS)
+        return rows.groupBy(*keys).agg(*own_columns, *lists)
+
+    if hot.isEmpty():
+        blocks = gathered(facts)
+    else:
+        hot = checkpoint(hot)
+        spread = _row_blocks(checkpoint(facts.join(hot, keys, "left_semi")), own_columns, keys)
+        blocks = gathered(facts.join(hot, keys, "left_anti")).unionByName(spread)
 
     # Undated invoice lines alone do not list a product, and orders or lots alone do not name it.
-    traded = F.col("stock_src_order").isNotNull() | F.col("has_sale")
-    listed = traded | F.col("order_src_order").isNotNull() | F.col("lot_count").isNotNull()
-    return (
-        fill_defaults(rows, window)
-        .where(listed)
-        .withColumn("product_name", F.when(traded, F.col("product_name")))
+    listed = F.col("traded") | F.col("ordered") | F.col("lot_count").isNotNull()
+    months = {name: F.coalesce(name, F.lit(0)) for name in month_columns(window)}
+    return blocks.where(listed).withColumns(
+        {
+            **months,
+            "product_name": F.when(F.col("traded"), F.col("product_name")),
+            "total_qty": metrics.window_total(months.values()),
+            "n_rows": reduce(mul, map(_n_choices, FACTORS)),
+        }
     )
 
 
-def replenishment_table(
-    sources: Sources, settings: Settings, within: Sequence[str] = ()
-) -> DataFrame:
-    """The combined rows with window total, stock position and buy advice.
+def advised_rows(blocks: DataFrame, settings: Settings) -> DataFrame:
+    """Each block's rows, numbered by ``row_in_block`` from 0, with position and buy advice.
 
     An order line in transit counts as one incoming unit, as the order export has no quantity.
     """
-    total = metrics.window_total(F.col(name) for name in month_columns(settings.window))
-    rows = combine_sources(sources, settings.window, within).withColumn("total_qty", total)
-    return buy_advice(stock_position(rows, F.col("in_transit").cast("long")), settings)
+    rows = blocks.withColumns({f"n_{name}": _n_choices(name) for name in FACTORS})
+    number = F.lit(0)
+    for name in FACTORS:
+        choice = F.posexplode_outer(name).alias(f"at_{name}", name)
+        rows = rows.select(F.col("*"), choice).drop(rows[name])
+        number = number * F.col(f"n_{name}") + F.coalesce(f"at_{name}", F.lit(0))
+    rows = rows.select("*", "stock_row.*", "order_line.*", number.alias("row_in_block"))
+    incoming = F.col("in_transit").cast("long")
+    return buy_advice(stock_position(fill_defaults(rows), incoming), settings)
+
+
+def _facts(sources: Sources, window: Period, keys: Sequence[str]) -> DataFrame:
+    """All that the report needs, from one scan of each source. Sales and lots come summed."""
+
+    def naming(priority: int) -> Column:
+        return F.struct(F.lit(priority).alias("priority"), "src_order", "product_name")
+
+    def line(name: str, *columns: str) -> Column:
+        return F.struct(F.col("src_order").alias(f"{name}_src_order"), *columns)
+
+    sales = sources.sales.groupBy(*keys, F.col("brand").alias("sales_brand")).agg(
+        F.count("invoice_date").alias("n_sales"), *month_sums(window)
+    )
+    stock = sources.stock.select(
+        *keys,
+        line("stock", "available_qty", "is_inactive").alias("stock_row"),
+        F.col("brand").alias("stock_brand"),
+        naming(2).alias("naming"),
+    )
+    order_line = line("order", "po_number", "in_transit").alias("order_line")
+    lots = lot_summary(sources.lots, keys, F.min(naming(1)).alias("naming"))
+    lots = lots.select(*keys, "naming", *_LOT_FIELDS)
+    return stack([sales, stock, sources.orders.select(*keys, order_line), lots])
+
+
+def _row_blocks(facts: DataFrame, own_columns: Sequence[Column], keys: Sequence[str]) -> DataFrame:
+    """One block per row. Every join is split by the number of rows that it will produce."""
+    rows = facts.groupBy(*keys).agg(*own_columns).withColumn("row_key", F.lit(0))
+    for name in FACTORS:
+        choices = facts.select(*keys, name).dropna(subset=name).distinct()
+        rows = grid_join(checkpoint(rows), choices, keys, "left", ("row_key", name))
+        rows = rows.withColumn("row_key", F.xxhash64("row_key", name))
+    return rows.drop("row_key").withColumns({name: F.array(name) for name in FACTORS})
+
+
+def _n_choices(factor: str) -> Column:
+    return F.greatest(F.size(factor), F.lit(1)).cast("long")

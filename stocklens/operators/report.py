@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.metrics import active_month_average
-from stocklens.operators.joins import find_skew, salted_join
+from stocklens.functions.numbers import ratio, widened
 from stocklens.operators.layout import report_columns
-from stocklens.operators.pareto import abc_curve
-from stocklens.operators.replenishment import ROW_KEY, replenishment_table
+from stocklens.operators.pareto import abc_classes, sort_by_volume
+from stocklens.operators.replenishment import FACTORS, advised_rows, product_blocks
 from stocklens.operators.sales import dated, month_columns
 from stocklens.settings import Settings
 from stocklens.sources.tables import Sources
@@ -35,33 +35,26 @@ def refusal(sources: Sources) -> str | None:
     return next((reason for reason, rows in needs.items() if rows.isEmpty()), None)
 
 
-def inventory_report(sources: Sources, settings: Settings) -> DataFrame:
-    """The report over cleaned sources; ``position`` ranks its rows by window units."""
-    return _finish(replenishment_table(sources, settings), settings, within=[])
+def inventory_report(sources: Sources, settings: Settings, within: Sequence[str] = ()) -> DataFrame:
+    """The report over cleaned sources, or a separate one ``within`` each group.
 
-
-def branch_reports(sources: Sources, gate: DataFrame, settings: Settings) -> DataFrame:
-    """A separate report for every ``folder`` that ``audit.report_gate`` lets through.
-
-    All folders share one plan, so neither a million small branches nor one huge branch needs
-    special treatment. The gate is applied late, when the sales lines are already summed.
+    ``position`` ranks the rows by window units. Only blocks are ranked: a block's rows have
+    equal units and follow one another, so each row's figures follow from those of the last.
     """
-    folder = ["folder"]
-    passed = gate.where("can_report")
-    rows = salted_join(
-        replenishment_table(sources, settings, folder).withColumn("row_key", F.struct(*ROW_KEY)),
-        passed.select("folder"),
-        folder,
-        "inner",
-        find_skew(passed, folder, "row_key", weight="n_rows"),
-    )
-    return _finish(rows, settings, folder)
-
-
-def _finish(rows: DataFrame, settings: Settings, within: Sequence[str]) -> DataFrame:
+    blocks = product_blocks(sources, settings.window, within)
+    first_row = ["product_code", *(F.get(name, 0) for name in FACTORS)]
+    ranked = sort_by_volume(blocks, "total_qty", first_row, within, weight=F.col("n_rows"))
+    rows_after = F.col("n_rows") - 1 - F.col("row_in_block")
+    running_total = F.col("running_total") - widened(F.col("total_qty")) * rows_after
     months = [F.col(name) for name in month_columns(settings.window)]
+    figures = {
+        "position": F.col("position") - rows_after,
+        "share": ratio(running_total, F.col("grand_total")),
+        "active_month_avg": active_month_average(months),
+    }
     return (
-        abc_curve(rows, settings, ROW_KEY, within)
-        .withColumn("active_month_avg", active_month_average(months))
+        advised_rows(ranked, settings)
+        .withColumns(figures)
+        .withColumns(abc_classes(F.col("share"), settings))
         .select(*within, *report_columns(settings.window))
     )

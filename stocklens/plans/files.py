@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.operators import audit, cleaning, loading, report
+from stocklens.operators import audit, cleaning, loading, report, transfers
 from stocklens.plans.common import DEFAULTS, Outputs, Tables
+from stocklens.scratch import checkpoint
 from stocklens.settings import Settings
 from stocklens.sinks.branches import write_by_folder
 from stocklens.sources import file_table
 from stocklens.sources.delimited import is_usable, is_well_formed
 from stocklens.sources.layouts import LAYOUTS
+from stocklens.sources.tables import Sources
 
 
 def scan_export(
@@ -19,10 +23,13 @@ def scan_export(
 ) -> DataFrame:
     """The lines of every sales file as text; overlong lines and unreadable files are set aside."""
     lines = file_table.scan_export(_files(spark, data_dir, settings), ["sales"])
+    # Parsed once for both outcomes; only a line that is set aside keeps its raw text.
+    text = F.when(~is_well_formed(), F.col("text")).alias("text")
+    fields = LAYOUTS["sales"].fields
+    lines = checkpoint(lines.select("folder", "source", "src_order", "line_state", text, *fields))
     Outputs(spark, output_dir).set_aside("scan_problems", audit.scan_problems(lines))
-    return lines.where(is_well_formed()).select(
-        "folder", F.col("src_order").alias("line_no"), *LAYOUTS["sales"].fields
-    )
+    line_no = F.col("src_order").alias("line_no")
+    return lines.where(is_well_formed()).select("folder", line_no, *fields)
 
 
 def conform_columns(
@@ -39,6 +46,7 @@ def resolve_optional_columns(
 ) -> DataFrame:
     """Load lot files whose columns have drifted; skipped and brandless files are logged."""
     lines = file_table.scan_export(_files(spark, data_dir, settings), ["lots"])
+    lines = checkpoint(lines.drop("text", "product_name"))
     problems = audit.header_problems(audit.check_lines(lines, settings))
     Outputs(spark, output_dir).set_aside("lot_file_log", problems)
     return cleaning.clean_lots(lines.where(is_usable()), settings).select(
@@ -69,16 +77,41 @@ def report_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def branch_reports(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one report per branch folder, and record the folders that were skipped and why."""
-    files, outputs = _files(spark, data_dir, settings), Outputs(spark, output_dir)
-    loaded = loading.load_for_report(file_table.scan_export(files), files, settings)
-    gate = outputs.save("folder_gate", audit.report_gate(loaded.audit))
-    outputs.set_aside("skipped_folders", gate.where("NOT can_report").select("folder", "reason"))
-    reports = report.branch_reports(loaded.sources, gate, settings)
+    """Write one report per branch folder, and record the folders that were skipped and why.
+
+    All folders share one plan, so neither a million small branches nor one huge branch needs
+    special treatment.
+    """
+    outputs = Outputs(spark, output_dir)
+    sources = _sound_branches(_files(spark, data_dir, settings), outputs, settings)
+    reports = report.inventory_report(sources, settings, within=["folder"])
     write_by_folder(reports, outputs.table("branch_reports"))
     return reports
 
 
+def branch_stock_transfers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Cover each branch's buy advice from other branches' spare stock; the rest is left to buy."""
+    files = _files(spark, data_dir, settings)
+    sources = _sound_branches(files, Outputs(spark, output_dir), settings)
+    return transfers.match_needs(transfers.needs_and_spares(sources, settings.window))
+
+
+def report_run_warnings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What each folder's successful report goes without, such as its orders or its lot brands."""
+    return audit.run_warnings(checkpoint(_audit(spark, data_dir, settings)))
+
+
+def _sound_branches(files: DataFrame, outputs: Outputs, settings: Settings) -> Sources:
+    loaded = loading.load_for_report(partial(file_table.scan_export, files), files, settings)
+    gate = outputs.save("folder_gate", loading.folder_gate(loaded))
+    outputs.set_aside("skipped_folders", gate.where("NOT can_report").select("folder", "reason"))
+    return loading.passed_sources(loaded.sources, gate)
+
+
 def _files(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return Tables(spark, data_dir, settings).raw("export_files")
 

@@ -6,24 +6,30 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from stocklens.functions.evaluation import constant
 from stocklens.operators import audit, layout, report
-from stocklens.operators.loading import load_for_report
+from stocklens.operators.loading import folder_gate, load_for_report
 from stocklens.plans.common import Outputs
 from stocklens.settings import Settings
 from stocklens.sinks.report_runs import ReportRuns, checked_stamp, run_stamp
 from stocklens.sinks.sheet import write_sheet
-from stocklens.sources.folder import scan_folder
+from stocklens.sources.folder import ExportFolder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunOutcome:
-    """What a run did: ``report`` as saved, or the ``refusal`` that says why there is none."""
+    """What a run did: ``report`` as saved, or the ``refusal`` that says why there is none.
+
+    A report lacks the lines of any ``unreadable_pieces``, which are listed by source.
+    """
 
     stamp: str
     audit: list[Row]
+    unreadable_pieces: dict[str, list[str]]
     refusal: str | None = None
     report: DataFrame | None = None
 
@@ -51,16 +57,21 @@ def run_report(
     stamp = checked_stamp(stamp) if stamp else run_stamp()
 
     folders = spark.sql("SELECT :folder AS folder", {"folder": input_dir})
-    loaded = load_for_report(scan_folder(spark, input_dir), folders, settings)
-    findings = Outputs(spark, output_dir).save(f"audit_{stamp}", loaded.audit)
+    exports = ExportFolder(spark, input_dir)
+    loaded, unreadable = load_for_report(exports.scan, folders, settings), exports.unreadable_pieces
+    pieces = constant(unreadable, "map<string, array<string>>")[F.col("source")]
+    findings = loaded.audit.withColumn("unreadable_pieces", pieces)
+    findings = Outputs(spark, output_dir).save(f"audit_{stamp}", findings)
     sources = findings.select(*audit.AUDIT_COLUMNS).collect()
     for source in sources:
         _log_source(source)
 
-    refusal = audit.report_gate(findings).first().reason
+    refusal = folder_gate(loaded._replace(audit=findings)).first().reason
     if refusal:
         log.error("no report for %s: %s", input_dir, refusal)
-        return RunOutcome(stamp, sources, refusal=refusal)
+        return RunOutcome(stamp, sources, unreadable, refusal=refusal)
+    for found in audit.run_warnings(findings).collect():
+        log.warning("%s: %s", found.source, found.warning)
 
     runs = ReportRuns(spark, output_dir)
     rows = report.inventory_report(loaded.sources, settings)
@@ -70,7 +81,7 @@ def run_report(
     if with_sheet:
         path = write_sheet(layout.report_layout(saved), settings.window, output_dir, stamp)
         log.info("sheet written to %s", path)
-    return RunOutcome(stamp, sources, report=saved)
+    return RunOutcome(stamp, sources, unreadable, report=saved)
 
 
 def _log_source(found: Row) -> None:

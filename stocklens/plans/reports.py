@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +17,6 @@ from stocklens.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
-# Last month's run, this month's run, and a rerun of the latter.
-DEFAULT_RUNS = (datetime(2024, 9, 15, 8), datetime(2024, 10, 15, 8), datetime(2024, 10, 15, 8))
 RUN_OVERVIEW = (
     "run_stamp",
     "position",
@@ -67,23 +63,19 @@ def write_report(
     data_dir: str,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
-    run_times: Sequence[datetime] = DEFAULT_RUNS,
+    run_time: time = time(),
 ) -> DataFrame:
-    """Save the report as of each run time under its stamp, and return all saved runs in brief.
+    """Save the report under its date and ``run_time``, and return all saved runs in brief.
 
-    Earlier runs stay intact, and a run time that comes again replaces only its own run.
+    Earlier runs stay intact, and a stamp that comes again replaces only its own run.
     """
     sources = Tables(spark, data_dir, settings).sources
     if _refused(sources):
         nothing = layout.empty_report(spark, settings.window)
         return nothing.withColumn("run_stamp", F.lit("")).select(*RUN_OVERVIEW)
     runs = ReportRuns(spark, Outputs(spark, output_dir).folder)
-    reports = {}
-    for moment in run_times:
-        as_of = moment.date()
-        if as_of not in reports:
-            reports[as_of] = report.inventory_report(sources, replace(settings, as_of=as_of))
-        runs.write_report(reports[as_of], run_stamp(moment))
+    stamp = run_stamp(datetime.combine(settings.as_of, run_time))
+    runs.write_report(report.inventory_report(sources, settings), stamp)
     return runs.read_all().select(*RUN_OVERVIEW)
 
 
@@ -109,6 +101,14 @@ def incoming_quantity_plan(
     return buying.incoming_quantity_plan(tables.sales, tables.stock, tables.open_orders, settings)
 
 
+def purchase_schedule(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each selling product's next twelve months: orders, receipts, demand and what goes unmet."""
+    tables = Tables(spark, data_dir, settings)
+    return buying.purchase_schedule(tables.sales, tables.stock, tables.open_orders, settings)
+
+
 def stockout_buy_list(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

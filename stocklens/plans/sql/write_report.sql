@@ -1,25 +1,4 @@
 -- uses: table_rows typed_rows report_rows
-WITH runs(run_stamp, first_month) AS (
-    VALUES ('2024-09-15_08-00-00', DATE '2023-10-01'), ('2024-10-15_08-00-00', DATE '2023-11-01')
-),
-totals AS (
-    SELECT *, available_qty + in_transit::INT AS total_balance,
-           coalesce((SELECT sum(qty) FROM sales WHERE sales.product_code = joined.product_code
-                     AND date_diff('month', first_month, month) BETWEEN 0 AND 11), 0)::BIGINT
-               AS total_qty
-    FROM runs, joined WHERE EXISTS (FROM report)
-)
-SELECT * EXCLUDE (cover, share) FROM (
-    SELECT run_stamp, count(*) OVER ranking AS position, product_code, product_name, brand,
-           po_number, total_qty, total_balance,
-           if(total_qty > 0, round_even(total_balance / (total_qty / 12), 0), NULL) AS cover,
-           if(cover > 0, TRY_CAST(cover AS BIGINT), NULL) AS cover_months,
-           coalesce(cover BETWEEN 1 AND 5, false) AS reorder,
-           greatest(total_qty - total_balance, 0) AS purchase_qty,
-           sum(total_qty) OVER ranking
-               / nullif(sum(total_qty) OVER (PARTITION BY run_stamp), 0) AS share,
-           'ABC'[1 + (share > 0.20)::INT + (share > 0.75)::INT] AS abc_qty
-    FROM totals
-    WINDOW ranking AS (PARTITION BY run_stamp ORDER BY total_qty DESC, product_code,
-                       stock_src_order, order_src_order, sales_brand, stock_brand)
-)
+SELECT '2024-10-15_00-00-00' AS run_stamp, position, product_code, product_name, brand, po_number,
+       total_qty, total_balance, cover_months, reorder, purchase_qty, abc_qty
+FROM report

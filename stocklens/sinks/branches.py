@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.sinks.stored_table import StoredTable
 from stocklens.tuning import shuffle_partitions
 
 ROWS_PER_PIECE = 250_000
+# Accented Portuguese letters and their plain forms.
+_ACCENTED, _PLAIN = "áàâãçéêíóôõúü", "aaaaceeiooouu"
 
 
-def write_by_folder(reports: DataFrame, table: StoredTable) -> None:
-    """Store ranked reports partitioned by ``branch``, which stands for their ``folder``.
+def branch_directory(folder: Column) -> Column:
+    """A folder's directory name, such as ``sao_paulo-<digest>`` for ``São Paulo``.
 
-    A folder name that some file system would reject is replaced by its digest there, so that
-    one odd name cannot fail the write. A large branch is written by several tasks.
+    One rule serves every name: its start in letters that any file system takes, and a digest of
+    all of it that keeps look-alikes apart.
     """
-    folder = F.col("folder")
-    branch = F.when(folder.rlike(r"\A[\w.-]{1,100}\z"), folder).otherwise(F.sha1(folder))
-    piece = F.floor(F.col("position") / ROWS_PER_PIECE)
+    plain = F.regexp_replace(F.translate(F.lower(folder), _ACCENTED, _PLAIN), "[^a-z0-9]+", "_")
+    return F.concat_ws("-", plain.substr(1, 100), F.sha1(folder).substr(1, 12))
+
+
+def write_by_folder(reports: DataFrame, table: StoredTable) -> None:
+    """Store ranked reports partitioned by ``branch``. A large one is written by several tasks."""
+    folder, piece = F.col("folder"), F.floor(F.col("position") / ROWS_PER_PIECE)
     pieces = reports.repartition(shuffle_partitions(reports.sparkSession), folder, piece)
-    table.replace(pieces.withColumn("branch", branch), partition_by=["branch"])
+    table.replace(pieces.withColumn("branch", branch_directory(folder)), partition_by=["branch"])

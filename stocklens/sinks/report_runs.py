@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 
@@ -25,6 +27,16 @@ class SaveError(RuntimeError):
     """A report could not be saved; what was stored before is intact."""
 
 
+@contextmanager
+def saving(what: str, folder: str) -> Iterator[None]:
+    """Log any failure to write in the block, and raise it as a ``SaveError``."""
+    try:
+        yield
+    except (OSError, Py4JError, PySparkException) as error:
+        log.error("%s could not be saved in %s", what, folder)
+        raise SaveError(f"{what} could not be saved in {folder}") from error
+
+
 def run_stamp(moment: datetime | None = None) -> str:
     """The stamp of a run started at ``moment``, by default now."""
     return (moment or datetime.now()).strftime(STAMP_FORMAT)
@@ -45,11 +57,8 @@ class ReportRuns:
     def write_report(self, report: DataFrame, stamp: str) -> None:
         """Save a run. Saving a stamp again supersedes that run, and only once it has finished."""
         table = self._table(stamp)
-        try:
+        with saving(f"run {stamp}", self._folder):
             table.replace(report)
-        except (OSError, Py4JError, PySparkException) as error:
-            log.error("run %s could not be saved in %s", stamp, self._folder)
-            raise SaveError(f"run {stamp} could not be saved in {self._folder}") from error
         log.info("run %s saved in %s", stamp, table.path)
 
     def stamps(self) -> list[str]:

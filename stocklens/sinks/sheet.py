@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.filesystem import join_path
+from stocklens.filesystem import FileSystem, join_path
 from stocklens.operators.layout import sheet_headers
 from stocklens.settings import Period
-from stocklens.sinks.report_runs import checked_stamp
+from stocklens.sinks.report_runs import checked_stamp, saving
 
 # A spreadsheet holds 1,048,576 rows.
 ROWS_PER_FILE = 1_000_000
@@ -19,22 +21,29 @@ BYTE_ORDER_MARK = "\ufeff"
 def write_sheet(layout: DataFrame, window: Period, folder: str, stamp: str) -> str:
     """Write the rows of ``report_layout`` as CSV files whose names sort in report order.
 
-    Returns the new folder, ``Relatorio_<stamp>``. An existing sheet is never overwritten.
+    Returns the folder, ``Relatorio_<stamp>``, which appears only once it is complete. An earlier
+    sheet of that stamp is kept as ``_superseded_...``. A failure raises ``SaveError``.
     """
-    path = join_path(folder, f"Relatorio_{checked_stamp(stamp)}")
+    name = f"Relatorio_{checked_stamp(stamp)}"
+    path, attempt = join_path(folder, name), f"{name}_{uuid.uuid4().hex}"
+    draft, files = join_path(folder, f"_draft_{attempt}"), FileSystem(layout.sparkSession)
     headers = sheet_headers(window)
     first = next(iter(headers))
     headers[first] = BYTE_ORDER_MARK + headers[first]
     sheet = layout.orderBy("position").select(
         *(F.col(name).alias(header) for name, header in headers.items())
     )
-    sheet.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
-        path,
-        sep=";",
-        header=True,
-        escape='"',
-        dateFormat="dd/MM/yyyy",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    with saving(f"sheet {stamp}", folder):
+        sheet.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+            draft,
+            sep=";",
+            header=True,
+            escape='"',
+            dateFormat="dd/MM/yyyy",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+        if files.exists(path):
+            files.rename(path, join_path(folder, f"_superseded_{attempt}"))
+        files.rename(draft, path)
     return path

@@ -11,8 +11,10 @@ Both file readers end here, so they return the same *export lines*:
     The line as it was read.
 ``missing_columns``
     The required columns that its file lacks, sorted and comma-separated; null if none.
-``brand_from``, ``date_from``
-    Whether brand and purchase date were found by ``name``, by ``position`` or not (``none``).
+``brand_from``, ``date_from``, ``inactive_from``
+    Whether these optional columns were found by ``name``, by ``position`` or not (``none``).
+``has_header``
+    Whether its file has even a header line.
 the ``SHARED_NAMES``
     Each column as untouched text; null where the source or the file does not have it.
 """
@@ -85,6 +87,8 @@ def resolve_columns(files: DataFrame) -> DataFrame:
                 "missing_columns": F.nullif(missing, F.lit("")),
                 "brand_from": found.origin[SHARED_NAMES.index("brand")],
                 "date_from": found.origin[SHARED_NAMES.index("last_purchase_date")],
+                "inactive_from": found.origin[SHARED_NAMES.index("is_inactive")],
+                "has_header": header.isNotNull(),
             }
         )
         .drop("header", "found")
@@ -103,7 +107,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) > F.col("n_columns"), "malformed")
         .otherwise("ok")
     )
-    about = ["text", "missing_columns", "brand_from", "date_from"]
+    about = ["text", "missing_columns", "brand_from", "date_from", "inactive_from", "has_header"]
     return (
         lines.withColumn("fields", once(split_fields(F.col("text"))))
         .withColumns(picked)

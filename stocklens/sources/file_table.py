@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.evaluation import once
 from stocklens.sources.delimited import parse_lines, resolve_columns
 from stocklens.sources.layouts import ALL_SOURCES, ENCODING, LAYOUTS
-from stocklens.tuning import large_file_bytes, rows_per_task
+from stocklens.tuning import rows_per_task, shuffle_partitions
 
 
 def scan_export(files: DataFrame, sources: Sequence[str] = ALL_SOURCES) -> DataFrame:
@@ -34,32 +34,23 @@ def _files_of(files: DataFrame, sources: Sequence[str]) -> DataFrame:
 def _line_blocks(files: DataFrame) -> DataFrame:
     """Runs of consecutive lines, each with the header of its file.
 
-    An ordinary file is one block and is parsed where it was read. Only large files pay for a
-    shuffle, which spreads their blocks so that no branch's export is parsed by a single task.
+    A file's bytes are read and decoded once. Its blocks are then dealt out evenly, so that no
+    branch's export is parsed by a single task.
     """
     spark = files.sparkSession
     lines = F.array_remove(F.split(F.decode("file_bytes", ENCODING), r"\r?\n"), "")
-    n_lines = F.size("lines") - 1
-
-    def block(first_line_no: Column, length: Column) -> list[Column]:
-        return [
-            F.col("folder"),
-            F.col("source"),
+    step = F.lit(rows_per_task(spark))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines") - 1, F.lit(1)), step)
+    return (
+        files.withColumn("lines", once(lines))
+        .withColumn("first_line_no", F.explode(starts))
+        .select(
+            "folder",
+            "source",
             F.col("lines").isNotNull().alias("readable"),
             F.get("lines", 0).alias("header"),
-            first_line_no.alias("first_line_no"),
-            F.slice("lines", first_line_no + 1, length).alias("block"),
-        ]
-
-    is_large = F.coalesce(F.length("file_bytes"), F.lit(0)) > large_file_bytes(spark)
-    split = files.withColumn("lines", once(lines))
-    whole = split.where(~is_large).select(*block(F.lit(1), F.size("lines")))
-    step = F.lit(rows_per_task(spark))
-    starts = F.sequence(F.lit(1), F.greatest(n_lines, F.lit(1)), step)
-    pieces = (
-        split.where(is_large)
-        .withColumn("start", F.explode(starts))
-        .select(*block(F.col("start"), step))
-        .repartition("folder", "source", "first_line_no")
+            "first_line_no",
+            F.slice("lines", F.col("first_line_no") + 1, step).alias("block"),
+        )
+        .repartition(shuffle_partitions(spark), "folder", "source", "first_line_no")
     )
-    return whole.unionByName(pieces)

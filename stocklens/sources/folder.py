@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +21,18 @@ from pyspark.sql.types import StructType
 
 from stocklens.filesystem import FileSystem, escape_glob, join_path
 from stocklens.functions.evaluation import constant
+from stocklens.session import session_options
 from stocklens.sources.delimited import parse_lines, resolve_columns
-from stocklens.sources.layouts import ENCODING, LAYOUTS
+from stocklens.sources.layouts import ALL_SOURCES, ENCODING, LAYOUTS
 
 log = logging.getLogger(__name__)
 
 _ORDER_TYPE = "struct<piece:string, split:long, line:long>"
 _HEADERS_TYPE = "array<struct<number:int, source:string, readable:boolean, header:string>>"
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 
 class _Pieces(NamedTuple):
@@ -37,14 +44,29 @@ class _Pieces(NamedTuple):
     readable: bool = True
 
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The export lines of all four sources; ``src_order`` is a struct that sorts in file order.
+class ExportFolder:
+    """The exports in a folder. A piece that cannot be read costs only its own lines."""
 
-    An absent export gives no rows and an unreadable one only its placeholder, so the audit
-    decides what that means for the report.
-    """
-    files = FileSystem(spark)
-    groups = [group for source in LAYOUTS for group in _find_pieces(files, folder, source)]
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._groups = [group for s in LAYOUTS for group in _find_pieces(spark, folder, s)]
+
+    @property
+    def unreadable_pieces(self) -> dict[str, list[str]]:
+        """The paths of the files that cannot be opened, for each source that has any."""
+        return {group.source: group.paths for group in self._groups if not group.readable}
+
+    def scan(self, sources: Sequence[str] = ALL_SOURCES) -> DataFrame:
+        """The sources' export lines; ``src_order`` is a struct that sorts in file order.
+
+        An absent export gives no rows and unreadable pieces a placeholder, so the audit decides
+        what that means for the report.
+        """
+        return _scan(self._spark, self._folder, [g for g in self._groups if g.source in sources])
+
+
+def _scan(spark: SparkSession, folder: str, groups: list[_Pieces]) -> DataFrame:
     headers = [
         {"number": number, "source": g.source, "readable": g.readable, "header": g.header}
         for number, g in enumerate(groups)
@@ -63,20 +85,35 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     return parse_lines(reduce(DataFrame.unionByName, parts))
 
 
-def _find_pieces(files: FileSystem, folder: str, source: str) -> list[_Pieces]:
-    export = join_path(folder, LAYOUTS[source].file_name)
+def _find_pieces(spark: SparkSession, folder: str, source: str) -> list[_Pieces]:
+    files, name = FileSystem(spark), LAYOUTS[source].file_name
+    export = join_path(folder, name)
     try:
-        in_pieces = [join_path(export, name) for name in files.names_in(export)]
-        paths = [export] if files.is_file(export) else in_pieces
-        with ThreadPoolExecutor() as pool:
-            headers = list(pool.map(partial(files.first_line, encoding=ENCODING), paths))
+        in_pieces = {piece: join_path(export, piece) for piece in files.names_in(export)}
+        paths = {name: export} if files.is_file(export) else in_pieces
     except Py4JJavaError as error:
         log.error("%s is unreadable: %s", export, error.java_exception.getMessage())
-        return [_Pieces(source, None, [], readable=False)]
-    by_header = defaultdict(list)
-    for header, path in zip(headers, paths):
-        by_header[header].append(path)
-    return [_Pieces(source, header, alike) for header, alike in by_header.items()]
+        return [_Pieces(source, None, [export], readable=False)]
+    headers, groups = _piece_headers(spark, export) if in_pieces else {}, defaultdict(list)
+    for piece, path in paths.items():
+        try:
+            # Only a lone file, or a piece that gave no line, is opened here: is it empty or broken?
+            groups[headers.get(piece) or files.first_line(path, ENCODING), True].append(path)
+        except Py4JJavaError as error:
+            log.error("%s is unreadable: %s", path, error.java_exception.getMessage())
+            groups[None, False].append(path)
+    return [_Pieces(source, header, alike, ok) for (header, ok), alike in groups.items()]
+
+
+def _piece_headers(spark: SparkSession, export: str) -> dict[str, str]:
+    """The first non-empty line of each piece by name, read by a task that stops right there."""
+    reader = spark.read.options(ignoreCorruptFiles="true", lineSep="\n")
+    line = F.decode(F.col("value").cast("binary"), ENCODING)
+    with session_options(spark, _ONE_FILE_PER_TASK):
+        lines = reader.text(escape_glob(export)).where(~line.isin("", "\r"))
+        placed = lines.select("_metadata.file_name", "_metadata.file_block_start", line)
+        firsts = placed.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
+    return {unquote(name): header for name, start, header in firsts if start == 0}
 
 
 def _read_lines(spark: SparkSession, pieces: _Pieces) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -14,11 +15,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from stocklens.settings import Settings
 from stocklens.sources.tables import SCHEMAS
-from stocklens.tuning import LARGE_FILE_BYTES, ROWS_PER_TASK
+from stocklens.tuning import ROWS_PER_TASK
 
 SETTINGS = Settings(as_of=date(2024, 10, 15))
 
@@ -26,7 +28,6 @@ SETTINGS = Settings(as_of=date(2024, 10, 15))
 # broadcast unless the code asks for it.
 AS_IF_HUGE = {
     ROWS_PER_TASK: "3",
-    LARGE_FILE_BYTES: "300",
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -122,3 +123,30 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+class PlanRecorder(ExitStack):
+    """While open, sees the plans that jobs run before their result: checkpoints and writes."""
+
+    def __enter__(self) -> PlanRecorder:
+        self._own = threading.local()
+        self._watch(ClassicDataFrame, "checkpoint", lambda rows: rows)
+        self._watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+        self._watch(DataFrameWriter, "csv", lambda writer: writer._df)
+        return self
+
+    def run(self, job: Callable[..., DataFrame], *arguments: object) -> tuple[DataFrame, str]:
+        """The job's result, and the text of all plans behind it."""
+        self._own.plans = plans = []
+        result = job(*arguments)
+        return result, "\n".join([*plans, physical_plan(result)])
+
+    def _watch(self, owner: type, method: str, rows_of: Callable[[object], DataFrame]) -> None:
+        original = getattr(owner, method)
+
+        def recording(target: object, *arguments: object, **options: object) -> object:
+            if hasattr(self._own, "plans"):
+                self._own.plans.append(physical_plan(rows_of(target)))
+            return original(target, *arguments, **options)
+
+        self.enter_context(patch.object(owner, method, recording))

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stocklens.plans import PLANS, sql
-from tests.support import assert_matches_sql, physical_plan, sample_dir
+from tests.support import PlanRecorder, assert_matches_sql, sample_dir
 
 ROW_BY_ROW_OR_ALL_PAIRS = ("Python", "InPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -23,8 +23,7 @@ def checks(request, spark, huge, awkward_dir, empty_dir):
 
     def check(name: str, tables: str) -> None:
         session, data_dir = inputs[tables]
-        result = PLANS[name](session, data_dir)
-        plan = physical_plan(result)
+        result, plan = recorder.run(PLANS[name], session, data_dir)
         assert not [node for node in ROW_BY_ROW_OR_ALL_PAIRS if node in plan]
         if name in sql.names():
             assert_matches_sql(result, sql.statement(name), data_dir)
@@ -34,7 +33,7 @@ def checks(request, spark, huge, awkward_dir, empty_dir):
     selected = [
         item.callspec.params for item in request.session.items if "checks" in item.fixturenames
     ]
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with PlanRecorder() as recorder, ThreadPoolExecutor(max_workers=6) as pool:
         return {(p["name"], p["tables"]): pool.submit(check, **p) for p in selected}
 
 

@@ -9,19 +9,24 @@ import csv
 import gzip
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from stocklens import cli
-from stocklens.operators.layout import empty_report
+from stocklens.filesystem import FileSystem
+from stocklens.operators.layout import empty_report, report_layout
+from stocklens.plans import files
 from stocklens.plans.report_job import run_report
 from stocklens.session import session_options
 from stocklens.settings import Settings
-from stocklens.sinks.report_runs import ReportRuns
+from stocklens.sinks.report_runs import ReportRuns, SaveError
+from stocklens.sinks.sheet import write_sheet
+from stocklens.sinks.stored_table import StoredTable
 from stocklens.sources.delimited import is_usable
-from stocklens.sources.folder import scan_folder
+from stocklens.sources.folder import ExportFolder
 from stocklens.sources.layouts import ENCODING, LAYOUTS
-from tests.support import SETTINGS, sample_dir
+from tests.support import SETTINGS, assert_same_rows, sample_dir, write_tables
 
 STAMP = "2024-10-15_08-00-00"
 
@@ -211,20 +216,78 @@ def test_line_order_and_text_survive_pieces_and_splits(spark, tmp_path):
     (pieces / "3.txt").write_bytes(b"")
     (pieces / "4.txt.gz").write_bytes(gzip.compress("\n".join(usual[:3]).encode(ENCODING)))
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        lines = scan_folder(spark, str(tmp_path)).where(is_usable()).orderBy("src_order").collect()
+        scanned = ExportFolder(spark, str(tmp_path)).scan()
+        lines = scanned.where(is_usable()).orderBy("src_order").collect()
     assert [line.product_code for line in lines] == [
         *(f"{n:04}" for n in range(900)),
         *(' é"|\\ ', '3/4"\r\\', None, "0000", "0001"),
     ]
 
 
-def test_an_unreadable_piece_marks_its_whole_export(spark, tmp_path):
-    pieces = tmp_path / LAYOUTS["lots"].file_name
+def test_an_unreadable_piece_is_named_and_costs_only_its_own_lines(spark, tmp_path, example):
+    folder = export_folder(tmp_path, orders=None)
+    pieces = folder / LAYOUTS["orders"].file_name
     pieces.mkdir()
-    (pieces / "1.txt").write_bytes(EXPORTS["lots"].encode(ENCODING))
-    (pieces / "2.txt.gz").write_bytes(b"not really compressed")
-    lines = scan_folder(spark, str(tmp_path)).collect()
-    assert [line.line_state for line in lines] == ["unreadable"]
+    (pieces / "part 1.txt").write_bytes(EXPORTS["orders"].encode(ENCODING))
+    (pieces / "part 2.txt.gz").write_bytes(b"not really compressed")
+    with patch.object(FileSystem, "first_line", autospec=True, side_effect=FileSystem.first_line) as opened:
+        outcome = run_report(spark, str(folder), str(tmp_path / "out"), SETTINGS, STAMP)
+    assert not [call for call in opened.call_args_list if "part 1" in call.args[1]]
+    assert_same_rows(outcome.report.collect(), example[0].report.collect())
+    broken = [str(pieces / "part 2.txt.gz")]
+    assert outcome.unreadable_pieces == {"orders": broken}
+    audit = StoredTable(spark, str(tmp_path / "out" / f"audit_{STAMP}")).read()
+    faults = audit.where("state != 'ok'").select("source", "state", "unreadable_pieces")
+    assert faults.collect() == [("orders", "partly_unreadable", broken)]
+
+
+def test_a_run_warns_about_what_it_goes_without(spark, tmp_path, caplog):
+    assert run(spark, tmp_path, orders=None, lots=EXPORTS["lots"].replace("Marca", "X")).succeeded
+    assert {"lots: no_brand_column", "orders: not_loaded"} <= set(caplog.messages)
+
+
+def test_a_sheet_can_be_written_again_and_after_a_stop(example, tmp_path):
+    def write(n_rows):
+        rows = report_layout(example[0].report).where(f"position <= {n_rows}")
+        return Path(write_sheet(rows, SETTINGS.window, str(tmp_path), STAMP))
+
+    def n_lines(sheet):
+        return sum(len(piece.read_text().splitlines()) - 1 for piece in sheet.glob("*.csv"))
+
+    sheet = write(1)
+    with patch.object(FileSystem, "rename", side_effect=OSError), pytest.raises(SaveError):
+        write(2)
+    assert n_lines(sheet) == 1
+    assert [write(3)] == list(tmp_path.glob("Relatorio*")) and n_lines(sheet) == 3
+
+
+def test_extreme_quantities_in_one_branch_leave_the_others_intact(spark, tmp_path, example):
+    def with_sales(*lines):
+        extra = "".join(f"\n{code}|Luva|Alfa V|9e18|{day}" for code, day in lines)
+        return {**EXPORTS, "sales": EXPORTS["sales"] + extra}
+
+    branches = {
+        "São Paulo/Sé": EXPORTS,
+        "long ago": with_sales(("A1", "1/1/2020"), ("A1", "1/1/2021")),
+        "two products": with_sales(("X", "1/1/2024"), ("Y", "1/1/2024")),
+        "one month": with_sales(("X", "1/1/2024"), ("X", "2/1/2024")),
+        "two months": with_sales(("X", "1/1/2024"), ("X", "1/2/2024")),
+    }
+    rows = [
+        {"folder": name, "file_name": LAYOUTS[kind].file_name, "file_bytes": text.encode(ENCODING)}
+        for name, exports in branches.items()
+        for kind, text in exports.items()
+    ]
+    data_dir = write_tables(tmp_path / "in", export_files=rows)
+    reports = files.branch_reports(spark, data_dir, output_dir=str(tmp_path)).collect()
+    for name in ("São Paulo/Sé", "long ago"):
+        assert_same_rows([r[1:] for r in reports if r.folder == name], example[0].report.collect())
+    leaders = [r for r in reports if r.folder == "two products" and r.position < 3]
+    assert sorted((r.product_code, r.abc_qty) for r in leaders) == [("X", "B"), ("Y", "C")]
+    skipped = StoredTable(spark, str(tmp_path / "skipped_folders")).read().collect()
+    assert dict(skipped) == dict.fromkeys(["one month", "two months"], "quantities_too_large")
+    written = (path.name.partition("-")[0] for path in tmp_path.glob("branch_reports/*/branch=*"))
+    assert sorted(written) == ["branch=long_ago", "branch=sao_paulo_se", "branch=two_products"]
 
 
 @pytest.mark.usefixtures("spark")

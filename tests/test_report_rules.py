@@ -7,11 +7,11 @@ import re
 import pytest
 
 from stocklens.operators.loading import conform_columns
-from stocklens.plans import classes, inventory, reports, steps
+from stocklens.plans import PLANS, classes, inventory, reports
 from stocklens.session import session_options
 from stocklens.sources.file_table import scan_export
 from stocklens.sources.tables import read_table
-from tests.support import SETTINGS, physical_plan, sample_dir, write_tables
+from tests.support import SETTINGS, PlanRecorder, physical_plan, sample_dir, write_tables
 
 
 def sale(code, quantity, day="1/10/2024", **more):
@@ -94,12 +94,31 @@ def test_the_years_of_a_period_reach_the_parquet_scan(spark):
 def test_filters_on_export_lines_do_not_decode_files_again(spark):
     files = read_table(spark, sample_dir("sf0.001"), "export_files")
     plan = physical_plan(conform_columns(scan_export(files), SETTINGS))
-    assert plan.count("ISO-8859-1") == len(["ordinary files", "large files"])
+    assert plan.count("ISO-8859-1") == 1
 
 
-def test_the_report_reads_four_sales_columns_once_and_only_open_orders(spark):
+def all_plans(spark, name):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = physical_plan(steps.replenishment_table(spark, sample_dir("sf0.001")))
+        with PlanRecorder() as recorder:
+            return recorder.run(PLANS[name], spark, sample_dir("sf0.001"))[1]
+
+
+@pytest.mark.parametrize(
+    "name", ["scan_export", "resolve_optional_columns", "source_audit", "branch_reports"]
+)
+def test_the_bytes_of_each_export_file_are_read_once(spark, name):
+    scans = re.findall(r"PushedFilters: (.*?), ReadSchema: \S*file_bytes", all_plans(spark, name))
+    asked_for = [re.findall(r"[\w-]+\.txt", filters) for filters in scans]
+    assert all(asked_for) and 0 < len(sum(asked_for, [])) == len(set(sum(asked_for, [])))
+
+
+def test_the_report_scans_each_table_once(spark):
+    tables = re.findall(r"Location: \S+ paths\)\[\S+/(\w+)\.parquet", all_plans(spark, "inventory_report"))
+    assert sorted(tables) == ["invoice_lines", "purchase_order_lines", "stock_levels", "stock_lots"]
+
+
+def test_the_report_reads_four_sales_columns_once_and_only_open_orders(spark):
+    plan = all_plans(spark, "replenishment_table")
     scans = re.findall(r"FileScan.*?ReadSchema: \S+", plan, re.DOTALL)
     (sales_scan,) = [scan for scan in scans if "invoice_date" in scan or "quantity" in scan]
     assert "<product_code:string,brand:string,quantity:string,invoice_date:string>" in sales_scan

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stocklens.operators import joins
 from stocklens.operators.joins import grid_join, lookup, outer_merge
 from stocklens.operators.running import RunningTotals
-from tests.support import assert_same_rows, frame
+from stocklens.plans import inventory, steps
+from tests.support import assert_same_rows, frame, write_tables
 
 
 def keyed(spark, id_column, counts):
@@ -51,6 +52,33 @@ def test_few_rows_that_multiply_are_joined_by_many_tasks(spark):
     assert largest_task_share(grid_join(left, right, ["key"], "full", ("a", "b"))) < 0.3
 
 
+REPEATS = {
+    "invoice brands": ("invoice_lines", lambda n: {"brand": f"b{n}", "invoice_date": "1/1/2024"}),
+    "open lines": ("purchase_order_lines", lambda n: {"status": "Pendente"}),
+    "stock rows": ("stock_levels", lambda n: {"available_qty": "1"}),
+    "stock brands": ("stock_levels", lambda n: {"brand": f"b{n}"}),
+    "dates": ("stock_lots", lambda n: {"last_purchase_date": f"1/1/{1700 + n}"}),
+}
+
+
+@pytest.mark.parametrize(
+    ("plan", "counts", "n_rows"),
+    [
+        (steps.replenishment_table, {"invoice brands": 300, "open lines": 1500}, 450_000),
+        (steps.replenishment_table, {"invoice brands": 300, "stock rows": 1500}, 450_000),
+        (steps.replenishment_table, {"invoice brands": 300, "stock brands": 40}, 480_000),
+        (inventory.attach_purchase_dates, {"stock rows": 1500, "dates": 300}, 450_000),
+    ],
+)
+def test_one_product_that_multiplies_is_spread_over_tasks(spark, tmp_path, plan, counts, n_rows):
+    tables = {
+        REPEATS[kind][0]: [{"product_code": "HOT", **REPEATS[kind][1](n)} for n in range(count)]
+        for kind, count in counts.items()
+    }
+    rows = plan(spark, write_tables(tmp_path, **tables))
+    assert rows.count() == n_rows and largest_task_share(rows) < 0.3
+
+
 def test_outer_merge_keeps_every_key(huge):
     names = frame(huge, "key long, name string", [(1, "a"), (2, None)])
     flags = frame(huge, "key long, flag boolean", [(2, False), (3, True)])

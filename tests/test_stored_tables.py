@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from stocklens.filesystem import FileSystem
 from stocklens.operators.incremental import CurrentStockTable, MonthlySalesTable
 from stocklens.operators.stock import safety_stock_levels
-from stocklens.plans import classes, files, sql, staging
+from stocklens.plans import classes, files, reports, sql, staging
 from stocklens.plans.common import Tables
+from stocklens.scratch import Workspace
+from stocklens.settings import Settings
 from stocklens.sinks import stored_table
 from stocklens.sinks.report_runs import ReportRuns, SaveError
 from stocklens.sinks.stored_table import StoredTable
@@ -53,6 +55,27 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_a_held_table_does_not_list_its_history_again(spark, tmp_path, monkeypatch):
+    StoredTable(spark, str(tmp_path), ["key"]).upsert(pairs(spark, ("a", 1)), label="first")
+    table = StoredTable(spark, str(tmp_path), ["key"]).held()
+    monkeypatch.delattr(FileSystem, "names_in")
+    table.upsert(pairs(spark, ("a", 2)), label="second")
+    assert table.has_label("first") and table.has_label("second")
+    assert table.read().collect() == [("a", 2)]
+
+
+def test_a_workspace_leaves_only_what_it_is_told_to_keep(spark):
+    with Workspace(spark) as work:
+        tables = work.table(spark.range(1)), work.keep(work.table(spark.range(2)))
+        paths = [table.inputFiles()[0] for table in tables]
+    assert [FileSystem(spark).exists(path) for path in paths] == [False, True]
+
+
+def test_a_saved_run_is_stamped_with_the_report_date(spark, awkward_dir):
+    saved = reports.write_report(spark, awkward_dir, Settings(as_of=date(2025, 3, 1)))
+    assert {row.run_stamp for row in saved.collect()} == {"2025-03-01_00-00-00"}
+
+
 def test_a_rerun_replaces_only_its_own_stamp(spark, tmp_path):
     runs = ReportRuns(spark, str(tmp_path))
     runs.write_report(frame(spark, "m_2024_09 long", [(1,)]), SEPTEMBER)
