@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into one struct ``row``, where no working name can clash."""
@@ -36,8 +34,3 @@ def corpus_sized(table: DataFrame) -> DataFrame:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, even where ``use`` reads it in a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def host_of(address: Column) -> Column:
-    """The lower-case host of a URL or of a bare source name; empty if there is none."""
-    return F.coalesce(F.lower(F.regexp_extract(address, _HOST, 1)), F.lit(""))

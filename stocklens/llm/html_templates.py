@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stocklens.llm.arrays import over_texts, slices, utf8
-from stocklens.llm.columns import host_of, unwrap, wrap
+from stocklens.llm.columns import unwrap, wrap
+from stocklens.llm.hosts import host_of, join_hosts
 from stocklens.llm.html_blocks import FLOW, Page, parse_page, text_below
 from stocklens.operators.joins import find_skew, salted_join
 from stocklens.scratch import Workspace, materialize
@@ -118,8 +119,7 @@ def extract_main_text(
         )
         return pa.array(texts, pa.string())
 
-    skew = find_skew(templates, ["host"], "page", weight="n_pages")
-    joined = salted_join(rows, templates, ["host"], "left", skew)
+    joined = join_hosts(rows, templates, "page", "n_pages")
     return unwrap(joined, text=F.arrow_udf(extract, "string")(html, "template"))
 
 

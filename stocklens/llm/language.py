@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.evaluation import constant
 from stocklens.llm.arrays import SPACE, broadcast, fold, folding, over_texts, slices
-from stocklens.llm.columns import host_of, let, unwrap, wrap
+from stocklens.llm.columns import let, unwrap, wrap
+from stocklens.llm.hosts import host_of, join_hosts
 from stocklens.operators.joins import find_skew, salted_join
 from stocklens.scratch import Workspace, materialize
 
@@ -178,8 +179,7 @@ def identify_languages(
         label = F.get(F.lit(labels), F.array_position(weights, best).cast("int") - 1)
         return F.struct(label.alias("language"), (best / _total(weights)).alias("confidence"))
 
-    skew = find_skew(priors, ["host"], "spread", weight="n_rows")
-    judged = salted_join(scored, priors, ["host"], "left", skew).withColumn(
+    judged = join_hosts(scored, priors, "spread", "n_rows").withColumn(
         "verdict", let(F.transform("likelihood", weigh), decide)
     )
     language = F.coalesce("verdict.language", F.lit(UNDETERMINED))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stocklens.llm import hosts
 from stocklens.llm.html_blocks import parse_page
 from stocklens.llm.html_templates import extract_main_text, main_text
 from tests.llm.corpus import prose
@@ -74,7 +75,9 @@ def make_page(rng, layout):
     return f"<html><head><title>{title}</title></head><body>{html}", "\n".join([title, *blocks])
 
 
-def test_templates_separate_articles_from_all_else(huge):
+@pytest.mark.parametrize("broadcast_bytes", [0, hosts.MAX_BROADCAST_BYTES])
+def test_templates_separate_articles_from_all_else(huge, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(hosts, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(12)
     pages = [(layout, *make_page(rng, layout)) for layout in LAYOUTS for _ in range(60)]
     rows = [(i, f"https://{host}.example/{i}", html) for i, (host, html, _) in enumerate(pages)]

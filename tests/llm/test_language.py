@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stocklens.llm import hosts
 from stocklens.llm.language import declared_language, identify_languages, train_text_model
 from stocklens.llm.queries import read_corpus_table
 from tests.support import frame, sample_dir
@@ -31,7 +32,9 @@ def test_held_out_documents_are_identified(spark):
     assert found.agg(F.avg(right.cast("int"))).first()[0] > 0.98
 
 
-def test_each_kind_of_evidence_decides_where_the_text_cannot(huge, model):
+@pytest.mark.parametrize("broadcast_bytes", [0, hosts.MAX_BROADCAST_BYTES])
+def test_other_evidence_decides_where_the_text_cannot(huge, model, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(hosts, "MAX_BROADCAST_BYTES", broadcast_bytes)
     neighbours = {
         "http://de.shop.example/": GERMAN,
         "http://fr.shop.example/": FRENCH,
