@@ -10,7 +10,7 @@ text therefore speaks for itself, while a short one leans on its markup and its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -142,6 +142,7 @@ def identify_languages(
     declared: Column,
     min_confidence: float = 0.65,
     smoothing: float = 10.0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``language``, ``confidence`` and ``accepted``, replacing columns of those names.
 
@@ -155,6 +156,7 @@ def identify_languages(
         declared: A language tag such as ``pt-BR``. Null or an untrained language says nothing.
             How far to trust it is measured by how often it agrees with the texts.
         smoothing: How many rows a level's parent prior is worth.
+        keep: The input columns to return, by default all. A text left out is never shuffled.
     """
     labels = [*model.languages, UNDETERMINED]
     shipped = broadcast(rows.sparkSession, model)
@@ -166,6 +168,8 @@ def identify_languages(
         declared=(F.nullif(position, F.lit(0)) - 1).cast("int"),
         likelihood=over_texts(lambda part: shipped.value.likelihoods(part), "array<double>", text),
     )
+    if keep:
+        scored = scored.withColumn("row", F.struct(*(F.col("row")[n].alias(n) for n in keep)))
     priors, trust = _host_priors(scored, labels, smoothing)
     doubt = (1 - trust) / max(len(labels) - 1, 1)
 

@@ -115,8 +115,8 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = documents.select("doc_id", "text", F.col("source").alias("address"))
     evidence = map(F.col, ("text", "address", "declared"))
     rows = stack([texts, materialize(pages)])
-    judged = identify_languages(rows, train_text_model(documents), *evidence)
-    return judged.select("doc_id", "page_id", "language", "confidence", "accepted")
+    model = train_text_model(documents)
+    return identify_languages(rows, model, *evidence, keep=["doc_id", "page_id"])
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
