@@ -59,14 +59,20 @@ def find_skew(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, skew: Skew
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    skew: Skew,
+    strategy: str | None = None,
 ) -> DataFrame:
     """The result of ``rows.join(table, keys, how)`` for an inner, left, right or full join.
 
     Each of a hot key's ``rows`` takes one salt, and its few partners in ``table`` are copied to
-    all of them. Other keys are not copied at all.
+    all of them. Other keys are not copied at all. ``strategy`` is a join hint for ``table``.
     """
     rows, table = _salt(rows, table, keys, skew, "_left")
+    table = table.hint(strategy) if strategy else table
     return _unsalt(rows.join(table, [*keys, "_left_salt"], how), skew, "_left")
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions import metrics
@@ -39,21 +39,17 @@ def brand_from_sales(sales: DataFrame, window: Period, keys: Sequence[str] = PRO
     """Each invoiced product's month columns and ``has_sale``, once per ``sales_brand``.
 
     This is the sales pivot joined to the sales brand lookup, but in a single scan of the
-    largest table. The window sees one pre-aggregated row for each brand of a product.
+    largest table. A product with very many brands is spread over several tasks.
     """
     per_brand = sales.groupBy(*keys, F.col("brand").alias("sales_brand")).agg(
         F.count("invoice_date").alias("n_sales"), *month_sums(window)
     )
-    product = Window.partitionBy(*keys)
-    totals = per_brand.select(
-        *keys,
-        "sales_brand",
-        F.count("sales_brand").over(product).alias("n_brands"),
-        (F.sum("n_sales").over(product) > 0).alias("has_sale"),
-        *(F.sum(month).over(product).alias(month) for month in month_columns(window)),
+    per_brand = checkpoint(per_brand)
+    totals = per_brand.groupBy(*keys).agg(
+        (F.sum("n_sales") > 0).alias("has_sale"), *sums(month_columns(window))
     )
-    branded_or_only_row = F.col("sales_brand").isNotNull() | (F.col("n_brands") == 0)
-    return totals.where(branded_or_only_row).drop("n_brands")
+    brands = per_brand.select(*keys, "sales_brand").dropna(subset="sales_brand")
+    return lookup(brands, totals, keys, "sales_brand", how="right")
 
 
 def brand_from_stock(

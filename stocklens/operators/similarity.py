@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.evaluation import constant, once
-from stocklens.operators.joins import find_skew, lookup, salted_join, stack
+from stocklens.operators.joins import Skew, find_skew, lookup, salted_join, stack
 from stocklens.scratch import Workspace, materialize
+from stocklens.tuning import rows_per_task
 
 MAX_EDITS = 2
 SEGMENTS = 4
@@ -62,15 +63,39 @@ def candidate_pairs(texts: DataFrame, bucket_size: int) -> DataFrame:
     with Workspace(texts.sparkSession) as work:
         while True:
             entries = _refile(pending)
-            crowded = work.table(_crowded_buckets(entries, bucket_size))
+            large = work.table(large_buckets(entries, bucket_size))
+            skew = find_skew(large, ["bucket"], "id", weight="load")
+            crowded = large.where("is_crowded").drop("load")
             if crowded.isEmpty():
-                return materialize(stack([*found, _bucket_mates(entries)]).distinct())
-            skew = find_skew(crowded, ["bucket"], "id", weight="n_entries")
-            is_crowded = F.col("n_entries").isNotNull()
+                return materialize(stack([*found, bucket_mates(entries, skew)]).distinct())
+            is_crowded = F.col("is_crowded").isNotNull()
             marked = salted_join(entries, crowded, ["bucket"], "left", skew)
             marked = work.table(marked.withColumn("text", F.when(is_crowded, F.col("text"))))
-            found.append(_bucket_mates(marked.where(~is_crowded)))
-            pending = marked.where(is_crowded).drop("n_entries")
+            found.append(bucket_mates(marked.where(~is_crowded), skew))
+            pending = marked.where(is_crowded).drop("is_crowded")
+
+
+def large_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
+    """The buckets to cut again (``is_crowded``), and those whose ``load`` is too much for a task.
+
+    Cutting helps only where anchors are many, and once the rest is two characters all of a
+    bucket's anchors are close. Any other large bucket is compared as it is, by several tasks.
+    """
+    n_anchors = F.count_if("is_anchor")
+    is_crowded = (n_anchors > bucket_size) & (F.max("anchor_length") > MAX_EDITS)
+    load = F.count("*") * F.greatest(F.least(n_anchors, F.lit(bucket_size)), F.lit(1))
+    sizes = entries.groupBy("bucket").agg(is_crowded.alias("is_crowded"), load.alias("load"))
+    return sizes.where(F.col("is_crowded") | (F.col("load") > rows_per_task(entries.sparkSession)))
+
+
+def bucket_mates(entries: DataFrame, skew: Skew) -> DataFrame:
+    """Each entry with each other anchor of its bucket, as ``id_a`` and the larger ``id_b``."""
+    anchors = entries.where("is_anchor").select("bucket", F.col("id").alias("anchor"))
+    # Spark's size estimate ignores that entries were multiplied, so it must not broadcast them.
+    mates = salted_join(entries.select("bucket", "id"), anchors, ["bucket"], "inner", skew, "merge")
+    return mates.where(F.col("id") != F.col("anchor")).select(
+        F.least("id", "anchor").alias("id_a"), F.greatest("id", "anchor").alias("id_b")
+    )
 
 
 def _refile(entries: DataFrame) -> DataFrame:
@@ -102,23 +127,3 @@ def _refile(entries: DataFrame) -> DataFrame:
             (F.col("is_anchor") & (first_change == 0) & (second_change == 0)).alias("is_anchor"),
         )
     )
-
-
-def _crowded_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
-    """Buckets worth splitting. Once the rest is two characters, all anchors in one are close."""
-    return (
-        entries.where(F.col("anchor_length") > MAX_EDITS)
-        .groupBy("bucket")
-        .agg(F.count_if("is_anchor").alias("n_anchors"), F.count("*").alias("n_entries"))
-        .where(F.col("n_anchors") > bucket_size)
-        .drop("n_anchors")
-    )
-
-
-def _bucket_mates(entries: DataFrame) -> DataFrame:
-    anchors = entries.where("is_anchor").select("bucket", F.col("id").alias("anchor"))
-    # Spark's size estimate ignores that entries were multiplied, so it must not broadcast them.
-    mates = entries.select("bucket", "id").join(anchors.hint("merge"), "bucket")
-    return mates.where(F.col("id") != F.col("anchor")).select(
-        F.least("id", "anchor").alias("id_a"), F.greatest("id", "anchor").alias("id_b")
-    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stocklens.operators import joins
 from stocklens.operators.joins import grid_join, lookup, outer_merge
 from stocklens.operators.running import RunningTotals
+from stocklens.operators.similarity import bucket_mates, large_buckets
 from stocklens.plans import inventory, steps
 from tests.support import assert_same_rows, frame, write_tables
 
@@ -79,6 +80,25 @@ def test_one_product_that_multiplies_is_spread_over_tasks(spark, tmp_path, plan,
     assert rows.count() == n_rows and largest_task_share(rows) < 0.3
 
 
+def test_the_brands_of_one_product_are_spread_over_tasks(huge, tmp_path):
+    sale = {"quantity": "2", "invoice_date": "1/1/2024"}
+    lines = [{"product_code": "HOT", "brand": f"b{n}", **sale} for n in range(900)]
+    lines += [{"product_code": "HOT", **sale}, {"product_code": "BARE", **sale}]
+    rows = steps.brand_from_sales(huge, write_tables(tmp_path, invoice_lines=lines))
+    expected = [("BARE", None, True, 2), *(("HOT", f"b{n}", True, 1802) for n in range(900))]
+    assert_same_rows(rows.collect(), expected)
+    assert largest_task_share(rows) < 0.3
+
+
+def test_a_bucket_of_one_anchor_and_many_entries_is_compared_by_many_tasks(huge):
+    schema = "id long, bucket long, anchor_length long, is_anchor boolean"
+    entries = frame(huge, schema, [(n, 7, 20, n == 0) for n in range(900)])
+    large = large_buckets(entries, bucket_size=32)
+    pairs = bucket_mates(entries, joins.find_skew(large, ["bucket"], "id", weight="load"))
+    assert_same_rows(pairs.collect(), [(0, n) for n in range(1, 900)])
+    assert not large.first().is_crowded and largest_task_share(pairs) < 0.3
+
+
 def test_outer_merge_keeps_every_key(huge):
     names = frame(huge, "key long, name string", [(1, "a"), (2, None)])
     flags = frame(huge, "key long, flag boolean", [(2, False), (3, True)])
