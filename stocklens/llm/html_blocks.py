@@ -26,12 +26,21 @@ UNSEEN = frozenset("audio button canvas iframe noscript object select svg templa
 # Markup by which a page says that something is not its article, or that it is.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies search "
-    "share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo promoted recommended related replies reply respond search share "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar trending".split()
 )
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+
+# A heading that announces reader comments, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'?|user|no|one) )?"
+    r"(?:comments?|replies|kommentare?|commentaires?|coment[aá]rios?)[\W\d]*",
+    re.IGNORECASE,
+)
 
 # The open elements that a start tag closes; any block closes a paragraph.
 _CLOSED_BY = {
@@ -101,7 +110,7 @@ def parse_page(html: str) -> Page:
         elif kind == "end":
             builder.end(value)
         else:
-            builder.page.title = builder.page.title or value
+            builder.page.title = builder.page.title or " ".join(unescape(value).split())
     return builder.finish()
 
 
@@ -156,7 +165,7 @@ class _PageBuilder:
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        name, words, is_hidden = _describe(attributes) if attributes else ("", set(), False)
+        name, words, is_hidden = _describe(tag, attributes) if attributes else ("", set(), False)
         is_block = tag in FLOW or tag in CONTAINERS
         if is_block:
             self._end_block()
@@ -198,6 +207,7 @@ class _PageBuilder:
             element.end = max(element.end, index + 1)
             if index:
                 elements[element.parent].end = max(elements[element.parent].end, element.end)
+        _mark_comments(self.page)
         _acquit_wrappers(self.page)
         return self.page
 
@@ -213,9 +223,12 @@ class _PageBuilder:
         self._pieces, self._link_chars = [], 0
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """An element's first class or else its id, the words that label it, and if it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    if tag in SUBHEADINGS:
+        # A heading's id only repeats its text, as in "related-work".
+        values.pop("id", None)
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     # A label such as "has-sidebar" or "tag-cookies" describes something else.
     own = (label for label in labels if not label.startswith(("has-", "with-", "no-", "tag-")))
@@ -224,6 +237,35 @@ def _describe(attributes: str) -> tuple[str, set[str], bool]:
     return name, set(_LETTERS.findall(" ".join(own))), is_hidden
 
 
+def _mark_comments(page: Page) -> None:
+    """Mark what follows an article's prose as furniture, if it is an article or headed as comments.
+
+    A comments heading reaches to the end of its container, or to a heading of its own rank.
+    """
+    elements, announcing, written = page.elements, set(), set()
+    for block in page.blocks:
+        tag = elements[block.element].tag
+        if tag in SUBHEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            announcing.add(block.element)
+        elif tag in FLOW and tag != "h1" and block.link_chars < len(block.text):
+            written.add(block.element)
+    article_of, begun, headed = [0] * len(elements), set(), {}
+    for index, element in enumerate(elements[1:], 1):
+        around = article_of[element.parent]
+        article_of[index] = index if element.tag == "article" else around
+        if element.tag == "h1":
+            begun.discard(around)
+            headed.clear()
+        elif index in announcing and around in begun:
+            headed[element.parent] = element.tag
+        elif element.tag in SUBHEADINGS and element.tag <= headed.get(element.parent, ""):
+            del headed[element.parent]
+        is_reply = element.tag == "article" and around > 0 and around in begun
+        element.is_furniture |= is_reply or element.parent in headed
+        if index in written and not element.is_furniture:
+            begun.update((0, around))
+
+
 def _acquit_wrappers(page: Page) -> None:
     """A form or oddly named box around the headline and most of the prose is no furniture."""
     elements = page.elements

@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 from stocklens.llm.arrays import over_texts, slices, utf8
 from stocklens.llm.columns import unwrap, wrap
 from stocklens.llm.hosts import host_of, join_hosts
-from stocklens.llm.html_blocks import FLOW, Page, parse_page, text_below
+from stocklens.llm.html_blocks import FLOW, Block, Page, parse_page, text_below
 from stocklens.operators.joins import find_skew, salted_join
 from stocklens.scratch import Workspace, materialize
 
@@ -259,21 +259,44 @@ def main_text(page: Page, template: Template | None) -> str:
         is_menu = links[index] > _MAX_LINK_SHARE * chars[index]
         return (
             element.is_furniture
-            or paths[index] in records
+            or (paths[index] in records and element.tag not in ("blockquote", "figure"))
             or (is_menu and (is_box or element.first_child == "li"))
             or (index in captioned and element.tag == "div")
         )
 
     first, end = _article_span(page, body)
-    dropped = set()
+    dropped = set() if body else _boxes_around_text(page, chars)
     for index in range(first, end):
         holds_body = index <= body < elements[index].end
         if not holds_body and (elements[index].parent in dropped or is_extra(index)):
             dropped.add(index)
     if first:
         dropped.discard(next((i for i in range(first, end) if elements[i].tag == "h1"), None))
-    kept = (b for b in blocks if first <= b.element < end and b.element not in dropped)
-    return "\n".join(block.text for block in kept)
+    kept = [b for b in blocks if first <= b.element < end and b.element not in dropped]
+    return "\n".join(block.text for block in _distant_headline(page, blocks, kept) + kept)
+
+
+def _boxes_around_text(page: Page, chars: list[int]) -> set[int]:
+    """The boxes before and after an article that has a headline but no container of its own."""
+    tags = {i: e.tag for i, e in enumerate(page.elements) if e.parent == 0 and chars[i]}
+    running = [index for index, tag in tags.items() if tag in FLOW]
+    if len(running) < 2 or "h1" not in tags.values():
+        return set()
+    return {i for i, tag in tags.items() if tag == "div" and not running[0] < i < running[-1]}
+
+
+def _distant_headline(page: Page, blocks: list[Block], kept: list[Block]) -> list[Block]:
+    """For an article without a headline, the nearest heading above it that the page title names."""
+    title = page.title
+
+    def is_named(block: Block) -> bool:
+        shorter, longer = sorted((title, block.text), key=len)
+        is_heading = page.elements[block.element].tag in ("h1", "h2", "h3")
+        return is_heading and shorter in longer and 2 * len(shorter) > len(title)
+
+    if not kept or any(page.elements[b.element].tag == "h1" or is_named(b) for b in kept):
+        return []
+    return [block for block in blocks[: blocks.index(kept[0])] if is_named(block)][-1:]
 
 
 def _article_span(page: Page, body: int) -> tuple[int, int]:
@@ -321,7 +344,8 @@ def _is_record(members: list[Token], children: list[Token], vectors: dict[int, i
         if is_fixed and (token.prose or token.kind == TEXT):
             fields[token.kind] += times
     has_boxed_field = fields.total() > fields[RUNNING] + fields[HEADING]
-    is_rigid = root.pages > 1 and not root.flows and not fields[HEADING]
+    # A list may always have three items, but an item with text around a paragraph is a record.
+    is_rigid = root.pages > 1 and (not root.flows or root.prose > 0) and not fields[HEADING]
     return fields.total() > 1 and (has_boxed_field or is_rigid)
 
 

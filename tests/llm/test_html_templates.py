@@ -53,6 +53,31 @@ LAYOUTS = {
         "<div><p>{notice}</div>",
         "",
     ),
+    "listed": (
+        "<div>{menu}</div><article><h1>{title}</h1>{body}<h3>Readers say</h3><ol>{comments}</ol>"
+        "</article><div>{footer}</div>",
+        "<li><b>{name}</b><p>{said}</p></li>",
+    ),
+    "flat": (
+        "<div>{menu}</div><div><p>{notice}</p></div><h1>{title}</h1>{body}<div class=u1>"
+        "<p>{advert}</p></div><div class=u2>{comments}</div><div class=u3>{footer}</div>",
+        "<div class=u4><b>{name}</b><p>{said}</p></div>",
+    ),
+    "nested": (
+        "<nav>{menu}</nav><article><h1>{title}</h1><div class=w>{body}</div><section>{comments}"
+        "</section></article><footer>{footer}</footer>",
+        "<article><p>{name}: {said}</p></article>",
+    ),
+    "counted": (
+        "<div class=a>{menu}</div><div class=c><h1>{title}</h1>{body}<h3>{n_comments} comments</h3>"
+        "{comments}</div><div class=e>{footer}</div>",
+        "<p>{name}: {said}</p>",
+    ),
+    "distant": (
+        "<div class=a><h1>Site</h1>{menu}</div><div class=t><div><h2>{title}</h2></div></div>"
+        "<div class=r><div class=c>{body}</div><div class=s>{advert}</div></div><div>{footer}</div>",
+        "",
+    ),
 }
 
 
@@ -68,6 +93,7 @@ def make_page(rng, layout):
         body="".join(rng.choice(shapes).format(block) for block in blocks),
         menu=" | ".join(f"<a href='/{word}'>{word}</a>" for word in prose(rng, 5).split()),
         comments="".join(comment.format(name=prose(rng, 2), said=text) for text in said),
+        n_comments=len(said),
         advert=prose(rng, 14),
         footer=prose(rng, 8),
         notice=NOTICE,
@@ -97,6 +123,11 @@ def test_templates_separate_articles_from_all_else(huge, monkeypatch, broadcast_
         ("<article><p>a</p><table><tr><th>b<td>c</table><p>a</p></article>", "a\nb\nc\na"),
         ("<div><section><h2>a</h2><p>bbb</section><section><h2>c</h2><p>d</section>", "a\nbbb\nc\nd"),
         ("<nav>a</nav><article></article><div class=ad>b</div><footer>c</footer>", ""),
+        ("<h1>a</h1><p>b<h2 id=related-work>c</h2><p>d", "a\nb\nc\nd"),
+        ("<h1>a</h1><p>b<h2>Comments (2)</h2><p>x<h3>y</h3><h2>c</h2><p>d", "a\nb\nc\nd"),
+        ("<h1>a</h1><h4>3 comments</h4><p>b", "a\n3 comments\nb"),
+        ("<article><h1>a</h1><article><p>b</article></article>", "a\nb"),
+        ("<title>A &amp; b c | S</title><header><h1>S</h1><h2>A &amp; b c</header><p>d", "A & b c\nd"),
         ("just text", "just text"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
