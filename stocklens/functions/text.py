@@ -44,3 +44,17 @@ def normal_code(text: Column) -> Column:
 def normal_name(text: Column) -> Column:
     """A product name as it is compared: lower-cased with single spaces, null if blank."""
     return F.regexp_replace(F.lower(strip_to_null(text)), r"(?U)\s+", " ")
+
+
+def unaccented(name: Column) -> Column:
+    """A lower-case name without the accents of Portuguese, which typists often leave out."""
+    return F.translate(name, "áàâãéêíóôõúüçºª", "aaaaeeiooouucoa")
+
+
+def word_stems(name: Column) -> Column:
+    """A normal name's words cut to four letters and sorted; numbers stay whole.
+
+    Names that differ only in word order, abbreviations or word endings have the same stems.
+    """
+    stems = F.regexp_replace(name, r"(\p{L}{1,4})\p{L}*\.?", "$1")
+    return F.array_join(F.array_sort(F.split(stems, " ")), " ")

@@ -3,8 +3,8 @@
 Names only nominate pairs, since sister products are named alike too. Each pair is then compared
 on name, brand, price and sales timeline, and a Fellegi-Sunter model learns without labels how
 those comparisons turn out for true duplicates and for look-alikes. It is anchored by pairs that
-are one product for certain: each product's earlier prices against its later ones. The codes
-themselves are never evidence, which leaves codes that lost their leading zeros as a fair test.
+are one product for certain: each product's earlier prices and brands against its later ones. The
+codes themselves are never evidence, which leaves codes that lost leading zeros as a fair test.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.dates import in_period
 from stocklens.functions.numbers import parse_price
-from stocklens.functions.text import normal_name
+from stocklens.functions.text import normal_name, unaccented, word_stems
 from stocklens.operators.joins import grid_join, lookup, outer_merge, stack
 from stocklens.operators.similarity import close_texts
 from stocklens.scratch import checkpoint
@@ -28,17 +28,27 @@ from stocklens.sources.tables import Sources
 # For each outcome of each comparison, a first guess at its chance among (duplicates, others).
 # The guesses tell the model which class is which, and weigh as much as PRIOR_PAIRS real pairs.
 FIRST_GUESS = {
-    "name_match": {"same": (0.8, 0.3), "close": (0.2, 0.7)},
+    "name_match": {"same": (0.8, 0.3), "close": (0.18, 0.3), "resized": (0.02, 0.4)},
     "brand_match": {"same": (0.95, 0.6), "different": (0.05, 0.4)},
     "price_match": {"same": (0.85, 0.1), "near": (0.13, 0.15), "different": (0.02, 0.75)},
-    "timeline": {"handover": (0.4, 0.05), "stray": (0.45, 0.2), "parallel": (0.15, 0.75)},
+    "timeline": {
+        "handover": (0.4, 0.05),
+        "apart": (0.14, 0.1),
+        "stray": (0.45, 0.2),
+        "parallel": (0.01, 0.65),
+    },
 }
+# Codes that both sell well side by side are two products, however alike they look. Without
+# labels the model cannot find that out, so this chance among duplicates keeps its first guess.
+HELD_FIXED = ("timeline", "parallel")
 PRIOR_PAIRS = 10
 EM_PASSES = 100
 
 SAME_PRICE, NEAR_PRICE = math.log(1.15), math.log(1.5)
 HANDOVER_DAYS = 90
 STRAY_SHARE = 0.25
+# A name on more codes than this says proportionally less about any two of them.
+TELLING_NAMESAKES = 5
 
 Chances = Mapping[str, Mapping[str, tuple[float, float]]]
 
@@ -52,12 +62,12 @@ def duplicate_product_matching(
     ``keep_code``. The other pairs stay, to show which look-alikes were cleared and why.
     """
     descriptions = checkpoint(_descriptions(sources))
-    products = checkpoint(_profiles(descriptions, sources.sales, history))
+    products = _without_inflation(checkpoint(_profiles(descriptions, sources.sales, history)))
     pairs = checkpoint(_compare(checkpoint(_nominate(descriptions, products)), products))
     # One row per combination of outcomes, however many pairs there are.
     patterns = pairs.groupBy(*FIRST_GUESS).count().collect()
     drift = _price_match(F.col("price_drift")).alias("price_match")
-    certain = products.groupBy(drift).count().collect()
+    certain = products.groupBy(drift, "brand_match").count().collect()
     scored = pairs.withColumn("probability", _probability(*fit_linkage(patterns, certain)))
     return scored.withColumn("propose_merge", F.col("probability") >= min_probability)
 
@@ -101,6 +111,8 @@ def _outcome_chances(
     seen = [(pattern[name], n) for pattern, n in expected if pattern.asDict().get(name)]
 
     def chance(outcome: str, side: int) -> float:
+        if side == 0 and (name, outcome) == HELD_FIXED:
+            return FIRST_GUESS[name][outcome][side]
         hits = math.fsum(n[side] for found, n in seen if found == outcome)
         compared = math.fsum(n[side] for _, n in seen)
         return (hits + PRIOR_PAIRS * FIRST_GUESS[name][outcome][side]) / (compared + PRIOR_PAIRS)
@@ -109,7 +121,7 @@ def _outcome_chances(
 
 
 def _probability(odds: float, chances: Chances) -> Column:
-    posterior = F.lit(odds)
+    posterior = odds * F.least(TELLING_NAMESAKES / F.col("n_namesakes"), F.lit(1.0))
     for name, outcomes in chances.items():
         factors = (F.when(F.col(name) == o, dup / other) for o, (dup, other) in outcomes.items())
         posterior = posterior * F.coalesce(*factors, F.lit(1.0))
@@ -118,11 +130,12 @@ def _probability(odds: float, chances: Chances) -> Column:
 
 def _descriptions(sources: Sources) -> DataFrame:
     """How often each code appears with each name and brand, in any source."""
+    name = unaccented(normal_name(F.col("product_name")))
     return (
         stack(sources)
         .groupBy("product_code", "product_name", "brand")
         .count()
-        .select("product_code", normal_name(F.col("product_name")).alias("name"), "brand", "count")
+        .select("product_code", name.alias("name"), "brand", "count")
     )
 
 
@@ -131,7 +144,14 @@ def _profiles(descriptions: DataFrame, sales: DataFrame, history: Period) -> Dat
     brands = descriptions.groupBy("product_code").agg(F.lower(commonest["brand"]).alias("brand"))
     # Dates outside the history include mistyped years, which would stretch a product's life.
     day = F.when(in_period(F.col("invoice_date"), history), F.col("invoice_date"))
-    early, price = day < history.months[history.length // 2], F.col("log_price")
+    price, middle = F.col("log_price"), history.months[history.length // 2]
+    priced_day = F.when(price.isNotNull(), F.datediff(day, F.lit(middle)))
+
+    def drift(value: Column) -> Column:
+        return F.avg(F.when(day < middle, value)) - F.avg(F.when(day >= middle, value))
+
+    brand = F.when(F.col("brand").isNotNull(), F.xxhash64(F.lower("brand")))
+    keeps_brand = F.max(F.when(day < middle, brand)) == F.max(F.when(day >= middle, brand))
     trade = (
         sales.withColumn("log_price", F.log(parse_price(F.col("unit_price"))))
         .groupBy("product_code")
@@ -140,10 +160,42 @@ def _profiles(descriptions: DataFrame, sales: DataFrame, history: Period) -> Dat
             F.min(day).alias("first_sale"),
             F.max(day).alias("last_sale"),
             F.avg(price).alias("log_price"),
-            (F.avg(F.when(early, price)) - F.avg(F.when(~early, price))).alias("price_drift"),
+            F.avg(priced_day).alias("price_day"),
+            drift(price).alias("price_drift"),
+            drift(priced_day).alias("drift_days"),
+            _brand_match(keeps_brand),
+            F.regr_sxy(price, priced_day).alias("price_by_day"),
+            F.regr_sxx(price, priced_day).alias("day_by_day"),
         )
     )
-    return outer_merge([brands, trade], PRODUCT).fillna({"n_sales": 0})
+    return outer_merge([brands, _namesakes(descriptions), trade], PRODUCT).fillna({"n_sales": 0})
+
+
+def _names(descriptions: DataFrame) -> DataFrame:
+    return descriptions.where(F.col("name").isNotNull()).select("product_code", "name").distinct()
+
+
+def _namesakes(descriptions: DataFrame) -> DataFrame:
+    """How many codes bear each code's rarest name, the code itself included."""
+    names = _names(descriptions)
+    counted = lookup(names, names.groupBy("name").count(), ["name"], "product_code")
+    return counted.groupBy("product_code").agg(F.min("count").alias("n_namesakes"))
+
+
+def _without_inflation(products: DataFrame) -> DataFrame:
+    """Move prices to the middle of the history, along the trend that all products have in common.
+
+    The trend is measured within products, so a range that shifts to dearer goods is no inflation.
+    """
+    slope = F.try_divide(F.sum("price_by_day"), F.sum("day_by_day"))
+    # Rounded, so that the order of summing cannot move a price into another band.
+    daily = round(products.agg(slope).first()[0] or 0.0, 7)
+    return products.withColumns(
+        {
+            "log_price": F.col("log_price") - daily * F.coalesce("price_day", F.lit(0)),
+            "price_drift": F.col("price_drift") - daily * F.col("drift_days"),
+        }
+    ).drop("price_day", "drift_days", "price_by_day", "day_by_day")
 
 
 def _nominate(descriptions: DataFrame, products: DataFrame) -> DataFrame:
@@ -152,15 +204,20 @@ def _nominate(descriptions: DataFrame, products: DataFrame) -> DataFrame:
     Under its own and every nearly equal name, a code meets the best seller for each combination
     of evidence that they could share. A rival that outsells a code's true partner therefore takes
     the partner's place only if it agrees with the code in just as much.
+
+    A pair's ``distance`` is 0 for names with equal stems, 1 for a typo and 2 if a number differs.
     """
-    names = descriptions.where(F.col("name").isNotNull()).select("product_code", "name").distinct()
+    names = _names(descriptions)
     product = F.struct((-F.col("n_sales")).alias("rank"), "product_code")
     named = checkpoint(lookup(names, products, PRODUCT, "name").withColumn("product", product))
     close = close_texts(checkpoint(named.select("name", "name").distinct().toDF("text", "id")))
-    both_ways = close.select("text_a", "text_b", "distance").union(
-        close.select("text_b", "text_a", "distance")
-    )
-    aliases = checkpoint(both_ways.toDF("name", "alias", "distance"))
+    digits_a, digits_b = (F.regexp_replace(text, r"\D", "") for text in ("text_a", "text_b"))
+    distance = F.when(digits_a == digits_b, 1).otherwise(2)
+    a, b = word_stems(F.col("text_a")), word_stems(F.col("text_b"))
+    both_ways = close.select(a, b, distance).union(close.select(b, a, distance))
+    aliases = both_ways.toDF("name", "alias", "distance").where(F.col("name") != F.col("alias"))
+    aliases = checkpoint(aliases.distinct())
+    named = named.withColumn("name", word_stems(F.col("name")))
     seekers = named.withColumns({"alias": F.col("name"), "distance": F.lit(0)}).unionByName(
         grid_join(named, aliases, ["name"], "inner", ("product", "alias"))
     )
@@ -212,22 +269,36 @@ def _compare(pairs: DataFrame, products: DataFrame) -> DataFrame:
         F.datediff(major.first_sale, minor.first_sale), F.datediff(minor.last_sale, major.last_sale)
     )
     within_span = days_outside <= HANDOVER_DAYS
+
+    def pace(product: Column) -> Column:
+        days = F.datediff(product.last_sale, product.first_sale)
+        return (product.n_sales - 1) / (days + HANDOVER_DAYS)
+
+    # A mistyped code takes few of a product's lines, both in all and while it is in use.
+    is_rare = (minor.n_sales <= major.n_sales * STRAY_SHARE) & (
+        pace(minor) <= pace(major) * STRAY_SHARE
+    )
     timeline = (
-        F.when(within_span & (minor.n_sales <= major.n_sales * STRAY_SHARE), "stray")
-        .when(~within_span & (F.abs(overlap_days) <= HANDOVER_DAYS), "handover")
+        F.when(within_span & is_rare, "stray")
+        .when(F.abs(overlap_days) <= HANDOVER_DAYS, "handover")
+        .when(overlap_days < -HANDOVER_DAYS, "apart")
         .when(within_span.isNotNull(), "parallel")
     )
-    same_brand = minor.brand == major.brand
     return pairs.select(
         "duplicate_code",
         "keep_code",
-        F.when(F.col("distance") == 0, "same").otherwise("close").alias("name_match"),
-        F.when(same_brand, "same").when(~same_brand, "different").alias("brand_match"),
+        F.lit(list(FIRST_GUESS["name_match"]))[F.col("distance")].alias("name_match"),
+        _brand_match(minor.brand == major.brand),
         _price_match(minor.log_price - major.log_price).alias("price_match"),
         timeline.alias("timeline"),
+        F.greatest(minor.n_namesakes, major.n_namesakes).alias("n_namesakes"),
     )
 
 
+def _brand_match(is_same: Column) -> Column:
+    return F.when(is_same, "same").when(~is_same, "different").alias("brand_match")
+
+
 def _price_match(log_ratio: Column) -> Column:
     gap = F.abs(log_ratio)
     return (

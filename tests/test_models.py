@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,6 +189,50 @@ def test_better_selling_rivals_hide_no_merge_that_all_pairs_find(spark, tmp_path
     assert nominated == proposals()
 
 
+def test_retyped_names_and_rising_prices_hide_no_recoding(spark, tmp_path):
+    def lines(code, name, first, last):
+        months = range(first, last + 1)
+        priced = (monthly_lines(code, name, "Alfa", f"{5 * 1.03**m:.2f}", m, m) for m in months)
+        return [line for (line,) in priced]
+
+    sales = [
+        *lines("FIRST", "Atadura de Algodão 20 cm", 0, 11),
+        *lines("SECOND", "ATAD. 20 CM DE ALGODAO", 12, 22),
+        *lines("THIRD", "Atdura de algodão 20 cm", 23, 32),
+        *lines("TWIN1", "Funil leve", 0, 32),
+        *lines("TWIN2", "Funil leve", 0, 32),
+    ]
+    scored = predictions.duplicate_product_matching(spark, write_tables(tmp_path, invoice_lines=sales))
+    assert sorted(scored.drop("brand_match", "n_namesakes", "probability").collect()) == [
+        ("SECOND", "FIRST", "same", "same", "handover", True),
+        ("THIRD", "FIRST", "close", "same", "apart", True),
+        ("THIRD", "SECOND", "close", "same", "handover", True),
+        ("TWIN2", "TWIN1", "same", "same", "parallel", False),
+    ]
+
+
+def test_merge_proposals_agree_with_buyers_whose_reviews_the_model_never_sees(
+    spark, data_dir, tmp_path
+):
+    def normal(code):
+        return (code or "").strip().upper()
+
+    lines = pq.read_table(f"{data_dir}/counter_sales.parquet").to_pylist()
+    codes = {normal(line["product_code"]) for line in lines} - {""}
+    reviews = {
+        frozenset([normal(row["code_a"]), normal(row["code_b"])]): row["same_product"]
+        for row in pq.read_table(f"{data_dir}/code_reviews.parquet").to_pylist()
+    }
+    same, different = (
+        {pair for pair, said in reviews.items() if said is opinion and len(pair & codes) == 2}
+        for opinion in (True, False)
+    )
+    scored = predictions.duplicate_product_matching(spark, write_tables(tmp_path, invoice_lines=lines))
+    proposed = {frozenset(row[:2]) for row in scored.where("propose_merge").collect()}
+    assert len(proposed & same) >= 0.85 * len(same) > 50
+    assert len(proposed & different) <= 0.05 * len(proposed & same)
+
+
 def test_a_name_on_thousands_of_codes_gives_few_pairs_per_code(spark, tmp_path):
     sales = [
         line
@@ -195,4 +240,6 @@ def test_a_name_on_thousands_of_codes_gives_few_pairs_per_code(spark, tmp_path):
         for line in monthly_lines(f"C{n}", "diversos", f"b{n % 7}", f"{1 + n % 40}", n % 29, n % 29 + 2)
     ]
     data_dir = write_tables(tmp_path, invoice_lines=sales)
-    assert 3000 <= predictions.duplicate_product_matching(spark, data_dir).count() <= 30 * 3000
+    scored = predictions.duplicate_product_matching(spark, data_dir)
+    assert 3000 <= scored.count() <= 30 * 3000
+    assert scored.where("propose_merge").isEmpty()
