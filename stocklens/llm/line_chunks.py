@@ -2,7 +2,8 @@
 
 A rolling hash runs over each document's line hashes, and a chunk ends wherever that hash is
 lower than on both neighbouring lines. A cut thus depends only on the few lines around it, so a
-shared passage is cut alike wherever it stands, and chunks have three lines on average.
+shared passage is cut alike wherever it stands, and chunks have three lines on average. Blank
+lines do not count; they stay with the line before them.
 
 Only fingerprints are counted across the corpus. Chunks that share one are then fetched and
 compared byte by byte, so a hash collision never removes text.
@@ -37,7 +38,7 @@ def remove_repeated_chunks(
     """Keep the first occurrence of every multi-line chunk in the corpus and cut out the others.
 
     First means lowest id, null lowest of all, and then earliest in the text; repeats inside one
-    document go too. A chunk needs two lines that are not blank, so single lines always stay.
+    document go too. A chunk needs two lines that are not blank, so a lone repeated line stays.
 
     Every row comes back, with its remaining lines in order, and with ``n_chunks_removed`` and
     ``n_bytes_removed``, which replace columns of those names. A text that repeats entirely
@@ -83,16 +84,17 @@ def remove_repeated_chunks(
 
 
 def split_chunks(text: bytes, window: int = 2) -> list[list[bytes]]:
-    """The lines of a text in chunks. Each has two or more, unless the text has only one."""
+    """The lines of a text in chunks. Each has two that are not blank, if the text has as many."""
     lines = text.split(b"\n")
-    hashes = [xxhash.xxh3_64_intdigest(line) for line in lines]
+    written = [i for i, line in enumerate(lines) if line.strip()]
+    hashes = [xxhash.xxh3_64_intdigest(lines[i]) for i in written]
     base = int(ODD_MULTIPLIER)
     oldest, value, rolling = pow(base, window, 1 << 64), 0, []
     for entering, leaving in zip(hashes, [0] * window + hashes):
         value = (value * base + entering - leaving * oldest) % (1 << 64)
         rolling.append(value)
-    inner = range(1, len(lines) - 2)
-    cuts = [i + 1 for i in inner if rolling[i - 1] > rolling[i] < rolling[i + 1]]
+    inner = range(1, len(written) - 2)
+    cuts = [written[i + 1] for i in inner if rolling[i - 1] > rolling[i] < rolling[i + 1]]
     return [lines[start:end] for start, end in pairwise([0, *cuts, len(lines)])]
 
 

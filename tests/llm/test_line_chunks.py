@@ -61,6 +61,15 @@ def test_equals_one_pass_in_id_order_even_if_fingerprints_collide(huge, fingerpr
     assert all(row[2] > 2 for row in [*rows[1:10], rows[14], rows[-1]])
 
 
+def test_blank_lines_between_paragraphs_shield_nothing(spark):
+    rng = random.Random(7)
+    passage, own = (lines(rng, n).replace("\n", "\n\n") for n in (60, 5))
+    found = remove_repeated_chunks(documents(spark, [passage, passage, f"{own}\n\n{passage}"]))
+    first, copy, quoting = (row.text for row in sorted(found.collect()))
+    assert (first, copy) == (passage, "")
+    assert quoting.startswith(own) and len(quoting) < len(own) + len(passage) / 10
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     schema = "doc_id long, text string, spans long, document long, n_chunks_removed string"
     rows = [(1, "a\nb"), (1, "a\nb"), (2, "a\nb"), (2, "c\nd"), (None, "c\nd")]
