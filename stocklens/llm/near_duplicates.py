@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.llm.arrays import over_texts, slices
-from stocklens.llm.columns import corpus_sized
+from stocklens.llm.columns import corpus_sized, unwrap, wrap
 from stocklens.llm.minhash import SIGNATURE, MinHash
 from stocklens.operators.graph import connected_components
 from stocklens.operators.joins import find_skew, salted_join
@@ -84,10 +84,25 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents, unchanged, that ``near_duplicate_classes`` keeps: one of each class."""
+    """The documents, unchanged, that ``near_duplicate_classes`` keeps: one of each class.
+
+    A document that was delivered several times, with the same id and text, stays once: as the
+    row that sorts first when written as JSON. Rows with a null id all stay.
+    """
     classes = near_duplicate_classes(documents, minhash, id_column, text_column)
-    dropped = corpus_sized(classes.where(~F.col("kept")).select(id_column))
-    return documents.join(dropped, documents[id_column] == dropped[id_column], "left_anti")
+    ids = classes.groupBy(F.col(id_column).alias("id"), "kept").agg(_size()).dropna()
+    affected = materialize(ids.where(~F.col("kept") | (F.col("size") > 1)))
+    rows = wrap(documents, id=F.col(id_column).cast("long"))
+    kept = rows.join(corpus_sized(affected), "id", "left_anti").select("row")
+    redelivered = affected.where("kept")
+    if not redelivered.isEmpty():
+        firsts = (
+            rows.join(corpus_sized(redelivered), "id", "left_semi")
+            .groupBy("id", F.col("row")[text_column])
+            .agg(F.min_by("row", F.to_json("row")).alias("row"))
+        )
+        kept = kept.union(firsts.select("row"))
+    return unwrap(kept)
 
 
 def star_edges(work: Workspace, distinct: DataFrame) -> DataFrame:

@@ -106,8 +106,16 @@ def test_repeated_rows_null_ids_and_clashing_columns(huge):
     docs = frame(huge, "doc_id long, text string, id long, root long, kept boolean", rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect()), key=str) == [rows[i] for i in (0, 1, 6, 7, 5)]
+    assert sorted(map(tuple, kept.collect()), key=str) == [rows[i] for i in (0, 6, 7, 5)]
 
 
 def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_a_document_delivered_several_times_stays_once(spark):
+    schema = "doc_id long, text string, row long"
+    repeats = [(1, "a b", 9), (1, "a b", 3), (2, "A B", 0), (2, "A B", 0), (3, None, 0)]
+    stay = [(1, "a b", 3), (1, "c", 0), (3, None, 0), (4, "d", 0), (None, "e", 0), (None, "e", 0)]
+    found = drop_near_duplicates(frame(spark, schema, repeats + stay))
+    assert sorted(map(tuple, found.collect()), key=str) == stay

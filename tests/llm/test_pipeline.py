@@ -48,9 +48,10 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, planted):
     data_dir, texts = planted
     docs = original = read_corpus_table(spark, data_dir, "documents")
     left = [*texts, 10, 10]
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [(4, 5), (6,), (8,), (9,)]):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [(4, 5), (6,), (8, 10), (9,)]):
         docs = materialize(stage(spark, docs, data_dir))
-        left = [i for i in left if i not in gone]
+        for doc_id in gone:
+            left.remove(doc_id)
         assert docs.dtypes == original.dtypes
         assert sorted(row.doc_id for row in docs.collect()) == left
     rows = {row.doc_id: row for row in docs.collect()}
