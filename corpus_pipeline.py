@@ -52,7 +52,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by five-word shingles that are 80% alike.
 
-    Documents without words resemble nothing and stay.
+    Documents without words resemble nothing and stay. Of rows equal in id and text, one stays.
     """
     return drop_near_duplicates(docs)
 
