@@ -5,14 +5,17 @@ lower than on both neighbouring lines. A cut thus depends only on the few lines
 shared passage is cut alike wherever it stands, and chunks have three lines on average. Blank
 lines do not count; they stay with the line before them.
 
+The chunks at a passage's two ends also hold lines from around it, and so do not repeat. To leave
+less of a passage behind, each text is cut a second time at the peaks of the rolling hash, which
+lie between its dips, and a line that is as long as a passage is also a chunk by itself.
+
 Only fingerprints are counted across the corpus. Chunks that share one are then fetched and
 compared byte by byte, so a hash collision never removes text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -33,12 +36,14 @@ def remove_repeated_chunks(
     id_column: str = "doc_id",
     text_column: str = "text",
     window: int = 2,
+    long_line_words: int = 50,
     fingerprint_bits: int = 63,
 ) -> DataFrame:
     """Keep the first occurrence of every multi-line chunk in the corpus and cut out the others.
 
     First means lowest id, null lowest of all, and then earliest in the text; repeats inside one
-    document go too. A chunk needs two lines that are not blank, so a lone repeated line stays.
+    document go too. A chunk needs two lines that are not blank or one long one, so a lone short
+    line stays however often it repeats. Chunks overlap, but no line loses its first occurrence.
 
     Every row comes back, with its remaining lines in order, and with ``n_chunks_removed`` and
     ``n_bytes_removed``, which replace columns of those names. A text that repeats entirely
@@ -47,6 +52,7 @@ def remove_repeated_chunks(
 
     Args:
         window: The lines under the rolling hash.
+        long_line_words: A line with more words than this is long.
         fingerprint_bits: Fewer bits mean more byte comparisons, never another result.
     """
     text = F.col(text_column).cast("string")
@@ -56,7 +62,7 @@ def remove_repeated_chunks(
 
     def chunk_all(texts: pa.Array) -> pa.Array:
         fields = pa.struct([(name, pa.int64()) for name in _CHUNK_FIELDS])
-        found = [list(_fingerprints(t, window, fingerprint_bits)) for t in utf8(texts)]
+        found = [_fingerprints(t, window, long_line_words, fingerprint_bits) for t in utf8(texts)]
         return pa.array(found, pa.list_(fields))
 
     with Workspace(documents.sparkSession) as work:
@@ -83,28 +89,41 @@ def remove_repeated_chunks(
     )
 
 
-def split_chunks(text: bytes, window: int = 2) -> list[list[bytes]]:
-    """The lines of a text in chunks. Each has two that are not blank, if the text has as many."""
-    lines = text.split(b"\n")
+def chunk_ranges(
+    lines: list[bytes], window: int = 2, long_line_words: int = 50
+) -> list[tuple[int, int]]:
+    """Every chunk as the ``(start, end)`` of its lines, in ascending order."""
     written = [i for i, line in enumerate(lines) if line.strip()]
-    hashes = [xxhash.xxh3_64_intdigest(lines[i]) for i in written]
+    ranges = {
+        (i, i + 1) for i in written if len(lines[i].split(None, long_line_words)) > long_line_words
+    }
+    if len(written) > 1:
+        rolling = _rolling_hashes([xxhash.xxh3_64_intdigest(lines[i]) for i in written], window)
+        inner = range(1, len(written) - 2)
+        for level in (rolling, [-value for value in rolling]):
+            cuts = [written[i + 1] for i in inner if level[i - 1] > level[i] < level[i + 1]]
+            ranges.update(pairwise([0, *cuts, len(lines)]))
+    return sorted(ranges)
+
+
+def _rolling_hashes(hashes: list[int], window: int) -> list[int]:
     base = int(ODD_MULTIPLIER)
     oldest, value, rolling = pow(base, window, 1 << 64), 0, []
     for entering, leaving in zip(hashes, [0] * window + hashes):
         value = (value * base + entering - leaving * oldest) % (1 << 64)
         rolling.append(value)
-    inner = range(1, len(written) - 2)
-    cuts = [written[i + 1] for i in inner if rolling[i - 1] > rolling[i] < rolling[i + 1]]
-    return [lines[start:end] for start, end in pairwise([0, *cuts, len(lines)])]
+    return rolling
 
 
-def _fingerprints(text: bytes, window: int, bits: int) -> Iterator[tuple[int, int, int]]:
-    start = 0
-    for lines in split_chunks(text, window):
-        content = b"\n".join(lines)
-        if sum(1 for line in lines if line.strip()) > 1:
-            yield start, len(content), xxhash.xxh3_64_intdigest(content) >> 64 - bits
-        start += len(content) + 1
+def _fingerprints(
+    text: bytes, window: int, long_line_words: int, bits: int
+) -> list[tuple[int, int, int]]:
+    lines = text.split(b"\n")
+    offsets, found = [0, *accumulate(len(line) + 1 for line in lines)], []
+    for start, end in chunk_ranges(lines, window, long_line_words):
+        content = text[offsets[start] : offsets[end] - 1]
+        found.append((offsets[start], len(content), xxhash.xxh3_64_intdigest(content) >> 64 - bits))
+    return found
 
 
 def _repeated(work: Workspace, chunks: DataFrame, key: str) -> DataFrame:
@@ -135,8 +154,12 @@ def _cut_out(text: Column) -> Column:
 
 
 def _without_spans(text: Column) -> Column:
-    """The stretches of lines around the row's ``spans``, joined again."""
-    after_spans = F.transform("spans", lambda span: span.start + span.n_bytes + 1)
+    """The stretches of lines around the row's ``spans``, joined again.
+
+    Spans may overlap. With their starts and ends sorted apart, the gaps lie wherever the n-th end
+    comes before the next start.
+    """
+    after_spans = F.sort_array(F.transform("spans", lambda span: span.start + span.n_bytes + 1))
     starts = F.concat(F.array(F.lit(0).cast("long")), after_spans)
     stops = F.concat("spans.start", F.array(F.octet_length(text).cast("long") + 1))
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stocklens.llm.line_chunks import remove_repeated_chunks, split_chunks
+from stocklens.llm.line_chunks import chunk_ranges, remove_repeated_chunks
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame
 
@@ -15,33 +15,39 @@ def lines(rng, n_lines):
     return "\n".join(prose(rng, 4) for _ in range(n_lines))
 
 
+def chunks_of(text):
+    all_lines = text.encode().split(b"\n")
+    return [all_lines[start:end] for start, end in chunk_ranges(all_lines)]
+
+
 def one_by_one(texts):
     seen = set()
     for doc_id, text in enumerate(texts):
-        kept, n_removed = [], 0
-        for chunk in split_chunks((text or "").encode()):
-            if sum(bool(line.strip()) for line in chunk) > 1 and tuple(chunk) in seen:
+        all_lines, removed, n_removed = (text or "").encode().split(b"\n"), set(), 0
+        for start, end in chunk_ranges(all_lines):
+            if (chunk := tuple(all_lines[start:end])) in seen:
+                removed.update(range(start, end))
                 n_removed += 1
-            else:
-                kept += chunk
-            seen.add(tuple(chunk))
-        rest = b"\n".join(kept)
+            seen.add(chunk)
+        rest = b"\n".join(line for i, line in enumerate(all_lines) if i not in removed)
         yield doc_id, text and rest.decode(), n_removed, len((text or "").encode()) - len(rest)
 
 
 @given(st.lists(st.sampled_from([b"", b"a", b"b", b"c", b"d"]), min_size=2, max_size=30))
-def test_chunks_hold_every_line_once_and_at_least_two_each(all_lines):
-    chunks = split_chunks(b"\n".join(all_lines))
-    assert sum(chunks, []) == all_lines and min(map(len, chunks)) >= 2
+def test_chunks_hold_every_line_once_per_cutting_and_at_least_two_each(all_lines):
+    ranges = chunk_ranges(all_lines)
+    assert all(sum(map(bool, all_lines[start:end])) >= 2 for start, end in ranges)
+    uses = {sum(start <= i < end for start, end in ranges) for i in range(len(all_lines))}
+    assert uses <= ({1, 2} if sum(map(bool, all_lines)) >= 2 else {0})
 
 
 def test_cuts_survive_a_shift():
     rng = random.Random(5)
     passage = lines(rng, 90)
-    own = split_chunks(passage.encode())
+    own = chunks_of(passage)
     for n_before in range(1, 8):
-        shifted = split_chunks(f"{lines(rng, n_before)}\n{passage}\n{lines(rng, 3)}".encode())
-        assert all(chunk in shifted for chunk in own[2:-1]) and len(own) > 20
+        shifted = chunks_of(f"{lines(rng, n_before)}\n{passage}\n{lines(rng, 3)}")
+        assert all(chunk in shifted for chunk in own[4:-2]) and len(own) > 40
 
 
 @pytest.mark.parametrize("fingerprint_bits", [63, 2])
@@ -70,6 +76,28 @@ def test_blank_lines_between_paragraphs_shield_nothing(spark):
     assert quoting.startswith(own) and len(quoting) < len(own) + len(passage) / 10
 
 
+def test_a_lone_line_goes_only_if_it_has_over_fifty_words(spark):
+    rng = random.Random(8)
+    long, short = prose(rng, 51), prose(rng, 50)
+    texts = [f"{lines(rng, 3)}\n{line}\n{lines(rng, 3)}" for line in (long, long, short, short)]
+    found = remove_repeated_chunks(documents(spark, [*texts, long]))
+    expected = [texts[0], texts[1].replace(f"{long}\n", ""), *texts[2:], ""]
+    assert [row.text for row in sorted(found.collect())] == expected
+
+
+def test_overlapping_chunks_lose_no_first_occurrence(spark):
+    rng = random.Random(9)
+    pool = [*(prose(rng, n_words) for n_words in (3, 3, 3, 3, 60, 60)), ""]
+    choices = ([*pool, f"only in {i}"] for i in range(200))
+    texts = ["\n".join(rng.choices(own, k=rng.randint(1, 12))) for own in choices]
+    rows = sorted(map(tuple, remove_repeated_chunks(documents(spark, texts)).collect()))
+    assert rows == list(one_by_one(texts))
+    seen = {""}
+    for text, (_, rest, _, _) in zip(texts, rows):
+        assert set(text.split("\n")) - seen <= set(rest.split("\n"))
+        seen.update(text.split("\n"))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     schema = "doc_id long, text string, spans long, document long, n_chunks_removed string"
     rows = [(1, "a\nb"), (1, "a\nb"), (2, "a\nb"), (2, "c\nd"), (None, "c\nd")]
