@@ -14,6 +14,7 @@ stands for its vector. Sums are taken before the shuffle, so a huge host is no h
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -40,6 +41,7 @@ TEXT, HEADING, RUNNING, NAMED, ANONYMOUS = range(5)
 # container that holds the headline or calls itself the article.
 _NESTED_SHARE = 0.25
 _FAVOUR = 2
+_ABOVE_HEADLINE_SHARE = 0.1
 _MAX_LINK_SHARE = 0.7
 _ARTICLE_OPENERS = FLOW - {"h1", "h3", "h4", "h5", "h6"}
 
@@ -144,12 +146,14 @@ def host_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
         F.sum(F.col("page").cast("decimal(19)") * F.col("count")).alias("vector"),
         (F.min("story") < F.max("story")).alias("spans_stories"),
     )
-    tokens = tokens.where((F.col("pages") >= min_pages) & F.col("spans_stories"))
+    is_frequent = (F.col("pages") >= min_pages) & F.col("spans_stories")
+    # Running text fills a slot, so its prose counts even where few pages use that kind of block.
+    tokens = tokens.where(is_frequent | F.col("kind").isin(HEADING, RUNNING))
     with Workspace(pages.sparkSession) as work:
         hosts = work.table(pages.groupBy("host").agg(F.count("*").alias("n_pages")))
         skew = find_skew(hosts, ["host"], "token", weight="n_pages")
         templates = (
-            salted_join(tokens, hosts, ["host"], "inner", skew)
+            salted_join(tokens, hosts.where(F.col("n_pages") >= min_pages), ["host"], "inner", skew)
             .where(F.col("pages") >= min_share * F.col("n_pages"))
             .groupBy("host")
             .applyInArrow(deduce_one, "host string, template string")
@@ -287,16 +291,17 @@ def _boxes_around_text(page: Page, chars: list[int]) -> set[int]:
 
 def _distant_headline(page: Page, blocks: list[Block], kept: list[Block]) -> list[Block]:
     """For an article without a headline, the nearest heading above it that the page title names."""
-    title = page.title
+    if not kept or any(page.elements[b.element].tag == "h1" or _is_titled(page, b) for b in kept):
+        return []
+    return [block for block in blocks[: blocks.index(kept[0])] if _is_titled(page, block)][-1:]
 
-    def is_named(block: Block) -> bool:
-        shorter, longer = sorted((title, block.text), key=len)
-        is_heading = page.elements[block.element].tag in ("h1", "h2", "h3")
-        return is_heading and shorter in longer and 2 * len(shorter) > len(title)
 
-    if not kept or any(page.elements[b.element].tag == "h1" or is_named(b) for b in kept):
-        return []
-    return [block for block in blocks[: blocks.index(kept[0])] if is_named(block)][-1:]
+def _is_titled(page: Page, block: Block, tags: tuple[str, ...] = ("h1", "h2", "h3")) -> bool:
+    """Whether a block is a heading that makes up most of the page title, or holds it."""
+    if page.elements[block.element].tag not in tags:
+        return False
+    shorter, longer = sorted((page.title, block.text), key=len)
+    return shorter in longer and 2 * len(shorter) > len(page.title)
 
 
 def _article_span(page: Page, body: int) -> tuple[int, int]:
@@ -382,8 +387,9 @@ def _token_sequence(page: Page, paths: list[int]) -> Iterator[tuple[int, int, bo
 
 
 def _page_tokens(page: Page, ignored: set[int] = frozenset()) -> list[Token]:
-    """One page's tokens. Text inside furniture is no prose."""
+    """One page's tokens. Text inside furniture is no prose, and above the headline hardly any."""
     paths, tokens, in_furniture = _paths(page), {}, []
+    headline = next((i for i, b in enumerate(page.blocks) if _is_titled(page, b, ("h1",))), 0)
     for position, (key, index, is_text) in enumerate(_token_sequence(page, paths)):
         if key in ignored:
             continue
@@ -393,6 +399,8 @@ def _page_tokens(page: Page, ignored: set[int] = frozenset()) -> list[Token]:
             new = Token(key, holder.token, TEXT, holder.depth + 1, position)
             token = tokens.setdefault(key, new)
             prose = 0 if in_furniture[block.element] else len(block.text) - block.link_chars
+            if index < headline:
+                prose = math.ceil(prose * _ABOVE_HEADLINE_SHARE)
             holder.prose += prose
             token.prose += prose
         else:

@@ -113,6 +113,24 @@ def test_templates_separate_articles_from_all_else(huge, monkeypatch, broadcast_
     assert all(alone[:120]) and not any(alone[120:180])
 
 
+def test_a_small_host_whose_articles_use_different_blocks(spark):
+    rng = random.Random(14)
+    markup = "<title>{}</title><div class=c>{}</div><div class=s>{}</div>"
+    shapes = ["<p>{}</p>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"]
+    articles = [prose(rng, 60) for _ in shapes]
+    rows = [
+        (i, f"https://small.example/{i}", markup.format(i, shape.format(text), prose(rng, 10)))
+        for i, (shape, text) in enumerate(zip(shapes, articles))
+    ]
+    found = extract_main_text(frame(spark, SCHEMA, rows))
+    assert [row.text for row in sorted(found.collect())] == articles
+
+
+def test_a_long_notice_above_the_headline_does_not_replace_a_short_article():
+    html = f"<title>News</title><div><p>{NOTICE}</div><div><h1>News</h1><p>It rained all day long."
+    assert main_text(parse_page(html), None) == "News\nIt rained all day long."
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
