@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that occur earlier in the corpus, and recount ``n_chars`` there.
+    """Cut out runs of lines and long lines that occur earlier, and recount ``n_chars`` there.
 
     A document that this leaves empty goes. One that was null or empty before is passed on.
     """
