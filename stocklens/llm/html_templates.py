@@ -5,7 +5,8 @@ A token is an element or a text block, told apart by its path in the page. Token
 of a template prints occur equally often on every page of the host, so they share an occurrence
 vector and form a class. Classes that are frequent, hold markup and nest properly make up the
 template. Their text is boilerplate, and the rest of a page lies in the template's slots, of
-which the one with the most prose across the host holds the article.
+which the one with the most prose holds the article. A host may have several layouts, and each
+gets a template of its own, however small a part of the host it is.
 
 Vectors are never built. Each page has a random weight, and a token's weighted sum over all pages
 stands for its vector. Sums are taken before the shuffle, so a huge host is no hot key.
@@ -19,10 +20,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,7 +32,7 @@ from stocklens.llm.arrays import over_texts, slices, utf8
 from stocklens.llm.columns import unwrap, wrap
 from stocklens.llm.hosts import host_of, join_hosts
 from stocklens.llm.html_blocks import FLOW, Block, Page, parse_page, text_below
-from stocklens.operators.joins import find_skew, salted_join
+from stocklens.operators.joins import lookup, stack
 from stocklens.scratch import Workspace, materialize
 
 # What a token is: a text block, a major heading, other running text, a container that can repeat
@@ -70,7 +72,7 @@ class Token:
 
 
 class Template(NamedTuple):
-    """What extraction needs to know of a host.
+    """What extraction needs to know of a layout.
 
     Attributes:
         slots: The paths that hold articles, best first.
@@ -85,7 +87,9 @@ class Template(NamedTuple):
 
 _FIELDS = Token.__slots__
 _IDENTITY, _SUMS = _FIELDS[:4], _FIELDS[4:]
-_PAGE_TOKENS = f"array<struct<{', '.join(f'{name}: long' for name in (*_FIELDS, 'story'))}>>"
+_ROW_FIELDS = (*_FIELDS, "box", "story", "layout")
+_PAGE_TOKENS = f"array<struct<{', '.join(f'{name}: long' for name in _ROW_FIELDS)}>>"
+_LAYOUT = ["host", "layout"]
 
 
 def extract_main_text(
@@ -93,7 +97,6 @@ def extract_main_text(
     url_column: str = "url",
     html_column: str = "html",
     min_pages: int = 4,
-    min_share: float = 0.05,
 ) -> DataFrame:
     """Add each page's article as ``text``, replacing a column of that name.
 
@@ -104,61 +107,151 @@ def extract_main_text(
     Repeated rows get equal results, and copies of one article are not taken for a template.
 
     Args:
-        min_pages, min_share: A class must occur on this many of the host's pages. A template
-            thus has at most ``1 / min_share`` times the tokens of an average page.
+        min_pages: A layout, and a class within it, must occur on this many pages, whatever the
+            size of the host. Pages of rarer layouts count towards the host's commonest one.
     """
     url, html = F.col(url_column).cast("string"), F.col(html_column).cast("string")
     rows = wrap(pages, host=host_of(url), page=F.xxhash64(url, html))
     html = F.col("row")[html_column].cast("string")
-    templates = host_templates(rows.withColumn("html", html), min_pages, min_share)
+    templates = host_templates(rows.withColumn("html", html), min_pages)
 
-    def extract(htmls: pa.Array, stored: pa.Array) -> pa.Array:
+    def find_layouts(htmls: pa.Array) -> pa.Array:
+        return pa.array(map(_layout, _parsed(htmls)), pa.int64())
+
+    def extract(htmls: pa.Array, own: pa.Array, main: pa.Array) -> pa.Array:
         load = lru_cache(256)(lambda text: text and Template(*json.loads(text)))
         texts = (
-            main_text(page, load(template))
+            main_text(page, _fitting_template(page, *map(load, stored)))
             for part in slices(htmls)
-            for page, template in zip(_parsed(htmls[part]), stored[part].to_pylist())
+            for page, *stored in zip(
+                _parsed(htmls[part]), own[part].to_pylist(), main[part].to_pylist()
+            )
         )
         return pa.array(texts, pa.string())
 
-    joined = join_hosts(rows, templates, "page", "n_pages")
-    return unwrap(joined, text=F.arrow_udf(extract, "string")(html, "template"))
+    main = templates.where("is_main").select("host", "n_pages", "has_others", "template")
+    joined, others = join_hosts(rows, main, "page", "n_pages"), templates.where("not is_main")
+    if others.isEmpty():
+        joined = joined.withColumn("own", F.lit(None).cast("string"))
+    else:
+        # Only a host with several layouts needs its pages read to tell which one they have.
+        layout = over_texts(find_layouts, "long", F.when(F.col("has_others"), html))
+        key = F.concat_ws("/", *_LAYOUT).alias("host")
+        joined = joined.withColumn("layout", layout).withColumn("host", key).drop("n_pages")
+        others = others.select(key, "n_pages", F.col("template").alias("own"))
+        joined = join_hosts(joined, others, "page", "n_pages")
+    return unwrap(joined, text=F.arrow_udf(extract, "string")(html, "own", "template"))
+
+
+def _fitting_template(page: Page, own: Template | None, main: Template | None) -> Template | None:
+    """The template of the page's layout, unless the page has a better slot of the main one."""
+    if not own or not main:
+        return own or main
+    paths = set(_paths(page))
+
+    def slot_rank(template: Template) -> float:
+        return next((rank for rank, slot in enumerate(template.slots) if slot in paths), math.inf)
+
+    return min(own, main, key=slot_rank)
 
 
-def host_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Every ``host`` with its ``n_pages`` and, if it has one, its ``template`` as JSON."""
+def host_templates(pages: DataFrame, min_pages: int) -> DataFrame:
+    """Every ``host`` and ``layout`` with, if it has one, its ``template`` as JSON.
+
+    The host's commonest layout ``is_main``. Its row says whether the host ``has_others`` and has
+    the ``n_pages`` of the whole host, while the other rows count their own pages.
+    """
 
     def tokenise(htmls: pa.Array) -> pa.Array:
-        fields = pa.struct([(name, pa.int64()) for name in (*_FIELDS, "story")])
+        fields = pa.struct([(name, pa.int64()) for name in _ROW_FIELDS])
         return pa.array(map(_token_rows, _parsed(htmls)), pa.list_(fields))
 
     def deduce_one(tokens: pa.Table) -> pa.Table:
         rows = tokens.to_pylist()
         vectors = {row["token"]: int(row["vector"]) for row in rows}
         template = deduce([Token(*(row[name] for name in _FIELDS)) for row in rows], vectors)
-        return pa.table({"host": tokens["host"][:1], "template": [json.dumps(template)]})
+        return tokens.select(_LAYOUT)[:1].append_column("template", [[json.dumps(template)]])
 
-    occurrences = pages.where(F.col("host") != "").select(
-        "host", "page", F.inline_outer(over_texts(tokenise, _PAGE_TOKENS, F.col("html")))
-    )
-    tokens = occurrences.groupBy("host", *_IDENTITY).agg(
-        *(F.sum(name).alias(name) for name in _SUMS),
-        F.sum(F.col("page").cast("decimal(19)") * F.col("count")).alias("vector"),
-        (F.min("story") < F.max("story")).alias("spans_stories"),
+    # Pages without a host are only counted: read as empty, they are one story and no template.
+    found = over_texts(tokenise, _PAGE_TOKENS, F.when(F.col("host") != "", F.col("html")))
+    vector, story = F.col("page").cast("decimal(19)") * F.col("count"), F.col("story")
+    occurrences = pages.select("host", "page", F.inline_outer(found)).withColumns(
+        {"vector": vector, "min_story": story, "max_story": story}
     )
-    is_frequent = (F.col("pages") >= min_pages) & F.col("spans_stories")
-    # Running text fills a slot, so its prose counts even where few pages use that kind of block.
-    tokens = tokens.where(is_frequent | F.col("kind").isin(HEADING, RUNNING))
     with Workspace(pages.sparkSession) as work:
-        hosts = work.table(pages.groupBy("host").agg(F.count("*").alias("n_pages")))
-        skew = find_skew(hosts, ["host"], "token", weight="n_pages")
+        sums = work.table(_summed(occurrences))
+        layouts = work.table(_layouts(sums.where(F.col("depth") == 0), min_pages))
+        pooled = lookup(sums, layouts.select(*_LAYOUT, "pool"), _LAYOUT, "token")
+        tokens = _summed(pooled.withColumn("layout", F.col("pool")))
+        tokens = work.table(tokens.where(_is_frequent(min_pages) | _flows()))
         templates = (
-            salted_join(tokens, hosts.where(F.col("n_pages") >= min_pages), ["host"], "inner", skew)
-            .where(F.col("pages") >= min_share * F.col("n_pages"))
-            .groupBy("host")
-            .applyInArrow(deduce_one, "host string, template string")
+            _telling_tokens(tokens, min_pages)
+            .groupBy(*_LAYOUT)
+            .applyInArrow(deduce_one, "host string, layout long, template string")
         )
-        return materialize(hosts.join(templates, "host", "left"))
+        return materialize(layouts.where("layout = pool").join(templates, _LAYOUT, "left"))
+
+
+def _summed(tokens: DataFrame) -> DataFrame:
+    return tokens.groupBy(*_LAYOUT, *_IDENTITY, "box").agg(
+        *(F.sum(name).alias(name) for name in (*_SUMS, "vector")),
+        F.min("min_story").alias("min_story"),
+        F.max("max_story").alias("max_story"),
+    )
+
+
+def _spans_stories() -> Column:
+    return F.col("min_story") < F.col("max_story")
+
+
+def _is_frequent(min_pages: int) -> Column:
+    return (F.col("pages") >= min_pages) & _spans_stories()
+
+
+def _flows() -> Column:
+    return F.col("kind").isin(HEADING, RUNNING)
+
+
+def _layouts(bodies: DataFrame, min_pages: int) -> DataFrame:
+    """Each layout's ``pool``: itself if it is frequent, or else the commonest of its host."""
+    is_frequent = _is_frequent(min_pages)
+    hosts = bodies.groupBy("host").agg(
+        F.max(F.struct(is_frequent, "pages", "layout"))["layout"].alias("main"),
+        F.sum("pages").alias("host_pages"),
+        (F.count_if(is_frequent) > 1).alias("has_others"),
+    )
+    is_main = F.col("layout") == F.col("main")
+    return lookup(bodies, hosts, ["host"], "layout").select(
+        *_LAYOUT,
+        F.when(is_frequent, F.col("layout")).otherwise(F.col("main")).alias("pool"),
+        F.when(is_main, F.col("host_pages")).otherwise(F.col("pages")).alias("n_pages"),
+        is_main.alias("is_main"),
+        "has_others",
+    )
+
+
+def _telling_tokens(tokens: DataFrame, min_pages: int) -> DataFrame:
+    """The tokens that bear on a template, so that a task holds a layout's markup, not its pages."""
+    markup = tokens.where(_is_frequent(min_pages) & (F.col("kind") != TEXT))
+    # A text can be part of a class only if it is on every page that has its element.
+    same_pages = [*_LAYOUT, "pages", "min_story", "max_story"]
+    holders = markup.select(*same_pages, F.col("token").alias("parent"))
+    texts = tokens.where(F.col("kind") == TEXT).join(holders, [*same_pages, "parent"], "semi")
+    # Running text fills a slot, so its prose counts even where few pages use that kind of block.
+    # The blocks that only one story uses form no class, and become one token per container.
+    unshared = tokens.where(~_spans_stories()).groupBy(*_LAYOUT, "box").agg(
+        F.min("token").alias("token"),
+        F.col("box").alias("parent"),
+        F.lit(RUNNING).alias("kind"),
+        F.min("depth").alias("depth"),
+        *(F.sum(name).alias(name) for name in _SUMS),
+        F.lit(0).alias("vector"),
+    )
+    shared = tokens.where(_flows() & _spans_stories()).select(unshared.columns)
+    containers = markup.where(~_flows())
+    boxes = containers.select(*_LAYOUT, "box")
+    running = shared.union(unshared).join(boxes, [*_LAYOUT, "box"], "semi")
+    return stack(part.select(*_LAYOUT, *_FIELDS, "vector") for part in (containers, running, texts))
 
 
 def deduce(tokens: Iterable[Token], vectors: dict[int, int]) -> Template:
@@ -427,12 +520,33 @@ def _kind(page: Page, index: int) -> int:
     return NAMED if is_named and index else ANONYMOUS
 
 
+def _layout(page: Page) -> int:
+    """A mark of the containers around the headline, or without one of the outermost containers.
+
+    Optional parts such as notices and comments lie beside the headline and leave the mark as it is.
+    """
+    elements = page.elements
+    titled = [block.element for block in page.blocks if _is_titled(page, block)]
+    major = [index for index, element in enumerate(elements) if element.tag == "h1"]
+    index = min(titled or major[-1:], key=lambda i: elements[i].tag, default=0)
+    around = []
+    while index:
+        around.append(elements[index])
+        index = elements[index].parent
+    frame = around or [element for element in elements if element.parent == 0]
+    names = [f"<{element.tag} {element.name}" for element in frame if element.tag not in FLOW]
+    return _hash("".join(names if around else sorted(set(names))), 0)
+
+
 def _token_rows(page: Page) -> list[tuple[int, ...]]:
-    """The page's tokens, each with a mark that copies of one article have in common."""
-    tokens = _page_tokens(page)
+    """The page's tokens as ``_ROW_FIELDS``.
+
+    ``box`` is the nearest container, and ``story`` a mark that copies of one article share.
+    """
+    tokens, layout = _page_tokens(page), _layout(page)
     longest = max(tokens, key=lambda token: token.prose if token.kind == TEXT else -1)
     story = _hash(page.title, longest.token) >> 32
-    return [
-        (t.token, t.parent, t.kind, t.depth, t.position, t.count, t.prose, t.favoured, 1, story)
-        for t in tokens
-    ]
+    fields, box = attrgetter(*_FIELDS), {}
+    for token in tokens:
+        box[token.token] = token.token if token.kind in (NAMED, ANONYMOUS) else box[token.parent]
+    return [(*fields(token), box[token.token], story, layout) for token in tokens]

@@ -113,6 +113,37 @@ def test_templates_separate_articles_from_all_else(huge, monkeypatch, broadcast_
     assert all(alone[:120]) and not any(alone[120:180])
 
 
+def wrong_pages(spark, pages):
+    """The positions of the ``(html, article)`` pairs that come out wrong on one shared host."""
+    rows = [(i, f"https://large.example/{i}", html) for i, (html, _) in enumerate(pages)]
+    found = extract_main_text(frame(spark, SCHEMA, rows)).select("page_id", "text").collect()
+    assert len(found) == len(pages)
+    return sorted(i for i, text in found if text != pages[i][1])
+
+
+def test_rare_layouts_keep_their_templates_on_a_large_host(spark):
+    rng = random.Random(15)
+    layouts = ["semantic"] * 3000 + [layout for layout in LAYOUTS for _ in range(60)]
+    assert wrong_pages(spark, [make_page(rng, layout) for layout in layouts]) == []
+
+
+def test_a_notice_on_few_pages_of_a_large_host_is_boilerplate(spark):
+    rng = random.Random(16)
+    pages = [make_page(rng, "opaque") for _ in range(2000)]
+    noticed = f"</h1><div class=k9><p>{NOTICE}</p></div>"
+    pages[:4] = [(html.replace("</h1>", noticed), article) for html, article in pages[:4]]
+    assert wrong_pages(spark, pages) == []
+
+
+def test_layouts_and_odd_pages_find_their_templates_without_a_broadcast(huge, monkeypatch):
+    monkeypatch.setattr(hosts, "MAX_BROADCAST_BYTES", 0)
+    rng = random.Random(17)
+    pages = [make_page(rng, layout) for layout in ["opaque"] * 60 + ["bare"] * 30]
+    html, article = pages[0]
+    pages[0] = html.replace("<title>", "<title>" + "x" * 200) + "<div><h1></h1></div>", article
+    assert wrong_pages(huge, pages) == []
+
+
 def test_a_small_host_whose_articles_use_different_blocks(spark):
     rng = random.Random(14)
     markup = "<title>{}</title><div class=c>{}</div><div class=s>{}</div>"
