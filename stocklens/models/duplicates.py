@@ -21,7 +21,7 @@ from stocklens.functions.numbers import parse_price
 from stocklens.functions.text import normal_name, unaccented, word_stems
 from stocklens.operators.joins import grid_join, lookup, outer_merge, stack
 from stocklens.operators.similarity import close_texts
-from stocklens.scratch import checkpoint
+from stocklens.scratch import checkpoint, materialize
 from stocklens.settings import PRODUCT, Period
 from stocklens.sources.tables import Sources
 
@@ -56,20 +56,33 @@ Chances = Mapping[str, Mapping[str, tuple[float, float]]]
 def duplicate_product_matching(
     sources: Sources, history: Period, min_probability: float = 0.5
 ) -> DataFrame:
-    """Every nominated pair with its evidence and the ``probability`` that it is one product.
+    """Pairs of codes named alike, with their evidence and the ``probability`` of one product.
 
-    Where ``propose_merge`` is true, ``duplicate_code`` should go into the better-selling
-    ``keep_code``. The other pairs stay, to show which look-alikes were cleared and why.
+    Every such pair that reaches ``min_probability`` is returned with ``propose_merge`` true: its
+    ``duplicate_code`` should go into the better-selling ``keep_code``. The other rows are each
+    code's leading look-alikes, from which the model learns, to show why they were cleared.
     """
     descriptions = checkpoint(_descriptions(sources))
-    products = _without_inflation(checkpoint(_profiles(descriptions, sources.sales, history)))
-    pairs = checkpoint(_compare(checkpoint(_nominate(descriptions, products)), products))
+    products = _without_inflation(materialize(_profiles(descriptions, sources.sales, history)))
+    names = materialize(_aliased_names(descriptions))
+    leading = materialize(_leading_pairs(names, products))
     # One row per combination of outcomes, however many pairs there are.
-    patterns = pairs.groupBy(*FIRST_GUESS).count().collect()
+    patterns = _compare(leading, products).groupBy(*FIRST_GUESS).count().collect()
     drift = _price_match(F.col("price_drift")).alias("price_match")
     certain = products.groupBy(drift, "brand_match").count().collect()
-    scored = pairs.withColumn("probability", _probability(*fit_linkage(patterns, certain)))
-    return scored.withColumn("propose_merge", F.col("probability") >= min_probability)
+    odds, chances = fit_linkage(patterns, certain)
+
+    # A code whose name is so common that even the best evidence falls short can join no merge.
+    mergeable = products.where(_highest_probability(odds, chances) >= min_probability)
+    pairs = (
+        stack([leading, _nominate(names, mergeable).withColumn("is_leading", F.lit(False))])
+        .groupBy("duplicate_code", "keep_code")
+        .agg(F.min("distance").alias("distance"), F.max("is_leading").alias("is_leading"))
+    )
+    compared = _compare(materialize(pairs), products)
+    scored = compared.withColumn("probability", _probability(odds, chances))
+    scored = scored.withColumn("propose_merge", F.col("probability") >= min_probability)
+    return materialize(scored.where("propose_merge or is_leading").drop("is_leading"))
 
 
 def match_quality(scored: DataFrame) -> DataFrame:
@@ -121,13 +134,25 @@ def _outcome_chances(
 
 
 def _probability(odds: float, chances: Chances) -> Column:
-    posterior = odds * F.least(TELLING_NAMESAKES / F.col("n_namesakes"), F.lit(1.0))
+    posterior = _prior_odds(odds)
     for name, outcomes in chances.items():
         factors = (F.when(F.col(name) == o, dup / other) for o, (dup, other) in outcomes.items())
         posterior = posterior * F.coalesce(*factors, F.lit(1.0))
     return posterior / (1 + posterior)
 
 
+def _highest_probability(odds: float, chances: Chances) -> Column:
+    """An upper bound on the ``_probability`` of any pair that a product is part of."""
+    posterior = _prior_odds(odds)
+    for outcomes in chances.values():
+        posterior = posterior * max(1.0, *(dup / other for dup, other in outcomes.values()))
+    return posterior / (1 + posterior)
+
+
+def _prior_odds(odds: float) -> Column:
+    return odds * F.least(TELLING_NAMESAKES / F.col("n_namesakes"), F.lit(1.0))
+
+
 def _descriptions(sources: Sources) -> DataFrame:
     """How often each code appears with each name and brand, in any source."""
     name = unaccented(normal_name(F.col("product_name")))
@@ -198,38 +223,59 @@ def _without_inflation(products: DataFrame) -> DataFrame:
     ).drop("price_day", "drift_days", "price_by_day", "day_by_day")
 
 
-def _nominate(descriptions: DataFrame, products: DataFrame) -> DataFrame:
-    """Pairs worth comparing, linear in number even if a third of all codes share one name.
+def _aliased_names(descriptions: DataFrame) -> DataFrame:
+    """The stems of each code's ``name``, with itself and every nearly equal name as ``alias``.
 
-    Under its own and every nearly equal name, a code meets the best seller for each combination
-    of evidence that they could share. A rival that outsells a code's true partner therefore takes
-    the partner's place only if it agrees with the code in just as much.
-
-    A pair's ``distance`` is 0 for names with equal stems, 1 for a typo and 2 if a number differs.
+    The ``distance`` is 0 for names with equal stems, 1 for a typo and 2 if a number differs.
     """
-    names = _names(descriptions)
-    product = F.struct((-F.col("n_sales")).alias("rank"), "product_code")
-    named = checkpoint(lookup(names, products, PRODUCT, "name").withColumn("product", product))
-    close = close_texts(checkpoint(named.select("name", "name").distinct().toDF("text", "id")))
+    names = checkpoint(_names(descriptions))
+    close = close_texts(checkpoint(names.select("name", "name").distinct().toDF("text", "id")))
     digits_a, digits_b = (F.regexp_replace(text, r"\D", "") for text in ("text_a", "text_b"))
     distance = F.when(digits_a == digits_b, 1).otherwise(2)
     a, b = word_stems(F.col("text_a")), word_stems(F.col("text_b"))
     both_ways = close.select(a, b, distance).union(close.select(b, a, distance))
     aliases = both_ways.toDF("name", "alias", "distance").where(F.col("name") != F.col("alias"))
     aliases = checkpoint(aliases.distinct())
-    named = named.withColumn("name", word_stems(F.col("name")))
-    seekers = named.withColumns({"alias": F.col("name"), "distance": F.lit(0)}).unionByName(
-        grid_join(named, aliases, ["name"], "inner", ("product", "alias"))
+    names = names.withColumn("name", word_stems(F.col("name"))).distinct()
+    return names.withColumns({"alias": F.col("name"), "distance": F.lit(0)}).unionByName(
+        grid_join(names, aliases, ["name"], "inner", ("product_code", "alias"))
     )
-    offered = named.select("product", _blocks("name", "first_sale", "last_sale"))
-    leaders = offered.groupBy("block").agg(F.min("product").alias("leader"))
+
+
+def _nominate(names: DataFrame, products: DataFrame) -> DataFrame:
+    """Every pair of the products with equal or nearly equal names, made in bounded cells."""
+    seekers = materialize(_ranked(names, products).select("alias", "product", "distance"))
+    partners = seekers.where("distance = 0").select("alias", F.col("product").alias("partner"))
+    return _code_pairs(grid_join(seekers, partners, ["alias"], "inner", ("product", "partner")))
+
+
+def _leading_pairs(names: DataFrame, products: DataFrame) -> DataFrame:
+    """The pairs to learn from: linear in number, so a catch-all name cannot drown out the rest.
+
+    Under its own and every nearly equal name, a code meets the best seller for each combination
+    of evidence that they could share.
+    """
+    seekers = materialize(_ranked(names, products))
+    own = seekers.where("distance = 0")
+    offered = own.select("product", _blocks("name", "first_sale", "last_sale"))
+    leaders = offered.groupBy("block").agg(F.min("product").alias("partner"))
     sought = seekers.select("product", "distance", _blocks("alias", "last_sale", "first_sale"))
+    met = lookup(sought, leaders, ["block"], "product", how="inner")
+    return _code_pairs(met).withColumn("is_leading", F.lit(True))
+
+
+def _ranked(names: DataFrame, products: DataFrame) -> DataFrame:
+    """The products' names with their profiles, and a ``product`` that sorts best sellers first."""
+    product = F.struct((-F.col("n_sales")).alias("rank"), "product_code")
+    return lookup(names, products, PRODUCT, "alias", how="inner").withColumn("product", product)
+
+
+def _code_pairs(met: DataFrame) -> DataFrame:
     return (
-        lookup(sought, leaders, ["block"], "product", how="inner")
-        .where(F.col("product") != F.col("leader"))
+        met.where(F.col("product") != F.col("partner"))
         .groupBy(
-            F.greatest("product", "leader")["product_code"].alias("duplicate_code"),
-            F.least("product", "leader")["product_code"].alias("keep_code"),
+            F.greatest("product", "partner")["product_code"].alias("duplicate_code"),
+            F.least("product", "partner")["product_code"].alias("keep_code"),
         )
         .agg(F.min("distance").alias("distance"))
     )
@@ -292,6 +338,7 @@ def _compare(pairs: DataFrame, products: DataFrame) -> DataFrame:
         _price_match(minor.log_price - major.log_price).alias("price_match"),
         timeline.alias("timeline"),
         F.greatest(minor.n_namesakes, major.n_namesakes).alias("n_namesakes"),
+        "is_leading",
     )
 
 

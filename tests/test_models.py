@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stocklens.functions.text import word_stems
 from stocklens.models import brands, clusters, demand, duplicates, stockout
 from stocklens.operators.identity import stock_names
 from stocklens.plans import predictions, sql
@@ -233,6 +235,44 @@ def test_merge_proposals_agree_with_buyers_whose_reviews_the_model_never_sees(
     assert len(proposed & different) <= 0.05 * len(proposed & same)
 
 
+def test_the_merges_equal_those_from_scoring_all_pairs(spark, data_dir, tmp_path):
+    lines = pq.read_table(f"{data_dir}/counter_sales.parquet").to_pylist()
+    folder = write_tables(tmp_path, invoice_lines=lines)
+    with (
+        patch.object(duplicates, "_profiles", wraps=duplicates._profiles) as profiles,
+        patch.object(duplicates, "_compare", wraps=duplicates._compare) as compare,
+        patch.object(duplicates, "_probability", wraps=duplicates._probability) as model,
+    ):
+        proposed = predictions.duplicate_product_matching(spark, folder).where("propose_merge")
+    descriptions, products = profiles.call_args.args[0], compare.call_args.args[1]
+
+    named = descriptions.join(products, "product_code").select(
+        "name",
+        word_stems(F.col("name")).alias("stems"),
+        F.regexp_replace("name", r"\D", "").alias("digits"),
+        F.expr("(-n_sales, product_code) product"),
+    )
+    a, b = map(named.distinct().localCheckpoint().alias, "ab")
+    alike = a.join(b, F.expr("a.stems = b.stems or levenshtein(a.name, b.name, 2) >= 0"))
+    distance = "case when a.stems = b.stems then 0 when a.digits = b.digits then 1 else 2 end"
+    links = alike.selectExpr("a.stems one", "b.stems other", f"{distance} distance").distinct()
+    pairs = (
+        links.localCheckpoint()
+        .join(a, F.expr("a.stems = one"))
+        .join(b, F.expr("b.stems = other and a.product > b.product"))
+        .groupBy(
+            F.col("a.product.product_code").alias("duplicate_code"),
+            F.col("b.product.product_code").alias("keep_code"),
+        )
+        .agg(F.min("distance").alias("distance"), F.lit(False).alias("is_leading"))
+    )
+    probability = duplicates._probability(*model.call_args.args)
+    expected = duplicates._compare(pairs.localCheckpoint(), products).where(probability >= 0.5)
+    merges = sorted(row[:2] for row in expected.collect())
+    assert len(merges) > 50
+    assert sorted(row[:2] for row in proposed.collect()) == merges
+
+
 def test_a_name_on_thousands_of_codes_gives_few_pairs_per_code(spark, tmp_path):
     sales = [
         line
