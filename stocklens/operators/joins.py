@@ -21,6 +21,7 @@ from stocklens.tuning import rows_per_task, shuffle_partitions
 # simply joined without salt.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 50_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Skew(NamedTuple):
@@ -83,6 +84,27 @@ def lookup(
     return salted_join(rows, table, keys, how, find_skew(rows, keys, row_id))
 
 
+def measured_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    weight: str | None = None,
+) -> DataFrame:
+    """A left or inner join with a stored table that leaves ``rows`` in place where it can.
+
+    The table is measured, as text, and broadcast if it is within ``MAX_BROADCAST_BYTES``. Beyond
+    that it is a ``salted_join``. If the table's ``weight`` column counts each key's rows, these
+    need not be read to find the hot keys.
+    """
+    n_bytes = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    skew = find_skew(table if weight else rows, keys, row_id, weight)
+    return salted_join(rows, table, keys, how, skew)
+
+
 def grid_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, row_ids: tuple[str, str]
 ) -> DataFrame:
