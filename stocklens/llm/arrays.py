@@ -125,13 +125,29 @@ def fold(texts: pa.Array, table: bytes) -> tuple[bytes, np.ndarray]:
 def split_words(texts: pa.Array, table: bytes) -> Words:
     """Find and hash the words that a ``folding`` table leaves."""
     data, text_starts = fold(texts, table)
-    in_word = np.frombuffer(data, np.uint8) != SPACE
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    edges = word_edges(data)
     starts, ends = edges[::2].copy(), edges[1::2]
     hashes = _word_hashes(data, starts, ends - starts)
     return Words(data, text_starts, starts, ends, hashes, np.searchsorted(starts, text_starts))
 
 
+def word_edges(data: bytes) -> np.ndarray:
+    """The start and the end of each word in turn, for data with a space on either side."""
+    in_word = np.frombuffer(data, np.uint8) != SPACE
+    return np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+
+
+def cut_at(data: bytes | np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The stretches between ascending offsets as a string or binary array, without a copy."""
+    bounds = offsets.astype(np.int32) if len(offsets) else np.zeros(1, np.int32)
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, data))])
+
+
+def words_at(data: bytes, edges: np.ndarray) -> pa.StringArray:
+    """The words that ``word_edges`` found."""
+    return cut_at(data, edges, pa.string()).take(np.arange(0, len(edges), 2))
+
+
 def _word_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     eight_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     head = eight_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
