@@ -37,7 +37,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, ranks_file: str | None = None) -> None:
-        path = Path(ranks_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+        path = vocabulary_path(ranks_file, DEFAULT_VOCABULARY)
         entries = (line.split() for line in path.read_bytes().splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         if len(ranks) > MAX_VOCABULARY:
@@ -67,6 +67,15 @@ class Tokenizer:
         )
 
 
+def vocabulary_path(given: str | None, default_name: str) -> Path:
+    """The given file, or else the one of that name in the folder that ``TOKENIZER_DIR`` names."""
+    if given:
+        return Path(given)
+    if not os.environ.get("TOKENIZER_DIR"):
+        raise ValueError(f"pass a vocabulary file, or set TOKENIZER_DIR to the folder of {default_name}")
+    return Path(os.environ["TOKENIZER_DIR"], default_name)
+
+
 def _pieces(text: str) -> Iterator[str]:
     """Pieces too short to overflow the pattern matcher's stack.
 
