@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.filesystem import escape_glob, join_path
+from stocklens.llm.bpe import BytePairCodec
+from stocklens.llm.collocations import mine_collocations
 from stocklens.llm.decontamination import find_contamination
 from stocklens.llm.html_templates import extract_main_text
 from stocklens.llm.language import declared_language, identify_languages, train_text_model
+from stocklens.llm.lexical_search import search_documents
 from stocklens.llm.line_chunks import remove_repeated_chunks
 from stocklens.llm.minhash import MinHash
 from stocklens.llm.near_duplicates import near_duplicate_classes
@@ -141,3 +144,30 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words that occur thirty times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its parts at its weakest cut, and ``n`` all words.
+    """
+    phrases = mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return phrases.withColumnsRenamed({"n_phrase": "a", "n_left": "l", "n_right": "r", "n_words": "n"})
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of their ids and of their decoded text."""
+    codec = BytePairCodec(spark, tokenizer_file)
+    coded = codec.round_trip(read_corpus_table(spark, data_dir, "documents"))
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return search_documents(documents, read_corpus_table(spark, data_dir, "benchmark"))

@@ -93,3 +93,69 @@ SELECT query_id,
        vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang,
+               unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+), counts AS MATERIALIZED (
+    SELECT lang, size, phrase, count(*) AS f
+    FROM (
+        SELECT lang, size, unnest(list_transform(
+            range(1, len(words) - size + 2), lambda i: array_to_string(words[i : i + size - 1], ' ')
+        )) AS phrase
+        FROM pieces, range(1, 5) sizes(size)
+    )
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND f >= 30
+), covers AS (
+    SELECT lang, array_to_string(words[i : j], ' ') AS phrase, max(f) AS longer
+    FROM candidates, range(1, 5) firsts(i), range(1, 5) lasts(j)
+    WHERE i < j AND j <= size AND j - i + 1 < size
+    GROUP BY ALL
+), scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r,
+           (2000000::HUGEINT * c.f // (head.f + tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[: k], ' ')
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1 :], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored LEFT JOIN covers USING (lang, phrase)
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE 100 * coalesce(longer, 0) < 80 * a
+QUALIFY rank <= 2000
+"""
+
+_TERMS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+BENCHMARK_SEARCH_SQL = f"""
+WITH uses AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents)
+    GROUP BY ALL
+), norms AS (
+    SELECT doc_id, count(*) OVER () AS n_docs, 25 + 75 * n * n_docs // sum(n) OVER () AS m
+    FROM (SELECT doc_id, sum(tf) AS n FROM uses GROUP BY doc_id)
+), gains AS (
+    SELECT doc_id, term,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * m)) AS gain
+    FROM uses JOIN norms USING (doc_id)
+), scores AS (
+    SELECT item_id, doc_id, sum(gain)::BIGINT AS score
+    FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark) JOIN gains USING (term)
+    GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -18,6 +18,8 @@ STATED = {
     queries.near_duplicate_groups: sql.NEAR_DUPLICATE_GROUPS_SQL,
     queries.archived_pages: sql.ARCHIVED_PAGES_SQL,
     queries.nearest_embeddings: sql.NEAREST_EMBEDDINGS_SQL,
+    queries.top_collocations: sql.TOP_COLLOCATIONS_SQL,
+    queries.benchmark_search: sql.BENCHMARK_SEARCH_SQL,
 }
 
 
@@ -30,7 +32,7 @@ def data_dir():
 def test_job_returns_what_its_statement_says(spark, data_dir, job):
     result = job(spark, data_dir)
     columns, rows = run_sql(STATED[job], data_dir)
-    assert result.columns == columns
+    assert rows and result.columns == columns
     assert_same_rows(result.collect(), rows)
 
 
