@@ -84,6 +84,12 @@ def lookup(
     return salted_join(rows, table, keys, how, find_skew(rows, keys, row_id))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table, measured as text, is within ``MAX_BROADCAST_BYTES``."""
+    n_bytes = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def measured_join(
     rows: DataFrame,
     table: DataFrame,
@@ -94,12 +100,10 @@ def measured_join(
 ) -> DataFrame:
     """A left or inner join with a stored table that leaves ``rows`` in place where it can.
 
-    The table is measured, as text, and broadcast if it is within ``MAX_BROADCAST_BYTES``. Beyond
-    that it is a ``salted_join``. If the table's ``weight`` column counts each key's rows, these
-    need not be read to find the hot keys.
+    The table is broadcast if it ``fits_broadcast``, and otherwise this is a ``salted_join``. If
+    the table's ``weight`` column counts each key's rows, these need not be read to find hot keys.
     """
-    n_bytes = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     skew = find_skew(table if weight else rows, keys, row_id, weight)
     return salted_join(rows, table, keys, how, skew)
