@@ -38,6 +38,22 @@ class FileSystem:
         system, location = self._locate(path)
         return system.isFile(location)
 
+    def can_open(self, path: str) -> bool:
+        """Whether a file or folder is there. Raises if it is, but may not be read."""
+        system, location = self._locate(path)
+        if system.isFile(location):
+            system.open(location).close()
+        elif system.exists(location):
+            system.listStatusIterator(location).hasNext()
+        else:
+            return False
+        return True
+
+    def qualified(self, path: str) -> str:
+        """The path with the scheme and host that Spark takes it to have."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The folder's visible entries in name order; none if it is not a folder."""
         system, location = self._locate(folder)
@@ -46,17 +62,13 @@ class FileSystem:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def first_line(self, path: str, encoding: str = "UTF-8") -> str | None:
-        """A plain or compressed file's first non-empty line up to its line feed, if it has one."""
+    def first_line(self, path: str) -> str:
+        """The content of a file that ``publish`` made."""
         system, location = self._locate(path)
-        codec = self._hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(location)
         with closing(system.open(location)) as stream:
-            content = codec.createInputStream(stream) if codec else stream
-            reader, line = self._hadoop.util.LineReader(content, b"\n"), self._hadoop.io.Text()
-            while reader.readLine(line):
-                if (found := line.copyBytes()) not in (b"", b"\r"):
-                    return found.decode(encoding)
-        return None
+            line = self._hadoop.io.Text()
+            self._hadoop.util.LineReader(stream).readLine(line)
+            return line.toString()
 
     def publish(self, path: str, line: str) -> None:
         """Create a file that appears whole or not at all."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from stocklens.functions.dates import purchase_date
 from stocklens.functions.numbers import parse_quantity
 from stocklens.functions.text import has_text
 from stocklens.operators.date_lookup import with_long_date
+from stocklens.operators.joins import stack
 from stocklens.settings import Settings
 from stocklens.sources.delimited import is_usable, is_well_formed
+from stocklens.sources.digest import Digest, Exports
 from stocklens.sources.layouts import ALL_SOURCES
 
 # The lines that were read by one header.
@@ -60,15 +63,19 @@ def check_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     return parsed.withColumns({name: test.cast("long") for name, test in tests.items()})
 
 
+def audit_exports(exports: Exports, settings: Settings) -> DataFrame:
+    """The ``source_audit`` of export files. Lines are counted where they are parsed."""
+    counts = Digest(HEADER_KEY, sums(COUNTS), partial(check_lines, settings=settings))
+    return source_audit(exports.read(counts), exports.folders)
+
+
 def source_audit(checked: DataFrame, folders: DataFrame) -> DataFrame:
     """The ``state`` and ``COUNTS`` of each source in each of the ``folders``.
 
     ``checked`` holds the rows of ``check_lines``, singly or already summed.
     """
-    each_source = F.explode(F.lit(list(ALL_SOURCES)))
-    expected = folders.select("folder").distinct().withColumn("source", each_source)
-    found = expected.join(_file_states(checked, COUNTS), ["folder", "source"], "left")
-    return found.fillna(0).fillna({"state": "absent"})
+    expected = folders.select("folder", F.explode(F.lit(list(ALL_SOURCES))).alias("source"))
+    return _file_states(stack([checked, expected]), COUNTS).fillna(0)
 
 
 def report_gate(audit: DataFrame) -> DataFrame:
@@ -134,7 +141,8 @@ def _file_states(checked: DataFrame, counts: Sequence[str]) -> DataFrame:
     lacking = F.max(F.when(F.col("n_rows") > 0, F.col("missing_columns")))
     has_unreadable = F.sum("n_unreadable") > 0
     state = (
-        F.when(F.sum("n_rows") == 0, F.when(has_unreadable, "unreadable").otherwise("empty"))
+        F.when(F.sum("n_rows").isNull(), "absent")
+        .when(F.sum("n_rows") == 0, F.when(has_unreadable, "unreadable").otherwise("empty"))
         .when(lacking.isNotNull(), "missing_columns")
         .when(has_unreadable, "partly_unreadable")
         .otherwise("ok")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,11 @@ from stocklens.functions.dates import in_period
 from stocklens.functions.numbers import at_least_zero, widened
 from stocklens.functions.text import normal_code, strip_to_null
 from stocklens.operators.audit import COUNTS, HEADER_KEY, check_lines, report_gate, source_audit
-from stocklens.operators.cleaning import clean_lots, normalize_keys, open_orders, stock_status
+from stocklens.operators.cleaning import clean_lots, open_orders, stock_status
 from stocklens.operators.joins import find_skew, salted_join, stack
-from stocklens.scratch import materialize
-from stocklens.settings import Period, Settings, month_start
-from stocklens.sources.delimited import is_usable
+from stocklens.settings import Settings, month_start
+from stocklens.sources.delimited import PARSED_COLUMNS, is_usable
+from stocklens.sources.digest import Digest, Exports
 from stocklens.sources.tables import Sources
 
 
@@ -28,35 +28,32 @@ class Loaded(NamedTuple):
     audit: DataFrame
 
 
-def conform_columns(lines: DataFrame, settings: Settings) -> DataFrame:
+def conform_columns(exports: Exports, settings: Settings) -> DataFrame:
     """The coded lines of all usable files as one table, whatever their source."""
-    return normalize_keys(check_lines(lines.where(is_usable()), settings)).select(
+    columns = [
         "folder",
         "source",
         F.col("src_order").alias("line_no"),
-        "product_code",
+        normal_code(F.col("product_code")).alias("product_code"),
         "product_name",
-        "brand",
+        strip_to_null(F.col("brand")).alias("brand"),
         "po_number",
         F.when(F.col("source") != "orders", F.coalesce("units", F.lit(0))).alias("qty"),
-    )
+    ]
+    check = partial(check_lines, settings=settings)
+    return exports.read(Digest(columns, prepare=check, where=is_usable() & F.col("coded")))
 
 
-def load_for_report(
-    scan: Callable[[Sequence[str]], DataFrame], folders: DataFrame, settings: Settings
-) -> Loaded:
+def load_for_report(exports: Exports, settings: Settings) -> Loaded:
     """Parse the exports once for both the audit and the report.
 
     Sales, by far the largest export, are summed on the way in and never stored line by line.
     They are therefore good only for a report with the same settings.
-
-    Args:
-        scan: Gives the export lines of some sources without reading the files of the others.
     """
-    source = F.col("source")
-    sales = materialize(_summed_sales(check_lines(scan(["sales"]), settings), settings.window))
-    others = check_lines(scan(["stock", "orders", "lots"]), settings)
-    others = materialize(others.drop("text"), "source")
+    source, check = F.col("source"), partial(check_lines, settings=settings)
+    sales = exports.read(_summed_sales(settings), ["sales"])
+    checked_lines = Digest([*PARSED_COLUMNS, *COUNTS], prepare=check, partition_by=["source"])
+    others = exports.read(checked_lines, ["stock", "orders", "lots"])
 
     def raw(name: str) -> DataFrame:
         return others.where((source == name) & is_usable())
@@ -69,7 +66,7 @@ def load_for_report(
         lots=clean_lots(raw("lots"), settings),
     )
     counts = stack(part.select(*HEADER_KEY, *COUNTS) for part in (sales, others))
-    return Loaded(sources, source_audit(counts, folders))
+    return Loaded(sources, source_audit(counts, exports.folders))
 
 
 def folder_gate(loaded: Loaded) -> DataFrame:
@@ -108,18 +105,20 @@ def passed_sources(sources: Sources, gate: DataFrame) -> Sources:
     return Sources(*map(admitted, sources))
 
 
-def _summed_sales(checked: DataFrame, window: Period) -> DataFrame:
+def _summed_sales(settings: Settings) -> Digest:
     """Units and audit counts per product, brand and month; unusable lines have no product.
 
     Outside the window it matters only that a product sold, so those months become one, without
     units. A sum beyond 64 bits is null.
     """
-    day, kept = F.col("day"), is_usable() & F.col("coded")
+    day, kept, window = F.col("day"), is_usable() & F.col("coded"), settings.window
     month = F.when(in_period(day, window), F.trunc(day, "month"))
     units = F.coalesce(F.when(in_period(day, window), F.col("units")), F.lit(0))
-    return checked.groupBy(
+    keys = [
         *HEADER_KEY,
         F.when(kept, normal_code(F.col("product_code"))).alias("product_code"),
         F.when(kept, strip_to_null(F.col("brand"))).alias("brand"),
         month.when(day.isNotNull(), month_start(window.first, -1)).alias("month"),
-    ).agg(F.try_sum(units).alias("quantity"), *sums(COUNTS))
+    ]
+    totals = [F.try_sum(units).alias("quantity"), *sums(COUNTS)]
+    return Digest(keys, totals, partial(check_lines, settings=settings))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,9 @@ from stocklens.plans.common import DEFAULTS, Outputs, Tables
 from stocklens.scratch import checkpoint
 from stocklens.settings import Settings
 from stocklens.sinks.branches import write_by_folder
-from stocklens.sources import file_table
-from stocklens.sources.delimited import is_usable, is_well_formed
+from stocklens.sources.delimited import PARSED_COLUMNS, is_usable, is_well_formed
+from stocklens.sources.digest import Digest
+from stocklens.sources.file_table import ExportTable
 from stocklens.sources.layouts import LAYOUTS
 from stocklens.sources.tables import Sources
 
@@ -22,11 +21,11 @@ def scan_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The lines of every sales file as text; overlong lines and unreadable files are set aside."""
-    lines = file_table.scan_export(_files(spark, data_dir, settings), ["sales"])
     # Parsed once for both outcomes; only a line that is set aside keeps its raw text.
     text = F.when(~is_well_formed(), F.col("text")).alias("text")
     fields = LAYOUTS["sales"].fields
-    lines = checkpoint(lines.select("folder", "source", "src_order", "line_state", text, *fields))
+    kept = Digest(["folder", "source", "src_order", "line_state", text, *fields])
+    lines = _files(spark, data_dir, settings).read(kept, ["sales"])
     Outputs(spark, output_dir).set_aside("scan_problems", audit.scan_problems(lines))
     line_no = F.col("src_order").alias("line_no")
     return lines.where(is_well_formed()).select("folder", line_no, *fields)
@@ -36,8 +35,7 @@ def conform_columns(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Stage the lines of all four kinds of export under shared column names, by source."""
-    lines = file_table.scan_export(_files(spark, data_dir, settings))
-    staged = loading.conform_columns(lines, settings)
+    staged = loading.conform_columns(_files(spark, data_dir, settings), settings)
     return Outputs(spark, output_dir).save("export_lines", staged, "source")
 
 
@@ -45,8 +43,8 @@ def resolve_optional_columns(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Load lot files whose columns have drifted; skipped and brandless files are logged."""
-    lines = file_table.scan_export(_files(spark, data_dir, settings), ["lots"])
-    lines = checkpoint(lines.drop("text", "product_name"))
+    kept = Digest([name for name in PARSED_COLUMNS if name != "product_name"])
+    lines = _files(spark, data_dir, settings).read(kept, ["lots"])
     problems = audit.header_problems(audit.check_lines(lines, settings))
     Outputs(spark, output_dir).set_aside("lot_file_log", problems)
     return cleaning.clean_lots(lines.where(is_usable()), settings).select(
@@ -105,17 +103,16 @@ def report_run_warnings(
     return audit.run_warnings(checkpoint(_audit(spark, data_dir, settings)))
 
 
-def _sound_branches(files: DataFrame, outputs: Outputs, settings: Settings) -> Sources:
-    loaded = loading.load_for_report(partial(file_table.scan_export, files), files, settings)
+def _sound_branches(files: ExportTable, outputs: Outputs, settings: Settings) -> Sources:
+    loaded = loading.load_for_report(files, settings)
     gate = outputs.save("folder_gate", loading.folder_gate(loaded))
     outputs.set_aside("skipped_folders", gate.where("NOT can_report").select("folder", "reason"))
     return loading.passed_sources(loaded.sources, gate)
 
 
-def _files(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return Tables(spark, data_dir, settings).raw("export_files")
+def _files(spark: SparkSession, data_dir: str, settings: Settings) -> ExportTable:
+    return ExportTable(Tables(spark, data_dir, settings).raw("export_files"))
 
 
 def _audit(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    files = _files(spark, data_dir, settings)
-    return audit.source_audit(audit.check_lines(file_table.scan_export(files), settings), files)
+    return audit.audit_exports(_files(spark, data_dir, settings), settings)

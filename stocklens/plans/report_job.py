@@ -56,9 +56,8 @@ def run_report(
         raise ValueError("the input and output folders must not be blank")
     stamp = checked_stamp(stamp) if stamp else run_stamp()
 
-    folders = spark.sql("SELECT :folder AS folder", {"folder": input_dir})
     exports = ExportFolder(spark, input_dir)
-    loaded, unreadable = load_for_report(exports.scan, folders, settings), exports.unreadable_pieces
+    loaded, unreadable = load_for_report(exports, settings), exports.unreadable_pieces
     pieces = constant(unreadable, "map<string, array<string>>")[F.col("source")]
     findings = loaded.audit.withColumn("unreadable_pieces", pieces)
     findings = Outputs(spark, output_dir).save(f"audit_{stamp}", findings)

@@ -30,6 +30,10 @@ from pyspark.sql import functions as F
 from stocklens.functions.evaluation import constant, once
 from stocklens.sources.layouts import LAYOUTS, MISSING_WORDS, SEPARATOR, SHARED_NAMES, Field
 
+_ABOUT_FILE = ("missing_columns", "brand_from", "date_from", "inactive_from", "has_header")
+PARSED_COLUMNS = ("folder", "source", "src_order", "line_state", *_ABOUT_FILE, *SHARED_NAMES)
+LINE_COLUMNS = (*PARSED_COLUMNS, "text")
+
 _INSIDE_QUOTES = r'(?:[^"\n]++|"")*+'
 _FIELD = rf'("{_INSIDE_QUOTES}"|[^{SEPARATOR}]*+)[{SEPARATOR}]'
 # From a quoted field's opening quote, or from the previous match, through its next quote. The
@@ -47,6 +51,11 @@ _FIELDS_TYPE = (
 )
 
 
+def split_lines(text: Column) -> Column:
+    """The non-empty lines of a file, whether they end in LF or CRLF."""
+    return F.array_remove(F.split(text, r"\r?\n"), "")
+
+
 def split_fields(line: Column) -> Column:
     """A line's unquoted fields. A quote is plain text unless it encloses a whole field.
 
@@ -95,7 +104,7 @@ def resolve_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """Export lines from rows with ``text``, ``readable`` and the resolved columns of their file."""
     fields, places = F.col("fields"), F.col("places")
     missing_words = constant(MISSING_WORDS, "array<string>")
@@ -107,7 +116,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) > F.col("n_columns"), "malformed")
         .otherwise("ok")
     )
-    about = ["text", "missing_columns", "brand_from", "date_from", "inactive_from", "has_header"]
     return (
         lines.withColumn("fields", once(split_fields(F.col("text"))))
         .withColumns(picked)
@@ -115,7 +123,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         # This also starts a new generated method; together with the callers' parsing, this one
         # would be too long for the JVM to compile.
         .withColumn("line_state", once(state))
-        .select("folder", "source", "src_order", "line_state", *about, *SHARED_NAMES)
+        .select(*LINE_COLUMNS, *carried)
     )
 
 

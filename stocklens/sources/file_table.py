@@ -1,4 +1,7 @@
-"""Export files that arrive as rows of a table, one row with the bytes of each file."""
+"""Export files that arrive as rows of a table, one row with the bytes of each file.
+
+``src_order`` numbers a file's non-empty lines after the header from 1.
+"""
 
 from __future__ import annotations
 
@@ -8,49 +11,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.evaluation import once
-from stocklens.sources.delimited import parse_lines, resolve_columns
+from stocklens.sources.delimited import parse_lines, resolve_columns, split_lines
+from stocklens.sources.digest import Digest
 from stocklens.sources.layouts import ALL_SOURCES, ENCODING, LAYOUTS
-from stocklens.tuning import rows_per_task, shuffle_partitions
+from stocklens.tuning import large_file_bytes, rows_per_task, shuffle_partitions
 
 
-def scan_export(files: DataFrame, sources: Sequence[str] = ALL_SOURCES) -> DataFrame:
-    """The export lines of the given sources; files with other names are not even decoded.
+class ExportTable:
+    """The exports in a table of ``folder``, ``file_name`` and ``file_bytes``."""
 
-    ``src_order`` numbers the non-empty lines after the header from 1. Works on streams too.
-    """
-    blocks = resolve_columns(_line_blocks(_files_of(files, sources)))
-    lines = blocks.select("*", F.posexplode_outer("block").alias("offset", "text"))
-    numbered = lines.withColumn("src_order", F.col("first_line_no").cast("long") + F.col("offset"))
-    return parse_lines(numbered)
+    def __init__(self, files: DataFrame) -> None:
+        self._files = files
 
+    @property
+    def folders(self) -> DataFrame:
+        return self._files.select("folder")
 
-def _files_of(files: DataFrame, sources: Sequence[str]) -> DataFrame:
-    source_of = {LAYOUTS[source].file_name: source for source in sources}
-    name = F.col("file_name")
-    source = F.coalesce(*(F.when(name == known, s) for known, s in source_of.items()))
-    return files.where(name.isin(*source_of)).withColumn("source", source)
+    def read(self, digest: Digest, sources: Sequence[str] = ALL_SOURCES) -> DataFrame:
+        """The stored digest of some sources' lines, from one scan of the table.
+
+        An ordinary file is parsed by the task that reads it. A large one would hold that task up,
+        so it is only cut into blocks there, which a second job deals out evenly and parses.
+        """
+        blocks = _line_blocks(self._files, sources)
+        is_large = F.col("is_large")
+        deferred = {"note": F.when(is_large, F.struct("*")), "block": F.when(~is_large, F.col("block"))}
+        ordinary, large = digest.store_with_notes(_parse(blocks.withColumns(deferred), "note"))
+        if large.isEmpty():
+            return ordinary
+        return ordinary.unionByName(digest.store(_parse(_dealt_out(large))))
 
 
-def _line_blocks(files: DataFrame) -> DataFrame:
-    """Runs of consecutive lines, each with the header of its file.
+def stream_lines(files: DataFrame, sources: Sequence[str] = ALL_SOURCES) -> DataFrame:
+    """The export lines of a stream of files.
 
-    A file's bytes are read and decoded once. Its blocks are then dealt out evenly, so that no
-    branch's export is parsed by a single task.
+    A batch may be a single delivery and cannot run a second job, so all its blocks are dealt out.
     """
+    return _parse(_dealt_out(_line_blocks(files, sources)))
+
+
+def _line_blocks(files: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Runs of consecutive lines, each with its file's header. Other files are not even decoded."""
     spark = files.sparkSession
-    lines = F.array_remove(F.split(F.decode("file_bytes", ENCODING), r"\r?\n"), "")
+    source_of = {LAYOUTS[source].file_name: source for source in sources}
+    name = F.col("file_name")
+    source = F.coalesce(*(F.when(name == known, s) for known, s in source_of.items()))
     step = F.lit(rows_per_task(spark))
     starts = F.sequence(F.lit(1), F.greatest(F.size("lines") - 1, F.lit(1)), step)
     return (
-        files.withColumn("lines", once(lines))
+        files.where(name.isin(*source_of))
+        .withColumn("is_large", F.length("file_bytes") > large_file_bytes(spark))
+        .withColumn("lines", once(split_lines(F.decode("file_bytes", ENCODING))))
         .withColumn("first_line_no", F.explode(starts))
         .select(
             "folder",
-            "source",
+            source.alias("source"),
+            "is_large",
             F.col("lines").isNotNull().alias("readable"),
             F.get("lines", 0).alias("header"),
             "first_line_no",
             F.slice("lines", F.col("first_line_no") + 1, step).alias("block"),
         )
-        .repartition(shuffle_partitions(spark), "folder", "source", "first_line_no")
     )
+
+
+def _dealt_out(blocks: DataFrame) -> DataFrame:
+    width = shuffle_partitions(blocks.sparkSession)
+    return blocks.repartition(width, "folder", "source", "first_line_no")
+
+
+def _parse(blocks: DataFrame, *carried: str) -> DataFrame:
+    lines = resolve_columns(blocks).select("*", F.posexplode_outer("block").alias("offset", "text"))
+    line_no = F.col("first_line_no").cast("long") + F.col("offset")
+    return parse_lines(lines.withColumn("src_order", line_no), *carried)

@@ -1,138 +1,239 @@
 """Export files in a folder of a file system or object store.
 
-An export is either one file or, under the same name, a folder of pieces that are read in name
-order and each start with a header. Spark splits large files among tasks by itself.
+An export is either one file or, under the same name, a folder of pieces that are read in path
+order and each start with a header. ``src_order`` is a struct that sorts in that order. Lines of
+nothing but spaces and control characters are skipped.
+
+An ordinary piece is read whole by one task, which finds its header and parses it there. A large
+piece is split among tasks, which are told its header. Either way the lines are not shuffled, and
+neither the plan nor what returns from the cluster grows with the number of pieces or headers.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 from itertools import islice
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocklens.filesystem import FileSystem, escape_glob, join_path
-from stocklens.functions.evaluation import constant
+from stocklens.functions.evaluation import constant, once
+from stocklens.operators.joins import measured_join, stack
+from stocklens.scratch import Workspace
 from stocklens.session import session_options
-from stocklens.sources.delimited import parse_lines, resolve_columns
+from stocklens.sources.delimited import parse_lines, resolve_columns, split_lines
+from stocklens.sources.digest import Digest
 from stocklens.sources.layouts import ALL_SOURCES, ENCODING, LAYOUTS
+from stocklens.tuning import large_file_bytes
 
 log = logging.getLogger(__name__)
 
+# More unreadable pieces than this mean that the store is failing, and so does the read.
+MAX_UNREADABLE_PIECES = 10_000
+
+# The endings of compressed files, and how many times its size such a file is taken to hold.
+_COMPRESSED, _COMPRESSION_RATIO = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$", 16
+_USUAL_LINE_BYTES = 64
+_BLANK = r"[\x00-\x09\x0B-\x20]"
 _ORDER_TYPE = "struct<piece:string, split:long, line:long>"
-_HEADERS_TYPE = "array<struct<number:int, source:string, readable:boolean, header:string>>"
 _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
 }
 
 
-class _Pieces(NamedTuple):
-    """The files of one export that have the same header, or none at all."""
-
-    source: str
-    header: str | None
-    paths: list[str]
-    readable: bool = True
-
-
 class ExportFolder:
-    """The exports in a folder. A piece that cannot be read costs only its own lines."""
+    """The exports in a folder. A piece that cannot be opened costs only its own lines.
+
+    Attributes:
+        unreadable_pieces: The paths that could not be opened, for each source read so far that
+            has any.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.unreadable_pieces: dict[str, list[str]] = {}
         self._spark = spark
         self._folder = folder
-        self._groups = [group for s in LAYOUTS for group in _find_pieces(spark, folder, s)]
+        self._files = FileSystem(spark)
 
     @property
-    def unreadable_pieces(self) -> dict[str, list[str]]:
-        """The paths of the files that cannot be opened, for each source that has any."""
-        return {group.source: group.paths for group in self._groups if not group.readable}
+    def folders(self) -> DataFrame:
+        return self._spark.range(0, 1, numPartitions=1).select(F.lit(self._folder).alias("folder"))
 
-    def scan(self, sources: Sequence[str] = ALL_SOURCES) -> DataFrame:
-        """The sources' export lines; ``src_order`` is a struct that sorts in file order.
+    def read(self, digest: Digest, sources: Sequence[str] = ALL_SOURCES) -> DataFrame:
+        """The stored digest of some sources' lines.
 
-        An absent export gives no rows and unreadable pieces a placeholder, so the audit decides
-        what that means for the report.
+        An absent export gives no rows, while an empty or unreadable one leaves a placeholder, so
+        the audit decides what that means for the report. A large piece that breaks off after its
+        header fails the read, since its lost lines could not be counted.
         """
-        return _scan(self._spark, self._folder, [g for g in self._groups if g.source in sources])
-
-
-def _scan(spark: SparkSession, folder: str, groups: list[_Pieces]) -> DataFrame:
-    headers = [
-        {"number": number, "source": g.source, "readable": g.readable, "header": g.header}
-        for number, g in enumerate(groups)
-    ]
-    one_row = spark.range(0, 1, numPartitions=1).select(F.lit(folder).alias("folder"))
-    found = one_row.select("*", F.inline(constant(headers, _HEADERS_TYPE)))
-    resolved = resolve_columns(found.withColumn("header", _without_return(F.col("header"))))
-
-    no_line = {"src_order": F.lit(None).cast(_ORDER_TYPE), "text": F.lit(None).cast("string")}
-    parts = [resolved.withColumns(no_line)]
-    for facts in resolved.collect():
-        group = groups[facts.number]
-        if group.header:
-            columns = {f.name: F.lit(facts[f.name]).cast(f.dataType) for f in resolved.schema}
-            parts.append(_read_lines(spark, group).withColumns(columns))
-    return parse_lines(reduce(DataFrame.unionByName, parts))
-
-
-def _find_pieces(spark: SparkSession, folder: str, source: str) -> list[_Pieces]:
-    files, name = FileSystem(spark), LAYOUTS[source].file_name
-    export = join_path(folder, name)
-    try:
-        in_pieces = {piece: join_path(export, piece) for piece in files.names_in(export)}
-        paths = {name: export} if files.is_file(export) else in_pieces
-    except Py4JJavaError as error:
-        log.error("%s is unreadable: %s", export, error.java_exception.getMessage())
-        return [_Pieces(source, None, [export], readable=False)]
-    headers, groups = _piece_headers(spark, export) if in_pieces else {}, defaultdict(list)
-    for piece, path in paths.items():
+        present = [source for source in sources if self._can_open(source)]
+        parts = self._read_pieces(digest, present) if present else []
+        states = [{"source": source, "readable": True} for source in present]
+        states += [{"source": s, "readable": False} for s in sources if s in self.unreadable_pieces]
+        return stack([*parts, digest.of(self._placeholders(states))])
+
+    def _can_open(self, source: str) -> bool:
         try:
-            # Only a lone file, or a piece that gave no line, is opened here: is it empty or broken?
-            groups[headers.get(piece) or files.first_line(path, ENCODING), True].append(path)
+            return self._files.can_open(self._path(source))
         except Py4JJavaError as error:
-            log.error("%s is unreadable: %s", path, error.java_exception.getMessage())
-            groups[None, False].append(path)
-    return [_Pieces(source, header, alike, ok) for (header, ok), alike in groups.items()]
-
-
-def _piece_headers(spark: SparkSession, export: str) -> dict[str, str]:
-    """The first non-empty line of each piece by name, read by a task that stops right there."""
-    reader = spark.read.options(ignoreCorruptFiles="true", lineSep="\n")
-    line = F.decode(F.col("value").cast("binary"), ENCODING)
-    with session_options(spark, _ONE_FILE_PER_TASK):
-        lines = reader.text(escape_glob(export)).where(~line.isin("", "\r"))
-        placed = lines.select("_metadata.file_name", "_metadata.file_block_start", line)
-        firsts = placed.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
-    return {unquote(name): header for name, start, header in firsts if start == 0}
-
-
-def _read_lines(spark: SparkSession, pieces: _Pieces) -> DataFrame:
-    # The CSV reader decodes, splits large files and skips each piece's header. Its special
-    # characters are set outside Latin-1 to keep lines whole, as it cannot tell short from long.
-    lines = spark.read.schema(StructType().add(pieces.header, "string")).csv(
-        [escape_glob(path) for path in pieces.paths],
-        encoding=ENCODING,
-        header=True,
-        lineSep="\n",
-        sep="\u241f",
-        quote="\u2402",
-        escape="\u241b",
-    )
-    order = F.struct(
-        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    ordered = lines.select(order.cast(_ORDER_TYPE), "*").toDF("src_order", "text")
-    return ordered.withColumn("text", _without_return(F.col("text")))
+            self._note_unreadable(source, self._path(source), error.java_exception.getMessage())
+            return False
+
+    def _read_pieces(self, digest: Digest, sources: list[str]) -> list[DataFrame]:
+        """The digests of the ordinary and of the large pieces."""
+        ordinary, opened = digest.store_with_notes(self._ordinary_lines(sources))
+        unopened = _each(sources, self._listing).join(opened, "piece", "left_anti")
+        if unopened.isEmpty():
+            return [ordinary]
+        with Workspace(self._spark) as work:
+            headers = work.table(self._large_headers(sources))
+            broken = self._find_unreadable(unopened.join(headers.select("piece"), "piece", "left_anti"))
+            if headers.isEmpty():
+                return [ordinary]
+            return [ordinary, digest.store(self._large_lines(work, headers, broken))]
+
+    def _listing(self, source: str) -> DataFrame:
+        """Every non-empty ``piece`` of an export, without opening any."""
+        files = self._reader().format("binaryFile").load(escape_glob(self._path(source)))
+        return files.select(_piece())
+
+    def _ordinary_lines(self, sources: list[str]) -> DataFrame:
+        """The lines of the pieces that are read whole. Each header leaves a note of its piece."""
+
+        def whole_pieces(source: str) -> DataFrame:
+            files = self._lenient_reader().text(escape_glob(self._path(source)), wholetext=True)
+            return files.where(~self._is_large()).select(_piece(), "value")
+
+        text = F.regexp_replace(_decoded("value"), rf"(?md)^{_BLANK}++$|\r\z", "")
+        pieces = _each(sources, whole_pieces).withColumn("lines", once(split_lines(text)))
+        lines = resolve_columns(pieces.withColumn("header", F.get("lines", 0))).select(
+            "*", F.posexplode_outer("lines").alias("line", "text")
+        )
+        is_line = F.coalesce("line", F.lit(0)) > 0
+        columns = {
+            "src_order": F.struct("piece", F.lit(0), "line").cast(_ORDER_TYPE),
+            "text": F.when(is_line, F.col("text")),
+            "note": F.when(~is_line, F.struct("piece")),
+        }
+        return self._parse(lines.withColumns(columns), "note")
+
+    def _large_headers(self, sources: list[str]) -> DataFrame:
+        """The ``header`` of each large piece, read by a task that stops right there."""
+
+        def lines(source: str) -> DataFrame:
+            found = self._lenient_reader().text(escape_glob(self._path(source)), lineSep="\n")
+            line = _decoded("value")
+            return found.where(self._is_large() & ~line.rlike(rf"^{_BLANK}*\z")).select(
+                _piece(),
+                _without_return(line).alias("header"),
+                (F.col("_metadata.file_size") / _USUAL_LINE_BYTES).alias("n_lines"),
+            )
+
+        with session_options(self._spark, _ONE_FILE_PER_TASK):
+            all_lines = _each(sources, lines)
+            firsts = all_lines.rdd.mapPartitions(lambda rows: islice(rows, 1))
+        return self._spark.createDataFrame(firsts, all_lines.schema)
+
+    def _large_lines(self, work: Workspace, headers: DataFrame, broken: list[str]) -> DataFrame:
+        """The lines of the large pieces.
+
+        Each export's commonest header is part of the plan. Only the pieces that differ from it are
+        looked up, so the table to broadcast is usually empty however many pieces there are.
+        """
+        counted = headers.groupBy("source", "header").count()
+        commonest = counted.groupBy("source").agg(F.max(F.struct("count", "header")).alias("top"))
+        usual = resolve_columns(commonest.selectExpr("source", "top.header", "top.header usual"))
+        facts = {found.source: found for found in usual.collect()}
+        layout = StructType([f for f in usual.schema if f.name not in ("source", "usual")])
+
+        def lines(source: str) -> DataFrame:
+            known = {name: facts[source][name] for name in layout.names}
+            split = self._split_lines(source, facts[source].usual, broken)
+            return split.withColumn("usual", constant(known, layout.simpleString()))
+
+        expected = constant({s: found.usual for s, found in facts.items()}, "map<string, string>")
+        others = resolve_columns(headers.where(F.col("header") != expected[F.col("source")]))
+        others = work.table(others.select("piece", "n_lines", F.struct(*layout.names).alias("own")))
+        joined = measured_join(_each(facts, lines), others, ["piece"], "line", weight="n_lines")
+        joined = joined.withColumn("layout", F.coalesce("own", "usual"))
+        order = F.struct("piece", "split", "line").cast(_ORDER_TYPE).alias("src_order")
+        return self._parse(joined.select("source", order, "text", "layout.*"))
+
+    def _split_lines(self, source: str, header: str, broken: list[str]) -> DataFrame:
+        # The CSV reader decodes, splits large files and skips each piece's header. Its special
+        # characters are set outside Latin-1 to keep lines whole, as it cannot tell short from long.
+        lines = self._reader().schema(StructType().add(header, "string")).csv(
+            escape_glob(self._path(source)),
+            encoding=ENCODING,
+            header=True,
+            lineSep="\n",
+            sep="\u241f",
+            quote="\u2402",
+            escape="\u241b",
+        )
+        lines = lines.where(self._is_large() & ~F.col("_metadata.file_path").isin(broken))
+        placed = lines.select(
+            _piece(), "_metadata.file_block_start", F.monotonically_increasing_id(), "*"
+        ).toDF("piece", "split", "line", "text")
+        return placed.withColumn("text", _without_return(F.col("text")))
+
+    def _find_unreadable(self, unopened: DataFrame) -> list[str]:
+        """Record the listed pieces that gave nothing, and return them as Spark names them."""
+        pieces = unopened.select("source", "piece").orderBy("piece").head(MAX_UNREADABLE_PIECES + 1)
+        if len(pieces) > MAX_UNREADABLE_PIECES:
+            raise OSError(f"over {MAX_UNREADABLE_PIECES} files in {self._folder} are unreadable")
+        roots = {s: self._files.qualified(self._path(s)) for s in {found.source for found in pieces}}
+        for source, piece in pieces:
+            path = self._path(source) + unquote(piece).removeprefix(roots[source])
+            self._note_unreadable(source, path, "see the executor's log")
+        return [found.piece for found in pieces]
+
+    def _note_unreadable(self, source: str, path: str, cause: str) -> None:
+        log.error("%s is unreadable: %s", path, cause)
+        if path not in self.unreadable_pieces.setdefault(source, []):
+            self.unreadable_pieces[source].append(path)
+
+    def _placeholders(self, states: list[dict]) -> DataFrame:
+        fields = f"source:string, readable:boolean, header:string, text:string, src_order:{_ORDER_TYPE}"
+        rows = self.folders.select("folder", F.inline(constant(states, f"array<struct<{fields}>>")))
+        return parse_lines(resolve_columns(rows))
+
+    def _parse(self, lines: DataFrame, *carried: str) -> DataFrame:
+        known = {"folder": F.lit(self._folder), "readable": F.lit(True)}
+        return parse_lines(lines.withColumns(known), *carried)
+
+    def _is_large(self) -> Column:
+        """A test on the listing alone, so that a scan never opens the pieces that fail it."""
+        ratio = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _COMPRESSION_RATIO)
+        return F.col("_metadata.file_size") * ratio.otherwise(1) > large_file_bytes(self._spark)
+
+    def _path(self, source: str) -> str:
+        return join_path(self._folder, LAYOUTS[source].file_name)
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.option("recursiveFileLookup", True)
+
+    def _lenient_reader(self) -> DataFrameReader:
+        return self._reader().options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+
+
+def _each(sources: Iterable[str], rows_of: Callable[[str], DataFrame]) -> DataFrame:
+    return stack(rows_of(source).withColumn("source", F.lit(source)) for source in sources)
+
+
+def _piece() -> Column:
+    return F.col("_metadata.file_path").alias("piece")
+
+
+def _decoded(name: str) -> Column:
+    """Spark's text reader passes a file's bytes on unchecked, whatever their encoding."""
+    return F.decode(F.col(name).cast("binary"), ENCODING)
 
 
 def _without_return(line: Column) -> Column:

@@ -11,7 +11,7 @@ from stocklens.functions.text import normal_code, strip_to_null
 from stocklens.operators.audit import check_lines
 from stocklens.settings import Settings
 from stocklens.sources.delimited import is_well_formed
-from stocklens.sources.file_table import scan_export
+from stocklens.sources.file_table import stream_lines
 
 _SCHEMA = (
     "folder string, line_no long, product_code string, brand string, quantity long, "
@@ -33,7 +33,7 @@ def export_ingest(files: DataFrame, path: str, settings: Settings) -> DataStream
     )
     staged = F.col("reason").isNull()
     lines = (
-        check_lines(scan_export(files, ["sales"]), settings)
+        check_lines(stream_lines(files, ["sales"]), settings)
         .withColumn("reason", reason)
         .select(
             "folder",

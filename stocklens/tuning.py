@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.stocklens.rowsPerTask"
+LARGE_FILE_BYTES = "spark.stocklens.largeFileBytes"
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """Rows of one join key, or lines of one file, that may stay together."""
+    """Rows of one join key, or lines of one large file, that may stay together."""
     return int(spark.conf.get(ROWS_PER_TASK, "10000"))
 
 
+def large_file_bytes(spark: SparkSession) -> int:
+    """The size beyond which an export file is parsed by several tasks."""
+    return int(spark.conf.get(LARGE_FILE_BYTES, str(8 << 20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose cost is not proportional to their bytes."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from stocklens.settings import Settings
 from stocklens.sources.tables import SCHEMAS
-from stocklens.tuning import ROWS_PER_TASK
+from stocklens.tuning import LARGE_FILE_BYTES, ROWS_PER_TASK
 
 SETTINGS = Settings(as_of=date(2024, 10, 15))
 
@@ -28,6 +28,7 @@ SETTINGS = Settings(as_of=date(2024, 10, 15))
 # broadcast unless the code asks for it.
 AS_IF_HUGE = {
     ROWS_PER_TASK: "3",
+    LARGE_FILE_BYTES: "600",
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,7 +62,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence])
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all six tables, empty unless given. Loading stamps that a row omits are filled in."""
+    """Write all tables, empty unless given. Loading stamps that a row omits are filled in."""
     for name in SCHEMAS:
         add_file(folder, name, tables.get(name, ()))
     return str(folder)

@@ -24,8 +24,10 @@ from stocklens.sinks.report_runs import ReportRuns, SaveError
 from stocklens.sinks.sheet import write_sheet
 from stocklens.sinks.stored_table import StoredTable
 from stocklens.sources.delimited import is_usable
+from stocklens.sources.digest import Digest
 from stocklens.sources.folder import ExportFolder
 from stocklens.sources.layouts import ENCODING, LAYOUTS
+from stocklens.tuning import LARGE_FILE_BYTES
 from tests.support import SETTINGS, assert_same_rows, sample_dir, write_tables
 
 STAMP = "2024-10-15_08-00-00"
@@ -205,7 +207,8 @@ def test_a_blank_path_is_rejected(spark, tmp_path):
         run_report(spark, " ", str(tmp_path), SETTINGS)
 
 
-def test_line_order_and_text_survive_pieces_and_splits(spark, tmp_path):
+@pytest.mark.parametrize("large_bytes", ["0", "5000", "100000"])
+def test_line_order_and_text_survive_pieces_and_splits(spark, tmp_path, large_bytes):
     pieces = tmp_path / LAYOUTS["orders"].file_name
     pieces.mkdir()
     usual = ["Situação|Cód.Pr.Sv.|Nr.OC|Em Trânsito", *(f"P|{n:04}|1|S" for n in range(900))]
@@ -215,8 +218,9 @@ def test_line_order_and_text_survive_pieces_and_splits(spark, tmp_path):
     (pieces / "2.txt").write_bytes("\r\n".join(other).encode(ENCODING))
     (pieces / "3.txt").write_bytes(b"")
     (pieces / "4.txt.gz").write_bytes(gzip.compress("\n".join(usual[:3]).encode(ENCODING)))
-    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        scanned = ExportFolder(spark, str(tmp_path)).scan()
+    splitting = {"spark.sql.files.maxPartitionBytes": "1500", LARGE_FILE_BYTES: large_bytes}
+    with session_options(spark, splitting):
+        scanned = ExportFolder(spark, str(tmp_path)).read(Digest())
         lines = scanned.where(is_usable()).orderBy("src_order").collect()
     assert [line.product_code for line in lines] == [
         *(f"{n:04}" for n in range(900)),
@@ -230,9 +234,9 @@ def test_an_unreadable_piece_is_named_and_costs_only_its_own_lines(spark, tmp_pa
     pieces.mkdir()
     (pieces / "part 1.txt").write_bytes(EXPORTS["orders"].encode(ENCODING))
     (pieces / "part 2.txt.gz").write_bytes(b"not really compressed")
-    with patch.object(FileSystem, "first_line", autospec=True, side_effect=FileSystem.first_line) as opened:
+    with patch.object(FileSystem, "_locate", autospec=True, side_effect=FileSystem._locate) as opened:
         outcome = run_report(spark, str(folder), str(tmp_path / "out"), SETTINGS, STAMP)
-    assert not [call for call in opened.call_args_list if "part 1" in call.args[1]]
+    assert not [call for call in opened.call_args_list if "/part " in call.args[1]]
     assert_same_rows(outcome.report.collect(), example[0].report.collect())
     broken = [str(pieces / "part 2.txt.gz")]
     assert outcome.unreadable_pieces == {"orders": broken}

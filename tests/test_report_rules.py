@@ -6,11 +6,8 @@ import re
 
 import pytest
 
-from stocklens.operators.loading import conform_columns
 from stocklens.plans import PLANS, classes, inventory, reports
 from stocklens.session import session_options
-from stocklens.sources.file_table import scan_export
-from stocklens.sources.tables import read_table
 from tests.support import SETTINGS, PlanRecorder, physical_plan, sample_dir, write_tables
 
 
@@ -92,9 +89,7 @@ def test_the_years_of_a_period_reach_the_parquet_scan(spark):
 
 
 def test_filters_on_export_lines_do_not_decode_files_again(spark):
-    files = read_table(spark, sample_dir("sf0.001"), "export_files")
-    plan = physical_plan(conform_columns(scan_export(files), SETTINGS))
-    assert plan.count("ISO-8859-1") == 1
+    assert all_plans(spark, "conform_columns").count("ISO-8859-1") == 1
 
 
 def all_plans(spark, name):
