@@ -37,6 +37,10 @@ class Tables:
     def sales(self) -> DataFrame:
         return cleaning.clean_sales_lines(self.raw("invoice_lines"), self._settings)
 
+    @cached_property
+    def counter_sales(self) -> DataFrame:
+        return cleaning.clean_sales_lines(self.raw("counter_sales"), self._settings)
+
     @cached_property
     def stock(self) -> DataFrame:
         return cleaning.stock_status(self.raw("stock_levels"), self._settings)

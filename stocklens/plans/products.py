@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.operators import catalog, identity
+from stocklens.operators import catalog, identity, merges
+from stocklens.operators.joins import stack
 from stocklens.plans.common import DEFAULTS, Outputs, Tables
+from stocklens.scratch import Workspace
 from stocklens.settings import Settings
 
 
@@ -62,3 +64,26 @@ def product_identity_groups(
     """Codes grouped through shared names, so that demand split over them shows together."""
     sources = Tables(spark, data_dir, settings).all_rows
     return identity.product_identity_groups(sources, settings.window)
+
+
+def apply_code_merges(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the codes that buyers take for one product, so that it keeps its demand history.
+
+    Stores ``surviving_codes``, the invoiced and counter sales as ``restated_monthly_sales``, and
+    the ``held_reviews`` of groups that contradict themselves. Nothing is stored if a month's
+    total would change. Returns every code with the demand of its whole product.
+    """
+    tables, outputs = Tables(spark, data_dir, settings), Outputs(spark, output_dir)
+    sources = tables.coded._replace(sales=stack([tables.sales, tables.counter_sales]))
+    with Workspace(spark) as work:
+        history = work.table(merges.code_history(sources, settings))
+        decisions = merges.decide_merges(work, history, tables.raw("code_reviews"))
+        restated = work.table(merges.restated_sales(history, decisions.codes))
+        if changed := merges.changed_months(history, restated).first():
+            raise RuntimeError(f"merging would change the sales of {changed.month:%Y-%m}")
+        codes = outputs.save("surviving_codes", decisions.codes)
+        restated = outputs.save("restated_monthly_sales", restated)
+        outputs.set_aside("held_reviews", decisions.held_reviews)
+    return merges.with_merged_demand(codes, restated, settings)

@@ -36,6 +36,13 @@ SCHEMAS = {
         "file_id long, folder string, file_name string, received_at timestamp_ntz, "
         "file_bytes binary"
     ),
+    "counter_sales": (
+        "src_order long, product_code string, product_name string, brand string, "
+        "quantity string, invoice_date string, unit_price string"
+    ),
+    "code_reviews": (
+        "src_order long, code_a string, code_b string, same_product boolean, reviewed_on date"
+    ),
 }
 
 SOURCE_TABLES = {

@@ -121,6 +121,21 @@ class _Maker:
         month = month_start(date(2023, 9, 1), self.random.randrange(15))
         return {**self.stock(), "snapshot_date": month - timedelta(days=self.pick([1, 1, 1, 12]))}
 
+    def counter_sale(self) -> dict:
+        line = self.sales()
+        return line | {"product_code": f"k{self.random.randrange(60)}"} if self.chance(0.9) else line
+
+    def review(self) -> dict:
+        """Mostly within small families of counter codes, so that opinions chain and clash."""
+        family = 4 * self.random.randrange(16)
+        a, b = (f" K{family + self.random.randrange(4)}" for _ in "ab")
+        return {
+            "code_a": a.lower(),
+            "code_b": self.product(1 / 3, "STOCKED")["product_code"] if self.chance(0.1) else b,
+            "same_product": self.pick([True, True, True, False, None]),
+            "reviewed_on": self.day(date(2024, 11, 11), 3),
+        }
+
     def table(self, make, n_rows: int) -> list[dict]:
         """Rows with repeats, whose ``src_order`` has gaps and is not their physical order."""
         rows = [make() for _ in range(n_rows)]
@@ -195,4 +210,6 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         stock_lots=maker.table(maker.lots, 90),
         stock_snapshots=[*snapshots, *snapshots[:40], drain_snapshot],
         export_files=maker.export_files(),
+        counter_sales=maker.table(maker.counter_sale, 150),
+        code_reviews=maker.table(maker.review, 130),
     )
