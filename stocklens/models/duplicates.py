@@ -72,12 +72,12 @@ def duplicate_product_matching(
     certain = products.groupBy(drift, "brand_match").count().collect()
     odds, chances = fit_linkage(patterns, certain)
 
-    # A code whose name is so common that even the best evidence falls short can join no merge.
-    mergeable = products.where(_highest_probability(odds, chances) >= min_probability)
+    # A name so common that even the best evidence falls short can bring about no merge.
+    telling = names.where(_highest_probability(odds, chances) >= min_probability)
     pairs = (
-        stack([leading, _nominate(names, mergeable).withColumn("is_leading", F.lit(False))])
+        stack([leading, _nominate(telling, products).withColumn("is_leading", F.lit(False))])
         .groupBy("duplicate_code", "keep_code")
-        .agg(F.min("distance").alias("distance"), F.max("is_leading").alias("is_leading"))
+        .agg(F.min("link").alias("link"), F.max("is_leading").alias("is_leading"))
     )
     compared = _compare(materialize(pairs), products)
     scored = compared.withColumn("probability", _probability(odds, chances))
@@ -142,7 +142,7 @@ def _probability(odds: float, chances: Chances) -> Column:
 
 
 def _highest_probability(odds: float, chances: Chances) -> Column:
-    """An upper bound on the ``_probability`` of any pair that a product is part of."""
+    """An upper bound on the ``_probability`` of any pair that a name brings together."""
     posterior = _prior_odds(odds)
     for outcomes in chances.values():
         posterior = posterior * max(1.0, *(dup / other for dup, other in outcomes.values()))
@@ -193,18 +193,27 @@ def _profiles(descriptions: DataFrame, sales: DataFrame, history: Period) -> Dat
             F.regr_sxx(price, priced_day).alias("day_by_day"),
         )
     )
-    return outer_merge([brands, _namesakes(descriptions), trade], PRODUCT).fillna({"n_sales": 0})
+    return outer_merge([brands, trade], PRODUCT).fillna({"n_sales": 0})
 
 
-def _names(descriptions: DataFrame) -> DataFrame:
-    return descriptions.where(F.col("name").isNotNull()).select("product_code", "name").distinct()
+def _own_names(descriptions: DataFrame) -> DataFrame:
+    """The stems of each code's names, with the ``n_namesakes`` that bear each, itself included.
 
-
-def _namesakes(descriptions: DataFrame) -> DataFrame:
-    """How many codes bear each code's rarest name, the code itself included."""
-    names = _names(descriptions)
-    counted = lookup(names, names.groupBy("name").count(), ["name"], "product_code")
-    return counted.groupBy("product_code").agg(F.min("count").alias("n_namesakes"))
+    A common name is left out for a code that has a rarer one at least as often. There it is a
+    placeholder such as "diversos", which says nothing about the product.
+    """
+    named = descriptions.where(F.col("name").isNotNull())
+    stems = word_stems(F.col("name")).alias("name")
+    uses = checkpoint(named.groupBy("product_code", stems).agg(F.sum("count").alias("n_uses")))
+    bearers = uses.groupBy("name").agg(F.count("*").alias("n_namesakes"))
+    names = checkpoint(lookup(uses, bearers, ["name"], "product_code"))
+    main = F.min(F.struct(-F.col("n_uses"), "n_namesakes"))["n_namesakes"].alias("of_main_name")
+    allowed = F.greatest("of_main_name", F.lit(TELLING_NAMESAKES))
+    return (
+        lookup(names, names.groupBy("product_code").agg(main), PRODUCT, "name")
+        .where(F.col("n_namesakes") <= allowed)
+        .select("product_code", "name", "n_namesakes")
+    )
 
 
 def _without_inflation(products: DataFrame) -> DataFrame:
@@ -227,25 +236,34 @@ def _aliased_names(descriptions: DataFrame) -> DataFrame:
     """The stems of each code's ``name``, with itself and every nearly equal name as ``alias``.
 
     The ``distance`` is 0 for names with equal stems, 1 for a typo and 2 if a number differs.
+    ``n_namesakes`` is that of the commoner of the two.
     """
-    names = checkpoint(_names(descriptions))
-    close = close_texts(checkpoint(names.select("name", "name").distinct().toDF("text", "id")))
+    names = materialize(_own_names(descriptions))
+    spellings = descriptions.select("name", "name").toDF("text", "id").dropna().distinct()
+    close = close_texts(checkpoint(spellings))
     digits_a, digits_b = (F.regexp_replace(text, r"\D", "") for text in ("text_a", "text_b"))
     distance = F.when(digits_a == digits_b, 1).otherwise(2)
     a, b = word_stems(F.col("text_a")), word_stems(F.col("text_b"))
     both_ways = close.select(a, b, distance).union(close.select(b, a, distance))
     aliases = both_ways.toDF("name", "alias", "distance").where(F.col("name") != F.col("alias"))
-    aliases = checkpoint(aliases.distinct())
-    names = names.withColumn("name", word_stems(F.col("name"))).distinct()
-    return names.withColumns({"alias": F.col("name"), "distance": F.lit(0)}).unionByName(
-        grid_join(names, aliases, ["name"], "inner", ("product_code", "alias"))
-    )
+    counts = names.select("name", "n_namesakes").distinct().toDF("alias", "of_alias")
+    aliases = checkpoint(lookup(checkpoint(aliases.distinct()), counts, ["alias"], "name", "inner"))
+    others = grid_join(names, aliases, ["name"], "inner", ("product_code", "alias"))
+    own = names.withColumns({"alias": F.col("name"), "distance": F.lit(0)})
+    aliased = stack([own, others]).withColumn("n_namesakes", F.greatest("n_namesakes", "of_alias"))
+    return aliased.drop("of_alias").withColumn("link", _link())
+
+
+def _link() -> Column:
+    """How a name brings two codes together. The most telling sorts first, then the closest."""
+    commonness = F.greatest("n_namesakes", F.lit(TELLING_NAMESAKES)).alias("commonness")
+    return F.struct(commonness, "distance", "n_namesakes")
 
 
 def _nominate(names: DataFrame, products: DataFrame) -> DataFrame:
     """Every pair of the products with equal or nearly equal names, made in bounded cells."""
-    seekers = materialize(_ranked(names, products).select("alias", "product", "distance"))
-    partners = seekers.where("distance = 0").select("alias", F.col("product").alias("partner"))
+    seekers = materialize(_ranked(names, products).select("alias", "product", "link"))
+    partners = seekers.where("link.distance = 0").select("alias", F.col("product").alias("partner"))
     return _code_pairs(grid_join(seekers, partners, ["alias"], "inner", ("product", "partner")))
 
 
@@ -259,7 +277,7 @@ def _leading_pairs(names: DataFrame, products: DataFrame) -> DataFrame:
     own = seekers.where("distance = 0")
     offered = own.select("product", _blocks("name", "first_sale", "last_sale"))
     leaders = offered.groupBy("block").agg(F.min("product").alias("partner"))
-    sought = seekers.select("product", "distance", _blocks("alias", "last_sale", "first_sale"))
+    sought = seekers.select("product", "link", _blocks("alias", "last_sale", "first_sale"))
     met = lookup(sought, leaders, ["block"], "product", how="inner")
     return _code_pairs(met).withColumn("is_leading", F.lit(True))
 
@@ -277,7 +295,7 @@ def _code_pairs(met: DataFrame) -> DataFrame:
             F.greatest("product", "partner")["product_code"].alias("duplicate_code"),
             F.least("product", "partner")["product_code"].alias("keep_code"),
         )
-        .agg(F.min("distance").alias("distance"))
+        .agg(F.min("link").alias("link"))
     )
 
 
@@ -333,11 +351,11 @@ def _compare(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return pairs.select(
         "duplicate_code",
         "keep_code",
-        F.lit(list(FIRST_GUESS["name_match"]))[F.col("distance")].alias("name_match"),
+        F.lit(list(FIRST_GUESS["name_match"]))[F.col("link.distance")].alias("name_match"),
         _brand_match(minor.brand == major.brand),
         _price_match(minor.log_price - major.log_price).alias("price_match"),
         timeline.alias("timeline"),
-        F.greatest(minor.n_namesakes, major.n_namesakes).alias("n_namesakes"),
+        "link.n_namesakes",
         "is_leading",
     )
 

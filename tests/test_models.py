@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
+from string import ascii_lowercase
 from unittest.mock import patch
 
 import numpy as np
@@ -15,6 +17,7 @@ from stocklens.models import brands, clusters, demand, duplicates, stockout
 from stocklens.operators.identity import stock_names
 from stocklens.plans import predictions, sql
 from stocklens.plans.common import Tables
+from stocklens.scratch import checkpoint
 from stocklens.settings import Period
 from tests.support import SETTINGS, assert_matches_sql, frame, run_sql, sample_dir, write_tables
 
@@ -181,9 +184,11 @@ def test_better_selling_rivals_hide_no_merge_that_all_pairs_find(spark, tmp_path
 
     def all_pairs(descriptions, products):
         named = descriptions.join(products, "product_code")
-        minor, major = (named.selectExpr("name", f"(-n_sales, product_code) {s}") for s in "ab")
-        pairs = minor.join(major, "name").where("a > b")
-        return pairs.selectExpr("a.product_code duplicate_code", "b.product_code keep_code", "0 distance")
+        minor, major = (
+            named.selectExpr("name", "link", f"(-n_sales, product_code) {s}") for s in "ab"
+        )
+        pairs = minor.join(major, ["name", "link"]).where("a > b")
+        return pairs.selectExpr("a.product_code duplicate_code", "b.product_code keep_code", "link")
 
     nominated = proposals()
     assert nominated >= {(f"NEW{n}", f"OLD{n}") for n in range(3)}
@@ -204,7 +209,9 @@ def test_retyped_names_and_rising_prices_hide_no_recoding(spark, tmp_path):
         *lines("TWIN1", "Funil leve", 0, 32),
         *lines("TWIN2", "Funil leve", 0, 32),
     ]
-    scored = predictions.duplicate_product_matching(spark, write_tables(tmp_path, invoice_lines=sales))
+    scored = predictions.duplicate_product_matching(
+        spark, write_tables(tmp_path, invoice_lines=sales)
+    )
     assert sorted(scored.drop("brand_match", "n_namesakes", "probability").collect()) == [
         ("SECOND", "FIRST", "same", "same", "handover", True),
         ("THIRD", "FIRST", "close", "same", "apart", True),
@@ -229,7 +236,9 @@ def test_merge_proposals_agree_with_buyers_whose_reviews_the_model_never_sees(
         {pair for pair, said in reviews.items() if said is opinion and len(pair & codes) == 2}
         for opinion in (True, False)
     )
-    scored = predictions.duplicate_product_matching(spark, write_tables(tmp_path, invoice_lines=lines))
+    scored = predictions.duplicate_product_matching(
+        spark, write_tables(tmp_path, invoice_lines=lines)
+    )
     proposed = {frozenset(row[:2]) for row in scored.where("propose_merge").collect()}
     assert len(proposed & same) >= 0.85 * len(same) > 50
     assert len(proposed & different) <= 0.05 * len(proposed & same)
@@ -246,28 +255,32 @@ def test_the_merges_equal_those_from_scoring_all_pairs(spark, data_dir, tmp_path
         proposed = predictions.duplicate_product_matching(spark, folder).where("propose_merge")
     descriptions, products = profiles.call_args.args[0], compare.call_args.args[1]
 
-    named = descriptions.join(products, "product_code").select(
+    named = descriptions.select(
         "name",
         word_stems(F.col("name")).alias("stems"),
         F.regexp_replace("name", r"\D", "").alias("digits"),
-        F.expr("(-n_sales, product_code) product"),
     )
-    a, b = map(named.distinct().localCheckpoint().alias, "ab")
+    a, b = map(checkpoint(named.distinct()).alias, "ab")
     alike = a.join(b, F.expr("a.stems = b.stems or levenshtein(a.name, b.name, 2) >= 0"))
     distance = "case when a.stems = b.stems then 0 when a.digits = b.digits then 1 else 2 end"
     links = alike.selectExpr("a.stems one", "b.stems other", f"{distance} distance").distinct()
+    bearers = duplicates._own_names(descriptions).join(products, "product_code")
+    a, b = map(checkpoint(bearers.selectExpr("*", "(-n_sales, product_code) product")).alias, "ab")
     pairs = (
-        links.localCheckpoint()
-        .join(a, F.expr("a.stems = one"))
-        .join(b, F.expr("b.stems = other and a.product > b.product"))
-        .groupBy(
-            F.col("a.product.product_code").alias("duplicate_code"),
-            F.col("b.product.product_code").alias("keep_code"),
+        checkpoint(links)
+        .join(a, F.expr("a.name = one"))
+        .join(b, F.expr("b.name = other and a.product > b.product"))
+        .selectExpr(
+            "a.product_code duplicate_code",
+            "b.product_code keep_code",
+            "distance",
+            "greatest(a.n_namesakes, b.n_namesakes) n_namesakes",
         )
-        .agg(F.min("distance").alias("distance"), F.lit(False).alias("is_leading"))
+        .groupBy("duplicate_code", "keep_code")
+        .agg(F.min(duplicates._link()).alias("link"), F.lit(False).alias("is_leading"))
     )
     probability = duplicates._probability(*model.call_args.args)
-    expected = duplicates._compare(pairs.localCheckpoint(), products).where(probability >= 0.5)
+    expected = duplicates._compare(checkpoint(pairs), products).where(probability >= 0.5)
     merges = sorted(row[:2] for row in expected.collect())
     assert len(merges) > 50
     assert sorted(row[:2] for row in proposed.collect()) == merges
@@ -277,9 +290,31 @@ def test_a_name_on_thousands_of_codes_gives_few_pairs_per_code(spark, tmp_path):
     sales = [
         line
         for n in range(3000)
-        for line in monthly_lines(f"C{n}", "diversos", f"b{n % 7}", f"{1 + n % 40}", n % 29, n % 29 + 2)
+        for line in monthly_lines(
+            f"C{n}", "diversos", f"b{n % 7}", f"{1 + n % 40}", n % 29, n % 29 + 2
+        )
     ]
     data_dir = write_tables(tmp_path, invoice_lines=sales)
     scored = predictions.duplicate_product_matching(spark, data_dir)
     assert 3000 <= scored.count() <= 30 * 3000
     assert scored.where("propose_merge").isEmpty()
+
+
+def test_a_placeholder_beside_their_own_names_brings_no_codes_together(spark, tmp_path):
+    rng = random.Random(1)
+    sales = [
+        *monthly_lines("OLD", "luva azul", "Alfa", "5.00", 0, 19),
+        *monthly_lines("NEW", "luva azul", "Alfa", "5.00", 20, 33),
+        *monthly_lines("NEW", "diversos", "Alfa", "5.00", 20, 20),
+    ]
+    for n, placeholder in enumerate(
+        ["diversos"] * 3000 + ["a classificar"] * 300 + ["outros"] * 30
+    ):
+        name = " ".join("".join(rng.choices(ascii_lowercase, k=4)) for _ in range(3))
+        for called in (name, placeholder):
+            sales += monthly_lines(f"C{n}", called, "Alfa", "5.00", n % 29, n % 29)
+    scored = predictions.duplicate_product_matching(
+        spark, write_tables(tmp_path, invoice_lines=sales)
+    )
+    verdicts = scored.select("duplicate_code", "keep_code", "n_namesakes", "propose_merge")
+    assert verdicts.collect() == [("NEW", "OLD", 2, True)]
