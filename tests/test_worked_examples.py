@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -76,14 +76,18 @@ def test_the_backtest_counts_foreseen_and_missed_stockouts(run):
 
 
 def test_open_lines_meet_the_need_in_file_order(run):
-    orders = [ordered("A", 5), ordered("A", 50, status="Atendido"), ordered("A", 9), ordered("B", 4)]
+    orders = [
+        ordered("A", 5), ordered("A", 50, status="Atendido"), ordered("A", 9), ordered("B", 4)
+    ]
     found = run(
         "open_order_review",
         purchase_order_lines=orders,
         invoice_lines=[sale("A", 10, "1/1/2024"), sale("B", 10, "1/1/2024")],
         stock_levels=[held("A", 2), held("A", 99), held("B", 0, is_inactive="Sim")],
     )
-    assert sorted(found) == [(1, "A", None, 5, 5, 0), (3, "A", None, 9, 3, 6), (4, "B", None, 4, 0, 4)]
+    assert sorted(found) == [
+        (1, "A", None, 5, 5, 0), (3, "A", None, 9, 3, 6), (4, "B", None, 4, 0, 4)
+    ]
 
 
 def test_only_products_whose_flag_or_class_changed_are_listed(run):
@@ -94,14 +98,18 @@ def test_only_products_whose_flag_or_class_changed_are_listed(run):
         stock_snapshots=counted("A", {9: 20}),
         stock_levels=[held("A", 4)],
     )
-    assert sorted(found) == [("A", 24, 24, False, True, "B", "C"), ("B", 12, 48, False, False, "C", "B")]
+    assert sorted(found) == [
+        ("A", 24, 24, False, True, "B", "C"), ("B", 12, 48, False, False, "C", "B")
+    ]
 
 
 def test_the_master_record_takes_name_and_brand_from_the_best_source(run):
     found = run(
         "product_master",
         stock_lots=[{"product_code": "a", "product_name": " ", "brand": "Lote"}],
-        invoice_lines=[{"product_code": "A", "product_name": n} for n in (" Luva ", "Gaze", "Luva")],
+        invoice_lines=[
+            {"product_code": "A", "product_name": n} for n in (" Luva ", "Gaze", "Luva")
+        ],
         stock_levels=[held("A", 1, product_name="LUVA", brand="Alfa")],
         purchase_order_lines=[ordered("B", 1, status="Cancelado")],
     )
@@ -127,7 +135,9 @@ def test_sales_between_two_counts_explain_the_stock(run):
 def test_an_order_arrives_two_months_after_cover_runs_short(run):
     found = run(
         "purchase_schedule",
-        invoice_lines=[sale("A", 20, "1/11/2023"), sale("A", 4, "1/1/2024"), sale("B", 1, "1/1/2020")],
+        invoice_lines=[
+            sale("A", 20, "1/11/2023"), sale("A", 4, "1/1/2024"), sale("B", 1, "1/1/2020")
+        ],
         stock_levels=[held("A", 11)],
         purchase_order_lines=[ordered("A", 2, "Sim"), ordered("A", 3)],
     )
@@ -141,7 +151,9 @@ def test_an_order_arrives_two_months_after_cover_runs_short(run):
 
 
 def test_the_largest_need_draws_on_the_largest_spare_first(huge):
-    rows = [("n", "A", 7, 0), ("s", "A", 7, 0), ("e", "A", 0, 9), ("w", "A", 0, 2), ("e", "B", 0, 5)]
+    rows = [
+        ("n", "A", 7, 0), ("s", "A", 7, 0), ("e", "A", 0, 9), ("w", "A", 0, 2), ("e", "B", 0, 5)
+    ]
     branches = frame(huge, "folder string, product_code string, need long, spare long", rows)
     expected = [("A", "n", "e", 7), ("A", "s", "e", 2), ("A", "s", "w", 2), ("A", "s", None, 3)]
     assert_same_rows(match_needs(branches).collect(), expected)
@@ -158,3 +170,101 @@ def test_a_ranking_survives_a_grand_total_beyond_64_bits(run):
     lines = [sale(code, "9e18", "1/1/2024") for code in "AB"]
     found = sorted(run("abc_xyz_classes", invoice_lines=lines))
     assert [row.abc_qty for row in found] == ["B", "C"]
+
+
+# A sells 2 a month, B and C 10 a month; D has only stock and E only an order.
+BUYING = {
+    "invoice_lines": [
+        {**sale("A", 24, "1/1/2024"), "brand": " Alfa"},
+        {**sale("A", 99, "31/10/2023"), "brand": "Beta"},
+        sale("B", 120, "1/11/2023"),
+        sale("C", 120, "31/10/2024"),
+    ],
+    "stock_levels": [
+        held("A", 3), held("A", 50), held("C", 5), held("D", 7, is_inactive="1", brand="Delta")
+    ],
+    "purchase_order_lines": [
+        ordered("A", 8, "Sim"),
+        ordered("A", -2, "Sim"),
+        ordered("A", 30),
+        ordered("B", 500, "Sim", "Atendido"),
+        ordered("E", 4),
+    ],
+}
+
+
+def test_one_row_per_product_counts_its_sales_once(run):
+    assert sorted(run("product_grain_report", **BUYING)) == [
+        ("A", "Alfa", False, 3, 3, 2, 5, 24, 2, True, 19, "C"),
+        ("B", None, False, 0, 0, 0, 0, 120, None, False, 120, "B"),
+        ("C", None, False, 5, 0, 0, 5, 120, None, False, 115, "C"),
+        ("D", "Delta", True, 7, 0, 0, 7, 0, None, False, 0, "C"),
+        ("E", None, False, 0, 1, 0, 0, 0, None, False, 0, "C"),
+    ]
+
+
+def test_units_in_transit_can_lift_cover_out_of_the_buy_range(run):
+    assert sorted(run("incoming_quantity_plan", **BUYING)) == [
+        ("A", 3, 38, 8, 11, 24, 6, False, 13),
+        ("B", 0, 0, 0, 0, 120, None, False, 120),
+        ("C", 5, 0, 0, 5, 120, None, False, 115),
+        ("D", 7, 0, 0, 7, 0, None, False, 0),
+        ("E", 0, 4, 0, 0, 0, None, False, 0),
+    ]
+
+
+def test_the_buy_list_has_the_products_that_the_flag_misses(run):
+    assert sorted(run("stockout_buy_list", **BUYING)) == [
+        ("A", False, 5, 24, "low_cover", 19),
+        ("B", False, 0, 120, "out_of_stock", 120),
+        ("C", False, 5, 120, "nearly_out", 115),
+    ]
+
+
+def test_late_lines_restate_their_own_month(run):
+    arrivals = [(6, 2023, 12), (4, 2024, 1), (-2, 2024, 4)]
+    lines = [
+        {**sale("A", n, "9/1/2024"), "received_at": datetime(y, m, 28)} for n, y, m in arrivals
+    ]
+    assert sorted(
+        run("late_sales_restatement", invoice_lines=[*lines, sale("A", 0, "1/9/2024")])
+    ) == [
+        (date(2024, 1, 1), 0, 2, 10, 10, 1.25),
+        (date(2024, 1, 1), 3, 1, -2, 8, 1.0),
+        (date(2024, 9, 1), 1, 1, 0, 0, None),
+    ]
+
+
+def test_a_lost_code_is_recovered_only_from_a_name_that_one_product_has(run):
+    names = [" LUVA  p", "Gaze", "Alcool", None]
+    found = run(
+        "recover_uncoded_sales",
+        invoice_lines=[{**sale(" ", 2.9, "?"), "product_name": name} for name in names],
+        stock_levels=[
+            held(c, 1, product_name=n) for c, n in zip("aBC", ("Luva P", "gaze", "Álcool"))
+        ],
+        stock_lots=[
+            {"product_code": c, "product_name": n} for c, n in zip("AD", ("luva p", "GAZE"))
+        ],
+    )
+    assert sorted(found) == [
+        (1, 2, 1, "A", "recovered"),
+        (2, 2, 2, None, "ambiguous"),
+        (3, 2, 0, None, "unknown"),
+        (4, 2, 0, None, "unknown"),
+    ]
+
+
+def test_only_a_changed_brand_or_status_starts_a_version(run):
+    states = {
+        1: ("Alfa", "0"), 2: (" Alfa", "Não"), 4: ("Alfa", "Sim"), 5: ("", "1"), 6: (None, "sim")
+    }
+    snapshots = [
+        held("A", month, snapshot_date=date(2024, month, 20), brand=brand, is_inactive=flag)
+        for month, (brand, flag) in [*states.items(), (2, ("Late", "1"))]
+    ]
+    assert sorted(run("stock_attribute_history", stock_snapshots=snapshots)) == [
+        ("A", 1, "Alfa", False, date(2024, 1, 20), date(2024, 4, 20)),
+        ("A", 2, "Alfa", True, date(2024, 4, 20), date(2024, 5, 20)),
+        ("A", 3, None, True, date(2024, 5, 20), None),
+    ]
