@@ -27,7 +27,7 @@ _MONTHLY_SUMS = ["qty", "n_lines"]
 
 
 class Decisions(NamedTuple):
-    """Every ``product_code`` with its ``surviving_code`` and ``state``, and the disputed reviews."""
+    """Every code with its ``surviving_code`` and ``state``, and the reviews of held groups."""
 
     codes: DataFrame
     held_reviews: DataFrame
@@ -62,7 +62,8 @@ def decide_merges(work: Workspace, history: DataFrame, reviews: DataFrame) -> De
     codes = work.table(history.groupBy("product_code").agg(F.max("last_sale").alias("last_sale")))
     standing = _standing_reviews(work, reviews, codes)
     links = connected_components(standing.where("same_product").select(*_PAIR))
-    members = links.union(links.select("root", "root").distinct()).toDF("product_code", "group_code")
+    roots = links.select("root", "root").distinct()
+    members = links.union(roots).toDF("product_code", "group_code")
     members = work.table(members.join(codes, "product_code"))
     inside = _reviews_inside_groups(work, standing, members)
     disputed = inside.where(~F.col("same_product")).select("group_code").distinct()

@@ -35,7 +35,10 @@ class ExportTable:
         """
         blocks = _line_blocks(self._files, sources)
         is_large = F.col("is_large")
-        deferred = {"note": F.when(is_large, F.struct("*")), "block": F.when(~is_large, F.col("block"))}
+        deferred = {
+            "note": F.when(is_large, F.struct("*")),
+            "block": F.when(~is_large, F.col("block")),
+        }
         ordinary, large = digest.store_with_notes(_parse(blocks.withColumns(deferred), "note"))
         if large.isEmpty():
             return ordinary

@@ -93,7 +93,7 @@ class ExportFolder:
             return [ordinary]
         with Workspace(self._spark) as work:
             headers = work.table(self._large_headers(sources))
-            broken = self._find_unreadable(unopened.join(headers.select("piece"), "piece", "left_anti"))
+            broken = self._find_unreadable(unopened.join(headers, "piece", "left_anti"))
             if headers.isEmpty():
                 return [ordinary]
             return [ordinary, digest.store(self._large_lines(work, headers, broken))]
@@ -188,7 +188,7 @@ class ExportFolder:
         pieces = unopened.select("source", "piece").orderBy("piece").head(MAX_UNREADABLE_PIECES + 1)
         if len(pieces) > MAX_UNREADABLE_PIECES:
             raise OSError(f"over {MAX_UNREADABLE_PIECES} files in {self._folder} are unreadable")
-        roots = {s: self._files.qualified(self._path(s)) for s in {found.source for found in pieces}}
+        roots = {s: self._files.qualified(self._path(s)) for s in {row.source for row in pieces}}
         for source, piece in pieces:
             path = self._path(source) + unquote(piece).removeprefix(roots[source])
             self._note_unreadable(source, path, "see the executor's log")
@@ -200,8 +200,9 @@ class ExportFolder:
             self.unreadable_pieces[source].append(path)
 
     def _placeholders(self, states: list[dict]) -> DataFrame:
-        fields = f"source:string, readable:boolean, header:string, text:string, src_order:{_ORDER_TYPE}"
-        rows = self.folders.select("folder", F.inline(constant(states, f"array<struct<{fields}>>")))
+        fields = "source:string, readable:boolean, header:string, text:string"
+        listed = constant(states, f"array<struct<{fields}, src_order:{_ORDER_TYPE}>>")
+        rows = self.folders.select("folder", F.inline(listed))
         return parse_lines(resolve_columns(rows))
 
     def _parse(self, lines: DataFrame, *carried: str) -> DataFrame:

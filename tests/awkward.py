@@ -123,7 +123,9 @@ class _Maker:
 
     def counter_sale(self) -> dict:
         line = self.sales()
-        return line | {"product_code": f"k{self.random.randrange(60)}"} if self.chance(0.9) else line
+        if self.chance(0.9):
+            line["product_code"] = f"k{self.random.randrange(60)}"
+        return line
 
     def review(self) -> dict:
         """Mostly within small families of counter codes, so that opinions chain and clash."""

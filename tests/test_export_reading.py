@@ -35,14 +35,18 @@ FIELDS = list(SALES.fields)
 def sales_export(seed, n_lines, order=FIELDS):
     """A file's bytes and its rows. The random names keep it from compressing well."""
     rng = random.Random(seed)
-    rows = [(f"P{n}", f"é{rng.randbytes(20).hex()}", "Alfa", "1", "1/2/2024") for n in range(n_lines)]
+    rows = [
+        (f"P{n}", f"é{rng.randbytes(20).hex()}", "Alfa", "1", "1/2/2024") for n in range(n_lines)
+    ]
     header = [SALES.fields[name].headers[0] for name in FIELDS]
     lines = ("|".join(row[FIELDS.index(name)] for name in order) for row in [header, *rows])
     return "\r\n".join(lines).encode(ENCODING), rows
 
 
 def table_of(tmp_path, contents):
-    rows = [{"folder": k, "file_name": SALES.file_name, "file_bytes": v} for k, v in contents.items()]
+    rows = [
+        {"folder": k, "file_name": SALES.file_name, "file_bytes": v} for k, v in contents.items()
+    ]
     return write_tables(tmp_path / "tables", export_files=rows)
 
 
@@ -66,14 +70,18 @@ def test_an_audit_of_ordinary_files_shuffles_only_their_counts(spark, tmp_path):
 
 
 def test_only_a_large_file_is_dealt_out_and_no_line_changes(spark, tmp_path):
-    exports = {"large": sales_export(0, 8000), **{f"{n}": sales_export(n, 2000) for n in range(1, 9)}}
+    exports = {
+        "large": sales_export(0, 8000), **{f"{n}": sales_export(n, 2000) for n in range(1, 9)}
+    }
     contents = {name: content + b"\nx|x|x|x|x|x" for name, (content, _) in exports.items()}
     data_dir, output = table_of(tmp_path, contents), tmp_path / "out"
     splitting = {LARGE_FILE_BYTES: "200000", ROWS_PER_TASK: "100"}
     with session_options(spark, splitting), logged_tasks(spark, tmp_path) as tasks:
         with PlanRecorder() as recorder:
             found, plans = recorder.run(files.scan_export, spark, data_dir, SETTINGS, str(output))
-    expected = [(name, n, *row) for name, (_, rows) in exports.items() for n, row in enumerate(rows, 1)]
+    expected = [
+        (name, n, *row) for name, (_, rows) in exports.items() for n, row in enumerate(rows, 1)
+    ]
     assert sorted(found.collect()) == sorted(expected)
     problems = StoredTable(spark, str(output / "scan_problems")).read().select("folder", "line_no")
     assert dict(problems.collect()) == {name: len(rows) + 1 for name, (_, rows) in exports.items()}
@@ -84,10 +92,13 @@ def test_only_a_large_file_is_dealt_out_and_no_line_changes(spark, tmp_path):
 
 def test_ordinary_pieces_are_read_once_and_only_their_counts_are_shuffled(spark, tmp_path):
     contents = {f"{n}.txt": sales_export(n, 4000)[0] for n in range(12)}
-    exports, n_bytes = ExportFolder(spark, folder_of(tmp_path, contents)), sum(map(len, contents.values()))
+    exports = ExportFolder(spark, folder_of(tmp_path, contents))
+    n_bytes = sum(map(len, contents.values()))
     with logged_tasks(spark, tmp_path) as tasks:
         found = audit_exports(exports, SETTINGS).select(*AUDIT_COLUMNS[1:]).collect()
-    assert [row for row in found if row.state != "absent"] == [("sales", "ok", None, 48_000, 0, 0, 0, 0)]
+    assert [
+        row for row in found if row.state != "absent"
+    ] == [("sales", "ok", None, 48_000, 0, 0, 0, 0)]
     assert n_bytes <= sum(task.bytes_read for task in tasks) < 1.1 * n_bytes
     assert sum(task.bytes_shuffled for task in tasks) < n_bytes / 200
 
@@ -107,11 +118,15 @@ def test_more_pieces_and_headers_add_nothing_to_the_plan_or_what_is_fetched(
 
         with (
             session_options(spark, {LARGE_FILE_BYTES: large_bytes}),
-            patch.object(FileSystem, "_locate", autospec=True, side_effect=FileSystem._locate) as calls,
+            patch.object(
+                FileSystem, "_locate", autospec=True, side_effect=FileSystem._locate
+            ) as calls,
             patch.object(DataFrame, "collect", counting),
             PlanRecorder() as recorder,
         ):
-            lines, plans = recorder.run(exports.read, Digest(["brand"], where=F.col("brand").isNotNull()))
+            lines, plans = recorder.run(
+                exports.read, Digest(["brand"], where=F.col("brand").isNotNull())
+            )
         assert Counter(row.brand for row in lines.collect()) == {"Alfa": 2 * n_pieces}
         return calls.call_count, len(fetched), plans.count("FileScan")
 
@@ -132,7 +147,9 @@ def test_pieces_of_any_size_header_and_depth_give_their_lines_in_order(
         "2024/c.txt.gz": sales_export(4, 100),
         "last.txt": sales_export(5, 0),
     }
-    contents = {name: b" \r\n\n" + content + b"\n\t\n\x1a" for name, (content, _) in exports.items()}
+    contents = {
+        name: b" \r\n\n" + content + b"\n\t\n\x1a" for name, (content, _) in exports.items()
+    }
     contents["2024/c.txt.gz"] = gzip.compress(contents["2024/c.txt.gz"])
     broken = {"2024/large é.gz": b"not compressed" * 20, "small.gz": b"?"}
     root = folder_of(tmp_path, {**contents, **broken, "empty.txt": b"", "_SUCCESS": b"done"})
@@ -143,11 +160,15 @@ def test_pieces_of_any_size_header_and_depth_give_their_lines_in_order(
     found = [tuple(line[name] for name in FIELDS) for line in lines if line.line_state == "ok"]
     assert found == [row for _, rows in exports.values() for row in rows]
     assert [line.line_state for line in lines].count("unreadable") == 1
-    assert reader.unreadable_pieces == {"sales": [f"{root}/{SALES.file_name}/{name}" for name in broken]}
+    assert reader.unreadable_pieces == {
+        "sales": [f"{root}/{SALES.file_name}/{name}" for name in broken]
+    }
 
 
 def test_a_failing_store_stops_the_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folder, "MAX_UNREADABLE_PIECES", 1)
-    exports = ExportFolder(spark, folder_of(tmp_path, {"1.gz": b"not compressed", "2.gz": b"nor this one"}))
+    exports = ExportFolder(
+        spark, folder_of(tmp_path, {"1.gz": b"not compressed", "2.gz": b"nor this one"})
+    )
     with pytest.raises(OSError, match="unreadable"):
         exports.read(Digest())

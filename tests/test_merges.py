@@ -17,7 +17,9 @@ def sale(code, units, day):
 
 
 def review(one, other, same, day=11):
-    return {"code_a": one, "code_b": other, "same_product": same, "reviewed_on": date(2024, 11, day)}
+    return {
+        "code_a": one, "code_b": other, "same_product": same, "reviewed_on": date(2024, 11, day)
+    }
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +27,9 @@ def example(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("merges")
     data_dir = write_tables(
         root / "in",
-        invoice_lines=[sale("A1", 10, "5/1/2024"), sale("A1", 7, "1/11/2024"), sale("H1", 3, "1/1/2024")],
+        invoice_lines=[
+            sale("A1", 10, "5/1/2024"), sale("A1", 7, "1/11/2024"), sale("H1", 3, "1/1/2024")
+        ],
         counter_sales=[sale("a2", -4, "9/1/2024"), sale("A2", 9, "1/2/2024"), sale("U1", 5, "?")],
         stock_levels=[{"product_code": code} for code in ("A3", "H2", "H3", "S1")],
         purchase_order_lines=[{"product_code": "U2", "status": "Cancelado"}],
@@ -48,7 +52,11 @@ def example(spark, tmp_path_factory):
         ],
     )
     found = apply_code_merges(spark, data_dir, output_dir=str(root))
-    return sorted(found.collect()), lambda name: sorted(StoredTable(spark, str(root / name)).read().collect())
+
+    def stored(name):
+        return sorted(StoredTable(spark, str(root / name)).read().collect())
+
+    return sorted(found.collect()), stored
 
 
 def test_chains_merge_contradictions_hold_and_the_latest_review_stands(example):
@@ -86,7 +94,10 @@ def test_buyers_get_the_reviews_that_contradict_each_other(example):
 
 
 def test_a_month_that_loses_units_or_lines_is_noticed(spark):
-    schema, (may, june, july) = "month date, qty long, n_lines long", (date(2024, m, 1) for m in (5, 6, 7))
-    before = frame(spark, schema, [(may, 2**62, 1), (may, 2**62, 1), (june, 5, 1), (july, 0, 1), (None, 1, 1)])
+    schema = "month date, qty long, n_lines long"
+    may, june, july = (date(2024, m, 1) for m in (5, 6, 7))
+    before = frame(
+        spark, schema, [(may, 2**62, 1), (may, 2**62, 1), (june, 5, 1), (july, 0, 1), (None, 1, 1)]
+    )
     after = frame(spark, schema, [(may, 2**62 + 1, 1), (may, 2**62 - 1, 1), (june, 4, 1)])
     assert sorted(row.month for row in changed_months(before, after).collect()) == [june, july]

@@ -234,7 +234,9 @@ def test_an_unreadable_piece_is_named_and_costs_only_its_own_lines(spark, tmp_pa
     pieces.mkdir()
     (pieces / "part 1.txt").write_bytes(EXPORTS["orders"].encode(ENCODING))
     (pieces / "part 2.txt.gz").write_bytes(b"not really compressed")
-    with patch.object(FileSystem, "_locate", autospec=True, side_effect=FileSystem._locate) as opened:
+    with patch.object(
+        FileSystem, "_locate", autospec=True, side_effect=FileSystem._locate
+    ) as opened:
         outcome = run_report(spark, str(folder), str(tmp_path / "out"), SETTINGS, STAMP)
     assert not [call for call in opened.call_args_list if "/part " in call.args[1]]
     assert_same_rows(outcome.report.collect(), example[0].report.collect())

@@ -108,7 +108,9 @@ def test_the_bytes_of_each_export_file_are_read_once(spark, name):
 
 
 def test_the_report_scans_each_table_once(spark):
-    tables = re.findall(r"Location: \S+ paths\)\[\S+/(\w+)\.parquet", all_plans(spark, "inventory_report"))
+    tables = re.findall(
+        r"Location: \S+ paths\)\[\S+/(\w+)\.parquet", all_plans(spark, "inventory_report")
+    )
     assert sorted(tables) == ["invoice_lines", "purchase_order_lines", "stock_levels", "stock_lots"]
 
 
