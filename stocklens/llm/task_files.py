@@ -1,18 +1,37 @@
-"""Streaming binary files from inside tasks, on any store that Arrow can reach."""
+"""Streaming binary files from inside tasks, on any store that Arrow can reach.
+
+Arrow takes a path without a scheme for a local one, where Spark would use the cluster's default
+file system. So a path must be fully qualified before it is handed to a task.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from stocklens.filesystem import FileSystem, join_path
 
 _OBJECT_STORES = ("s3", "gcs")
 
 
+def qualifier(spark: SparkSession) -> Callable[[str], str]:
+    """``FileSystem.qualified`` in a form that tasks can apply to the paths in their rows."""
+    root, home = map(FileSystem(spark).qualified, ("/", "."))
+
+    def qualified(path: str) -> str:
+        if re.match(r"[A-Za-z][\w+.-]*:/", path):
+            return path
+        return join_path(root, path[1:]) if path.startswith("/") else join_path(home, path)
+
+    return qualified
+
+
 def open_file(path: str) -> pa.NativeFile:
     """A seekable reader."""
     system, location = _locate(path)

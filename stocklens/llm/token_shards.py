@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -109,11 +109,12 @@ class TokenShards:
     def sequences(self, spark: SparkSession, start: int = 0) -> DataFrame:
         """The ``slot`` and ``token_ids`` of all sequences from a slot on, read in parallel."""
         per_shard = self.sequences_per_shard
+        located = replace(self, folder=FileSystem(spark).qualified(self.folder))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
                 first = shard * per_shard
-                for slot, ids in self.blocks(max(start, first), first + per_shard):
+                for slot, ids in located.blocks(max(start, first), first + per_shard):
                     offsets = np.arange(len(ids) + 1, dtype=np.int32) * self.sequence_length
                     lists = pa.ListArray.from_arrays(offsets, ids.ravel().astype(np.int32))
                     yield pa.record_batch({"slot": slot + np.arange(len(ids)), "token_ids": lists})
@@ -151,6 +152,7 @@ def write_token_shards(
     if min(sequence_length, sequences_per_shard, n_waves) < 1:
         raise ValueError("the lengths and the number of waves must be positive")
     spark = documents.sparkSession
+    folder = FileSystem(spark).qualified(folder)
     if FileSystem(spark).names_in(folder):
         raise FileExistsError(f"{folder} is not empty")
     rows = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 
@@ -22,7 +22,10 @@ MAX_VOCABULARY = 1 << 20
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECE_CHARS = 1 << 17
-_UP_TO_LAST_WORD = re.compile(r".+(?= \S)", re.DOTALL)
+# The last place where a match of the pattern must end, whatever comes before or after.
+_LAST_BOUNDARY = regex.compile(
+    r"(?r)\p{L}(?=\P{L})|\p{N}(?=\P{N})|[^\s\p{L}\p{N}'](?=[\p{L}\p{N}])|\S(?=\s)|\s(?= \S)"
+)
 
 
 class Tokenizer:
@@ -72,19 +75,22 @@ def vocabulary_path(given: str | None, default_name: str) -> Path:
     if given:
         return Path(given)
     if not os.environ.get("TOKENIZER_DIR"):
-        raise ValueError(f"pass a vocabulary file, or set TOKENIZER_DIR to the folder of {default_name}")
+        raise ValueError(
+            f"pass a vocabulary file, or set TOKENIZER_DIR to the folder of {default_name}"
+        )
     return Path(os.environ["TOKENIZER_DIR"], default_name)
 
 
 def _pieces(text: str) -> Iterator[str]:
     """Pieces too short to overflow the pattern matcher's stack.
 
-    A cut before a word changes no token. A stretch without any word start is cut anyway, which
-    may cost a token but loses no text.
+    They are cut where the pattern splits anyway, which changes no token. Only a single run of
+    letters, digits, signs or blanks that is longer than a piece is cut inside, which may cost a
+    token but loses no text.
     """
     start = 0
     while len(text) - start > _PIECE_CHARS:
-        found = _UP_TO_LAST_WORD.match(text, start, start + _PIECE_CHARS)
+        found = _LAST_BOUNDARY.search(text, start, start + _PIECE_CHARS)
         end = found.end() if found else start + _PIECE_CHARS
         yield text[start:end]
         start = end

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocklens.filesystem import FileSystem, escape_glob, join_path
 from stocklens.llm.arrays import ROW_OVERHEAD_BYTES, SLICE_BYTES, slices
-from stocklens.llm.task_files import create_file, open_file
+from stocklens.llm.task_files import create_file, open_file, qualifier
 from stocklens.operators.joins import find_skew, salted_join
 from stocklens.scratch import Workspace, write_table
 from stocklens.tuning import shuffle_partitions
@@ -72,13 +72,14 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
 
     ``problem`` is null only if the record is complete and the gzip checksum and all declared
     digests agree with its bytes. A damaged stretch gives one row with its offset and problem,
-    and reading goes on at the next sound record.
+    and reading goes on at the next sound record. An empty table gives no rows.
     """
+    qualified = qualifier(files.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with open_file(path) as stream:
+            with open_file(qualified(path)) as stream:
                 for record in read_records(stream):
                     n_bytes += len(record.get("payload") or b"") + ROW_OVERHEAD_BYTES
                     payload = record.get("payload") if with_payload else None
@@ -107,10 +108,12 @@ def write_archives(
     largest page id has the response and the others revisit it. Rows with a null id, and repeats
     of the largest id's row, are responses as well. Null HTML is an empty payload, a null URL is
     ``about:blank``, and other URLs are percent-encoded as needed. Other columns are ignored.
+    A page of any length is stored in full, and an empty table gives no files.
 
     The list of files is stored last, as ``_files``, and so marks the archive as complete.
     """
     spark = pages.sparkSession
+    folder = FileSystem(spark).qualified(folder)
     if FileSystem(spark).names_in(folder):
         raise FileExistsError(f"{folder} is not empty")
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import hashlib
 import random
+import struct
 from collections import defaultdict
 from pathlib import Path
 
@@ -56,6 +58,45 @@ def test_very_long_texts_are_encoded_whole(tokenizer):
     assert tokenizer.decode(blanks) == texts[1]
 
 
+def test_a_long_text_without_spaces_gets_the_ids_of_one_piece(tokenizer):
+    parts = ["日本語のテキスト", "。", "、「", "it's", "'", "'ll", "123", "²", "...", "\n\n", "word"]
+    for seed in range(5):
+        text = "".join(random.Random(seed).choices(parts, k=110_000))
+        (ids,) = tokenizer.encode(pa.array([text]))
+        assert len(text) > 300_000
+        assert ids[:-1].tolist() == tokenizer._encoding.value.encode_ordinary(text)
+
+
+def scalar_slot(index, size, key):
+    """One index through the Feistel network, in plain integers."""
+    half = next(bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(index, 2**half)
+        for round_key in struct.unpack_from("<6Q", hashlib.sha512(key.encode()).digest()):
+            mixed = (right + round_key) % 2**64
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                mixed = (mixed ^ mixed >> shift) * factor % 2**64
+            left, right = right, left ^ mixed % 2**half
+        if (index := left * 2**half + right) < size:
+            return index
+
+
+def test_the_files_equal_a_plain_rebuild_byte_for_byte(spark, tokenizer, shards):
+    drawn = documents(spark, TEXTS).selectExpr(
+        "shiftrightunsigned(xxhash64(doc_id, text), 32)", "*"
+    )
+    encode, end = tokenizer._encoding.value.encode_ordinary, tokenizer.end_of_text
+    stream = [token for row in sorted(drawn.collect()) for token in [*encode(row.text or ""), end]]
+    stream += [end] * (-len(stream) % 64)
+    sequences = [struct.pack("<64H", *stream[at : at + 64]) for at in range(0, len(stream), 64)]
+    order = sorted(range(len(sequences)), key=lambda n: scalar_slot(n, len(sequences), "key"))
+    expected = [
+        b"".join(sequences[n] for n in order[at : at + 100]) for at in range(0, len(order), 100)
+    ]
+    files = sorted(Path(shards.folder.removeprefix("file:")).glob("*.bin"))
+    assert order != sorted(order) and [path.read_bytes() for path in files] == expected
+
+
 def test_every_text_can_be_read_back_from_the_files(spark, tokenizer, shards):
     folder = Path(shards.folder.removeprefix("file:"))
     files = [path.read_bytes() for path in sorted(folder.glob("*.bin"))]
@@ -64,7 +105,9 @@ def test_every_text_can_be_read_back_from_the_files(spark, tokenizer, shards):
     ids = defaultdict(list)
     for row in sorted(shards.index(spark).collect()):
         assert row.token_start == len(ids[row.doc_id])
-        ids[row.doc_id] += np.frombuffer(files[row.shard], "<u2", row.n_tokens, row.byte_offset).tolist()
+        ids[row.doc_id] += np.frombuffer(
+            files[row.shard], "<u2", row.n_tokens, row.byte_offset
+        ).tolist()
     assert [tokenizer.decode(own) for own in ids.values()] == [text or "" for text in TEXTS]
     assert all(own.index(tokenizer.end_of_text) == len(own) - 1 for own in ids.values())
 
