@@ -22,6 +22,11 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     return wrapped.select(*kept, *left.values())
 
 
+def identifiers(rows: DataFrame) -> list[Column]:
+    """The integer columns, which tell copies of one text apart when these must be spread."""
+    return [F.struct("*")[name] for name, kind in rows.dtypes if kind in ("int", "bigint")]
+
+
 def corpus_sized(table: DataFrame) -> DataFrame:
     """Mark a narrow join input that grows with the corpus.
 

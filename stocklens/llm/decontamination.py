@@ -11,9 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.functions.evaluation import once
 from stocklens.llm.arrays import (
     ROW_OVERHEAD_BYTES,
     Words,
@@ -25,13 +27,15 @@ from stocklens.llm.arrays import (
     over_texts,
     split_words,
 )
-from stocklens.llm.columns import unwrap, wrap
-from stocklens.scratch import checkpoint
+from stocklens.llm.columns import identifiers, unwrap, wrap
+from stocklens.operators.joins import measured_join, stack
+from stocklens.scratch import Workspace, materialize
 
 # Words are runs of ASCII digits and letters and of characters beyond ASCII.
 WORD_FOLDING = folding([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 _FINDING = "n_words long, hit_offsets array<long>, item_ids array<string>"
+_LISTS = ("hit_offsets", "item_ids")
 _LANE_WORDS = 128
 
 
@@ -53,26 +57,30 @@ def find_contamination(
     - ``contaminated``: whether anything occurs.
 
     Each row is judged by its whole text alone, so repeated rows get equal results. Null and
-    empty texts have no words, on either side; an empty benchmark finds nothing. A null item id
-    is reported as the empty string.
+    empty texts have no words, on either side; an empty benchmark finds nothing, and an empty
+    table of documents stays empty. A null item id is reported as the empty string.
 
     Args:
         benchmark: ``item_id`` and ``text``.
         bytes_per_pass: Bounds the broadcast, give or take one item. A larger benchmark is
-            searched part by part, with the same result.
+            searched part by part, with the same result. Each part reads the documents again and
+            stores only what it finds.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     spark, text = documents.sparkSession, F.col("row")[text_column]
+    rows = wrap(documents, spread=F.xxhash64(F.lit(0), *identifiers(documents)))
+    rows = rows.withColumn("digest", F.sha2(text.cast("string"), 256))
     parts = _benchmark_parts(benchmark, bytes_per_pass)
-    rows = wrap(documents).withColumn("found", _search(spark, next(parts), window, text))
-    for part in parts:
-        rows = checkpoint(rows).withColumn("more", _search(spark, part, window, text))
-        merged = [
-            F.array_sort(F.array_union(f"found.{name}", f"more.{name}")).alias(name)
-            for name in ("hit_offsets", "item_ids")
-        ]
-        rows = rows.select("row", F.struct("found.n_words", *merged).alias("found"))
+    matcher, earlier = broadcast(spark, BenchmarkMatcher(next(parts), window)), []
+    with Workspace(spark) as work:
+        for part in parts:
+            earlier.append(work.table(_findings_by_text(rows, _search(matcher, text))))
+            matcher.destroy()
+            matcher = broadcast(spark, BenchmarkMatcher(part, window))
+        rows = rows.withColumn("found", _search(matcher, text))
+        if earlier:
+            rows = _with_earlier_findings(rows, stack(earlier))
     return unwrap(
         rows,
         n_words=F.col("found.n_words"),
@@ -104,11 +112,27 @@ def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tupl
     yield part
 
 
-def _search(spark: SparkSession, items: list[tuple[str, str]], window: int, text: Column) -> Column:
-    matcher = broadcast(spark, BenchmarkMatcher(items, window))
+def _search(matcher: Broadcast, text: Column) -> Column:
     return over_texts(lambda texts: matcher.value.search(texts), _FINDING, text)
 
 
+def _findings_by_text(rows: DataFrame, found: Column) -> DataFrame:
+    """What one part finds in each distinct text that it hits, and the ``n_rows`` with that text."""
+    hit = rows.select("digest", once(found).alias("found")).where(F.size("found.hit_offsets") > 0)
+    lists = (F.col("found")[name].alias(name) for name in _LISTS)
+    return hit.groupBy("digest", *lists).agg(F.count("*").alias("n_rows"))
+
+
+def _with_earlier_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to what is ``found`` in each row what the other parts found in its text."""
+    lists = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _LISTS)
+    earlier = materialize(findings.groupBy("digest").agg(*lists, F.max("n_rows").alias("n_rows")))
+    merged = (F.array_sort(F.array_union(f"found.{name}", name)).alias(name) for name in _LISTS)
+    both = F.when(F.col("n_rows").isNotNull(), F.struct("found.n_words", *merged))
+    joined = measured_join(rows, earlier, ["digest"], "spread", weight="n_rows")
+    return joined.withColumn("found", F.coalesce(both, "found"))
+
+
 class BenchmarkMatcher:
     """The search tables of some benchmark items.
 

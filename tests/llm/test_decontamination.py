@@ -2,12 +2,16 @@ from __future__ import annotations
 
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
+from stocklens import scratch
 from stocklens.llm import arrays
 from stocklens.llm.decontamination import (
     WORD_FOLDING,
@@ -15,6 +19,7 @@ from stocklens.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
+from stocklens.operators import joins
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, physical_plan
 
@@ -79,6 +84,27 @@ def test_any_number_of_passes_finds_the_same_in_odd_and_very_long_texts(spark):
         assert [row.contaminated for row in rows] == [bool(e["item_ids"]) for e in expected]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_a_benchmark_in_parts_stores_no_text_and_frees_each_part(
+    huge, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    items = [(1, "red fox"), (2, "old owl"), (3, "shy cat")]
+    texts = ["red fox, shy cat, old owl"] * 20 + ["an old owl", "shy cat", "clean", None]
+    benchmark = frame(huge, "item_id long, text string", items)
+    with (
+        patch.object(scratch, "write_table", wraps=scratch.write_table) as writes,
+        patch.object(Broadcast, "destroy", autospec=True, side_effect=Broadcast.destroy) as freed,
+    ):
+        found = find_contamination(documents(huge, texts), benchmark, bytes_per_pass=1)
+    stored = {name for call in writes.call_args_list for name in call.args[0].columns}
+    assert stored == {"digest", "hit_offsets", "item_ids", "n_rows"} and freed.call_count == 2
+    expected = [(i, *brute_force(text, items, 10).values()) for i, text in enumerate(texts)]
+    assert sorted(
+        found.select("doc_id", "n_words", "hit_offsets", "item_ids").collect()
+    ) == expected
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     schema = "doc_id long, text string, Contaminated string, row long, found long"
     rows = [(1, "red fox", "x", 1, 2)] * 2 + [(None, "blue fox", "y", 3, 4)] * 2
