@@ -49,6 +49,7 @@ def remove_repeated_chunks(
     ``n_bytes_removed``, which replace columns of those names. A text that repeats entirely
     becomes empty; null and empty texts stay as they are. Rows equal in id and text are one
     document and get the same result, and different texts under one id rank by their hash.
+    Texts of any length are chunked in full, and an empty table stays empty.
 
     Args:
         window: The lines under the rolling hash.
@@ -89,6 +90,23 @@ def remove_repeated_chunks(
     )
 
 
+def uncut_texts(cleaned: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and original ``text`` of the cleaned documents that have lost lines.
+
+    An original counts only if it has every line of the cleaned text, so an id that the two tables
+    use for different documents gives no row, and neither does a null id or a null or empty text.
+    """
+    text = F.col("text").cast("string")
+    lines = F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line))
+    left = cleaned.where(text != "").select("doc_id", F.octet_length(text), lines)
+    paired = originals.select("doc_id", "text").join(
+        corpus_sized(left.toDF("doc_id", "bytes_left", "lines_left")), "doc_id"
+    )
+    is_source = F.size(F.array_except("lines_left", lines)) == 0
+    is_longer = F.octet_length(text) > F.col("bytes_left")
+    return paired.where(is_longer & is_source).select("doc_id", "text")
+
+
 def chunk_ranges(
     lines: list[bytes], window: int = 2, long_line_words: int = 50
 ) -> list[tuple[int, int]]:

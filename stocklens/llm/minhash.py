@@ -7,6 +7,7 @@ sequence (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hash
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from stocklens.llm.arrays import combine, folding, mix, offsets_of, split_words
+from stocklens.llm.arrays import combine, expand, folding, mix, offsets_of, split_words
 
 # Words are separated by ASCII white space.
 WORD_FOLDING = folding(b" \t\n\v\f\r")
@@ -62,6 +63,18 @@ class MinHash:
         """Whether ``part / whole`` reaches the threshold, for integer arrays or columns."""
         return part * self.ratio.denominator >= whole * self.ratio.numerator
 
+    def excess(self, n_shingles, n_differences):
+        """How far a set's difference from a third set exceeds its share of what a link allows.
+
+        Two sets differ in the shingles where just one of them differs from the third. So they are
+        linked exactly if the differences that they share ``makes_up_for`` their summed excess.
+        """
+        low, high = self.ratio.as_integer_ratio()
+        return n_differences * (high + low) - n_shingles * (high - low)
+
+    def makes_up_for(self, n_shared_differences, excess):
+        return n_shared_differences * (2 * sum(self.ratio.as_integer_ratio())) >= excess
+
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """All distinct shingles of each text, as ascending 64-bit hashes."""
         words = split_words(texts, WORD_FOLDING)
@@ -122,12 +135,7 @@ class MinHash:
         return (1 - self.threshold**band_width) ** self.n_bands
 
     def merge_classes(self, sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """Join the labelled classes of some non-empty sets wherever two sets are linked.
-
-        A set of the largest class is compared with all others, and after it every set that is
-        still outside that class. Two sets inside it need no comparison, so no link is lost.
-        Each resulting class has its smallest label.
-        """
+        """Join the labelled classes of some non-empty sets wherever two sets are linked."""
         sizes = np.array([len(s) for s in sets])
         bounds = offsets_of(sizes)
         _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -135,21 +143,54 @@ class MinHash:
         def counted(marked: np.ndarray) -> np.ndarray:
             return np.add.reduceat(marked[codes], bounds[:-1], dtype=np.int64)
 
-        hopeful = np.flatnonzero(self.reaches(counted(uses > 1), sizes))
-        if not len(hopeful):
-            return labels
-        _, first, members = np.unique(labels[hopeful], return_index=True, return_counts=True)
-        anchor, labels = hopeful[first[members.argmax()]], labels.copy()
-        for turn, hub in enumerate([anchor, *hopeful]):
-            if turn and labels[hub] == labels[anchor]:
-                continue
+        def links_of(hub: int) -> np.ndarray:
             in_hub = np.zeros(len(uses), bool)
             in_hub[codes[bounds[hub] : bounds[hub + 1]]] = True
             common = counted(in_hub)
-            linked = labels[self.reaches(common, sizes + sizes[hub] - common)]
-            if linked.min() != linked.max():
-                labels[np.isin(labels, linked)] = linked.min()
+            return self.reaches(common, sizes + sizes[hub] - common)
+
+        return _merged(labels, self.reaches(counted(uses > 1), sizes), links_of)
+
+    def merge_by_differences(
+        self, differences: pa.ListArray, excess: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
+        """``merge_classes`` for sets given by their differences from one set and their excess."""
+        owners, shingles = differences.value_parent_indices().to_numpy(), differences.flatten()
+        bounds = np.searchsorted(owners, np.arange(len(labels) + 1))
+        _, codes, uses = np.unique(shingles.to_numpy(), return_inverse=True, return_counts=True)
+        holders = owners[np.argsort(codes, kind="stable")]
+        first_holder = offsets_of(uses)
+
+        def links_of(hub: int) -> np.ndarray:
+            own = codes[bounds[hub] : bounds[hub + 1]]
+            sharing = holders[expand(first_holder[own], uses[own])[1]]
+            n_common = np.bincount(sharing, minlength=len(labels))
+            return self.makes_up_for(n_common, excess + excess[hub])
+
+        n_shared = np.bincount(owners[uses[codes] > 1], minlength=len(labels))
+        return _merged(labels, self.makes_up_for(n_shared, excess + excess.min()), links_of)
+
+
+def _merged(
+    labels: np.ndarray, may_link: np.ndarray, links_of: Callable[[int], np.ndarray]
+) -> np.ndarray:
+    """Give the classes that links connect their smallest label.
+
+    A member of the largest class is compared with all others, and after it every member that is
+    still outside that class. Two members inside it need no comparison, so no link is lost.
+    """
+    hopeful = np.flatnonzero(may_link)
+    if not len(hopeful):
         return labels
+    _, first, members = np.unique(labels[hopeful], return_index=True, return_counts=True)
+    anchor, labels = hopeful[first[members.argmax()]], labels.copy()
+    for turn, hub in enumerate([anchor, *hopeful]):
+        if turn and labels[hub] == labels[anchor]:
+            continue
+        linked = labels[links_of(hub)]
+        if linked.min() != linked.max():
+            labels[np.isin(labels, linked)] = linked.min()
+    return labels
 
 
 def _shingles(word_hashes: np.ndarray, width: int) -> np.ndarray:

@@ -4,10 +4,13 @@
 2. Every bucket links its members to its smallest id, the hub: n - 1 edges instead of n² / 2.
 3. A hub's star is checked on full shingle sets, in cells of bounded size. Members that do not
    match the hub may still match each other, so they serve as hubs in their turn.
-4. A star too large for one cell may hide links between its cells. Only its strays, the members
-   outside its largest class, can gain from one, and they meet the other members block by block.
+4. A star too large for one cell may hide links between its cells. Large stars with much the same
+   members form a cloud, such as the letters made from one form. Each member is reduced once to
+   its difference from the cloud's common shingles, from which links follow exactly. Only strays,
+   the members outside the cloud's largest class, can gain a link, and their differences meet
+   those of the others block by block.
 
-Pairs never become rows, and no task holds more than two cells of text.
+Pairs never become rows, and no task holds more than two cells of texts or differences.
 """
 
 from __future__ import annotations
@@ -18,21 +21,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stocklens.llm.arrays import over_texts, slices
 from stocklens.llm.columns import corpus_sized, unwrap, wrap
 from stocklens.llm.minhash import SIGNATURE, MinHash
 from stocklens.operators.graph import connected_components
-from stocklens.operators.joins import find_skew, salted_join
+from stocklens.operators.joins import find_skew, salted_join, stack
 from stocklens.scratch import Workspace, materialize
 from stocklens.tuning import shuffle_partitions
 
 CELL_BYTES = 4 << 20
 
-# Added to each text's bytes, so that a cell of short texts is bounded in rows as well.
+# Added to the bytes of each text or difference, so that a cell is bounded in rows as well.
 _MEMBER_BYTES = 8 << 10
+_DIFFERENCE_BYTES = 48
+
+_DIFFERENCES = (
+    "cloud long, id long, root long, is_stray boolean, n_shingles long, difference array<long>"
+)
 
 
 def near_duplicate_classes(
@@ -48,7 +56,8 @@ def near_duplicate_classes(
     smallest id) and ``kept`` (whether the row has that id). Other columns are ignored.
 
     A text that is null or has no words links with nothing. Rows that share an id are one
-    document with all their texts. A row with a null id has no class and is kept.
+    document with all their texts. A row with a null id has no class and is kept. Texts of any
+    length are compared in full, and an empty table gives no rows.
     ``cell_bytes`` decides how work is split and never changes the result.
     """
     rows = documents.select(F.col(id_column).cast("long"), F.col(text_column)).toDF("id", "text")
@@ -83,16 +92,25 @@ def drop_near_duplicates(
     minhash: MinHash = MinHash(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    other_versions: DataFrame | None = None,
 ) -> DataFrame:
     """The documents, unchanged, that ``near_duplicate_classes`` keeps: one of each class.
 
     A document that was delivered several times, with the same id and text, stays once: as the
     row that sorts first when written as JSON. Rows with a null id all stay.
+
+    Args:
+        other_versions: Further texts of these documents under their ids, such as those before
+            cleaning. Two documents are linked if any of their texts are.
     """
-    classes = near_duplicate_classes(documents, minhash, id_column, text_column)
-    ids = classes.groupBy(F.col(id_column).alias("id"), "kept").agg(_size()).dropna()
-    affected = materialize(ids.where(~F.col("kept") | (F.col("size") > 1)))
+    versions = [documents] if other_versions is None else [documents, other_versions]
+    texts = stack(version.select(id_column, text_column) for version in versions)
+    classes = near_duplicate_classes(texts, minhash, id_column, text_column)
     rows = wrap(documents, id=F.col(id_column).cast("long"))
+    verdicts = classes.where(~F.col("kept")).select(F.col(id_column).alias("id"), "kept")
+    ids = stack([rows.select("id"), verdicts]).groupBy("id")
+    ids = ids.agg((F.count("kept") == 0).alias("kept"), _size()).dropna()
+    affected = materialize(ids.where(~F.col("kept") | (F.col("size") > 1)))
     kept = rows.join(corpus_sized(affected), "id", "left_anti").select("row")
     redelivered = affected.where("kept")
     if not redelivered.isEmpty():
@@ -137,41 +155,97 @@ def _similar_sets(
         return links
     roots = connected_components(links).toDF("id", "root")
     members = _join_groups(edges, large, "hub").join(roots, "id", "left")
-    members = work.table(
-        members.select("hub", "id", "weight", F.coalesce("root", "id").alias("root"))
-    )
+    members = work.table(members.withColumn("root", F.coalesce("root", "id")))
     texts = _hopeful_texts(work, texts, members, minhash, cell_bytes)
-    cells = _stray_cells(work, members.join(texts.select("id"), "id", "left_semi"), cell_bytes)
-    return roots.union(_confirm(cells, ["core", "low", "high"], texts, minhash))
+    clouds = _clouds(work, members.join(texts.select("id"), "id", "left_semi"))
+    differences = work.table(_differences(work, clouds, texts, minhash, cell_bytes))
+    return roots.union(_stray_links(_stray_cells(work, differences, minhash, cell_bytes), minhash))
 
 
-def _stray_cells(work: Workspace, members: DataFrame, cell_bytes: int) -> DataFrame:
-    """Pair each block of strays with every block of the stars around the same largest class."""
-    classes = members.groupBy("hub", "root").agg(_size())
-    cores = work.table(
-        classes.groupBy("hub").agg(
-            F.max_by("root", F.struct("size", "root")).alias("core"), F.sum("size").alias("size")
-        )
-    )
-    around = work.table(
-        _join_groups(members, cores, "hub").select("core", "id", "root", "weight").distinct()
+def _clouds(work: Workspace, members: DataFrame) -> DataFrame:
+    """The members of each ``cloud``: the stars in which most members have the same largest star."""
+    homes = members.groupBy("id").agg(F.max(F.struct("n_cells", "hub"))["hub"].alias("cloud"))
+    clouds = work.table(_commonest(members.join(homes, "id"), "hub", "cloud"))
+    gathered = _join_groups(members, clouds, "hub").select("cloud", "id", "root", "weight")
+    return work.table(gathered.distinct())
+
+
+def _differences(
+    work: Workspace, members: DataFrame, texts: DataFrame, minhash: MinHash, cell_bytes: int
+) -> DataFrame:
+    """For the clouds that have strays, each text's ``difference`` from the common shingles.
+
+    Those are the shingles that most texts of the cloud's first cell have. Any other choice would
+    give the same links, only with longer differences.
+    """
+
+    def find_common(cell: pa.Table) -> pa.Table:
+        shingles, uses = np.unique(np.concatenate(minhash.sets(cell["text"])), return_counts=True)
+        common = shingles[2 * uses > len(cell)].view(np.int64)
+        return cell.select(["cloud", "n_cells"])[:1].append_column("common", pa.array([common]))
+
+    def reduce(cell: pa.Table) -> pa.Table:
+        common = pc.list_flatten(cell["common"]).to_numpy()
+        own = cell.filter(cell["text"].is_valid())
+        sets = [shingles.view(np.int64) for shingles in minhash.sets(own["text"])]
+        lists = pa.array([np.setxor1d(s, common, True) for s in sets], pa.list_(pa.int64()))
+        sizes = pa.array(map(len, sets), pa.int64())
+        described = own.select(["cloud", "id", "root", "is_stray"])
+        return described.append_column("n_shingles", sizes).append_column("difference", lists)
+
+    n_cells = F.ceil(F.sum("weight") / cell_bytes).alias("n_cells")
+    mixed = members.groupBy("cloud").agg(n_cells, (F.min("root") < F.max("root")).alias("is_mixed"))
+    cores = _commonest(members, "cloud", "root").withColumnRenamed("root", "core")
+    clouds = work.table(mixed.where("is_mixed").join(cores, "cloud"))
+    columns = {"part": _spread(F.col("n_cells")), "is_stray": F.col("root") != F.col("core")}
+    placed = work.table(_join_groups(members, clouds, "cloud").withColumns(columns))
+    common = (
+        _cells(placed.where("part = 0").join(texts, "id"), ["cloud"])
+        .applyInArrow(find_common, "cloud long, n_cells long, common array<long>")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)))
     )
-    is_stray = F.col("root") != F.col("core")
+    cells = _cells(stack([placed.join(texts, "id"), common]), ["cloud", "part"])
+    return cells.applyInArrow(reduce, _DIFFERENCES).where(F.col("n_shingles") > 0)
 
-    def n_blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / cell_bytes)
 
-    grids = around.groupBy("core").agg(
-        n_blocks(is_stray).alias("n_stray"), n_blocks(~is_stray).alias("n_core"), _size()
+def _stray_cells(
+    work: Workspace, differences: DataFrame, minhash: MinHash, cell_bytes: int
+) -> DataFrame:
+    """Pair each block of a cloud's strays with every block of the members that one could match."""
+    is_stray, n_differences = F.col("is_stray"), F.size("difference").cast("long")
+    members = differences.withColumn("excess", minhash.excess(F.col("n_shingles"), n_differences))
+
+    def n_blocks(chosen: Column) -> Column:
+        n_bytes = F.when(chosen, 8 * n_differences + _DIFFERENCE_BYTES).otherwise(0)
+        return F.ceil(F.sum(n_bytes) / cell_bytes)
+
+    grids = members.groupBy("cloud").agg(
+        n_blocks(is_stray).alias("n_stray"),
+        n_blocks(~is_stray).alias("n_core"),
+        F.min(F.when(is_stray, F.col("excess"))).alias("least_excess"),
+        _size(),
     )
     n_stray, n_core = F.col("n_stray"), F.col("n_core")
     block = F.when(is_stray, _spread(n_stray)).otherwise(n_stray + _spread(n_core))
     partners = F.sequence(F.lit(0), n_stray + F.when(is_stray, n_core).otherwise(0) - 1)
-    paired = _join_groups(around, work.table(grids.where(n_stray > 0)), "core").select(
-        "core", "id", "root", block.alias("own"), F.explode(partners).alias("other")
+    paired = (
+        _join_groups(members, work.table(grids), "cloud")
+        .where(minhash.makes_up_for(n_differences, F.col("excess") + F.col("least_excess")))
+        .select("*", block.alias("own"), F.explode(partners).alias("other"))
     )
     low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    return paired.select("core", low, high, "id", "root")
+    return paired.select("cloud", low, high, "root", "excess", "difference")
+
+
+def _stray_links(cells: DataFrame, minhash: MinHash) -> DataFrame:
+    """Edges between the ``root`` classes that their differences link within each cell."""
+
+    def merge(members: pa.Table) -> pa.Table:
+        before, excess = members["root"].to_numpy(), members["excess"].to_numpy()
+        differences = members["difference"].combine_chunks()
+        return _moves(before, minhash.merge_by_differences(differences, excess, before))
+
+    return _cells(cells, ["cloud", "low", "high"]).applyInArrow(merge, "node long, root long")
 
 
 def _hopeful_texts(
@@ -227,12 +301,25 @@ def _confirm(cells: DataFrame, cell: list[str], texts: DataFrame, minhash: MinHa
     def merge(members: pa.Table) -> pa.Table:
         sets = minhash.sets(members["text"])
         before = members["root"].to_numpy()[[len(s) > 0 for s in sets]]
-        after = minhash.merge_classes([s for s in sets if len(s)], before)
-        return pa.table({"node": before[before != after], "root": after[before != after]})
+        return _moves(before, minhash.merge_classes([s for s in sets if len(s)], before))
+
+    return _cells(cells.join(texts, "id"), cell).applyInArrow(merge, "node long, root long")
 
+
+def _cells(rows: DataFrame, cell: list[str]) -> GroupedData:
     # A cell costs more than its bytes suggest, so a fixed width keeps partitions from merging.
-    filled = cells.join(texts, "id").repartition(shuffle_partitions(cells.sparkSession), *cell)
-    return filled.groupBy(*cell).applyInArrow(merge, "node long, root long")
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *cell).groupBy(*cell)
+
+
+def _moves(before: np.ndarray, after: np.ndarray) -> pa.Table:
+    return pa.table({"node": before[before != after], "root": after[before != after]})
+
+
+def _commonest(members: DataFrame, key: str, value: str) -> DataFrame:
+    """Each group's most frequent value, and its ``size``."""
+    votes = members.groupBy(key, value).agg(_size())
+    winner = F.max(F.struct("size", value))[value].alias(value)
+    return votes.groupBy(key).agg(winner, F.sum("size").alias("size"))
 
 
 def _join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:

@@ -14,11 +14,14 @@ from stocklens.llm.near_duplicates import drop_near_duplicates, near_duplicate_c
 from stocklens.scratch import Workspace
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame
+from tests.task_log import logged_tasks
 
 
 def brute_force(texts, width, threshold):
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, 1)) if w} for w in split]
+    sets = [
+        {tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, 1)) if w} for w in split
+    ]
     roots = list(range(len(sets)))
     for a, b in combinations(range(len(sets)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
@@ -64,6 +67,38 @@ def test_classes_equal_those_of_all_pairs(spark, tangled, width, threshold, cell
     assert sorted(found.collect()) == brute_force(tangled, width, threshold)
 
 
+def test_form_letters_cost_the_same_shuffle_each_however_many_there_are(spark, tmp_path):
+    rng, minhash, costs = random.Random(5), MinHash(3, 0.85), []
+    form = prose(rng, 200)
+    letters = [edited(rng, form, 5) for _ in range(12_000)]
+    for n_letters in (12_000, 4000):
+        with logged_tasks(spark, tmp_path) as tasks:
+            found = near_duplicate_classes(documents(spark, letters[:n_letters]), minhash)
+        costs.append(sum(task.bytes_shuffled for task in tasks) / n_letters)
+    assert costs[0] < 1.2 * costs[1]
+
+    sets = minhash.sets(pa.array(letters[:4000]))
+    sizes, roots = np.array([len(s) for s in sets]), np.arange(4000)
+    shingles, uses = np.unique(np.concatenate(sets), return_counts=True)
+    holds = np.array([np.isin(shingles[uses > 1], s, assume_unique=True) for s in sets], np.float32)
+    common = (holds @ holds.T).astype(int)
+    for pair in np.argwhere(100 * common >= 85 * (sizes + sizes[:, None] - common)):
+        roots[roots == roots[pair].max()] = roots[pair].min()
+    assert 2000 < len(set(roots)) < 3990
+    assert [row.component_id for row in sorted(found.collect())] == roots.tolist()
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_differences_from_any_set_give_the_links_of_the_sets_themselves(seed):
+    rng, minhash = np.random.default_rng(seed), MinHash(1, 0.75)
+    third, *sets = (np.flatnonzero(rng.random(14) < rng.uniform(0.5, 0.9)) for _ in range(25))
+    differences = [np.setxor1d(own, third) for own in sets]
+    excess = minhash.excess(*(np.array([len(s) for s in lists]) for lists in (sets, differences)))
+    labels = rng.integers(60, size=len(sets))
+    found = minhash.merge_by_differences(pa.array(differences), excess, labels)
+    assert found.tolist() == minhash.merge_classes(sets, labels).tolist()
+
+
 def test_the_threshold_is_exact():
     words = [f"w{i}" for i in range(100)]
     minhash = MinHash(1, 0.85)
@@ -101,7 +136,9 @@ def test_texts_that_only_share_a_passage_are_not_compared_block_by_block(spark):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(huge):
-    rows = [(1, "a b"), (1, "a b"), (2, "a b"), (2, "c"), (3, "c"), (None, "c"), (4, None), (5, None)]
+    rows = [
+        (1, "a b"), (1, "a b"), (2, "a b"), (2, "c"), (3, "c"), (None, "c"), (4, None), (5, None)
+    ]
     rows = [(*row, 0, 0, False) for row in rows]
     docs = frame(huge, "doc_id long, text string, id long, root long, kept boolean", rows)
     kept = drop_near_duplicates(docs)
