@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.evaluation import constant
 from stocklens.llm.arrays import SPACE, broadcast, fold, folding, over_texts, slices
-from stocklens.llm.columns import let, unwrap, wrap
-from stocklens.llm.hosts import host_of, join_hosts
-from stocklens.operators.joins import find_skew, salted_join
+from stocklens.llm.columns import identifiers, let, unwrap, wrap
+from stocklens.llm.hosts import host_of
+from stocklens.operators.joins import find_skew, measured_join, salted_join
 from stocklens.scratch import Workspace, materialize
 
 UNDETERMINED = "und"
@@ -86,6 +86,14 @@ class TextModel:
         return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~has_letters))
 
 
+def labelled_texts(
+    rows: DataFrame, text_column: str = "text", label_column: str = "lang"
+) -> DataFrame:
+    """The ``language`` and ``text`` of the rows whose label starts with a language code."""
+    pairs = rows.select(_primary_tag(F.col(label_column)), F.col(text_column).cast("string"))
+    return pairs.toDF("language", "text").where(F.col("language") != UNDETERMINED)
+
+
 def train_text_model(
     labelled: DataFrame,
     text_column: str = "text",
@@ -97,8 +105,7 @@ def train_text_model(
     Texts are drawn by their hash, so the sample does not depend on partitioning. Rows without a
     text or a language code are skipped. With no rows at all, every text is undetermined.
     """
-    rows = labelled.select(_primary_tag(F.col(label_column)), F.col(text_column).cast("string"))
-    rows = rows.toDF("language", "text").where(F.col("language") != UNDETERMINED)
+    rows = labelled_texts(labelled, text_column, label_column)
     sizes = dict(rows.groupBy("language").count().head(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} holds more than {MAX_LANGUAGES} languages")
@@ -150,13 +157,15 @@ def identify_languages(
     posterior probability. It is ``und`` for a text that fits no trained language, and with
     confidence 0 for one that is null or has no letters. A row is accepted if its language is
     not ``und`` and reaches ``min_confidence``. Repeated rows all count and get equal results.
+    A text of any length is scored in full, and an empty table stays empty.
 
     Args:
         address: A URL, host or source name. Rows without one form one host.
         declared: A language tag such as ``pt-BR``. Null or an untrained language says nothing.
             How far to trust it is measured by how often it agrees with the texts.
         smoothing: How many rows a level's parent prior is worth.
-        keep: The input columns to return, by default all. A text left out is never shuffled.
+        keep: The few input columns to return. They are stored with their scores, so that each
+            text is read once. By default all columns come back, and the texts are read twice.
     """
     labels = [*model.languages, UNDETERMINED]
     shipped = broadcast(rows.sparkSession, model)
@@ -164,12 +173,13 @@ def identify_languages(
     scored = wrap(
         rows,
         host=host_of(address),
-        spread=F.xxhash64(address, text, *_identifiers(rows)),
+        spread=F.xxhash64(address, text, *identifiers(rows)),
         declared=(F.nullif(position, F.lit(0)) - 1).cast("int"),
         likelihood=over_texts(lambda part: shipped.value.likelihoods(part), "array<double>", text),
     )
     if keep:
-        scored = scored.withColumn("row", F.struct(*(F.col("row")[n].alias(n) for n in keep)))
+        kept = F.struct(*(F.col("row")[name].alias(name) for name in keep))
+        scored = materialize(scored.withColumn("row", kept))
     priors, trust = _host_priors(scored, labels, smoothing)
     doubt = (1 - trust) / max(len(labels) - 1, 1)
 
@@ -183,7 +193,7 @@ def identify_languages(
         label = F.get(F.lit(labels), F.array_position(weights, best).cast("int") - 1)
         return F.struct(label.alias("language"), (best / _total(weights)).alias("confidence"))
 
-    judged = join_hosts(scored, priors, "spread", "n_rows").withColumn(
+    judged = measured_join(scored, priors, ["host"], "spread", weight="n_rows").withColumn(
         "verdict", let(F.transform("likelihood", weigh), decide)
     )
     language = F.coalesce("verdict.language", F.lit(UNDETERMINED))
@@ -250,11 +260,6 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return slots.astype(np.intp), np.searchsorted(before_letter, text_starts - 1)
 
 
-def _identifiers(rows: DataFrame) -> list[Column]:
-    """The integer columns, which tell copies of one text on one host apart."""
-    return [F.struct("*")[name] for name, kind in rows.dtypes if kind in ("int", "bigint")]
-
-
 def _primary_tag(tag: Column) -> Column:
     primary = F.regexp_extract(F.lower(tag.cast("string")), r"^\s*([a-z]+)", 1)
     return F.nullif(primary, F.lit(""))

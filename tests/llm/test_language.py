@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stocklens.llm import hosts
 from stocklens.llm.language import declared_language, identify_languages, train_text_model
 from stocklens.llm.queries import read_corpus_table
+from stocklens.operators import joins
 from tests.support import frame, sample_dir
 
 # Two made-up languages that have the word "taxi" in common and nothing else.
@@ -32,9 +36,9 @@ def test_held_out_documents_are_identified(spark):
     assert found.agg(F.avg(right.cast("int"))).first()[0] > 0.98
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, hosts.MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
 def test_other_evidence_decides_where_the_text_cannot(huge, model, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(hosts, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     neighbours = {
         "http://de.shop.example/": GERMAN,
         "http://fr.shop.example/": FRENCH,
@@ -65,6 +69,41 @@ def test_other_evidence_decides_where_the_text_cannot(huge, model, monkeypatch,
     assert judged == [(i, case[3]) for i, case in enumerate(cases)]
 
 
+def test_posteriors_equal_a_row_by_row_recomputation(spark, model):
+    rng, labels = random.Random(1), ["de", "fr", "und"]
+    hosts = [
+        f"{a}.{b}.{c}"
+        for a in ("www", "blog")
+        for b in ("haus", "maison")
+        for c in ("at", "fr", "xx")
+    ]
+    texts = [
+        rng.choice(["taxi", "ab taxi", "ef", "cd gh q", GERMAN, FRENCH, "qq"]) for _ in range(80)
+    ]
+    rows = [
+        (i, text, rng.choice(hosts), rng.choice(["de", "fr", None])) for i, text in enumerate(texts)
+    ]
+    likelihoods = np.array(model.likelihoods(pa.array(texts)).to_pylist())
+    agreeing = [likelihoods[i, labels.index(said)] for i, _, _, said in rows if said]
+    trust = (sum(agreeing) + 9) / (len(agreeing) + 10)
+    places = [(*host.split(".")[::-1], i) for i, _, host, _ in rows]
+
+    def posterior(i):
+        prior, own, said = np.full(3, 1 / 3), places[i], rows[i][3]
+        for depth in range(4):
+            beside = [p[:depth] == own[:depth] and p[depth] != own[depth] for p in places]
+            prior = likelihoods[beside].sum(axis=0) + 10 * prior
+            if depth == 0:
+                prior *= [4 if label == {"at": "de"}.get(own[0], own[0]) else 1 for label in labels]
+            prior /= prior.sum()
+        weights = likelihoods[i] * prior * [trust if x == said else (1 - trust) / 2 for x in labels]
+        return labels[weights.argmax()], pytest.approx(weights.max() / weights.sum())
+
+    evidence = map(F.col, ("text", "url", "declared"))
+    found = identify_languages(frame(spark, SCHEMA, rows), model, *evidence, keep=["id"])
+    assert [row[1:3] for row in sorted(found.collect())] == [posterior(i) for i in range(len(rows))]
+
+
 def test_a_tie_goes_to_the_first_code_and_is_not_accepted(spark, model):
     (row,) = identify(frame(spark, SCHEMA, [(1, "taxi", None, None)]), model).collect()
     assert (row.language, row.accepted) == ("de", False)
