@@ -1,29 +1,13 @@
-"""Telling a row's host, and giving every row what is known about that host."""
+"""Telling a row's host."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocklens.operators.joins import find_skew, salted_join
-
-MAX_BROADCAST_BYTES = 32 << 20
-
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
 def host_of(address: Column) -> Column:
     """The lower-case host of a URL or of a bare source name; empty if there is none."""
     return F.coalesce(F.lower(F.regexp_extract(address, _HOST, 1)), F.lit(""))
-
-
-def join_hosts(rows: DataFrame, hosts: DataFrame, row_id: str, weight: str) -> DataFrame:
-    """Left-join a stored table with one row per ``host``, whose ``weight`` counts its rows.
-
-    The table is measured, as text, and broadcast if it is within ``MAX_BROADCAST_BYTES``, so
-    that the corpus stays where it is. Beyond that the corpus is shuffled, large hosts salted.
-    """
-    n_bytes = hosts.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(hosts), "host", "left")
-    return salted_join(rows, hosts, ["host"], "left", find_skew(hosts, ["host"], row_id, weight))

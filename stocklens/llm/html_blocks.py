@@ -25,12 +25,23 @@ UNSEEN = frozenset("audio button canvas iframe noscript object select svg templa
 
 # Markup by which a page says that something is not its article, or that it is.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo promoted recommended related replies reply respond search share "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar trending".split()
+# Words that only page designers use, and words that may as well be an article's subject.
+DESIGN_WORDS = frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs byline commentlist comments "
+    "contentinfo disqus footer masthead nav navbar pagination popup promo sidebar signup toolbar "
+    "topbar".split()
+)
+FURNITURE_WORDS = DESIGN_WORDS | frozenset(
+    "advertising alert banner comment complementary consent cookie cookies copyright dialog gdpr "
+    "header menu modal navigation newsletter notice promoted recommended related replies reply "
+    "respond search share social sponsor sponsored subscribe trending".split()
+)
+# Words that say where a thing is or what shape it has, but not what it is about.
+SHAPE_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form "
+    "icons inline inner item items js left link links list main mobile outer page panel post posts "
+    "reader right section site slot stories text this thread tools top unit user widget wrap "
+    "wrapper".split()
 )
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
@@ -65,12 +76,20 @@ _SERIAL_NUMBER = re.compile(r"[-_]\d+$")
 
 @dataclass(slots=True)
 class Element:
-    """A block element. Its descendants follow it directly, up to the index ``end``."""
+    """A block element. Its descendants follow it directly, up to the index ``end``.
+
+    Attributes:
+        is_furniture: Its markup says that it is no part of the article.
+        is_suspect: A part of its label says so, as in ``related-work``, which proves nothing.
+        is_header: It is a header by tag or label, whether of the site or of the article.
+    """
 
     parent: int
     tag: str
     name: str = ""
     is_furniture: bool = False
+    is_suspect: bool = False
+    is_header: bool = False
     is_favoured: bool = False
     first_child: str = ""
     end: int = 0
@@ -126,6 +145,27 @@ def text_below(elements: list[Element], blocks: list[Block]) -> tuple[list[int],
     return chars, links
 
 
+def names_furniture(label: str) -> bool:
+    """Whether a whole label or caption names furniture: ``share-bar``, but not ``share-price``."""
+    words = set(_LETTERS.findall(label.lower())) - SHAPE_WORDS
+    return bool(words) and words <= FURNITURE_WORDS
+
+
+def is_titled(page: Page, block: Block, tags: tuple[str, ...] = ("h1", "h2", "h3")) -> bool:
+    """Whether a block is a heading that makes up most of the page title, or holds it."""
+    if page.elements[block.element].tag not in tags:
+        return False
+    shorter, longer = sorted((page.title, block.text), key=len)
+    return shorter in longer and 2 * len(shorter) > len(page.title)
+
+
+def ancestry(elements: list[Element], index: int) -> Iterator[int]:
+    """An element and those around it, innermost first."""
+    while index >= 0:
+        yield index
+        index = elements[index].parent
+
+
 def _events(html: str) -> Iterator[tuple[str, str, str]]:
     position = 0
     while found := _MARKUP.search(html, position):
@@ -165,22 +205,20 @@ class _PageBuilder:
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        name, words, is_hidden = _describe(tag, attributes) if attributes else ("", set(), False)
+        name, labels, is_hidden = _describe(tag, attributes) if attributes else ("", [], False)
         is_block = tag in FLOW or tag in CONTAINERS
         if is_block:
             self._end_block()
             while (current := self._element().tag) == "p" or current in _CLOSED_BY.get(tag, ()):
                 self.end(current)
         inside, elements = self._open[-1], self.page.elements
-        is_furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
-        is_unseen = inside.is_unseen or is_hidden or tag in UNSEEN or is_furniture and not is_block
+        is_unseen = inside.is_unseen or is_hidden or tag in UNSEEN
         element = inside.element
         if is_block:
             parent, element = elements[element], len(elements)
             parent.first_child = parent.first_child or tag
             parent.is_favoured |= tag == "h1"
-            is_favoured = tag in ARTICLE_WORDS or not words.isdisjoint(ARTICLE_WORDS)
-            elements.append(Element(inside.element, tag, name, is_furniture, is_favoured))
+            elements.append(_new_element(inside.element, tag, name, labels))
         self._depths[tag].append(len(self._open))
         in_link = inside.in_link or tag == "a" and "href" in attributes.lower()
         self._open.append(_Open(tag, element, is_unseen, in_link))
@@ -208,6 +246,7 @@ class _PageBuilder:
             if index:
                 elements[element.parent].end = max(elements[element.parent].end, element.end)
         _mark_comments(self.page)
+        _acquit_headers(self.page)
         _acquit_wrappers(self.page)
         return self.page
 
@@ -223,18 +262,30 @@ class _PageBuilder:
         self._pieces, self._link_chars = [], 0
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """An element's first class or else its id, the words that label it, and if it is hidden."""
+def _describe(tag: str, attributes: str) -> tuple[str, list[str], bool]:
+    """An element's first class or else its id, all its labels, and if it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     if tag in SUBHEADINGS:
         # A heading's id only repeats its text, as in "related-work".
         values.pop("id", None)
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     # A label such as "has-sidebar" or "tag-cookies" describes something else.
-    own = (label for label in labels if not label.startswith(("has-", "with-", "no-", "tag-")))
+    own = [label for label in labels if not label.startswith(("has-", "with-", "no-", "tag-"))]
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    name = _SERIAL_NUMBER.sub("", labels[0]) if labels else ""
-    return name, set(_LETTERS.findall(" ".join(own))), is_hidden
+    # A section's id is an anchor: sections that differ only in that have the same role.
+    is_named = labels and (tag != "section" or "class" in values)
+    return _SERIAL_NUMBER.sub("", labels[0]) if is_named else "", own, is_hidden
+
+
+def _new_element(parent: int, tag: str, name: str, labels: list[str]) -> Element:
+    words = {tag, *_LETTERS.findall(" ".join(labels))} if labels else {tag}
+    is_suspect = not words.isdisjoint(FURNITURE_WORDS)
+    is_called_furniture = is_suspect and (
+        any(map(names_furniture, labels)) or tag == "div" and not words.isdisjoint(DESIGN_WORDS)
+    )
+    is_furniture = tag in FURNITURE_TAGS or is_called_furniture
+    is_favoured = not words.isdisjoint(ARTICLE_WORDS)
+    return Element(parent, tag, name, is_furniture, is_suspect, "header" in words, is_favoured)
 
 
 def _mark_comments(page: Page) -> None:
@@ -266,6 +317,25 @@ def _mark_comments(page: Page) -> None:
             begun.update((0, around))
 
 
+def _acquit_headers(page: Page) -> None:
+    """A header is no furniture if it has the page's headline, or a heading within the content."""
+    elements, in_content = page.elements, [False]
+    for element in elements[1:]:
+        in_content.append(
+            in_content[element.parent] or element.tag in ("article", "main", "section")
+        )
+    is_headed = [False] * len(elements)
+    for block in page.blocks:
+        tag = elements[block.element].tag
+        heads_content = in_content[block.element] and (tag == "h1" or tag in SUBHEADINGS)
+        is_headed[block.element] |= heads_content or is_titled(page, block, ("h1",))
+    for index in reversed(range(1, len(elements))):
+        element = elements[index]
+        is_headed[element.parent] |= is_headed[index]
+        if element.is_header and is_headed[index]:
+            element.is_furniture = element.is_suspect = False
+
+
 def _acquit_wrappers(page: Page) -> None:
     """A form or oddly named box around the headline and most of the prose is no furniture."""
     elements = page.elements
@@ -274,5 +344,5 @@ def _acquit_wrappers(page: Page) -> None:
     while index > 0:
         element = elements[index]
         if element.tag not in FURNITURE_TAGS - {"form"} and 2 * prose[index] > prose[0]:
-            element.is_furniture = False
+            element.is_furniture = element.is_suspect = False
         index = element.parent

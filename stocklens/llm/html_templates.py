@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from operator import attrgetter
@@ -28,11 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from stocklens.llm.arrays import over_texts, slices, utf8
-from stocklens.llm.columns import unwrap, wrap
-from stocklens.llm.hosts import host_of, join_hosts
-from stocklens.llm.html_blocks import FLOW, Block, Page, parse_page, text_below
-from stocklens.operators.joins import lookup, stack
+from stocklens.llm.arrays import broadcast, over_texts, slices, utf8
+from stocklens.llm.columns import identifiers, unwrap, wrap
+from stocklens.llm.hosts import host_of
+from stocklens.llm.html_article import article_text
+from stocklens.llm.html_blocks import FLOW, Page, is_titled, parse_page
+from stocklens.operators.joins import find_skew, fits_broadcast, lookup, salted_join, stack
 from stocklens.scratch import Workspace, materialize
 
 # What a token is: a text block, a major heading, other running text, a container that can repeat
@@ -105,42 +106,65 @@ def extract_main_text(
     article gives the empty string. A page that has no URL or does not fit a template of its
     host is judged as a host of its own. Of equally good slots the outer, then the earlier, wins.
     Repeated rows get equal results, and copies of one article are not taken for a template.
+    Pages of any length are read in full, and an empty table stays empty.
 
     Args:
         min_pages: A layout, and a class within it, must occur on this many pages, whatever the
             size of the host. Pages of rarer layouts count towards the host's commonest one.
     """
     url, html = F.col(url_column).cast("string"), F.col(html_column).cast("string")
-    rows = wrap(pages, host=host_of(url), page=F.xxhash64(url, html))
+    spread = F.xxhash64(F.lit(0), *identifiers(pages))
+    rows = wrap(pages, host=host_of(url), page=F.xxhash64(url, html), spread=spread)
     html = F.col("row")[html_column].cast("string")
-    templates = host_templates(rows.withColumn("html", html), min_pages)
-
-    def find_layouts(htmls: pa.Array) -> pa.Array:
-        return pa.array(map(_layout, _parsed(htmls)), pa.int64())
+    with Workspace(pages.sparkSession) as work:
+        templates, layouts = host_templates(work, rows.withColumn("html", html), min_pages)
+        if fits_broadcast(templates):
+            return unwrap(rows, text=_text_by_lookup(templates, html))
+        chosen = materialize(_templates_by_page(work, templates, layouts))
 
     def extract(htmls: pa.Array, own: pa.Array, main: pa.Array) -> pa.Array:
-        load = lru_cache(256)(lambda text: text and Template(*json.loads(text)))
-        texts = (
-            main_text(page, _fitting_template(page, *map(load, stored)))
-            for part in slices(htmls)
-            for page, *stored in zip(
-                _parsed(htmls[part]), own[part].to_pylist(), main[part].to_pylist()
-            )
-        )
-        return pa.array(texts, pa.string())
-
-    main = templates.where("is_main").select("host", "n_pages", "has_others", "template")
-    joined, others = join_hosts(rows, main, "page", "n_pages"), templates.where("not is_main")
-    if others.isEmpty():
-        joined = joined.withColumn("own", F.lit(None).cast("string"))
-    else:
-        # Only a host with several layouts needs its pages read to tell which one they have.
-        layout = over_texts(find_layouts, "long", F.when(F.col("has_others"), html))
-        key = F.concat_ws("/", *_LAYOUT).alias("host")
-        joined = joined.withColumn("layout", layout).withColumn("host", key).drop("n_pages")
-        others = others.select(key, "n_pages", F.col("template").alias("own"))
-        joined = join_hosts(joined, others, "page", "n_pages")
-    return unwrap(joined, text=F.arrow_udf(extract, "string")(html, "own", "template"))
+        return _articles(htmls, lambda page, row: (own[row].as_py(), main[row].as_py()))
+
+    skew = find_skew(chosen, ["page"], "spread", weight="n_copies")
+    joined = salted_join(rows, chosen, ["page"], "left", skew, "shuffle_hash")
+    return unwrap(joined, text=F.arrow_udf(extract, "string")(html, "own", "main"))
+
+
+def _text_by_lookup(templates: DataFrame, html: Column) -> Column:
+    """The article, where every executor can hold all templates so that no page has to move."""
+    rows = templates.select(*_LAYOUT, "is_main", "template").collect()
+    known = {(host, None if is_main else layout): found for host, layout, is_main, found in rows}
+    shipped = broadcast(templates.sparkSession, known)
+
+    def extract(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
+        def stored(page: Page, row: int) -> Iterator[str | None]:
+            return (shipped.value.get((hosts[row].as_py(), key)) for key in (_layout(page), None))
+
+        return _articles(htmls, stored)
+
+    return F.arrow_udf(extract, "string")(html, "host")
+
+
+def _templates_by_page(work: Workspace, templates: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each ``page`` with its host's ``main`` template and, in another layout, its ``own``."""
+    others = templates.where("not is_main").select(*_LAYOUT, F.col("template").alias("own"))
+    main = templates.where("is_main").select("host", F.col("template").alias("main"))
+    used = work.table(layouts.groupBy(*_LAYOUT).count().join(others, _LAYOUT, "left"))
+    choices = work.table(lookup(used, main, ["host"], "layout", how="inner"))
+    skew = find_skew(choices, _LAYOUT, "page", weight="count")
+    chosen = salted_join(layouts, choices, _LAYOUT, "inner", skew)
+    return chosen.select("page", "n_copies", "own", "main")
+
+
+def _articles(htmls: pa.Array, stored: Callable[[Page, int], Iterable[str | None]]) -> pa.Array:
+    """Extract each page, given a way to get the own and the main template of its row."""
+    load = lru_cache(256)(lambda text: text and Template(*json.loads(text)))
+    pages = (page for part in slices(htmls) for page in _parsed(htmls[part]))
+    texts = (
+        main_text(page, _fitting_template(page, *map(load, stored(page, row))))
+        for row, page in enumerate(pages)
+    )
+    return pa.array(texts, pa.string())
 
 
 def _fitting_template(page: Page, own: Template | None, main: Template | None) -> Template | None:
@@ -155,11 +179,12 @@ def _fitting_template(page: Page, own: Template | None, main: Template | None) -
     return min(own, main, key=slot_rank)
 
 
-def host_templates(pages: DataFrame, min_pages: int) -> DataFrame:
-    """Every ``host`` and ``layout`` with, if it has one, its ``template`` as JSON.
+def host_templates(
+    work: Workspace, pages: DataFrame, min_pages: int
+) -> tuple[DataFrame, DataFrame]:
+    """The templates, and the ``host``, ``layout`` and ``n_copies`` of every ``page``.
 
-    The host's commonest layout ``is_main``. Its row says whether the host ``has_others`` and has
-    the ``n_pages`` of the whole host, while the other rows count their own pages.
+    A ``template`` is JSON and has a ``host`` and ``layout``. The host's commonest ``is_main``.
     """
 
     def tokenise(htmls: pa.Array) -> pa.Array:
@@ -178,22 +203,27 @@ def host_templates(pages: DataFrame, min_pages: int) -> DataFrame:
     occurrences = pages.select("host", "page", F.inline_outer(found)).withColumns(
         {"vector": vector, "min_story": story, "max_story": story}
     )
-    with Workspace(pages.sparkSession) as work:
-        sums = work.table(_summed(occurrences))
-        layouts = work.table(_layouts(sums.where(F.col("depth") == 0), min_pages))
-        pooled = lookup(sums, layouts.select(*_LAYOUT, "pool"), _LAYOUT, "token")
-        tokens = _summed(pooled.withColumn("layout", F.col("pool")))
-        tokens = work.table(tokens.where(_is_frequent(min_pages) | _flows()))
-        templates = (
-            _telling_tokens(tokens, min_pages)
-            .groupBy(*_LAYOUT)
-            .applyInArrow(deduce_one, "host string, layout long, template string")
-        )
-        return materialize(layouts.where("layout = pool").join(templates, _LAYOUT, "left"))
-
-
-def _summed(tokens: DataFrame) -> DataFrame:
-    return tokens.groupBy(*_LAYOUT, *_IDENTITY, "box").agg(
+    # A page's outermost token stays a row of its own, which saves parsing it for its layout.
+    own_row = F.when(F.col("depth") == 0, F.col("page")).alias("page")
+    sums = work.table(_summed(occurrences, own_row))
+    bodies = sums.where(F.col("depth") == 0)
+    roots = work.table(_summed(bodies))
+    layouts = work.table(_layouts(roots, min_pages))
+    by_layout = stack([roots, sums.where(F.col("depth") > 0).drop("page")])
+    pooled = lookup(by_layout, layouts.select(*_LAYOUT, "pool"), _LAYOUT, "token")
+    tokens = _summed(pooled.withColumn("layout", F.col("pool")))
+    tokens = work.table(tokens.where(_is_frequent(min_pages) | _flows()))
+    templates = (
+        _telling_tokens(tokens, min_pages)
+        .groupBy(*_LAYOUT)
+        .applyInArrow(deduce_one, "host string, layout long, template string")
+        .join(layouts.select(*_LAYOUT, "is_main"), _LAYOUT)
+    )
+    return work.table(templates), bodies.select("page", *_LAYOUT, F.col("pages").alias("n_copies"))
+
+
+def _summed(tokens: DataFrame, *apart: Column) -> DataFrame:
+    return tokens.groupBy(*_LAYOUT, *_IDENTITY, "box", *apart).agg(
         *(F.sum(name).alias(name) for name in (*_SUMS, "vector")),
         F.min("min_story").alias("min_story"),
         F.max("max_story").alias("max_story"),
@@ -215,18 +245,11 @@ def _flows() -> Column:
 def _layouts(bodies: DataFrame, min_pages: int) -> DataFrame:
     """Each layout's ``pool``: itself if it is frequent, or else the commonest of its host."""
     is_frequent = _is_frequent(min_pages)
-    hosts = bodies.groupBy("host").agg(
-        F.max(F.struct(is_frequent, "pages", "layout"))["layout"].alias("main"),
-        F.sum("pages").alias("host_pages"),
-        (F.count_if(is_frequent) > 1).alias("has_others"),
-    )
-    is_main = F.col("layout") == F.col("main")
-    return lookup(bodies, hosts, ["host"], "layout").select(
+    main = F.max(F.struct(is_frequent, "pages", "layout"))["layout"].alias("main")
+    return lookup(bodies, bodies.groupBy("host").agg(main), ["host"], "layout").select(
         *_LAYOUT,
         F.when(is_frequent, F.col("layout")).otherwise(F.col("main")).alias("pool"),
-        F.when(is_main, F.col("host_pages")).otherwise(F.col("pages")).alias("n_pages"),
-        is_main.alias("is_main"),
-        "has_others",
+        (F.col("layout") == F.col("main")).alias("is_main"),
     )
 
 
@@ -325,7 +348,7 @@ def _article_slots(tree: dict[int, Token], labels: list[Token], records: set[int
 
 def main_text(page: Page, template: Template | None) -> str:
     """The blocks in the page's main slot that are not boilerplate."""
-    elements, paths = page.elements, _paths(page)
+    paths = _paths(page)
     sequence = list(_token_sequence(page, paths))
     template = template or Template([], [], [])
     labels, records = _labels_in_order(sequence, template), set(template.records)
@@ -335,83 +358,12 @@ def main_text(page: Page, template: Template | None) -> str:
         own = deduce(alone, {token.token: token.count for token in alone})
         slot, records = next(iter(own.slots), paths[0]), records.union(own.records)
 
-    blocks, captioned, opened = [], set(), []
-    for token, index, is_text in sequence:
-        if not is_text:
-            opened.append(index)
-            continue
-        if token in labels:
-            captioned.update(opened)
-        else:
-            blocks.append(page.blocks[index])
-        opened = []
-    chars, links = text_below(elements, blocks)
-    instances = (index for index, path in enumerate(paths) if path == slot)
-    body = max(instances, key=lambda index: chars[index] - links[index])
-
-    def is_extra(index: int) -> bool:
-        """Furniture, a record, a list of links, or a box that opens with template text."""
-        element = elements[index]
-        is_box = element.tag not in FLOW and element.tag not in ("td", "tr")
-        is_menu = links[index] > _MAX_LINK_SHARE * chars[index]
-        return (
-            element.is_furniture
-            or (paths[index] in records and element.tag not in ("blockquote", "figure"))
-            or (is_menu and (is_box or element.first_child == "li"))
-            or (index in captioned and element.tag == "div")
-        )
-
-    first, end = _article_span(page, body)
-    dropped = set() if body else _boxes_around_text(page, chars)
-    for index in range(first, end):
-        holds_body = index <= body < elements[index].end
-        if not holds_body and (elements[index].parent in dropped or is_extra(index)):
-            dropped.add(index)
-    if first:
-        dropped.discard(next((i for i in range(first, end) if elements[i].tag == "h1"), None))
-    kept = [b for b in blocks if first <= b.element < end and b.element not in dropped]
-    return "\n".join(block.text for block in _distant_headline(page, blocks, kept) + kept)
-
-
-def _boxes_around_text(page: Page, chars: list[int]) -> set[int]:
-    """The boxes before and after an article that has a headline but no container of its own."""
-    tags = {i: e.tag for i, e in enumerate(page.elements) if e.parent == 0 and chars[i]}
-    running = [index for index, tag in tags.items() if tag in FLOW]
-    if len(running) < 2 or "h1" not in tags.values():
-        return set()
-    return {i for i, tag in tags.items() if tag == "div" and not running[0] < i < running[-1]}
-
-
-def _distant_headline(page: Page, blocks: list[Block], kept: list[Block]) -> list[Block]:
-    """For an article without a headline, the nearest heading above it that the page title names."""
-    if not kept or any(page.elements[b.element].tag == "h1" or _is_titled(page, b) for b in kept):
-        return []
-    return [block for block in blocks[: blocks.index(kept[0])] if _is_titled(page, block)][-1:]
-
-
-def _is_titled(page: Page, block: Block, tags: tuple[str, ...] = ("h1", "h2", "h3")) -> bool:
-    """Whether a block is a heading that makes up most of the page title, or holds it."""
-    if page.elements[block.element].tag not in tags:
-        return False
-    shorter, longer = sorted((page.title, block.text), key=len)
-    return shorter in longer and 2 * len(shorter) > len(page.title)
-
-
-def _article_span(page: Page, body: int) -> tuple[int, int]:
-    """The elements of the ``<article>`` around the body, or else from its headline to its end."""
-    elements, around = page.elements, body
-    while around >= 0 and elements[around].tag != "article":
-        around = elements[around].parent
-    if around >= 0:
-        return around, elements[around].end
-    parent = elements[body].parent
-    for index in reversed(range(parent + 1, body)):
-        above = elements[elements[index].parent]
-        in_reach = elements[index].parent == parent or above.parent == parent
-        if elements[index].tag == "h1" and in_reach and not above.is_furniture:
-            has_own = any(e.tag == "h1" for e in elements[body : elements[body].end])
-            return body if has_own else index, elements[body].end
-    return body, elements[body].end
+    return article_text(
+        page,
+        slots=[index for index, path in enumerate(paths) if path == slot],
+        printed={index for token, index, is_text in sequence if is_text and token in labels},
+        records={index for index, path in enumerate(paths) if path in records},
+    )
 
 
 def _labels_in_order(sequence: list[tuple[int, int, bool]], template: Template) -> set[int]:
@@ -470,19 +422,31 @@ def _paths(page: Page) -> list[int]:
 
 
 def _token_sequence(page: Page, paths: list[int]) -> Iterator[tuple[int, int, bool]]:
-    """The page's tokens in order, as ``(token, element or block index, is_text)``."""
-    n_done = 0
+    """The page's tokens in order, as ``(token, element or block index, is_text)``.
+
+    Furniture, but for a headline in it, and elements without text can be neither a slot nor stand
+    in one. They are left out, which keeps menus and the like from swelling a host's template.
+    """
+    elements, in_furniture, entered = page.elements, [False], {0}
+    for element in elements[1:]:
+        in_furniture.append(element.is_furniture or in_furniture[element.parent])
+    yield paths[0], 0, False
     for index, block in enumerate(page.blocks):
-        yield from ((paths[i], i, False) for i in range(n_done, block.n_elements))
-        n_done = block.n_elements
+        if in_furniture[block.element] and not is_titled(page, block):
+            continue
+        around, new = block.element, []
+        while around not in entered:
+            entered.add(around)
+            new.append((paths[around], around, False))
+            around = elements[around].parent
+        yield from reversed(new)
         yield _hash(f">{block.text}", paths[block.element]), index, True
-    yield from ((paths[i], i, False) for i in range(n_done, len(paths)))
 
 
 def _page_tokens(page: Page, ignored: set[int] = frozenset()) -> list[Token]:
     """One page's tokens. Text inside furniture is no prose, and above the headline hardly any."""
-    paths, tokens, in_furniture = _paths(page), {}, []
-    headline = next((i for i, b in enumerate(page.blocks) if _is_titled(page, b, ("h1",))), 0)
+    paths, tokens, in_furniture = _paths(page), {}, {-1: False}
+    headline = next((i for i, b in enumerate(page.blocks) if is_titled(page, b, ("h1",))), 0)
     for position, (key, index, is_text) in enumerate(_token_sequence(page, paths)):
         if key in ignored:
             continue
@@ -498,7 +462,8 @@ def _page_tokens(page: Page, ignored: set[int] = frozenset()) -> list[Token]:
             token.prose += prose
         else:
             element = page.elements[index]
-            in_furniture.append(element.is_furniture or index > 0 and in_furniture[element.parent])
+            is_doubtful = element.is_furniture or element.is_suspect and element.tag == "div"
+            in_furniture[index] = is_doubtful or in_furniture[element.parent]
             if key not in tokens:
                 parent = paths[element.parent] if index else 0
                 depth = tokens[parent].depth + 1 if index else 0
@@ -514,7 +479,7 @@ def _kind(page: Page, index: int) -> int:
     if element.tag in ("h1", "h2", "h3"):
         return HEADING
     is_table_text = element.tag == "tr" or element.tag == "td" and not element.first_child
-    if element.tag in FLOW or is_table_text:
+    if element.tag in FLOW or is_table_text or element.tag == "header":
         return RUNNING
     is_named = element.name or element.tag == "section" or not element.first_child
     return NAMED if is_named and index else ANONYMOUS
@@ -526,7 +491,7 @@ def _layout(page: Page) -> int:
     Optional parts such as notices and comments lie beside the headline and leave the mark as it is.
     """
     elements = page.elements
-    titled = [block.element for block in page.blocks if _is_titled(page, block)]
+    titled = [block.element for block in page.blocks if is_titled(page, block)]
     major = [index for index, element in enumerate(elements) if element.tag == "h1"]
     index = min(titled or major[-1:], key=lambda i: elements[i].tag, default=0)
     around = []

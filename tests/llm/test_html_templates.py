@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stocklens.llm import hosts
+from stocklens.llm import html_templates
 from stocklens.llm.html_blocks import parse_page
-from stocklens.llm.html_templates import extract_main_text, main_text
+from stocklens.llm.html_templates import Template, extract_main_text, host_templates, main_text
+from stocklens.operators import joins
+from stocklens.scratch import Workspace
 from tests.llm.corpus import prose
 from tests.support import frame
+from tests.task_log import logged_tasks
 
 SCHEMA = "page_id long, url string, html string"
 NOTICE = "We use small files to remember you, and by staying here you agree to all of it. " * 4
@@ -87,7 +92,9 @@ def make_page(rng, layout):
     title, said = prose(rng, 5), [prose(rng, rng.randint(5, 70)) for _ in range(rng.randint(0, 8))]
     blocks = [prose(rng, rng.choice([1, 20, 60])) for _ in range(rng.randint(1, 7))]
     blocks += ["A line that many articles end with."] * rng.randint(0, 1)
-    shapes = ["<p>{}</p>"] * 6 + ["<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
+    shapes = ["<p>{}</p>"] * 6 + [
+        "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"
+    ]
     html = markup.format(
         title=title,
         body="".join(rng.choice(shapes).format(block) for block in blocks),
@@ -101,9 +108,9 @@ def make_page(rng, layout):
     return f"<html><head><title>{title}</title></head><body>{html}", "\n".join([title, *blocks])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, hosts.MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
 def test_templates_separate_articles_from_all_else(huge, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(hosts, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(12)
     pages = [(layout, *make_page(rng, layout)) for layout in LAYOUTS for _ in range(60)]
     rows = [(i, f"https://{host}.example/{i}", html) for i, (host, html, _) in enumerate(pages)]
@@ -136,7 +143,7 @@ def test_a_notice_on_few_pages_of_a_large_host_is_boilerplate(spark):
 
 
 def test_layouts_and_odd_pages_find_their_templates_without_a_broadcast(huge, monkeypatch):
-    monkeypatch.setattr(hosts, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     rng = random.Random(17)
     pages = [make_page(rng, layout) for layout in ["opaque"] * 60 + ["bare"] * 30]
     html, article = pages[0]
@@ -144,6 +151,120 @@ def test_layouts_and_odd_pages_find_their_templates_without_a_broadcast(huge, mo
     assert wrong_pages(huge, pages) == []
 
 
+# Parts of articles that look like boilerplate, with their text. Each {} is filled anew per page.
+LOOKALIKES = {
+    "inline": (
+        "<p>{} <span class=share-price>{}</span> <a class=related-term href=x>a term</a> "
+        "<mark class=search-highlight>{}</mark> <em class=notice>{}</em></p>",
+        "{} {} a term {} {}",
+    ),
+    "sections": (
+        "<section id=related-work><h2>Related work</h2><p>{}</p></section>"
+        "<section id=social-impact><h2>{}</h2><p>{}</p></section>",
+        "Related work\n{}\n{}\n{}",
+    ),
+    "box": ("<div class=search-results-analysis><p>{}</p></div>", "{}"),
+    "interview": (
+        "<div class=qa><div class=q>{}</div><div class=a><p>{} {} {} {} {} {}</p></div></div>" * 4,
+        "\n".join(["{}\n{} {} {} {} {} {}"] * 4),
+    ),
+    "dialogue": ("<div><p><b>{}</b></p><p>{}</p></div>" * 3, "\n".join(["{}"] * 6)),
+    "recipe": (
+        "<h2>Ingredients</h2><ul><li>{}<li>{}</ul><div><h2>Method</h2><p>{}</p></div>",
+        "Ingredients\n{}\n{}\nMethod\n{}",
+    ),
+    "table": ("<table><tr><th>Name<th>Use<tr><td>{}<td>{}</table>", "Name\nUse\n{}\n{}"),
+}
+FRAMES = {
+    "article": "<nav>{menu}</nav><article><h1>{title}</h1><p>{lead}</p>{rest}</article>"
+    "<footer>x</footer>",
+    "header": "<nav>{menu}</nav><article><header><h1>{title}</h1><p>{lead}</p></header>"
+    "{rest}</article>",
+    "plain": "<div>{menu}</div><div class=m><h1>{title}</h1><p>{lead}</p>{rest}</div>"
+    "<div>{menu}</div>",
+}
+
+
+def framed(rng, markup, part, text):
+    """A page whose article goes on with a part, and that article."""
+    title, lead, fills = prose(rng, 5), prose(rng, 30), [prose(rng, 25) for _ in range(30)]
+    body = markup.format(
+        menu="<a href=/>Home</a>", title=title, lead=lead, rest=part.format(*fills)
+    )
+    return f"<title>{title}</title>{body}", f"{title}\n{lead}\n{text.format(*fills)}"
+
+
+def test_article_parts_that_look_like_boilerplate_stay_on_hosts_of_any_size(spark):
+    rng = random.Random(18)
+    parts = {
+        name: (f"{part}<p>{{}}</p>", f"{text}\n{{}}") for name, (part, text) in LOOKALIKES.items()
+    }
+    parts["questions"] = "<div class=qa><div>{}?</div><p>{}</p></div>" * 3, "\n".join(["{}?\n{}"] * 3)
+    pages = [
+        (f"{name}.{around}.{n_pages}.example", *framed(rng, FRAMES[around], *parts[name]))
+        for name in parts
+        for around in FRAMES
+        for n_pages in (1, 4, 30)
+        for _ in range(n_pages)
+    ]
+    rows = [(i, f"https://{host}/{i}", html) for i, (host, html, _) in enumerate(pages)]
+    found = dict(extract_main_text(frame(spark, SCHEMA, rows)).select("page_id", "text").collect())
+    assert {host for i, (host, _, article) in enumerate(pages) if found[i] != article} == set()
+
+
+def test_classes_are_the_connected_tokens_with_equal_occurrence_vectors(spark):
+    rng = random.Random(19)
+    boxes = [
+        "<div class=x><p>Offer</p><p>{}</p></div>",
+        "<div class=y><h4>Also</h4><div>{}</div>End</div>",
+    ]
+    htmls = [
+        make_page(rng, "opaque")[0]
+        + "".join(box.format(prose(rng, 4)) for box in boxes for _ in range(rng.randrange(3)))
+        for _ in range(40)
+    ]
+    tokens, counts = {}, []
+    for page in map(parse_page, htmls):
+        own = html_templates._page_tokens(page)
+        tokens.update({token.token: token for token in own})
+        counts.append(Counter({token.token: token.count for token in own}))
+    vectors = {key: [count[key] for count in counts] for key in tokens}
+
+    def top(key):
+        """The outermost token of a class. A text may skip a paragraph that other texts use too."""
+        token, parent = tokens[key], tokens.get(tokens[key].parent)
+        may_skip = token.kind == html_templates.TEXT and parent.flows
+        above = [token.parent, parent.parent] if may_skip else [token.parent]
+        return next((top(other) for other in above if vectors.get(other) == vectors[key]), key)
+
+    frequent = [key for key in tokens if len(htmls) - vectors[key].count(0) >= 4]
+    tops = {
+        top(key) for key in frequent if tokens[key].kind == html_templates.TEXT and top(key) != key
+    }
+    expected = {frozenset(key for key in frequent if top(key) == outermost) for outermost in tops}
+    pages = frame(spark, "html string", [(html,) for html in htmls])
+    with Workspace(spark) as work:
+        pages = pages.selectExpr("*", "'h' host", "xxhash64(html) page")
+        (found,) = host_templates(work, pages, 4)[0].collect()
+    assert len(expected) >= 3
+    assert {
+        frozenset(members) for members, _ in Template(*json.loads(found.template)).classes
+    } == expected
+
+
+def test_without_a_broadcast_the_pages_of_several_layouts_are_shuffled_once(
+    spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rng = random.Random(20)
+    pages = [make_page(rng, layout) for layout in ("opaque", "bare", "semantic") for _ in range(30)]
+    pages = [(f"{html}<!-- {rng.randbytes(50_000).hex()} -->", article) for html, article in pages]
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert wrong_pages(spark, pages) == []
+    n_bytes = sum(len(html) for html, _ in pages)
+    assert 0.9 * n_bytes < sum(task.bytes_shuffled for task in tasks) < 1.2 * n_bytes
+
+
 def test_a_small_host_whose_articles_use_different_blocks(spark):
     rng = random.Random(14)
     markup = "<title>{}</title><div class=c>{}</div><div class=s>{}</div>"
@@ -170,13 +291,19 @@ def test_a_long_notice_above_the_headline_does_not_replace_a_short_article():
         ("<script>'<p>x</p>'</SCRIPT><style>p{}</style><!-- <p>y --><p title='a>b'>z", "z"),
         ("<p>a<span hidden>b</span><button>c</button><svg/>d<script>never closed", "ad"),
         ("<article><p>a</p><table><tr><th>b<td>c</table><p>a</p></article>", "a\nb\nc\na"),
-        ("<div><section><h2>a</h2><p>bbb</section><section><h2>c</h2><p>d</section>", "a\nbbb\nc\nd"),
+        (
+            "<div><section><h2>a</h2><p>bbb</section><section><h2>c</h2><p>d</section>",
+            "a\nbbb\nc\nd",
+        ),
         ("<nav>a</nav><article></article><div class=ad>b</div><footer>c</footer>", ""),
         ("<h1>a</h1><p>b<h2 id=related-work>c</h2><p>d", "a\nb\nc\nd"),
         ("<h1>a</h1><p>b<h2>Comments (2)</h2><p>x<h3>y</h3><h2>c</h2><p>d", "a\nb\nc\nd"),
         ("<h1>a</h1><h4>3 comments</h4><p>b", "a\n3 comments\nb"),
         ("<article><h1>a</h1><article><p>b</article></article>", "a\nb"),
-        ("<title>A &amp; b c | S</title><header><h1>S</h1><h2>A &amp; b c</header><p>d", "A & b c\nd"),
+        (
+            "<title>A &amp; b c | S</title><header><h1>S</h1><h2>A &amp; b c</header><p>d",
+            "A & b c\nd",
+        ),
         ("just text", "just text"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
@@ -200,14 +327,19 @@ def test_copies_nulls_very_long_pages_and_clashing_columns(spark):
     blocks = [f"Block {n} of many." for n in range(60_000)]
     copy = "<title>t</title><div><h1>Same</h1><p>The same story again.</p></div><div>{}</div>"
     cases = [
-        *[("http://a.example/", copy.format(n // 2), "Same\nThe same story again.") for n in range(8)],
+        *[
+            ("http://a.example/", copy.format(n // 2), "Same\nThe same story again.")
+            for n in range(8)
+        ],
         ("http://a.example/", None, ""),
         ("http://b.example/", "", ""),
         (None, "<p>" + "<p>".join(blocks), "\n".join(blocks)),
     ]
     rows = [(None, url, html, i, 0, 0) for i, (url, html, _) in enumerate(cases)]
     found = extract_main_text(frame(spark, f"{SCHEMA}, host long, template long, text long", rows))
-    assert sorted(found.select("host", "text").collect()) == [(i, c[2]) for i, c in enumerate(cases)]
+    assert sorted(
+        found.select("host", "text").collect()
+    ) == [(i, c[2]) for i, c in enumerate(cases)]
 
 
 def test_empty_table(spark):
