@@ -110,7 +110,9 @@ class BytePairModel:
         self._marker_letters = {marker: chr(n) for n, marker in enumerate(markers, len(letters))}
         longest_first = map(re.escape, sorted(markers, key=len, reverse=True))
         self._marker = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        symbols = [(ids[chr(n)], ids[chr(n) + suffix]) if n in _BYTE_OF else (-1, -1) for n in letters]
+        symbols = [
+            (ids[chr(n)], ids[chr(n) + suffix]) if n in _BYTE_OF else (-1, -1) for n in letters
+        ]
         symbols += [(marker_id, marker_id) for marker_id in markers.values()]
         self._inner_ids, self._final_ids = np.array(symbols).T
 

@@ -143,7 +143,8 @@ class PostingLists:
 
     def __init__(self, rows: pa.Table) -> None:
         self.first_block, self.list_of, self._sizes = _blocks_of(rows["n_docs"].to_numpy())
-        last_docs, n_bytes, self.max_count, self.min_spacing = _unpack(_joined(rows["summaries"]), 4)
+        summaries = _unpack(_joined(rows["summaries"]), 4)
+        last_docs, n_bytes, self.max_count, self.min_spacing = summaries
         self._ends = self.list_of << 32 | last_docs
         self._postings, self._n_bytes = _joined(rows["postings"]), n_bytes
         self._offsets = offsets_of(n_bytes)

@@ -123,7 +123,8 @@ def search_index(
         )
         order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
         best = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        return materialize(best.join(numbered, "query").select("item_id", "rank", "doc_id", "score"))
+        named = best.join(numbered, "query")
+        return materialize(named.select("item_id", "rank", "doc_id", "score"))
 
 
 def _requests(
@@ -180,7 +181,7 @@ class MaxScore:
         self._list_max = np.maximum.reduceat(self._block_max, lists.first_block[:-1])
 
     def top(self, lists: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best documents and their scores. A later document loses a tie, so it must do better."""
+        """The best documents and their scores. A later one loses a tie, so it must do better."""
         bounds = weights * self._list_max[lists]
         weakest_first = np.argsort(bounds)
         lists, weights = lists[weakest_first], weights[weakest_first]
@@ -207,7 +208,8 @@ class MaxScore:
         """The window's documents that are in an essential list, and what they score there."""
         first = self._lists.seek(essential, window.start)
         after = self._lists.seek(essential, window.stop - 1) + 1
-        owner, blocks = expand(first, np.minimum(after, self._lists.first_block[essential + 1]) - first)
+        after = np.minimum(after, self._lists.first_block[essential + 1])
+        owner, blocks = expand(first, after - first)
         holder, docs, counts = self._lists.decompress(blocks)
         inside = (docs >= window.start) & (docs < window.stop)
         gains = weights[owner[holder]] * Bm25.impact(counts, self._damping[docs])

@@ -23,7 +23,8 @@ def pack_documents(
 ) -> DataFrame:
     """``pack_by_length`` on the token counts of whole texts.
 
-    A null or empty text is one sequence that holds just the end-of-text token.
+    A null or empty text is one sequence that holds just the end-of-text token, a very long one
+    is as many sequences as it takes, and an empty table gives no rows.
     """
     lengths = documents.select(id_column, tokenizer.count(F.col(text_column)).alias("n_tokens"))
     return pack_by_length(lengths, id_column, **options)

@@ -126,7 +126,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in forty shards of nearly equal bytes that keep equal texts together.
 
     A document weighs its UTF-8 bytes and 16 of framing. Byte-balanced shards make no promise
-    about adding one, so ``grown_shard`` is null.
+    about adding one, so ``grown_shard`` is null. Null and empty texts are one group with CRC 0, and
+    a text longer than a fair share of a shard gets one to itself.
     """
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     sized = read_corpus_table(spark, data_dir, "documents").select(
@@ -152,10 +153,14 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     ``a`` counts the phrase, ``l`` and ``r`` its parts at its weakest cut, and ``n`` all words.
     """
     phrases = mine_collocations(read_corpus_table(spark, data_dir, "documents"))
-    return phrases.withColumnsRenamed({"n_phrase": "a", "n_left": "l", "n_right": "r", "n_words": "n"})
+    return phrases.withColumnsRenamed(
+        {"n_phrase": "a", "n_left": "l", "n_right": "r", "n_words": "n"}
+    )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of their decoded text."""
     codec = BytePairCodec(spark, tokenizer_file)
     coded = codec.round_trip(read_corpus_table(spark, data_dir, "documents"))

@@ -45,7 +45,8 @@ def assign_shards(
     shard. A group beyond the capacity gets a shard to itself while the others stay balanced,
     and a shard is empty only if there are fewer groups than shards.
 
-    A null or negative ``size`` counts as 0. Repeated rows each get their own slot.
+    A null or negative ``size`` counts as 0. Repeated rows each get their own slot, and an empty
+    table stays empty.
     """
     if not 0 < n_shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be between 1 and {MAX_SHARDS}")

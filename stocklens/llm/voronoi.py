@@ -57,6 +57,7 @@ def top_inner_products(
     finds the row with its own id, and ties go to the smaller id. A row takes no part if its id,
     its vector or a component is null. Rows that share an id count once, with the smallest of
     their vectors. Short vectors are padded with zeros, and a score beyond 64 bits saturates.
+    If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")

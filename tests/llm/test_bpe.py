@@ -36,7 +36,8 @@ def spec_of(name):
 @cache
 def models(name):
     """Ours, and the published implementation."""
-    return BytePairModel(spec_of(name)), tokenizers.Tokenizer.from_file(str(vocabulary_path(None, name)))
+    published = tokenizers.Tokenizer.from_file(str(vocabulary_path(None, name)))
+    return BytePairModel(spec_of(name)), published
 
 
 def assert_coded_as_published(name, texts):
@@ -62,7 +63,8 @@ def test_batched_merging_equals_merging_one_pair_at_a_time(seed):
     sizes, merges = [1] * n_letters, []
     for _ in range(rng.randrange(40)):
         pair = rng.randrange(len(sizes)), rng.randrange(len(sizes))
-        if (size := sizes[pair[0]] + sizes[pair[1]]) <= longest and pair not in {m[:2] for m in merges}:
+        size = sizes[pair[0]] + sizes[pair[1]]
+        if size <= longest and pair not in {m[:2] for m in merges}:
             merges.append((*pair, len(sizes)))
             sizes.append(size)
 
@@ -70,7 +72,9 @@ def test_batched_merging_equals_merging_one_pair_at_a_time(seed):
         return [rng.randrange(n_letters)] * rng.choice([1, 1, 1, 2, 25])
 
     words = [sum((run() for _ in range(rng.choice([1, 3, 40]))), []) for _ in range(12)]
-    ids, offsets = MergeTable(merges, longest).merge(np.concatenate(words), np.array([*map(len, words)]))
+    ids, offsets = MergeTable(merges, longest).merge(
+        np.concatenate(words), np.array([*map(len, words)])
+    )
     found = [ids[start:end].tolist() for start, end in pairwise(offsets)]
     assert found == [merge_one_pair_at_a_time(word, merges) for word in words]
 
@@ -84,13 +88,17 @@ def test_any_text_is_coded_as_the_published_tokenizer_does(name, texts):
 
 @pytest.mark.parametrize("name", FILES)
 def test_a_cut_after_any_character_changes_no_token(name):
-    assert_coded_as_published(name, [f"x{chr(point)}  {chr(point)}\n\ny" for point in range(0x3100)])
+    assert_coded_as_published(
+        name, [f"x{chr(point)}  {chr(point)}\n\ny" for point in range(0x3100)]
+    )
 
 
 @pytest.mark.parametrize("name", FILES)
 def test_very_long_words_take_a_bounded_number_of_passes(name):
     words = [prose(random.Random(5), 20_000).replace(" ", ""), "a" * 100_001, "=-" * 30_000]
-    with patch.object(MergeTable, "_due_pairs", autospec=True, side_effect=MergeTable._due_pairs) as passes:
+    with patch.object(
+        MergeTable, "_due_pairs", autospec=True, side_effect=MergeTable._due_pairs
+    ) as passes:
         assert_coded_as_published(name, words)
     assert passes.call_count < 400
 
@@ -108,7 +116,9 @@ def test_any_ids_are_decoded_as_the_published_tokenizer_does(name):
     ours, published = models(name)
     rng = random.Random(7)
     lists = [[rng.randrange(rng.choice([300, 52_000])) for _ in range(n)] for n in range(60)]
-    assert ours.decode(pa.array(lists)).to_pylist() == [published.decode(ids, False) for ids in lists]
+    assert ours.decode(pa.array(lists)).to_pylist() == [
+        published.decode(ids, False) for ids in lists
+    ]
     assert ours.decode(pa.array([None, [None, -1, 0]])).to_pylist() == ["", "!"]
 
 

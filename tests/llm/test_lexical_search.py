@@ -49,7 +49,9 @@ class BruteForce:
         weights, scored, (n, total, k1, b) = self.weights(query), [], vars(self.bm25).values()
         for doc_id, tf in self.docs:
             m = 100 - b + b * tf.total() * n // total
-            gains = (weights[t] * (10**9 * tf[t] // (1000 * tf[t] + k1 * m)) for t in tf if t in weights)
+            gains = (
+                weights[t] * (10**9 * tf[t] // (1000 * tf[t] + k1 * m)) for t in tf if t in weights
+            )
             scored.append((-sum(gains), doc_id))
         return [(doc_id, -score) for score, doc_id in sorted(scored)[:k] if score]
 
@@ -63,7 +65,9 @@ class OneShard:
         self.searcher = MaxScore(self.lists, np.array(self.listing["lengths"]), self.plain.bm25)
 
     def top(self, query, k):
-        asked = [(self.terms.index(term), weight) for term, weight in self.plain.weights(query).items()]
+        asked = [
+            (self.terms.index(term), weight) for term, weight in self.plain.weights(query).items()
+        ]
         docs, scores = self.searcher.top(*np.array(asked).T, k)
         return [(self.listing["doc_ids"][doc], score) for doc, score in zip(docs, scores)]
 
@@ -71,13 +75,20 @@ class OneShard:
 def skewed_texts(rng, n_texts):
     """Texts whose words follow Zipf's law."""
     words, weights = [f"w{n}" for n in range(5000)], np.cumsum(1 / np.arange(1, 5001)).tolist()
-    return [" ".join(rng.choices(words, cum_weights=weights, k=rng.randint(5, 80))) for _ in range(n_texts)]
+    return [
+        " ".join(rng.choices(words, cum_weights=weights, k=rng.randint(5, 80)))
+        for _ in range(n_texts)
+    ]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(TEXTS, max_size=40), TEXTS, st.integers(1, 4), st.integers(0, 20), st.integers(0, 99))
+@given(
+    st.lists(TEXTS, max_size=40), TEXTS, st.integers(1, 4), st.integers(0, 20), st.integers(0, 99)
+)
 def test_pruning_never_changes_a_ranking(texts, query, k, k1, b):
-    with patch.object(inverted_index, "BLOCK_POSTINGS", 2), patch.object(lexical_search, "_FIRST_WINDOW", 1):
+    with patch.object(
+        inverted_index, "BLOCK_POSTINGS", 2
+    ), patch.object(lexical_search, "_FIRST_WINDOW", 1):
         shard = OneShard([*texts, "a"], k1=k1, b=b)
         assert shard.top(f"a {query}", k) == shard.plain.top(f"a {query}", k)
 
@@ -88,7 +99,9 @@ def test_postings_survive_compression_and_stay_under_their_block_maxima():
     lists, bm25 = shard.lists, shard.plain.bm25
     block, docs, counts = lists.decompress(np.arange(lists.first_block[-1]))
     found = zip(np.array(shard.terms)[lists.list_of[block]], docs, counts)
-    assert sorted(found) == sorted((t, i, n) for i, terms in shard.plain.docs for t, n in terms.items())
+    assert sorted(found) == sorted(
+        (t, i, n) for i, terms in shard.plain.docs for t, n in terms.items()
+    )
     impacts = bm25.impact(counts, bm25.damping(np.array(shard.listing["lengths"]))[docs])
     assert (impacts <= bm25.highest_impact(lists.max_count, lists.min_spacing)[block]).all()
 
@@ -101,15 +114,21 @@ def test_block_maxima_leave_most_blocks_of_common_terms_compressed():
     assert sum(len(call.args[0]) for call in opened.call_args_list) < n_blocks / 3
 
 
-@pytest.mark.parametrize("broadcast_bytes, group_bytes", [(0, 200_000), (joins.MAX_BROADCAST_BYTES, 1 << 20)])
-def test_rankings_equal_those_from_scoring_every_document(huge, monkeypatch, broadcast_bytes, group_bytes):
+@pytest.mark.parametrize(
+    "broadcast_bytes, group_bytes", [(0, 200_000), (joins.MAX_BROADCAST_BYTES, 1 << 20)]
+)
+def test_rankings_equal_those_from_scoring_every_document(
+    huge, monkeypatch, broadcast_bytes, group_bytes
+):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(3)
     long_text = prose(rng, 200_000)
     texts = [*skewed_texts(rng, 1500), *["W7, w8!"] * 700, *ODD_TEXTS, f"{long_text} needle", "É"]
     docs = list(zip(rng.sample(range(-9000, 9000), len(texts)), texts))
     docs += [docs[0], docs[0], (None, "needle")]
-    asked = [*skewed_texts(rng, 20), *ODD_TEXTS, "w7 w8 w7", "needle", "é", texts[0], long_text[:400_000]]
+    asked = [
+        *skewed_texts(rng, 20), *ODD_TEXTS, "w7 w8 w7", "needle", "é", texts[0], long_text[:400_000]
+    ]
     items = [*enumerate(asked), (None, "w1"), (0, "w2")]
     rows = frame(huge, "doc_id long, text string, term long, shard long", docs).repartition(4)
     index = materialize(build_index(rows, shard_bytes=1))

@@ -7,11 +7,14 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from stocklens.llm import queries, sql
+from stocklens.llm.tokens import Tokenizer
 from tests.llm.corpus import run_sql
-from tests.support import assert_same_rows, sample_dir
+from tests.support import arrow_table, assert_same_rows, sample_dir
 
 STATED = {
     queries.benchmark_overlap: sql.BENCHMARK_OVERLAP_SQL,
@@ -50,10 +53,14 @@ def test_page_articles_are_the_blocks_of_the_article_element(spark, data_dir):
 def test_balanced_shards_keep_equal_texts_together(spark, data_dir):
     texts = dict(run_sql("SELECT doc_id, encode(text) FROM documents", data_dir)[1])
     rows = queries.balanced_shards(spark, data_dir).collect()
-    assert_same_rows([r[:3] for r in rows], [(i, len(t) + 16, zlib.crc32(t)) for i, t in texts.items()])
+    assert_same_rows(
+        [r[:3] for r in rows], [(i, len(t) + 16, zlib.crc32(t)) for i, t in texts.items()]
+    )
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     counts = Counter(row.shard for row in rows)
-    assert {(r.shard, r.slot) for r in rows} == {(s, n) for s in range(40) for n in range(counts[s] or 1)}
+    assert {(r.shard, r.slot) for r in rows} == {
+        (s, n) for s in range(40) for n in range(counts[s] or 1)
+    }
 
 
 def test_corpus_languages_cover_documents_and_pages(spark, data_dir):
@@ -64,3 +71,37 @@ def test_corpus_languages_cover_documents_and_pages(spark, data_dir):
     )
     found = [row[:3] for row in queries.corpus_languages(spark, data_dir).collect()]
     assert len(found) == len(known) and len(set(found) & set(known)) > 0.98 * len(known)
+
+
+def test_balanced_shards_take_null_empty_and_very_long_texts(spark, tmp_path):
+    texts = [None, "", "é" * 2_000_000, *(f"text {n}" for n in range(200))]
+    pq.write_table(
+        arrow_table("doc_id long, text string", enumerate(texts)), tmp_path / "documents.parquet"
+    )
+    null, empty, long, *others = sorted(queries.balanced_shards(spark, str(tmp_path)).collect())
+    assert null[1:5] == empty[1:5] and null[1:3] == (16, 0)
+    assert long.size == 4_000_016 and long.shard not in {row.shard for row in [null, *others]}
+
+
+@pytest.mark.parametrize("job", [queries.packed_batches, queries.training_order])
+def test_token_jobs_place_every_token_of_every_document_once(spark, job):
+    data_dir = sample_dir("sf0.001")
+    ids, texts = zip(*run_sql("SELECT doc_id, text FROM documents", data_dir)[1])
+    placed = Counter()
+    for doc_id, start, n_tokens in sorted(
+        job(spark, data_dir).select("doc_id", "token_start", "n_tokens").collect()
+    ):
+        assert start == placed[doc_id]
+        placed[doc_id] += n_tokens
+    assert placed == dict(zip(ids, map(len, Tokenizer(spark).encode(pa.array(texts)))))
+
+
+def test_deduplicated_lines_lose_only_lines_that_came_earlier(spark, data_dir):
+    texts, seen, n_lost = dict(run_sql("SELECT doc_id, text FROM documents", data_dir)[1]), {""}, 0
+    rows = sorted(queries.deduplicated_lines(spark, data_dir).collect())
+    for row in rows:
+        before, after = (Counter(text.split("\n")) for text in (texts[row.doc_id], row.text))
+        assert set(before) - seen <= set(after) <= {"", *before}
+        seen.update(before)
+        n_lost += (before - after).total()
+    assert len(rows) == len(texts) and n_lost > 0
