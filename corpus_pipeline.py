@@ -3,34 +3,43 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept.
 All but the last return the columns of ``documents``, and each result is stored as Parquet in the
 cluster's shared folder, so a lost executor costs part of one stage at most. Repeated rows and
-null ids are treated as each stage's operator describes, and an empty table stays empty.
+null ids are treated as each stage's operator describes, and an empty table stays empty. Every
+stage reads texts of any length in full, and extra columns pass through whatever their names.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm.columns import unwrap, wrap
 from stocklens.llm.decontamination import drop_contaminated
-from stocklens.llm.language import identify_languages, train_text_model
-from stocklens.llm.line_chunks import remove_repeated_chunks
+from stocklens.llm.language import identify_languages, labelled_texts, train_text_model
+from stocklens.llm.line_chunks import remove_repeated_chunks, uncut_texts
 from stocklens.llm.near_duplicates import drop_near_duplicates
 from stocklens.llm.packing import pack_documents
 from stocklens.llm.queries import read_corpus_table
 from stocklens.llm.tokens import Tokenizer
 from stocklens.scratch import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is identified with confidence, and set their ``lang``.
 
     ``lang`` as given is the training label and the declared language, and may be null; the
     ``source`` serves as the host. Texts that are null, have no letters or are in no trained
-    language go.
+    language go, and so does a text on which two languages tie. If no text has a label, none can
+    be judged, and all are passed on with a warning.
     """
-    row = F.col("row")
-    judged = identify_languages(wrap(docs), train_text_model(docs), row.text, row.source, row.lang)
+    model, row = train_text_model(docs), F.col("row")
+    if not model.languages:
+        log.warning("no text has a language label, so none was filtered by language")
+        return docs
+    judged = identify_languages(wrap(docs), model, row.text, row.source, row.lang)
     return unwrap(judged.where("accepted"), lang=F.col("language"))
 
 
@@ -52,9 +61,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by five-word shingles that are 80% alike.
 
+    A near copy that has lost the lines it shares with its original no longer resembles it. So a
+    document that was cut is compared both as it is now and as the ``documents`` table has it.
     Documents without words resemble nothing and stay. Of rows equal in id and text, one stays.
     """
-    return drop_near_duplicates(docs)
+    with Workspace(spark) as work:
+        uncut = work.table(uncut_texts(docs, read_corpus_table(spark, sf_dir, "documents")))
+        return drop_near_duplicates(docs, other_versions=uncut)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,8 +90,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the planned batches."""
+    """Apply all stages to the ``documents`` table and return the planned batches.
+
+    Raises ``ValueError`` if there are texts but none has a ``lang`` to learn the languages from.
+    """
     docs, stored = read_corpus_table(spark, sf_dir, "documents"), []
+    if labelled_texts(docs).isEmpty() and not docs.where(F.col("text") != "").isEmpty():
+        raise ValueError("no text has a language label in lang, so no language can be identified")
     with Workspace(spark) as work:
         for _, stage in STAGES:
             docs = work.table(stage(spark, docs, sf_dir))
