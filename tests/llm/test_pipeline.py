@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from stocklens.llm.line_chunks import uncut_texts
 from stocklens.llm.queries import read_corpus_table
 from stocklens.scratch import materialize
-from tests.llm.corpus import prose
-from tests.support import arrow_table
+from tests.llm.corpus import ODD_TEXTS, prose
+from tests.support import arrow_table, frame
 
 SCHEMA = (
     "doc_id long, text string, lang string, source string, n_chars long, "
@@ -19,7 +20,9 @@ SCHEMA = (
 
 def write_corpus(folder, rows, item):
     pq.write_table(arrow_table(SCHEMA, rows), folder / "documents.parquet")
-    pq.write_table(arrow_table("item_id long, text string", [(1, item)]), folder / "benchmark.parquet")
+    pq.write_table(
+        arrow_table("item_id long, text string", [(1, item)]), folder / "benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -64,3 +67,52 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, planted):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], "item")).collect() == []
+
+
+def test_near_copies_go_although_their_shared_lines_were_cut_first(spark, tmp_path):
+    rng = random.Random(14)
+    lines, footer = [prose(rng, 30) for _ in range(40)], [prose(rng, 12) for _ in range(10)]
+    copies = [
+        [f"{line} copy{n}" if i % 3 == n else line for i, line in enumerate(lines[:20])]
+        for n in range(3)
+    ]
+    others = [[prose(rng, 30) for _ in range(5)] + footer for _ in range(2)]
+    texts = ["\n".join(own) for own in (lines, *(copy + lines[20:] for copy in copies), *others)]
+    data_dir = write_corpus(
+        tmp_path, [(i, t, "pt", "web", len(t)) for i, t in enumerate(texts)], "item"
+    )
+    assert {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()} == {0, 4, 5}
+
+
+def test_only_a_text_that_was_cut_is_traced_to_its_original(spark):
+    originals = [
+        (1, "a\nb\nc"), (2, "a\nb"), (3, "another\ndocument"), (4, "a\n\nb"), (None, "a\nb")
+    ]
+    cleaned = [(1, "a\nc"), (2, "a\nb"), (3, "a"), (4, ""), (None, "a"), (5, "a")]
+    tables = (frame(spark, "doc_id long, text string", rows) for rows in (cleaned, originals))
+    assert uncut_texts(*tables).collect() == [(1, "a\nb\nc")]
+
+
+def test_a_corpus_without_labels_is_refused_and_never_emptied(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, [(1, "some words", None), (2, "more words", "und")], "item")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    assert corpus_pipeline.keep_known_languages(spark, docs, data_dir).count() == 2
+    with pytest.raises(ValueError, match="language label"):
+        corpus_pipeline.run(spark, data_dir)
+
+
+def test_a_text_on_which_two_languages_tie_goes(spark, tmp_path):
+    rows = [(1, "abab cdcd taxi", "de"), (2, "efef ghgh taxi", "fr"), (3, "taxi", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, SCHEMA, rows), str(tmp_path))
+    assert sorted(row[:3] for row in kept.collect()) == rows[:2]
+
+
+def test_the_later_stages_pass_null_and_odd_texts_on(spark, tmp_path):
+    rows = [(None, None), *enumerate(ODD_TEXTS)]
+    data_dir = write_corpus(tmp_path, rows, "item")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        assert sorted(
+            stage(spark, docs, data_dir).collect(), key=str
+        ) == sorted(docs.collect(), key=str)
+    assert corpus_pipeline.pack_batches(spark, docs, data_dir).count() == len(rows)
