@@ -83,6 +83,19 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], texts: str, n_bytes: int) -> Iterator[pa.Table]:
+    """The rows in tables of ``n_bytes`` or one slice of the column ``texts`` more."""
+    held, held_bytes = [], 0
+    for batch in (whole[rows] for whole in batches for rows in slices(whole[texts])):
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= n_bytes:
+            yield pa.Table.from_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def over_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
     """A column computed from ``text``, one slice of texts at a time."""
 

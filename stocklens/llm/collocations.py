@@ -11,7 +11,9 @@ is its number of occurrences. Only edges and piece ends are ever counted from th
 3. An occurrence of a shorter phrase either starts an edge or lies in its piece's last node. Its
    count is the flow out of the nodes that start with it, corrected by those piece ends.
 
-Every count is a sum that is taken before its shuffle too, so a frequent phrase is no hot key.
+Edge weights and flows are summed per part of the graph before they are shuffled, so a frequent
+phrase is no hot key. They travel in lists, one for each hash range of phrases, and a task totals
+one range of bounded size at a time.
 """
 
 from __future__ import annotations
@@ -24,7 +26,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.llm.arrays import as_lists, expand, fold, folding, slices, word_edges, words_at
+from stocklens.llm.arrays import (
+    as_lists,
+    combine,
+    expand,
+    fold,
+    folding,
+    gathered,
+    slices,
+    split_words,
+    word_edges,
+    words_at,
+)
 from stocklens.llm.language import UNDETERMINED
 from stocklens.operators.joins import lookup, stack
 from stocklens.scratch import Workspace, materialize
@@ -36,6 +49,10 @@ PERFECT_SCORE = 1_000_000
 
 PATHS = "lang string, path string, ends_piece boolean, weight long"
 
+# The part of the graph that a task takes on at a time, and that gives one range its phrases.
+PART_BYTES = 4 << 20
+
+_FLOW_LISTS = "range long, lang string, phrases string, flows array<long>"
 _WORD_FOLDING, _BREAK_FOLDING = folding(b" \t"), folding(PIECE_BREAKS)
 _MAX_PATH_EDGES = 256
 _MERGED_RANKINGS = 128
@@ -66,11 +83,7 @@ def mine_collocations(
         raise ValueError("a phrase has at least two words and occurs at least once")
     with Workspace(documents.sparkSession) as work:
         paths = work.table(de_bruijn_paths(documents, text_column, language_column, longest))
-        # One length at a time, so that only one of these shuffles takes up disk.
-        frequent = stack(
-            work.table(phrase_counts(paths, size, longest).where(F.col("n_phrase") >= min_count))
-            for size in range(longest, 0, -1)
-        )
+        frequent = phrase_counts(work, paths, min_count, longest)
         candidates = work.table(_uncovered(frequent.where(F.col("size") > 1), covered_percent))
         order = [F.desc("score"), F.desc("n_phrase"), F.col("phrase")]
         best = work.table(_ranked(_scored(work, candidates, frequent), order, top))
@@ -132,26 +145,77 @@ def unary_paths(texts: pa.Array, languages: pa.Array, longest: int) -> pa.Record
     )
 
 
-def phrase_counts(paths: DataFrame, size: int, longest: int = 4) -> DataFrame:
-    """``n_phrase`` of every ``phrase`` of ``size`` words, from a graph built for ``longest``."""
-    if not 1 <= size <= longest:
-        raise ValueError(f"this graph counts phrases of 1 to {longest} words")
-    n_edges, n_words = F.col("n_edges"), F.size("words")
-    spelled = paths.withColumn("words", F.split("path", " ")).withColumn(
-        "n_edges", F.greatest(n_words - longest + 1, F.lit(0))
+def phrase_counts(work: Workspace, paths: DataFrame, min_count: int, longest: int = 4) -> DataFrame:
+    """``lang``, ``phrase``, ``size`` and ``n_phrase`` of each phrase seen ``min_count`` times.
+
+    ``longest`` must be what the graph was built for.
+    """
+    n_ranges = -(-(paths.agg(F.sum(F.octet_length("path"))).first()[0] or 1) // PART_BYTES)
+
+    def total(lists: pa.Table) -> pa.Table:
+        phrases = pc.split_pattern(lists["phrases"], "\n")
+        languages = lists["lang"].take(pc.list_parent_indices(phrases))
+        columns = [languages, pc.list_flatten(phrases), pc.list_flatten(lists["flows"])]
+        flows = pa.table(columns, ["lang", "phrase", "flow"])
+        sums = flows.group_by(["lang", "phrase"], use_threads=False).aggregate([("flow", "sum")])
+        return sums.filter(pc.greater_equal(sums["flow_sum"], min_count))
+
+    def counted(size: int) -> DataFrame:
+        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in gathered(batches, "path", PART_BYTES):
+                yield _flow_lists(part, size, longest, n_ranges)
+
+        ranges = paths.mapInArrow(scatter, _FLOW_LISTS).groupBy("range")
+        counts = ranges.applyInArrow(total, "lang string, phrase string, flow_sum long")
+        return counts.withColumnRenamed("flow_sum", "n_phrase").withColumn("size", F.lit(size))
+
+    # One length at a time, so that only one of these shuffles takes up disk.
+    return stack(work.table(counted(size)) for size in range(longest, 0, -1))
+
+
+def _flow_lists(paths: pa.Table, size: int, longest: int, n_ranges: int) -> pa.RecordBatch:
+    """What some paths add to each phrase of ``size`` words, as ``_FLOW_LISTS``."""
+    words = split_words(paths["path"], _WORD_FOLDING)
+    path, start = _flow_sources(words.first, paths["ends_piece"].to_numpy(), size, longest)
+    hashes = combine(words.hashes[start + ahead] for ahead in range(size))
+    ranges = (hashes % np.uint64(n_ranges)).view(np.int64)
+    lists = _numbered(paths["lang"].combine_chunks())[path] * n_ranges + ranges
+    # Equal phrases come side by side, or else just stay two entries for the range's task to sum.
+    order = np.argsort(lists << 20 | (hashes >> np.uint64(44)).view(np.int64))
+    path, start, lists = path[order], start[order], lists[order]
+    spelled = pc.split_pattern(paths["path"].combine_chunks(), " ").values
+    phrases = pc.binary_join_element_wise(*(spelled.take(start + n) for n in range(size)), " ")
+
+    opens_list = np.diff(lists, prepend=-1) != 0
+    is_other = pc.not_equal(phrases[1:], phrases[:-1]).to_numpy(zero_copy_only=False)
+    entries = np.flatnonzero(opens_list | np.append(True, is_other))
+    flows = pa.array(np.add.reduceat(paths["weight"].to_numpy()[path], entries))
+    owners, n_lists = np.cumsum(opens_list[entries]) - 1, opens_list.sum()
+    return pa.record_batch(
+        {
+            "range": lists[opens_list] % n_ranges,
+            "lang": paths["lang"].take(path[opens_list]).combine_chunks(),
+            "phrases": pc.binary_join(as_lists(owners, phrases.take(entries), n_lists), "\n"),
+            "flows": as_lists(owners, flows, n_lists),
+        }
     )
 
-    def starts(first: Column, stop: Column) -> Column:
-        return F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array())
 
-    node_flow = starts(F.lit(0), n_edges)
-    piece_end = starts(n_edges, F.when(F.col("ends_piece"), n_words - size + 1))
-    phrase = F.concat_ws(" ", *(F.get("words", F.col("start") + i) for i in range(size)))
-    return (
-        spelled.withColumn("start", F.explode(F.concat(node_flow, piece_end)))
-        .groupBy("lang", phrase.alias("phrase"))
-        .agg(F.lit(size).alias("size"), F.sum("weight").alias("n_phrase"))
-    )
+def _flow_sources(
+    first_word: np.ndarray, ends_piece: np.ndarray, size: int, longest: int
+) -> np.ndarray:
+    """The path and first word of every phrase of ``size`` words that gets that path's weight.
+
+    An edge's weight flows through its source node to the phrases that this starts with. With each
+    word less, one occurrence per piece end is missing from that flow: the piece's last words.
+    """
+    n_words = np.diff(first_word)
+    edges = expand(first_word[:-1], np.maximum(n_words - longest + 1, 0))
+    corrections = []
+    for n_last in range(size, longest):
+        ending = np.flatnonzero(ends_piece & (n_words >= n_last))
+        corrections.append((ending, first_word[ending + 1] - n_last))
+    return np.hstack([edges, *corrections])
 
 
 def _words_in_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocklens.llm.arrays import (
-    ROW_OVERHEAD_BYTES,
     cut_at,
     expand,
     fold,
     folding,
+    gathered,
     offsets_of,
     over_texts,
     slices,
@@ -69,19 +69,9 @@ def build_index(
         shard_bytes: The text that is indexed at a time. It changes no search result.
     """
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        held, n_bytes = [], 0
-        for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
-            held.append(batch)
-            n_bytes += batch.nbytes + ROW_OVERHEAD_BYTES * len(batch)
-            if n_bytes >= shard_bytes:
-                yield pa.Table.from_batches(held)
-                held, n_bytes = [], 0
-        if held:
-            yield pa.Table.from_batches(held)
-
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in enumerate(shards(batches), TaskContext.get().partitionId() << 32):
+        shards = gathered(batches, "text", shard_bytes)
+        for shard, rows in enumerate(shards, TaskContext.get().partitionId() << 32):
             yield from index_shard(shard, rows).to_batches(1 << 16)
 
     rows = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))

@@ -17,6 +17,7 @@ from stocklens.llm.collocations import (
     phrase_counts,
     unary_paths,
 )
+from stocklens.scratch import Workspace
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import frame
 
@@ -48,7 +49,9 @@ def brute_force(rows, longest, min_count, top):
         for p in candidates:
             around = (q for q in candidates if len(q) > len(p) and p in runs(q, len(p)))
             if not any(100 * f[q] >= 80 * f[p] for q in around):
-                score, k = min((2_000_000 * f[p] // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))
+                score, k = min(
+                    (2_000_000 * f[p] // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p))
+                )
                 scored.append((" ".join(p), f[p], f[p[:k]], f[p[k:]], n_words, score))
         scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
         result += [(language, rank, *row) for rank, row in enumerate(scored[:top], 1)]
@@ -56,7 +59,9 @@ def brute_force(rows, longest, min_count, top):
 
 
 def graph_of(texts, longest=4):
-    paths = unary_paths(pa.array(texts, pa.string()), pa.array(["x"] * len(texts), pa.string()), longest)
+    paths = unary_paths(
+        pa.array(texts, pa.string()), pa.array(["x"] * len(texts), pa.string()), longest
+    )
     return [(row["path"], row["ends_piece"], row["weight"]) for row in paths.to_pylist()]
 
 
@@ -90,7 +95,9 @@ def corpus():
     def text(n):
         return "".join(rng.choice(parts) + rng.choice(gaps) for _ in range(n))
 
-    rows = [(text(rng.randrange(60)), rng.choice(["en", "en", "pt", None, "und"])) for _ in range(150)]
+    rows = [
+        (text(rng.randrange(60)), rng.choice(["en", "en", "pt", None, "und"])) for _ in range(150)
+    ]
     rows += [(odd, "en") for odd in ODD_TEXTS] * 6 + [rows[0]] * 20 + [("ha " * 700, "de")]
     return [*rows, (f"{prose(rng, 130_000)} new york", "en"), ("one two", "rare")]
 
@@ -102,18 +109,24 @@ def test_collocations_equal_those_from_counting_every_phrase(huge, corpus, longe
     assert sorted(found.collect()) == brute_force(corpus, longest, min_count, top)
 
 
-def test_flows_give_the_count_of_every_phrase_however_rare(spark, corpus):
+@pytest.mark.parametrize("min_count", [1, 4])
+def test_flows_give_every_count_in_any_number_of_ranges(spark, corpus, monkeypatch, min_count):
     texts = [text for text, _ in corpus[:-2]] + [prose(random.Random(1), 1000)]
     paths = de_bruijn_paths(frame(spark, SCHEMA, [(text, "x") for text in texts]).repartition(2))
-    counted = [row for size in (1, 2, 3, 4) for row in phrase_counts(paths, size).collect()]
-    assert {tuple(row.phrase.split(" ")): row.n_phrase for row in counted} == all_counts(texts, 4)
+    monkeypatch.setattr(collocations, "PART_BYTES", 2000)
+    with Workspace(spark) as work:
+        counted = phrase_counts(work, paths, min_count).collect()
+    expected = {phrase: n for phrase, n in all_counts(texts, 4).items() if n >= min_count}
+    assert {tuple(row.phrase.split(" ")): row.n_phrase for row in counted} == expected
 
 
 def test_scores_stay_exact_where_products_pass_64_bits(spark, monkeypatch):
     many = 10**18 + 1
     graph = frame(spark, PATHS, [("en", "a b", True, many), ("en", "b", True, 1)])
     monkeypatch.setattr(collocations, "de_bruijn_paths", lambda *_: graph)
-    assert mine_collocations(graph).collect() == [("en", 1, "a b", many, many, many + 1, 2 * many + 1, 999_999)]
+    assert mine_collocations(graph).collect() == [
+        ("en", 1, "a b", many, many, many + 1, 2 * many + 1, 999_999)
+    ]
 
 
 def test_a_phrase_is_covered_from_exactly_four_fifths_and_other_columns_do_not_matter(spark):
