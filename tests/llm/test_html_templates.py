@@ -199,7 +199,8 @@ def test_article_parts_that_look_like_boilerplate_stay_on_hosts_of_any_size(spar
     parts = {
         name: (f"{part}<p>{{}}</p>", f"{text}\n{{}}") for name, (part, text) in LOOKALIKES.items()
     }
-    parts["questions"] = "<div class=qa><div>{}?</div><p>{}</p></div>" * 3, "\n".join(["{}?\n{}"] * 3)
+    exchange = "<div class=qa><div>{}?</div><p>{}</p></div>"
+    parts["questions"] = exchange * 3, "\n".join(["{}?\n{}"] * 3)
     pages = [
         (f"{name}.{around}.{n_pages}.example", *framed(rng, FRAMES[around], *parts[name]))
         for name in parts
