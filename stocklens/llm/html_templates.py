@@ -9,7 +9,8 @@ which the one with the most prose holds the article. A host may have several lay
 gets a template of its own, however small a part of the host it is.
 
 Vectors are never built. Each page has a random weight, and a token's weighted sum over all pages
-stands for its vector. Sums are taken before the shuffle, so a huge host is no hot key.
+stands for its vector. Sums are taken before the shuffle, so a huge host is no hot key; one
+task gets only the tokens that recur within a layout.
 """
 
 from __future__ import annotations

@@ -104,6 +104,8 @@ def write_archives(
 ) -> DataFrame:
     """Archive ``page_id``, ``url`` and ``html`` in a new folder; return each file's ``path``.
 
+    Paths are full URIs, also if the folder is given without a scheme.
+
     Every row gives one record. Among equal payloads of at least ``min_revisit_bytes``, the
     largest page id has the response and the others revisit it. Rows with a null id, and repeats
     of the largest id's row, are responses as well. Null HTML is an empty payload, a null URL is

@@ -91,7 +91,7 @@ def test_round_trip_with_revisits_and_odd_rows(huge, tmp_path):
     assert (by_page[32].url, by_page[33].url) == ("about:blank", "a%20b%0D%0AX:%20%C3%A9")
     listed = read_archives(list_archives(huge, str(tmp_path)), with_payload=False).collect()
     assert sorted(r.record_id for r in listed) == sorted(r.record_id for r in found)
-    content = Path(by_page[34].path).read_bytes()[by_page[34].offset :]
+    content = Path(by_page[34].path.removeprefix("file:")).read_bytes()[by_page[34].offset :]
     assert gzip.decompress(content).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     with pytest.raises(FileExistsError):
         write_archives(pages, str(tmp_path), CAPTURED)
