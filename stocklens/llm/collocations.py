@@ -27,14 +27,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.llm.arrays import (
+    SPACE,
+    Words,
     as_lists,
     combine,
+    cut_at,
     expand,
     fold,
     folding,
     gathered,
+    offsets_of,
     slices,
     split_words,
+    utf8,
     word_edges,
     words_at,
 )
@@ -52,7 +57,7 @@ PATHS = "lang string, path string, ends_piece boolean, weight long"
 # The part of the graph that a task takes on at a time, and that gives one range its phrases.
 PART_BYTES = 4 << 20
 
-_FLOW_LISTS = "range long, lang string, phrases string, flows array<long>"
+_FLOW_LISTS = "size int, range long, lang string, phrases string, flows array<long>"
 _WORD_FOLDING, _BREAK_FOLDING = folding(b" \t"), folding(PIECE_BREAKS)
 _MAX_PATH_EDGES = 256
 _MERGED_RANKINGS = 128
@@ -153,38 +158,36 @@ def phrase_counts(work: Workspace, paths: DataFrame, min_count: int, longest: in
     n_ranges = -(-(paths.agg(F.sum(F.octet_length("path"))).first()[0] or 1) // PART_BYTES)
 
     def total(lists: pa.Table) -> pa.Table:
-        phrases = pc.split_pattern(lists["phrases"], "\n")
-        languages = lists["lang"].take(pc.list_parent_indices(phrases))
-        columns = [languages, pc.list_flatten(phrases), pc.list_flatten(lists["flows"])]
-        flows = pa.table(columns, ["lang", "phrase", "flow"])
-        sums = flows.group_by(["lang", "phrase"], use_threads=False).aggregate([("flow", "sum")])
-        return sums.filter(pc.greater_equal(sums["flow_sum"], min_count))
-
-    def counted(size: int) -> DataFrame:
+        return _frequent_totals(lists, min_count)
+
+    def counted(sizes: set[int]) -> DataFrame:
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in gathered(batches, "path", PART_BYTES):
-                yield _flow_lists(part, size, longest, n_ranges)
+                words = split_words(part["path"], _WORD_FOLDING)
+                yield from (_flow_lists(part, words, size, longest, n_ranges) for size in sizes)
+
+        ranges = paths.mapInArrow(scatter, _FLOW_LISTS).groupBy("size", "range")
+        return ranges.applyInArrow(total, "lang string, size int, phrase string, n_phrase long")
 
-        ranges = paths.mapInArrow(scatter, _FLOW_LISTS).groupBy("range")
-        counts = ranges.applyInArrow(total, "lang string, phrase string, flow_sum long")
-        return counts.withColumnRenamed("flow_sum", "n_phrase").withColumn("size", F.lit(size))
+    # A short and a long phrase length at a time, so that only their shuffle takes up disk.
+    passes = ({shorter, longest + 1 - shorter} for shorter in range(1, (longest + 1) // 2 + 1))
+    return stack(work.table(counted(sizes)) for sizes in passes)
 
-    # One length at a time, so that only one of these shuffles takes up disk.
-    return stack(work.table(counted(size)) for size in range(longest, 0, -1))
 
+def _flow_lists(
+    paths: pa.Table, words: Words, size: int, longest: int, n_ranges: int
+) -> pa.RecordBatch:
+    """What some paths add to each phrase of ``size`` words, as ``_FLOW_LISTS``.
 
-def _flow_lists(paths: pa.Table, size: int, longest: int, n_ranges: int) -> pa.RecordBatch:
-    """What some paths add to each phrase of ``size`` words, as ``_FLOW_LISTS``."""
-    words = split_words(paths["path"], _WORD_FOLDING)
+    A list's ``phrases`` stand end to end, with a space after every word.
+    """
     path, start = _flow_sources(words.first, paths["ends_piece"].to_numpy(), size, longest)
     hashes = combine(words.hashes[start + ahead] for ahead in range(size))
     ranges = (hashes % np.uint64(n_ranges)).view(np.int64)
     lists = _numbered(paths["lang"].combine_chunks())[path] * n_ranges + ranges
     # Equal phrases come side by side, or else just stay two entries for the range's task to sum.
     order = np.argsort(lists << 20 | (hashes >> np.uint64(44)).view(np.int64))
-    path, start, lists = path[order], start[order], lists[order]
-    spelled = pc.split_pattern(paths["path"].combine_chunks(), " ").values
-    phrases = pc.binary_join_element_wise(*(spelled.take(start + n) for n in range(size)), " ")
+    path, lists, phrases = path[order], lists[order], _spelled(words, start[order], size)
 
     opens_list = np.diff(lists, prepend=-1) != 0
     is_other = pc.not_equal(phrases[1:], phrases[:-1]).to_numpy(zero_copy_only=False)
@@ -193,14 +196,42 @@ def _flow_lists(paths: pa.Table, size: int, longest: int, n_ranges: int) -> pa.R
     owners, n_lists = np.cumsum(opens_list[entries]) - 1, opens_list.sum()
     return pa.record_batch(
         {
+            "size": np.full(n_lists, size, np.int32),
             "range": lists[opens_list] % n_ranges,
             "lang": paths["lang"].take(path[opens_list]).combine_chunks(),
-            "phrases": pc.binary_join(as_lists(owners, phrases.take(entries), n_lists), "\n"),
+            "phrases": pc.binary_join(as_lists(owners, phrases.take(entries), n_lists), ""),
             "flows": as_lists(owners, flows, n_lists),
         }
     )
 
 
+def _spelled(words: Words, start: np.ndarray, size: int) -> pa.Array:
+    """The phrases at some words. Those that start ``size`` words apart tile the paths' text."""
+    bounds = np.append(words.starts, words.ends[-1] + 1)
+    tilings = [cut_at(words.data, bounds[shift::size], pa.string()) for shift in range(size)]
+    first = offsets_of([len(tiling) for tiling in tilings])
+    return pa.concat_arrays(tilings).take(first[start % size] + start // size)
+
+
+def _frequent_totals(lists: pa.Table, min_count: int) -> pa.Table:
+    """The phrases of one range's ``_FLOW_LISTS`` whose flows add up to ``min_count``."""
+    size, data = lists["size"][0].as_py(), b"".join(utf8(lists["phrases"]))
+    ends = np.flatnonzero(np.frombuffer(data, np.uint8) == SPACE)[size - 1 :: size] + 1
+    phrases = cut_at(data, np.append(0, ends), pa.string())
+    codes, flows = _numbered(phrases), pc.list_flatten(lists["flows"]).to_numpy()
+    # Nearly all phrases are rare even over all languages together.
+    hopeful = np.flatnonzero(np.bincount(codes, np.minimum(flows, min_count))[codes] >= min_count)
+    entries = (
+        lists.select(["lang", "size"])
+        .take(pc.list_parent_indices(lists["flows"]).take(hopeful))
+        .append_column("phrase", pc.ascii_rtrim(phrases.take(hopeful), " "))
+        .append_column("flow", pa.array(flows[hopeful]))
+    )
+    sums = entries.group_by(["lang", "size", "phrase"], use_threads=False)
+    sums = sums.aggregate([("flow", "sum")]).rename_columns({"flow_sum": "n_phrase"})
+    return sums.filter(pc.greater_equal(sums["n_phrase"], min_count))
+
+
 def _flow_sources(
     first_word: np.ndarray, ends_piece: np.ndarray, size: int, longest: int
 ) -> np.ndarray:
