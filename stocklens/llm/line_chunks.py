@@ -10,7 +10,8 @@ less of a passage behind, each text is cut a second time at the peaks of the rol
 lie between its dips, and a line that is as long as a passage is also a chunk by itself.
 
 Only fingerprints are counted across the corpus. Chunks that share one are then fetched and
-compared byte by byte, so a hash collision never removes text.
+compared byte by byte, so a hash collision never removes text. The texts are shuffled once, both
+for fetching those chunks and for cutting them out.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.functions.evaluation import once
 from stocklens.llm.arrays import ODD_MULTIPLIER, over_texts, utf8
 from stocklens.llm.columns import corpus_sized, let, unwrap, wrap
 from stocklens.operators.joins import find_skew, salted_join
 from stocklens.scratch import Workspace, materialize
+from stocklens.tuning import rows_per_task
 
 _CHUNK_FIELDS = ("start", "n_bytes", "fingerprint")
 _CHUNKS = f"array<struct<{', '.join(f'{name}: long' for name in _CHUNK_FIELDS)}>>"
@@ -58,7 +61,9 @@ def remove_repeated_chunks(
     """
     text = F.col(text_column).cast("string")
     identity = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
-    rows = wrap(documents, document=identity)
+    # Typed as it is read back from a table, so that no join needs to cast it.
+    id_type = documents.select(id_column).dtypes[0][1]
+    rows = wrap(documents, document=identity.cast(f"struct<id: {id_type}, text_hash: long>"))
     text = F.col("row")[text_column].cast("string")
 
     def chunk_all(texts: pa.Array) -> pa.Array:
@@ -70,15 +75,11 @@ def remove_repeated_chunks(
         chunks = work.table(
             rows.select("document", F.inline_outer(over_texts(chunk_all, _CHUNKS, text)))
         ).where(F.col("start").isNotNull())
-        suspects = corpus_sized(_spans_by_document(_repeated(work, chunks, "fingerprint")))
-        passages = work.table(
-            rows.join(suspects, "document").select("document", F.inline(_cut_out(text)))
-        )
-        later = _repeated(work, passages, "content").where(F.col("place") != F.col("first"))
-        removals = corpus_sized(materialize(_spans_by_document(later)))
+        suspects = materialize(_spans_by_document(_suspects(work, chunks), "salt"))
 
+    passages = _with_spans(rows, suspects).select("document", F.inline(_cut_out(text)))
     is_cut = F.col("spans").isNotNull()
-    cleaned = rows.join(removals, "document", "left").withColumn(
+    cleaned = _with_spans(rows, _spans_by_document(_later_occurrences(passages))).withColumn(
         "rest", F.when(is_cut, _without_spans(text)).otherwise(text)
     )
     n_bytes = F.octet_length(text) - F.octet_length("rest")
@@ -144,23 +145,52 @@ def _fingerprints(
     return found
 
 
-def _repeated(work: Workspace, chunks: DataFrame, key: str) -> DataFrame:
-    """The chunks whose key occurs again, with their ``place`` and that of the ``first``."""
-    placed = chunks.withColumn("place", F.struct("document", "start"))
-    groups = placed.groupBy(key).agg(F.count("*").alias("n"), F.min("place").alias("first"))
-    groups = work.table(groups.where(F.col("n") > 1))
-    # Hot groups are found and salted by a hash, so that no chunk's bytes are ever broadcast.
-    placed, groups = (side.withColumn("slot", F.xxhash64(key)) for side in (placed, groups))
-    skew = find_skew(groups, ["slot"], "place", weight="n")
-    met = salted_join(placed, groups.withColumnRenamed(key, "theirs"), ["slot"], "inner", skew)
-    return met.where(F.col(key) == F.col("theirs"))
+def _suspects(work: Workspace, chunks: DataFrame) -> DataFrame:
+    """The chunks whose fingerprint occurs again. Those of a frequent one get a ``salt``.
+
+    Neither a salt's chunks nor a fingerprint's salts are much more than ``rowsPerTask`` or, if
+    that is larger, the square root of the fingerprint's count.
+    """
+    counts = work.table(chunks.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1"))
+    skew = find_skew(counts, ["fingerprint"], "spread", weight="n")
+    spread = chunks.withColumn("spread", F.xxhash64("document", "start"))
+    met = salted_join(spread, counts, ["fingerprint"], "inner", skew)
+    n_salts = F.ceil(F.col("n") / F.greatest(F.sqrt("n"), F.lit(rows_per_task(met.sparkSession))))
+    return met.withColumn("salt", F.when(n_salts > 1, F.pmod("spread", n_salts)))
+
+
+def _later_occurrences(passages: DataFrame) -> DataFrame:
+    """The places of the passages whose very bytes also stand at an earlier place.
+
+    Equal passages meet within their salt, where all but the first are settled. Only the firsts of
+    the salts then meet each other, so any other passage's bytes travel at most once.
+    """
 
+    def meet(rows: DataFrame, place: Column, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sort_array(F.collect_set(place)).alias("places"))
 
-def _spans_by_document(chunks: DataFrame) -> DataFrame:
-    spans = F.sort_array(F.collect_set(F.struct("start", "n_bytes")))
+    heats = meet(passages, F.struct("document", "start", "n_bytes"), "content", "salt")
+    salted = heats.withColumn("is_salted", once(F.col("salt").isNotNull())).where("is_salted")
+    finals = meet(salted, F.col("places")[0], "content")
+    groups = heats.select("places").unionByName(finals.select("places"))
+    return groups.select(F.inline(F.slice("places", 2, F.size("places"))))
+
+
+def _spans_by_document(chunks: DataFrame, *carried: str) -> DataFrame:
+    spans = F.sort_array(F.collect_set(F.struct("start", "n_bytes", *carried)))
     return chunks.groupBy("document").agg(spans.alias("spans"))
 
 
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The wrapped rows with their document's ``spans``, if it has any.
+
+    The row is passed on whole, so that Spark prunes none of its columns. Every such join then
+    needs the very same shuffle of the rows, and a query runs that only once.
+    """
+    joined = rows.join(corpus_sized(spans), "document", "left")
+    return joined.withColumn("row", let(F.col("row"), lambda row: row))
+
+
 def _cut_out(text: Column) -> Column:
     """The row's ``spans``, each with its ``content``."""
     return let(

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from stocklens.llm.line_chunks import chunk_ranges, remove_repeated_chunks
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame
+from tests.task_log import logged_tasks
 
 
 def lines(rng, n_lines):
@@ -98,10 +100,31 @@ def test_overlapping_chunks_lose_no_first_occurrence(spark):
         seen.update(text.split("\n"))
 
 
+@pytest.mark.parametrize("columns", [["*"], ["text"]])
+def test_the_texts_are_shuffled_once_whichever_columns_are_read(spark, tmp_path, columns):
+    rng = random.Random(10)
+    texts = ["\n".join(rng.randbytes(1000).hex() for _ in range(6)) for _ in range(200)]
+    documents(spark, [*texts, *texts[:10]]).write.parquet(source := str(tmp_path / "documents"))
+    with logged_tasks(spark, tmp_path) as tasks:
+        found = remove_repeated_chunks(spark.read.parquet(source)).select(*columns).collect()
+    assert Counter(row.text for row in found) == Counter([*texts, *[""] * 10])
+    assert 0.9 < sum(task.bytes_shuffled for task in tasks) / sum(map(len, texts)) < 1.5
+
+
+def test_a_passage_in_every_third_document_survives_only_in_the_first(huge):
+    rng = random.Random(11)
+    passage = lines(rng, 6)
+    texts = [passage if n % 3 == 2 else lines(rng, 3) for n in range(900)]
+    rows = sorted(map(tuple, remove_repeated_chunks(documents(huge, texts)).collect()))
+    assert rows == list(one_by_one(texts))
+    assert [text for _, text, _, _ in rows[2::3]] == [passage, *[""] * 299]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     schema = "doc_id long, text string, spans long, document long, n_chunks_removed string"
     rows = [(1, "a\nb"), (1, "a\nb"), (2, "a\nb"), (2, "c\nd"), (None, "c\nd")]
-    found = remove_repeated_chunks(frame(spark, schema, [(*r, i, 0, "x") for i, r in enumerate(rows)]))
+    table = frame(spark, schema, [(*row, i, 0, "x") for i, row in enumerate(rows)])
+    found = remove_repeated_chunks(table)
     assert sorted(found.select("spans", "text", "n_chunks_removed").collect()) == [
         (0, "a\nb", 0),
         (1, "a\nb", 0),
