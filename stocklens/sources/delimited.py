@@ -52,8 +52,11 @@ _FIELDS_TYPE = (
 
 
 def split_lines(text: Column) -> Column:
-    """The non-empty lines of a file, whether they end in LF or CRLF."""
-    return F.array_remove(F.split(text, r"\r?\n"), "")
+    """The non-empty lines of a file, whether they end in LF or CRLF.
+
+    Splitting at one plain character spares the JVM trying a pattern at every byte of the file.
+    """
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def split_fields(line: Column) -> Column:
@@ -109,7 +112,7 @@ def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
     fields, places = F.col("fields"), F.col("places")
     missing_words = constant(MISSING_WORDS, "array<string>")
     picked = {name: F.try_element_at(fields, places[i]) for i, name in enumerate(SHARED_NAMES)}
-    values = {n: F.when(~F.array_contains(missing_words, F.col(n)), F.col(n)) for n in picked}
+    values = {name: _unless_missing(F.col(name), missing_words) for name in picked}
     state = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("text").isNull(), "no_line")
@@ -127,6 +130,12 @@ def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def _unless_missing(value: Column, missing_words: Column) -> Column:
+    """The value, or null for a missing word. Its length alone clears most values."""
+    is_longer = F.octet_length(value) > max(len(word.encode()) for word in MISSING_WORDS)
+    return F.when(is_longer | ~F.array_contains(missing_words, value), value)
+
+
 def is_well_formed() -> Column:
     """Whether an export line is a real line with no more fields than its header."""
     return F.col("line_state") == "ok"

@@ -23,7 +23,7 @@ from stocklens.sinks.stored_table import StoredTable
 from stocklens.sources import folder
 from stocklens.sources.digest import Digest
 from stocklens.sources.folder import ExportFolder
-from stocklens.sources.layouts import ENCODING, LAYOUTS
+from stocklens.sources.layouts import ENCODING, LAYOUTS, MISSING_WORDS
 from stocklens.tuning import LARGE_FILE_BYTES, ROWS_PER_TASK
 from tests.support import SETTINGS, PlanRecorder, write_tables
 from tests.task_log import logged_tasks
@@ -69,6 +69,14 @@ def test_an_audit_of_ordinary_files_shuffles_only_their_counts(spark, tmp_path):
     assert plans.count(ENCODING) == 1
 
 
+def test_only_a_whole_missing_word_reads_as_null(spark, tmp_path):
+    alike = ["N", "na", "NULO", "NULL ", "Nones", "ééé", "N/A N/A"]
+    lines = [f"P|name|{brand}|1|1/2/2024".encode(ENCODING) for brand in [*MISSING_WORDS, *alike]]
+    data_dir = table_of(tmp_path, {"branch": b"\n".join([sales_export(0, 0)[0], *lines])})
+    found = files.scan_export(spark, data_dir).orderBy("line_no").collect()
+    assert [row.brand for row in found] == [*[None] * len(MISSING_WORDS), *alike]
+
+
 def test_only_a_large_file_is_dealt_out_and_no_line_changes(spark, tmp_path):
     exports = {
         "large": sales_export(0, 8000), **{f"{n}": sales_export(n, 2000) for n in range(1, 9)}

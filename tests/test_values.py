@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 from functools import partial
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -17,7 +18,7 @@ from stocklens.functions import dates, flags, metrics, numbers, text
 from stocklens.operators.date_lookup import with_long_date
 from stocklens.session import session_options
 from stocklens.settings import Period, Settings
-from stocklens.sources.delimited import split_fields
+from stocklens.sources.delimited import split_fields, split_lines
 from tests.support import SETTINGS, assert_same_rows, frame
 
 LARGEST = 2**63 - 1
@@ -152,6 +153,12 @@ def test_flags(spark):
     assert_reads(spark, flags.is_open, is_open)
 
 
+def test_a_line_ends_at_a_line_feed_and_loses_at_most_one_carriage_return(spark):
+    contents = ["".join(letters) for n in range(6) for letters in product("é\r\n\x85", repeat=n)]
+    expected = {content: [*filter(None, re.split(r"\r?\n", content))] for content in contents}
+    assert_reads(spark, split_lines, {**expected, None: None})
+
+
 def test_quotes_matter_only_around_a_whole_field(spark):
     expected = {
         "a||c|": ["a", "", "c", ""],
