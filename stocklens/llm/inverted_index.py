@@ -4,11 +4,12 @@ Each task indexes the texts that it reads, so the corpus is not shuffled and the
 most frequent term is no longer than its shard. Documents are numbered within a shard in order of
 their ids. A list is cut into blocks of variable-length integers, and a summary of each block
 tells how high its postings can score without opening it. Summaries use no corpus statistics, so
-one pass builds the index.
+one pass builds the index, and the rows of later documents can simply be appended to it.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,13 +66,17 @@ def build_index(
     Every row is a document, also if it is repeated, except those with a null id or without a term,
     such as null and empty texts. An empty table gives no rows. Other columns are ignored.
 
+    Each call numbers its shards from a random start, so the rows of several calls together are the
+    index of all their documents.
+
     Args:
         shard_bytes: The text that is indexed at a time. It changes no search result.
     """
+    first_shard = secrets.randbits(62)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = gathered(batches, "text", shard_bytes)
-        for shard, rows in enumerate(shards, TaskContext.get().partitionId() << 32):
+        for shard, rows in enumerate(shards, first_shard + (TaskContext.get().partitionId() << 32)):
             yield from index_shard(shard, rows).to_batches(1 << 16)
 
     rows = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))

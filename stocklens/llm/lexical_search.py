@@ -96,7 +96,7 @@ def search_index(
     under a null or shared id. Other columns are ignored.
 
     Args:
-        index: The stored rows of ``build_index``.
+        index: The stored rows of one or more calls of ``build_index``. A repeated shard raises.
         queries: ``item_id`` and ``text``.
         group_bytes: The query text that a task takes on at a time. It changes no result.
     """
@@ -155,6 +155,8 @@ def search_shard(cell: pa.Table, bm25: Bm25, k: int) -> pa.Table:
     """Each query's best documents in one shard, from the index rows with their requests."""
     is_listing = pc.equal(cell["term"], ALL_DOCUMENTS)
     listing, rows = cell.filter(is_listing), cell.filter(pc.invert(is_listing))
+    if len(listing) > 1:
+        raise ValueError(f"shard {listing['shard'][0]} of the index was stored more than once")
     if not len(rows):
         return _HITS.empty_table()
     doc_ids, lengths = (listing[name][0].values.to_numpy() for name in ("doc_ids", "lengths"))

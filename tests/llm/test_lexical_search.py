@@ -9,6 +9,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -148,3 +149,20 @@ def test_a_term_that_every_document_has_scores_nothing(spark):
 @pytest.mark.parametrize("texts, items", [([], [(1, "a")]), ([None, "?"], [(1, "a")]), (["a"], [])])
 def test_empty_tables(spark, texts, items):
     assert search_documents(documents(spark, texts), frame(spark, QUERIES, items)).collect() == []
+
+
+def test_an_index_that_grew_by_appending_ranks_like_one_built_at_once(spark, tmp_path):
+    rng, path = random.Random(12), str(tmp_path / "index")
+    docs = documents(spark, [prose(rng, rng.randint(1, 80)) for _ in range(300)])
+    asked = frame(spark, QUERIES, [(n, prose(rng, 12)) for n in range(8)])
+    for delivery in ("doc_id < 40", "doc_id BETWEEN 40 AND 250", "doc_id > 250"):
+        build_index(docs.where(delivery)).write.mode("append").parquet(path)
+    found = search_index(spark.read.parquet(path), asked).collect()
+    assert found and sorted(found) == sorted(search_documents(docs, asked).collect())
+
+
+def test_a_shard_that_was_stored_twice_is_refused(spark):
+    index = materialize(build_index(documents(spark, ["one text", "another text"])))
+    asked = frame(spark, QUERIES, [(1, "text")])
+    with pytest.raises(PythonException, match="stored more than once"):
+        search_index(index.unionByName(index), asked)
