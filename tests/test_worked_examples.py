@@ -268,3 +268,132 @@ def test_only_a_changed_brand_or_status_starts_a_version(run):
         ("A", 2, "Alfa", True, date(2024, 4, 20), date(2024, 5, 20)),
         ("A", 3, None, True, date(2024, 5, 20), None),
     ]
+
+
+def test_slow_stock_is_dead_without_net_demand_and_excess_beyond_it(run):
+    stock = [held("A", 10), held("A", 99), held("B", 5, is_inactive="Sim"), held("C", 4)]
+    lines = [sale("A", 4, "31/10/2024"), sale("A", 9, "1/11/2024"), sale("C", 4, "1/1/2024")]
+    lines += [sale("B", 3, "1/2/2022"), sale("B", -2, "1/2/2024")]
+    assert_same_rows(
+        run("slow_stock", stock_levels=[*stock, held("D", 1), held("E", 0)], invoice_lines=lines),
+        [
+            ("A", False, 10, 4, "excess", 6, date(2024, 10, 31)),
+            ("B", True, 5, -2, "dead", 5, date(2022, 2, 1)),
+            ("D", False, 1, 0, "dead", 1, None),
+        ],
+    )
+
+
+def test_lots_are_truncated_one_by_one_and_held_against_the_first_stock_row(run):
+    stock = [held("A", 5), held("A", 6), held("B", 3), held("C", 2)]
+    units = [("a ", "2.9"), ("A", "3.9"), ("B", "4"), ("B", "-2"), ("B", "2,5"), ("D", "7")]
+    lots = [{"product_code": code, "lot_qty": n} for code, n in units]
+    assert_same_rows(
+        run("stock_lot_reconciliation", stock_levels=stock, stock_lots=lots),
+        [
+            ("A", 5, 5, 2, 0, "match"),
+            ("B", 3, 2, 3, 1, "mismatch"),
+            ("C", 2, None, 0, 2, "no_lots"),
+            ("D", None, 7, 1, -7, "no_stock_row"),
+        ],
+    )
+
+
+def test_stock_rows_open_lines_and_brands_multiply_a_product(run):
+    lines = [sale("A", 5, "1/1/2024") | {"brand": "X"}, sale("A", 7, "never") | {"brand": "x"}]
+    found = run(
+        "report_fanout_audit",
+        invoice_lines=[*lines, sale("B", 1, "1/1/2024")],
+        stock_levels=[held("A", 1, brand="X"), held("A", 2, brand=" X "), held("B", 1)],
+        purchase_order_lines=[*[ordered("A", 1)] * 3, *[ordered("B", 1, status="pendente")] * 2],
+    )
+    assert_same_rows(found, [("A", 2, 3, 2, 1, 12, 5, 55)])
+
+
+def test_turnover_averages_only_counted_months_and_no_negative_stock(run):
+    snapshots = [*counted("A", {1: 12, 2: -6, 5: 6, 10: 99}), *counted("B", {3: 0})]
+    lines = [sale("A", 10, "1/10/2023"), sale("A", 5, "30/9/2024"), sale("A", 70, "1/10/2024")]
+    assert_same_rows(
+        run("stock_turnover", stock_snapshots=snapshots, invoice_lines=lines),
+        [("A", 3, 6.0, 15, 2.5), ("B", 1, 0.0, 0, None)],
+    )
+
+
+def test_copies_of_a_line_point_to_its_first_and_need_an_invoice(run):
+    billed = [("N1", 2, None), ("N1", 2.7, None), ("N1", 2, "1.00"), ("N1", 2, None)]
+    lines = [
+        sale("A", units, "1/2/2020") | {"invoice_no": invoice, "unit_price": price}
+        for invoice, units, price in [*billed, ("N2", 2, None), (" ", 2, None), (" ", 2, None)]
+    ]
+    assert_same_rows(
+        run("repeated_sales_lines", invoice_lines=lines),
+        [(position, 1, "N1", "A", date(2020, 2, 1), 2) for position in (2, 4)],
+    )
+
+
+def test_each_brand_is_ranked_by_itself(run):
+    lines = [sale(f"P{n}", 1, "1/1/2024") | {"brand": "X"} for n in range(9)]
+    lines += [sale("P9", 1, "1/1/2024"), sale("Q", 7, "1/1/2024")]
+    lines += [sale("R", 7, "1/1/2022") | {"brand": "Y"}]
+    found = run("abc_within_brand", invoice_lines=lines, stock_levels=[held("P9", 0, brand="X")])
+    tenths = [(f"P{n}", "X", 1, n + 1, 10, (n + 1) / 10, "ABCCCCCCCC"[n]) for n in range(10)]
+    alone = [("Q", None, 7, 1, 7, 1.0, "C"), ("R", "Y", 0, 1, 0, None, None)]
+    assert_same_rows(found, [*tenths, *alone])
+
+
+def test_a_former_best_seller_keeps_only_its_three_year_class(run):
+    lines = [sale("A", 60, "1/11/2021"), sale("B", 30, "1/11/2023"), sale("C", 10, "1/10/2024")]
+    assert_same_rows(
+        run("abc_36_months", invoice_lines=[*lines, sale("C", 500, "31/10/2021")]),
+        [("A", 60, 0, "B", "C"), ("B", 30, 30, "C", "B"), ("C", 10, 10, "C", "C")],
+    )
+
+
+def test_expiry_buckets_include_their_last_day(run):
+    days = ["14/10/2024", "15/10/2024", "13/4/2025", "14/4/2025", "15/10/2025", "16/10/2025"]
+    lots = [{"product_code": "A", "lot_qty": "2", "expiry": d} for d in [*days, "10/2025", None]]
+    assert_same_rows(
+        run("lot_expiry_aging", stock_lots=[*lots, lots[0] | {"lot_qty": "0"}]),
+        [
+            (None, "expired", 1, 1, 2),
+            (None, "within_180", 2, 1, 4),
+            (None, "within_365", 2, 1, 4),
+            (None, "later", 1, 1, 2),
+            (None, "unknown", 2, 1, 4),
+        ],
+    )
+
+
+def test_coverage_counts_any_row_and_tells_leading_zeros_apart(run):
+    found = run(
+        "source_coverage",
+        invoice_lines=[sale("7", 3, "1/1/2024"), sale("8", 4, "never"), sale("07", 5, "1/1/2024")],
+        stock_levels=[held("07", 0)],
+        purchase_order_lines=[ordered("9", 1, status="Cancelado")],
+    )
+    assert_same_rows(
+        found,
+        [
+            (True, False, False, False, 2, 3),
+            (True, True, False, False, 1, 5),
+            (False, False, True, False, 1, 0),
+        ],
+    )
+
+
+def test_an_outlier_exceeds_ten_times_the_lower_median_of_ten_lines(run):
+    sold = {"A": [21, 20, 3, 3, 3, 2, 2, 2, 2, 2, -50], "B": [500, *[1] * 8, 0]}
+    lines = [sale(code, n, "1/2/2020") for code, units in sold.items() for n in units]
+    found = run("sales_quantity_outliers", invoice_lines=lines)
+    assert_same_rows(found, [(1, "A", date(2020, 2, 1), 21, 2, 10)])
+
+
+def test_the_shown_average_truncates_and_skips_months_without_net_sales(run):
+    lines = [sale("A", 4, "1/1/2024"), sale("A", 5, "1/2/2024"), sale("A", -3, "1/3/2024")]
+    found = run("demand_averages", invoice_lines=[*lines, sale("B", 9, "31/10/2023")])
+    assert_same_rows(found, [("A", 6, 0.5, 2, 4), ("B", 0, 0.0, 0, None)])
+
+
+def test_the_local_reading_changes_only_commas_and_thousands_marks(run):
+    lines = [sale("A", units, "1/1/2024") for units in ("2,5", "1.234", "1.234,50", "3.75", "6")]
+    assert_same_rows(run("decimal_comma_sales", invoice_lines=lines), [("A", 10, 2479, 3)])
