@@ -35,6 +35,8 @@ def stream_export_ingest(
     files = stream_table(spark, data_dir, "export_files", files_per_batch)
     job = ingest.export_ingest(files, path, settings)
     catch_up(spark, job, outputs.path("branch_sales_progress"))
+    queued = ingest.large_file_ingest(spark, path, settings)
+    catch_up(spark, queued, outputs.path("branch_sales_large_progress"))
     return ingest.staged_lines(spark, path)
 
 

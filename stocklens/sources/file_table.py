@@ -16,6 +16,12 @@ from stocklens.sources.digest import Digest
 from stocklens.sources.layouts import ALL_SOURCES, ENCODING, LAYOUTS
 from stocklens.tuning import large_file_bytes, rows_per_task, shuffle_partitions
 
+# A run of consecutive lines of one file, with all that is needed to parse it elsewhere.
+BLOCK_TYPE = (
+    "struct<folder:string, source:string, is_large:boolean, readable:boolean, header:string, "
+    "first_line_no:int, block:array<string>>"
+)
+
 
 class ExportTable:
     """The exports in a table of ``folder``, ``file_name`` and ``file_bytes``."""
@@ -33,24 +39,26 @@ class ExportTable:
         An ordinary file is parsed by the task that reads it. A large one would hold that task up,
         so it is only cut into blocks there, which a second job deals out evenly and parses.
         """
-        blocks = _line_blocks(self._files, sources)
-        is_large = F.col("is_large")
-        deferred = {
-            "note": F.when(is_large, F.struct("*")),
-            "block": F.when(~is_large, F.col("block")),
-        }
-        ordinary, large = digest.store_with_notes(_parse(blocks.withColumns(deferred), "note"))
+        ordinary, large = digest.store_with_notes(lines_in_place(self._files, sources))
         if large.isEmpty():
             return ordinary
-        return ordinary.unionByName(digest.store(_parse(_dealt_out(large))))
+        return ordinary.unionByName(digest.store(lines_dealt_out(large)))
 
 
-def stream_lines(files: DataFrame, sources: Sequence[str] = ALL_SOURCES) -> DataFrame:
-    """The export lines of a stream of files.
+def lines_in_place(files: DataFrame, sources: Sequence[str] = ALL_SOURCES) -> DataFrame:
+    """The export lines of a table's or a stream's ordinary files, without a shuffle.
 
-    A batch may be a single delivery and cannot run a second job, so all its blocks are dealt out.
+    A large file gives only placeholder rows, each with one of its blocks as its ``note``.
     """
-    return _parse(_dealt_out(_line_blocks(files, sources)))
+    is_large = F.col("is_large")
+    deferred = {"note": F.when(is_large, F.struct("*")), "block": F.when(~is_large, F.col("block"))}
+    return _parse(_line_blocks(files, sources).withColumns(deferred), "note")
+
+
+def lines_dealt_out(blocks: DataFrame) -> DataFrame:
+    """The export lines of the blocks that ``lines_in_place`` left, parsed evenly by all tasks."""
+    width = shuffle_partitions(blocks.sparkSession)
+    return _parse(blocks.repartition(width, "folder", "source", "first_line_no"))
 
 
 def _line_blocks(files: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -78,11 +86,6 @@ def _line_blocks(files: DataFrame, sources: Sequence[str]) -> DataFrame:
     )
 
 
-def _dealt_out(blocks: DataFrame) -> DataFrame:
-    width = shuffle_partitions(blocks.sparkSession)
-    return blocks.repartition(width, "folder", "source", "first_line_no")
-
-
 def _parse(blocks: DataFrame, *carried: str) -> DataFrame:
     lines = resolve_columns(blocks).select("*", F.posexplode_outer("block").alias("offset", "text"))
     line_no = F.col("first_line_no").cast("long") + F.col("offset")

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from stocklens.filesystem import escape_glob, join_path
@@ -79,12 +80,17 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(**{s: read_table(spark, data_dir, t) for s, t in SOURCE_TABLES.items()})
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files for which none is too old."""
+    # By default Spark skips a file whose time stamp lags the newest one by over a week.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same table as a stream of its files, oldest first."""
-    # By default Spark skips a file whose time stamp lags the newest one by over a week.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = file_stream(spark, SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only when its path is written as a pattern.

@@ -1,17 +1,25 @@
-"""Loading branch sales exports as their files arrive."""
+"""Loading branch sales exports as their files arrive.
+
+Two streams share the work, each with a file sink that takes every batch exactly once. The first
+parses ordinary files where it reads them, and queues the blocks of large ones in its own sink. The
+second follows that queue and deals its blocks out. So no file is read twice, and only the lines of
+large files are shuffled.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stocklens.filesystem import escape_glob
+from stocklens.filesystem import FileSystem, escape_glob
 from stocklens.functions.text import normal_code, strip_to_null
 from stocklens.operators.audit import check_lines
+from stocklens.operators.joins import stack
 from stocklens.settings import Settings
 from stocklens.sources.delimited import is_well_formed
-from stocklens.sources.file_table import stream_lines
+from stocklens.sources.file_table import BLOCK_TYPE, lines_dealt_out, lines_in_place
+from stocklens.sources.tables import file_stream
 
 _SCHEMA = (
     "folder string, line_no long, product_code string, brand string, quantity long, "
@@ -20,10 +28,45 @@ _SCHEMA = (
 
 
 def export_ingest(files: DataFrame, path: str, settings: Settings) -> DataStreamWriter:
-    """Append every line of arriving sales files to ``path``, either staged or set aside.
+    """Append every line of arriving sales files to ``path``: staged, set aside or queued.
+
+    All outcomes are partitions of one file sink, so one commit covers them, exactly once. The
+    lines of a large file stay queued until ``large_file_ingest`` has run.
 
-    Both outcomes are partitions of one file sink, so one commit covers them, exactly once.
+    Raises ``ValueError`` for a path with a pattern character such as ``[`` or ``*``. Spark would
+    read such a sink without its commit log, and so repeat the lines of a task that was run twice.
     """
+    if escape_glob(path) != path:
+        raise ValueError(f"a stream cannot be stored under a path with a pattern character: {path}")
+    outcome = F.when(F.col("note").isNotNull(), "queued").otherwise(_outcome())
+    lines = _judged(lines_in_place(files, ["sales"]), settings, "note")
+    return _sink(lines.withColumn("outcome", outcome), path)
+
+
+def large_file_ingest(spark: SparkSession, path: str, settings: Settings) -> DataStreamWriter:
+    """Stage or set aside the lines that ``export_ingest`` has queued in ``path``, exactly once.
+
+    Start it after that stream, with a checkpoint of its own. A batch takes the whole queue, so a
+    file's lines appear all at once.
+    """
+    sunk = file_stream(spark, f"note {BLOCK_TYPE}, outcome string").parquet(path)
+    blocks = sunk.where(F.col("outcome") == "queued").select("note.*")
+    lines = _judged(lines_dealt_out(blocks), settings)
+    return _sink(lines.withColumn("outcome", _outcome()), _large_path(path))
+
+
+def staged_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The sales that the two streams have loaded."""
+    return _read(spark, path, "staged").drop("reason", "text", "outcome")
+
+
+def set_aside_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Dropped lines with their ``reason``; a file without any line has a null ``line_no``."""
+    return _read(spark, path, "set_aside").select("folder", "line_no", "reason", "text")
+
+
+def _judged(lines: DataFrame, settings: Settings, *carried: str) -> DataFrame:
+    """Typed sales lines. One that cannot be used has a ``reason`` and keeps its ``text``."""
     reason = (
         F.when(F.col("line_state") == "no_line", "empty")
         .when(~is_well_formed(), F.col("line_state"))
@@ -31,9 +74,8 @@ def export_ingest(files: DataFrame, path: str, settings: Settings) -> DataStream
         .when(~F.col("coded"), "blank_code")
         .when(F.col("day").isNull(), "invalid_date")
     )
-    staged = F.col("reason").isNull()
-    lines = (
-        check_lines(stream_lines(files, ["sales"]), settings)
+    return (
+        check_lines(lines, settings)
         .withColumn("reason", reason)
         .select(
             "folder",
@@ -43,22 +85,26 @@ def export_ingest(files: DataFrame, path: str, settings: Settings) -> DataStream
             F.coalesce("units", F.lit(0)).alias("quantity"),
             F.col("day").alias("invoice_date"),
             "reason",
-            F.when(~staged, F.col("text")).alias("text"),
-            F.when(staged, "staged").otherwise("set_aside").alias("outcome"),
+            F.when(F.col("reason").isNotNull(), F.col("text")).alias("text"),
+            *carried,
         )
     )
-    return lines.writeStream.format("parquet").partitionBy("outcome").option("path", path)
 
 
-def staged_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The sales that ``export_ingest`` has loaded."""
-    return _read(spark, path, "staged").drop("reason", "text", "outcome")
+def _outcome() -> Column:
+    return F.when(F.col("reason").isNull(), "staged").otherwise("set_aside")
 
 
-def set_aside_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Dropped lines with their ``reason``; a file without any line has a null ``line_no``."""
-    return _read(spark, path, "set_aside").select("folder", "line_no", "reason", "text")
+def _sink(lines: DataFrame, path: str) -> DataStreamWriter:
+    return lines.writeStream.format("parquet").partitionBy("outcome").option("path", path)
+
+
+def _large_path(path: str) -> str:
+    return f"{path.rstrip('/')}_large"
 
 
 def _read(spark: SparkSession, path: str, outcome: str) -> DataFrame:
-    return spark.read.schema(_SCHEMA).parquet(escape_glob(path)).where(F.col("outcome") == outcome)
+    has_both = FileSystem(spark).exists(_large_path(path))
+    sinks = [path, _large_path(path)] if has_both else [path]
+    lines = stack(spark.read.schema(_SCHEMA).parquet(sink) for sink in sinks)
+    return lines.where(F.col("outcome") == outcome)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import gzip
 import random
+import shutil
 from collections import Counter
 from unittest.mock import patch
 
@@ -17,15 +18,16 @@ from pyspark.sql.classic.dataframe import DataFrame
 from stocklens.filesystem import FileSystem
 from stocklens.operators import joins
 from stocklens.operators.audit import AUDIT_COLUMNS, audit_exports
-from stocklens.plans import files
+from stocklens.plans import files, streams
 from stocklens.session import session_options
 from stocklens.sinks.stored_table import StoredTable
 from stocklens.sources import folder
 from stocklens.sources.digest import Digest
 from stocklens.sources.folder import ExportFolder
 from stocklens.sources.layouts import ENCODING, LAYOUTS, MISSING_WORDS
+from stocklens.streaming import ingest
 from stocklens.tuning import LARGE_FILE_BYTES, ROWS_PER_TASK
-from tests.support import SETTINGS, PlanRecorder, write_tables
+from tests.support import SETTINGS, PlanRecorder, add_file, write_tables
 from tests.task_log import logged_tasks
 
 SALES = LAYOUTS["sales"]
@@ -98,6 +100,60 @@ def test_only_a_large_file_is_dealt_out_and_no_line_changes(spark, tmp_path):
     assert plans.count(ENCODING) == 1
 
 
+def deliver(data_dir, sizes):
+    """Add a sales file with a malformed last line per folder, and return their bytes."""
+    contents = {name: sales_export(name, n)[0] + b"\nx|x|x|x|x|x" for name, n in sizes.items()}
+    rows = [
+        {"folder": k, "file_name": SALES.file_name, "file_bytes": v} for k, v in contents.items()
+    ]
+    add_file(data_dir, "export_files", rows)
+    return contents
+
+
+def assert_ingested_once(staged, output, sizes):
+    expected = [(name, n + 1, f"P{n}") for name, size in sizes.items() for n in range(size)]
+    assert sorted(staged.select("folder", "line_no", "product_code").collect()) == sorted(expected)
+    aside = ingest.set_aside_lines(staged.sparkSession, str(output / "branch_sales"))
+    assert sorted(aside.collect()) == sorted(
+        (name, size + 1, "malformed", "x|x|x|x|x|x") for name, size in sizes.items()
+    )
+
+
+def test_a_stream_deals_out_only_its_large_files(spark, tmp_path):
+    sizes, output = {"large": 8000, **{f"{n}": 2000 for n in range(8)}}, tmp_path / "out"
+    contents = deliver(tmp_path / "in", sizes)
+    splitting = {LARGE_FILE_BYTES: "200000", ROWS_PER_TASK: "100"}
+    with session_options(spark, splitting), logged_tasks(spark, tmp_path) as tasks:
+        staged = streams.stream_export_ingest(spark, str(tmp_path / "in"), SETTINGS, str(output))
+    assert_ingested_once(staged, output, sizes)
+    fetched = [task.bytes_fetched for task in tasks]
+    assert 3 * max(fetched) < sum(fetched) < 1.1 * len(contents["large"])
+
+
+def test_a_stop_between_the_streams_and_a_lost_task_repeat_no_line(huge, tmp_path):
+    early, late = {"large": 40, "small": 2}, {"later large": 30, "later small": 1}
+    data_dir, output = tmp_path / "in", tmp_path / "out"
+    deliver(data_dir, early)
+    with patch.object(ingest, "large_file_ingest", side_effect=RuntimeError("stopped")):
+        with pytest.raises(RuntimeError, match="stopped"):
+            streams.stream_export_ingest(huge, str(data_dir), SETTINGS, str(output))
+    so_far = ingest.staged_lines(huge, str(output / "branch_sales"))
+    assert [row.folder for row in so_far.collect()] == ["small"] * 2
+
+    # A task that is lost and run again leaves a file behind that no commit names.
+    for written in list((output / "branch_sales").glob("outcome=*/part-*.parquet")):
+        shutil.copy(written, written.with_name(f"lost-{written.name}"))
+    deliver(data_dir, late)
+    staged = streams.stream_export_ingest(huge, str(data_dir), SETTINGS, str(output))
+    assert_ingested_once(staged, output, early | late)
+
+
+def test_a_sink_whose_commit_log_would_be_ignored_is_refused(spark, empty_dir, tmp_path):
+    with pytest.raises(ValueError, match="pattern character"):
+        streams.stream_export_ingest(spark, empty_dir, SETTINGS, str(tmp_path / "out [2024]"))
+    assert not list(tmp_path.iterdir())
+
+
 def test_ordinary_pieces_are_read_once_and_only_their_counts_are_shuffled(spark, tmp_path):
     contents = {f"{n}.txt": sales_export(n, 4000)[0] for n in range(12)}
     exports = ExportFolder(spark, folder_of(tmp_path, contents))
