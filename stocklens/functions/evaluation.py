@@ -3,10 +3,25 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Columns to add in turn, so that each step can use those of the steps before it.
+Steps = Sequence[dict[str, Column]]
+
+
+def with_steps(rows: DataFrame, steps: Steps) -> DataFrame:
+    """The rows with the columns of all steps.
+
+    Building an expression takes several JVM calls for each function in it. Steps belong to no
+    table or session, so long ones that a job applies more than once can be built once and cached.
+    """
+    for step in steps:
+        rows = rows.withColumns(step)
+    return rows
+
 
 def once(value: Column) -> Column:
     """The value, computed once per row however many later filters use it.

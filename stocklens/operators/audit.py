@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.aggregates import sum_where, sums
 from stocklens.functions.dates import purchase_date
+from stocklens.functions.evaluation import Steps, with_steps
 from stocklens.functions.numbers import parse_quantity
 from stocklens.functions.text import has_text
 from stocklens.operators.date_lookup import with_long_date
@@ -35,15 +36,18 @@ def check_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     Values are checked only on usable lines. ``n_sales`` marks a coded sales line with a valid
     date and ``n_branded`` any coded line with a brand.
     """
-    exported_units = F.coalesce("quantity", "available_qty", "lot_qty")
-    purchased = purchase_date(F.col("last_purchase_date"), settings.long_purchase_years)
-    parsed = with_long_date(lines, "day", "invoice_date", settings.as_of).withColumns(
-        {
-            "units": parse_quantity(exported_units, settings.decimal_comma),
-            "day": F.coalesce("day", purchased),
-            "coded": has_text(F.col("product_code")),
-        }
-    )
+    dated = with_long_date(lines, "day", "invoice_date", settings.as_of)
+    return with_steps(dated, _check_steps(settings.decimal_comma, settings.long_purchase_years))
+
+
+@cache
+def _check_steps(decimal_comma: bool, long_purchase_years: bool) -> Steps:
+    purchased = purchase_date(F.col("last_purchase_date"), long_purchase_years)
+    parsed = {
+        "units": parse_quantity(F.coalesce("quantity", "available_qty", "lot_qty"), decimal_comma),
+        "day": F.coalesce("day", purchased),
+        "coded": has_text(F.col("product_code")),
+    }
     source, coded, dated = F.col("source"), F.col("coded"), F.col("day").isNotNull()
     has_dates = (source == "sales") | (F.col("date_from") != "none")
     usable = is_usable()
@@ -60,7 +64,7 @@ def check_lines(lines: DataFrame, settings: Settings) -> DataFrame:
         "n_brandless": usable & (source != "orders") & (F.col("brand_from") == "none"),
         "n_statusless": usable & (source == "stock") & (F.col("inactive_from") == "none"),
     }
-    return parsed.withColumns({name: test.cast("long") for name, test in tests.items()})
+    return parsed, {name: test.cast("long") for name, test in tests.items()}
 
 
 def audit_exports(exports: Exports, settings: Settings) -> DataFrame:

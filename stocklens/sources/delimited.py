@@ -23,11 +23,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.evaluation import constant, once
+from stocklens.functions.evaluation import Steps, constant, once, with_steps
 from stocklens.sources.layouts import LAYOUTS, MISSING_WORDS, SEPARATOR, SHARED_NAMES, Field
 
 _ABOUT_FILE = ("missing_columns", "brand_from", "date_from", "inactive_from", "has_header")
@@ -74,6 +75,16 @@ def split_fields(line: Column) -> Column:
 
 def resolve_columns(files: DataFrame) -> DataFrame:
     """Replace the ``header`` line of each file by what its lines need to know about it."""
+    return with_steps(files, _header_steps()).drop("header", "found")
+
+
+def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """Export lines from rows with ``text``, ``readable`` and the resolved columns of their file."""
+    return with_steps(lines, _line_steps()).select(*LINE_COLUMNS, *carried)
+
+
+@cache
+def _header_steps() -> Steps:
     header, found = F.col("header"), F.col("found")
 
     def locate(field: Column) -> Column:
@@ -89,26 +100,24 @@ def resolve_columns(files: DataFrame) -> DataFrame:
 
     fields = constant(_FIELDS_BY_SOURCE, _FIELDS_TYPE)[F.col("source")]
     missing = F.array_join(F.sort_array(found.missing), ",")
+    about_file = {
+        "n_columns": F.size(header),
+        "places": found.place,
+        "missing_columns": F.nullif(missing, F.lit("")),
+        "brand_from": found.origin[SHARED_NAMES.index("brand")],
+        "date_from": found.origin[SHARED_NAMES.index("last_purchase_date")],
+        "inactive_from": found.origin[SHARED_NAMES.index("is_inactive")],
+        "has_header": header.isNotNull(),
+    }
     return (
-        files.withColumn("header", once(split_fields(header)))
-        .withColumn("found", once(F.transform(fields, locate)))
-        .withColumns(
-            {
-                "n_columns": F.size(header),
-                "places": found.place,
-                "missing_columns": F.nullif(missing, F.lit("")),
-                "brand_from": found.origin[SHARED_NAMES.index("brand")],
-                "date_from": found.origin[SHARED_NAMES.index("last_purchase_date")],
-                "inactive_from": found.origin[SHARED_NAMES.index("is_inactive")],
-                "has_header": header.isNotNull(),
-            }
-        )
-        .drop("header", "found")
+        {"header": once(split_fields(header))},
+        {"found": once(F.transform(fields, locate))},
+        about_file,
     )
 
 
-def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
-    """Export lines from rows with ``text``, ``readable`` and the resolved columns of their file."""
+@cache
+def _line_steps() -> Steps:
     fields, places = F.col("fields"), F.col("places")
     missing_words = constant(MISSING_WORDS, "array<string>")
     picked = {name: F.try_element_at(fields, places[i]) for i, name in enumerate(SHARED_NAMES)}
@@ -120,13 +129,12 @@ def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        lines.withColumn("fields", once(split_fields(F.col("text"))))
-        .withColumns(picked)
-        .withColumns(values)
+        {"fields": once(split_fields(F.col("text")))},
+        picked,
+        values,
         # This also starts a new generated method; together with the callers' parsing, this one
         # would be too long for the JVM to compile.
-        .withColumn("line_state", once(state))
-        .select(*LINE_COLUMNS, *carried)
+        {"line_state": once(state)},
     )
 
 
