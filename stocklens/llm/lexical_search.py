@@ -6,13 +6,15 @@ non-essential: only a document in one of the others is a candidate. The maxima o
 could hold a candidate (Ding and Suel, 2011) then reject most candidates before any block of a
 non-essential list is decompressed.
 
-Only the compressed lists of the queries' terms are shuffled. A task searches one shard for a
-bounded group of queries, and the shards' best documents are merged on the way to the result.
+Only the compressed lists of the queries' terms are shuffled. A task searches one shard at a time for
+a bounded group of queries and merges their heaps as it goes, so each shard is pruned by the best
+scores of those before it. The tasks' best documents are merged on the way to the result.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -35,6 +37,7 @@ QUERY_GROUP_BYTES = 1 << 20
 _FIRST_WINDOW, _WINDOW_GROWTH, _WINDOW_CELLS = 256, 4, 1 << 21
 
 _HITS = pa.schema(dict.fromkeys(["query", "doc_id", "score"], pa.int64()))
+_NO_SCORES = np.empty(0, np.int64)
 
 
 @dataclass(frozen=True)
@@ -106,9 +109,11 @@ def search_index(
     n_terms = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
     totals = index.where(F.col("term") == ALL_DOCUMENTS).agg(F.sum("n_docs"), F.sum(n_terms))
     bm25 = Bm25(*(total or 0 for total in totals.first()), k1_tenths, b_percent)
+    # Every attempt of a task unpickles its own copy, so no shard is ever counted twice.
+    searcher = ShardSearch(bm25, k)
 
     def search(cell: pa.Table) -> pa.Table:
-        return search_shard(cell, bm25, k)
+        return searcher.hits(cell)
 
     with Workspace(spark) as work:
         distinct = queries.select("item_id", F.col("text").cast("string")).distinct()
@@ -118,7 +123,7 @@ def search_index(
         hits = (
             measured_join(index, requests, ["term"], "shard", "inner", weight="n_shards")
             .repartition(shuffle_partitions(spark), "shard", "group")
-            .groupBy("shard", "group")
+            .groupBy("group", "shard")
             .applyInArrow(search, "query long, doc_id long, score long")
         )
         order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
@@ -151,27 +156,43 @@ def _requests(
     return work.table(asked.join(weights, "term"))
 
 
-def search_shard(cell: pa.Table, bm25: Bm25, k: int) -> pa.Table:
-    """Each query's best documents in one shard, from the index rows with their requests."""
-    is_listing = pc.equal(cell["term"], ALL_DOCUMENTS)
-    listing, rows = cell.filter(is_listing), cell.filter(pc.invert(is_listing))
-    if len(listing) > 1:
-        raise ValueError(f"shard {listing['shard'][0]} of the index was stored more than once")
-    if not len(rows):
-        return _HITS.empty_table()
-    doc_ids, lengths = (listing[name][0].values.to_numpy() for name in ("doc_ids", "lengths"))
-    searcher = MaxScore(PostingLists(rows), lengths, bm25)
-
+class ShardSearch:
+    """Searches shards in turn, remembering the best ``k`` scores of one group's queries."""
+
+    def __init__(self, bm25: Bm25, k: int) -> None:
+        self._bm25, self._k = bm25, k
+        self._group: int | None = None
+        self._heaps: dict[int, np.ndarray] = {}
+
+    def hits(self, cell: pa.Table) -> pa.Table:
+        """The documents that can still rank, from one shard's index rows with their requests."""
+        is_listing = pc.equal(cell["term"], ALL_DOCUMENTS)
+        listing, rows = cell.filter(is_listing), cell.filter(pc.invert(is_listing))
+        if len(listing) > 1:
+            raise ValueError(f"shard {listing['shard'][0]} of the index was stored more than once")
+        if not len(rows):
+            return _HITS.empty_table()
+        if (group := cell["group"][0].as_py()) != self._group:
+            self._group, self._heaps = group, {}
+        doc_ids, lengths = (listing[name][0].values.to_numpy() for name in ("doc_ids", "lengths"))
+        shard, hits = MaxScore(PostingLists(rows), lengths, self._bm25), []
+        for query, lists, weights in _weighted_lists(rows):
+            rivals = self._heaps.get(query, _NO_SCORES)
+            docs, scores = shard.top(lists, weights, self._k, rivals)
+            self._heaps[query] = np.sort(np.append(rivals, scores))[-self._k :]
+            hits.append([np.full(len(docs), query), doc_ids[docs], scores])
+        return pa.table(list(np.hstack(hits)), schema=_HITS)
+
+
+def _weighted_lists(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query that asks for some of the index rows, with those rows and their weights."""
     askers = rows["askers"].combine_chunks()
     lists = pc.list_parent_indices(askers).to_numpy()
     queries, repeats = (field.to_numpy() for field in askers.flatten().flatten())
     weights, by_query = repeats * rows["weight"].to_numpy()[lists], np.argsort(queries)
-    hits = []
     for start, end in pairwise(np.flatnonzero(np.diff(queries[by_query], prepend=-1, append=-1))):
         own = by_query[start:end]
-        docs, scores = searcher.top(lists[own], weights[own], k)
-        hits.append([np.full(len(docs), queries[own[0]]), doc_ids[docs], scores])
-    return pa.table(list(np.hstack(hits)), schema=_HITS)
+        yield queries[own[0]], lists[own], weights[own]
 
 
 class MaxScore:
@@ -182,26 +203,35 @@ class MaxScore:
         self._block_max = bm25.highest_impact(lists.max_count, lists.min_spacing)
         self._list_max = np.maximum.reduceat(self._block_max, lists.first_block[:-1])
 
-    def top(self, lists: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best documents and their scores. A later one loses a tie, so it must do better."""
+    def top(
+        self, lists: np.ndarray, weights: np.ndarray, k: int, rivals: np.ndarray = _NO_SCORES
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best documents and their scores, unless ``k`` others are known to rank higher.
+
+        Within the shard a later document loses a tie, so it must do better. ``rivals`` are scores
+        from other shards, whose ids may be higher, so against them a tie is enough.
+        """
         bounds = weights * self._list_max[lists]
         weakest_first = np.argsort(bounds)
         lists, weights = lists[weakest_first], weights[weakest_first]
         reach = np.cumsum(bounds[weakest_first])
         docs = scores = np.empty(0, np.int64)
-        start, width, to_beat = 0, _FIRST_WINDOW, 0
+        start, to_beat = 0, max(_kth_highest(rivals, k) - 1, 0)
+        # Small windows serve only to find a first score to beat.
+        width = len(self._damping) if to_beat else _FIRST_WINDOW
         while start < len(self._damping) and to_beat < reach[-1]:
             width = min(width, max(_WINDOW_CELLS // len(lists), 1))
             window = range(start, min(start + width, len(self._damping)))
             split = np.searchsorted(reach, to_beat, "right")
             candidates, partial = self._candidates(lists[split:], weights[split:], window)
             # Partial scores can only grow, so k of them already rule out anything lower.
-            to_beat = max(to_beat, _kth_highest(np.append(scores, partial), k) - 1)
+            to_beat = max(to_beat, _kth_highest(np.hstack([rivals, scores, partial]), k) - 1)
             found = self._survivors(lists[:split], weights[:split], candidates, partial, to_beat)
             docs, scores = np.hstack([(docs, scores), found])
             best = np.lexsort((docs, -scores))[:k]
             docs, scores = docs[best], scores[best]
-            start, width, to_beat = window.stop, width * _WINDOW_GROWTH, _kth_highest(scores, k)
+            to_beat = max(_kth_highest(scores, k), _kth_highest(np.append(rivals, scores), k) - 1)
+            start, width = window.stop, width * _WINDOW_GROWTH
         return docs, scores
 
     def _candidates(

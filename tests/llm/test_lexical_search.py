@@ -9,13 +9,13 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import PythonException
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from stocklens.llm import inverted_index, lexical_search
 from stocklens.llm.inverted_index import PostingLists, build_index, index_shard
-from stocklens.llm.lexical_search import Bm25, MaxScore, search_documents, search_index
+from stocklens.llm.lexical_search import Bm25, MaxScore, ShardSearch, search_documents, search_index
 from stocklens.operators import joins
 from stocklens.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -73,6 +73,21 @@ class OneShard:
         return [(self.listing["doc_ids"][doc], score) for doc, score in zip(docs, scores)]
 
 
+def cell_of(shard, docs, weights, group=0):
+    """What a task is given of one shard for a single query with these term weights."""
+    rows = index_shard(shard, pa.table(list(zip(*docs)), ["doc_id", "text"])).to_pylist()
+    request = {"group": group, "askers": [{"query": group, "repeats": 1}]}
+    asked = (row for row in rows if row["doc_ids"] or row["term"] in weights)
+    return pa.Table.from_pylist(
+        [row | request | {"weight": weights.get(row["term"], 0)} for row in asked]
+    )
+
+
+def best_of(hits, k):
+    pairs = [(hit["doc_id"], hit["score"]) for table in hits for hit in table.to_pylist()]
+    return sorted(pairs, key=lambda pair: (-pair[1], pair[0]))[:k]
+
+
 def skewed_texts(rng, n_texts):
     """Texts whose words follow Zipf's law."""
     words, weights = [f"w{n}" for n in range(5000)], np.cumsum(1 / np.arange(1, 5001)).tolist()
@@ -94,6 +109,39 @@ def test_pruning_never_changes_a_ranking(texts, query, k, k1, b):
         assert shard.top(f"a {query}", k) == shard.plain.top(f"a {query}", k)
 
 
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["a", "b", "a b"]) | TEXTS), max_size=30),
+    TEXTS,
+    st.integers(1, 4),
+)
+def test_scores_from_earlier_shards_never_change_a_ranking_or_a_tie(placed, query, k):
+    docs = [(doc_id, f"z {text}") for doc_id, (_, text) in enumerate(placed)]
+    plain, query = BruteForce(docs), f"a {query}"
+    searcher, hits = ShardSearch(plain.bm25, k), []
+    for shard in sorted({shard for shard, _ in placed}):
+        own = [doc for doc, (home, _) in zip(docs, placed) if home == shard]
+        hits.append(searcher.hits(cell_of(shard, own, plain.weights(query))))
+    assert best_of(hits, k) == plain.top(query, k)
+
+
+def test_a_lower_id_in_a_later_shard_wins_a_tie():
+    shards = [[(8, "a"), (9, "b")], [(1, "a"), (2, "b")]]
+    plain = BruteForce(sum(shards, []))
+    searcher = ShardSearch(plain.bm25, 1)
+    hits = [searcher.hits(cell_of(n, docs, plain.weights("a"))) for n, docs in enumerate(shards)]
+    assert [doc_id for doc_id, _ in best_of(hits, 1)] == [1]
+
+
+def test_later_shards_return_only_what_can_still_rank():
+    docs, query = list(enumerate(skewed_texts(random.Random(4), 3000))), "w0 w1 w5 w20 w90"
+    plain = BruteForce(docs)
+    searcher = ShardSearch(plain.bm25, 10)
+    hits = [searcher.hits(cell_of(n, docs[n::30], plain.weights(query))) for n in range(30)]
+    assert best_of(hits, 10) == plain.top(query, 10)
+    assert sum(map(len, hits)) < 30 * 10 / 4
+
+
 def test_postings_survive_compression_and_stay_under_their_block_maxima():
     texts = [*skewed_texts(random.Random(1), 300), *["w0"] * 17_000, "w4999 " * 20_000]
     shard = OneShard(texts)
