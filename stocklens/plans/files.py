@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stocklens.operators import audit, cleaning, loading, report, transfers
 from stocklens.plans.common import DEFAULTS, Outputs, Tables
-from stocklens.scratch import checkpoint
+from stocklens.scratch import checkpoint, materialize
 from stocklens.settings import Settings
 from stocklens.sinks.branches import write_by_folder
 from stocklens.sources.delimited import PARSED_COLUMNS, is_usable, is_well_formed
@@ -82,7 +82,7 @@ def branch_reports(
     """
     outputs = Outputs(spark, output_dir)
     sources = _sound_branches(_files(spark, data_dir, settings), outputs, settings)
-    reports = report.inventory_report(sources, settings, within=["folder"])
+    reports = materialize(report.inventory_report(sources, settings, within=["folder"]))
     write_by_folder(reports, outputs.table("branch_reports"))
     return reports
 

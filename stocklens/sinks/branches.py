@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.filesystem import FileSystem, join_path
 from stocklens.sinks.stored_table import StoredTable
 from stocklens.tuning import shuffle_partitions
 
 ROWS_PER_PIECE = 250_000
 # Accented Portuguese letters and their plain forms.
 _ACCENTED, _PLAIN = "áàâãçéêíóôõúü", "aaaaceeiooouu"
+# What Spark calls the partition of an empty value.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def branch_directory(folder: Column) -> Column:
@@ -27,4 +40,58 @@ def write_by_folder(reports: DataFrame, table: StoredTable) -> None:
     """Store ranked reports partitioned by ``branch``. A large one is written by several tasks."""
     folder, piece = F.col("folder"), F.floor(F.col("position") / ROWS_PER_PIECE)
     pieces = reports.repartition(shuffle_partitions(reports.sparkSession), folder, piece)
-    table.replace(pieces.withColumn("branch", branch_directory(folder)), partition_by=["branch"])
+    rows = pieces.withColumn("branch", branch_directory(folder))
+    table.replace_with(partial(_write_branches, rows), rows.schema)
+
+
+def _write_branches(rows: DataFrame, path: str) -> None:
+    """Write the rows as ``partitionBy("branch")`` lays them out.
+
+    Most reports are a few rows, so the cost is per file. On a mounted disk, Hadoop starts a
+    ``chmod`` process for every directory, file and checksum unless it has its native library, and
+    then moves the directories into place one by one. Arrow does neither. Other stores stay with
+    Spark's writer, which holds their settings and credentials.
+    """
+    files = FileSystem(rows.sparkSession)
+    scheme, _, location = files.qualified(path).partition(":")
+    if scheme == "file":
+        _write_to_mount(rows, location)
+        files.publish(join_path(path, "_SUCCESS"), "")
+    else:
+        rows.write.partitionBy("branch").parquet(path)
+
+
+def _write_to_mount(rows: DataFrame, root: str) -> None:
+    """Each task streams its rows of a branch into one file, a batch at a time.
+
+    A file appears whole and is named by its partition, so a repeated task replaces its own files.
+    The task's functions are nested to travel with the job: executors need no copy of this library.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            branches, report = pc.run_end_encode(batch["branch"]), batch.drop_columns(["branch"])
+            ends = branches.run_ends.to_pylist()
+            for branch, start, end in zip(branches.values.to_pylist(), [0, *ends], ends):
+                yield branch or _UNNAMED, report.slice(start, end - start)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        name = f"part-{task.partitionId():05d}.snappy.parquet"
+        for branch, parts in groupby(runs(batches), key=itemgetter(0)):
+            directory = os.path.join(root, f"branch={branch}")
+            draft = os.path.join(directory, f".{name}.{task.taskAttemptId()}")
+            os.makedirs(directory, exist_ok=True)
+            _, first = next(parts)
+            with (
+                pa.output_stream(draft, compression=None, buffer_size=1 << 16) as stream,
+                pq.ParquetWriter(stream, first.schema, store_schema=False) as writer,
+            ):
+                writer.write_batch(first)
+                for _, part in parts:
+                    writer.write_batch(part)
+            os.replace(draft, os.path.join(directory, name))
+        return iter(())
+
+    written = rows.sortWithinPartitions("branch", "position").mapInArrow(write, "branch string")
+    written.write.format("noop").mode("append").save()

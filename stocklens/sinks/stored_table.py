@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -91,7 +91,11 @@ class StoredTable:
         self, rows: DataFrame, partition_by: Sequence[str] = (), label: str | None = None
     ) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, "full", label, partition_by)
+        self._write(rows.write.partitionBy(*partition_by).parquet, rows.schema, "full", label)
+
+    def replace_with(self, write: Callable[[str], None], schema: StructType) -> None:
+        """Like ``replace``, with the Parquet files that ``write`` puts in a given new folder."""
+        self._write(write, schema, "full", None)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace ``rows``, one per key, writing only those rows."""
@@ -100,10 +104,10 @@ class StoredTable:
         n_live = len(self._live_versions())
         if n_live >= MAX_LIVE_VERSIONS:
             self.replace(self.read())
-        self._write(rows, "changes" if n_live else "full", label)
+        self._write(rows.write.parquet, rows.schema, "changes" if n_live else "full", label)
 
     def _write(
-        self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
+        self, write: Callable[[str], None], schema: StructType, kind: str, label: str | None
     ) -> None:
         number = max((v.number for v in self._versions()[-1:]), default=0) + 1
         name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
@@ -112,8 +116,8 @@ class StoredTable:
         folder = join_path(self.path, name)
         if self._known is not None:
             self._known.append(_Version(number, kind, label, folder))
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        self._files.publish(join_path(folder, SCHEMA_FILE), rows.schema.json())
+        write(folder)
+        self._files.publish(join_path(folder, SCHEMA_FILE), schema.json())
 
     def _versions(self) -> list[_Version]:
         if self._known is not None:
