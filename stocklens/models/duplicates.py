@@ -9,7 +9,6 @@ codes themselves are never evidence, which leaves codes that lost leading zeros
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Mapping, Sequence
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from stocklens.functions.dates import in_period
 from stocklens.functions.numbers import parse_price
 from stocklens.functions.text import normal_name, unaccented, word_stems
-from stocklens.operators.joins import grid_join, lookup, outer_merge, stack
+from stocklens.operators.joins import grid_join, lookup, stack
 from stocklens.operators.similarity import close_texts
 from stocklens.scratch import checkpoint, materialize
 from stocklens.settings import PRODUCT, Period
@@ -193,7 +192,7 @@ def _profiles(descriptions: DataFrame, sales: DataFrame, history: Period) -> Dat
             F.regr_sxx(price, priced_day).alias("day_by_day"),
         )
     )
-    return outer_merge([brands, trade], PRODUCT).fillna({"n_sales": 0})
+    return brands.join(trade, list(PRODUCT), "left").fillna({"n_sales": 0})
 
 
 def _own_names(descriptions: DataFrame) -> DataFrame:
@@ -236,11 +235,12 @@ def _aliased_names(descriptions: DataFrame) -> DataFrame:
     """The stems of each code's ``name``, with itself and every nearly equal name as ``alias``.
 
     The ``distance`` is 0 for names with equal stems, 1 for a typo and 2 if a number differs.
-    ``n_namesakes`` is that of the commoner of the two.
+    ``n_namesakes`` is that of the commoner of the two. Most names are on one code and like no
+    other name. They can bring no two codes together and have no row.
     """
     names = materialize(_own_names(descriptions))
-    spellings = descriptions.select("name", "name").toDF("text", "id").dropna().distinct()
-    close = close_texts(checkpoint(spellings))
+    spellings = descriptions.select(F.col("name").alias("text")).dropna().distinct()
+    close = close_texts(checkpoint(spellings.withColumn("id", F.monotonically_increasing_id())))
     digits_a, digits_b = (F.regexp_replace(text, r"\D", "") for text in ("text_a", "text_b"))
     distance = F.when(digits_a == digits_b, 1).otherwise(2)
     a, b = word_stems(F.col("text_a")), word_stems(F.col("text_b"))
@@ -248,6 +248,9 @@ def _aliased_names(descriptions: DataFrame) -> DataFrame:
     aliases = both_ways.toDF("name", "alias", "distance").where(F.col("name") != F.col("alias"))
     counts = names.select("name", "n_namesakes").distinct().toDF("alias", "of_alias")
     aliases = checkpoint(lookup(checkpoint(aliases.distinct()), counts, ["alias"], "name", "inner"))
+    is_shared, sought = F.col("n_namesakes") > 1, aliases.select("alias").toDF("name").distinct()
+    resembled = names.where(~is_shared).join(sought, "name", "left_semi")
+    names = materialize(stack([names.where(is_shared), resembled]))
     others = grid_join(names, aliases, ["name"], "inner", ("product_code", "alias"))
     own = names.withColumns({"alias": F.col("name"), "distance": F.lit(0)})
     aliased = stack([own, others]).withColumn("n_namesakes", F.greatest("n_namesakes", "of_alias"))
@@ -275,10 +278,10 @@ def _leading_pairs(names: DataFrame, products: DataFrame) -> DataFrame:
     """
     seekers = materialize(_ranked(names, products))
     own = seekers.where("distance = 0")
-    offered = own.select("product", _blocks("name", "first_sale", "last_sale"))
+    offered = _in_blocks(own, "name", "first_sale", "last_sale")
     leaders = offered.groupBy("block").agg(F.min("product").alias("partner"))
-    sought = seekers.select("product", "link", _blocks("alias", "last_sale", "first_sale"))
-    met = lookup(sought, leaders, ["block"], "product", how="inner")
+    sought = _in_blocks(seekers, "alias", "last_sale", "first_sale")
+    met = lookup(sought.select("product", "link", "block"), leaders, ["block"], "product", "inner")
     return _code_pairs(met).withColumn("is_leading", F.lit(True))
 
 
@@ -299,8 +302,8 @@ def _code_pairs(met: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(name: str, *days: str) -> Column:
-    """One ``block`` for the name with or without brand, price band and season of either day.
+def _in_blocks(rows: DataFrame, name: str, *days: str) -> DataFrame:
+    """A row per ``block``: the name with or without brand, price band and season of either day.
 
     Bands and seasons come in two staggered grids, so values that count as equal share one.
     Seeking with the days swapped brings one code's last sale to another's first.
@@ -316,8 +319,11 @@ def _blocks(name: str, *days: str) -> Column:
     seasons = [anything]
     for tag, day in enumerate(days):
         seasons += cells(F.unix_date(day), HANDOVER_DAYS, tag)
-    blocks = (F.xxhash64(name, *traits) for traits in itertools.product(brands, bands, seasons))
-    return F.explode(F.array(*blocks)).alias("block")
+    # One list of all combinations would make a generated method too long for the JVM to compile.
+    traits = {"brand_cell": brands, "price_cell": bands, "season_cell": seasons}
+    for trait, choices in traits.items():
+        rows = rows.withColumn(trait, F.explode(F.array(*choices)))
+    return rows.withColumn("block", F.xxhash64(name, *traits))
 
 
 def _compare(pairs: DataFrame, products: DataFrame) -> DataFrame:

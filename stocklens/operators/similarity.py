@@ -7,6 +7,9 @@ bucket for each such way of leaving out two segments, and only texts in one buck
 Catalogs are repetitive, so a bucket can be crowded: many names agree in just the parts that
 were kept. Its texts then differ only in what was left out, and the same cut is applied to those
 remainders, which halve each time, until every bucket is small. No candidate is ever skipped.
+
+Even small buckets fill up as a catalog grows, mostly with sister products. Each text therefore
+carries a 64-bit tally of its characters, which clears most pairs in the task where they meet.
 """
 
 from __future__ import annotations
@@ -17,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.evaluation import constant, once
-from stocklens.operators.joins import Skew, find_skew, lookup, salted_join, stack
-from stocklens.scratch import Workspace, materialize
+from stocklens.operators.joins import Skew, find_skew, lookup, measured_join, salted_join, stack
+from stocklens.scratch import Workspace, checkpoint, materialize
 from stocklens.tuning import rows_per_task
 
 MAX_EDITS = 2
@@ -52,8 +55,10 @@ def candidate_pairs(texts: DataFrame, bucket_size: int) -> DataFrame:
     """
     extra = F.explode(F.lit(list(range(MAX_EDITS + 1)))).alias("extra")
     anchor_length = F.length("text") + F.col("extra")
-    pending = texts.select("id", "text", extra).select(
+    tallied = texts.select("id", "text", once(_tally(F.col("text"))).alias("tally"))
+    pending = tallied.select("*", extra).select(
         "id",
+        "tally",
         "text",
         anchor_length.alias("anchor_length"),
         anchor_length.cast("long").alias("bucket"),
@@ -62,16 +67,16 @@ def candidate_pairs(texts: DataFrame, bucket_size: int) -> DataFrame:
     found = []
     with Workspace(texts.sparkSession) as work:
         while True:
-            entries = _refile(pending)
+            entries = _refile(checkpoint(pending))
             large = work.table(large_buckets(entries, bucket_size))
-            skew = find_skew(large, ["bucket"], "id", weight="load")
-            crowded = large.where("is_crowded").drop("load")
+            skew = find_skew(large.where("not is_crowded"), ["bucket"], "id", weight="load")
+            crowded = large.where("is_crowded")
             if crowded.isEmpty():
-                return materialize(stack([*found, bucket_mates(entries, skew)]).distinct())
+                return materialize(stack([*found, bucket_mates(entries, skew, "tally")]).distinct())
             is_crowded = F.col("is_crowded").isNotNull()
-            marked = salted_join(entries, crowded, ["bucket"], "left", skew)
+            marked = measured_join(entries, crowded, ["bucket"], "id", weight="load").drop("load")
             marked = work.table(marked.withColumn("text", F.when(is_crowded, F.col("text"))))
-            found.append(bucket_mates(marked.where(~is_crowded), skew))
+            found.append(bucket_mates(marked.where(~is_crowded), skew, "tally"))
             pending = marked.where(is_crowded).drop("is_crowded")
 
 
@@ -88,21 +93,60 @@ def large_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
     return sizes.where(F.col("is_crowded") | (F.col("load") > rows_per_task(entries.sparkSession)))
 
 
-def bucket_mates(entries: DataFrame, skew: Skew) -> DataFrame:
-    """Each entry with each other anchor of its bucket, as ``id_a`` and the larger ``id_b``."""
-    anchors = entries.where("is_anchor").select("bucket", F.col("id").alias("anchor"))
+def bucket_mates(entries: DataFrame, skew: Skew, tally: str | None = None) -> DataFrame:
+    """Each entry with each other anchor of its bucket, as ``id_a`` and the larger ``id_b``.
+
+    Given the column with their ``tally``, pairs that it shows to be too far apart are left out.
+    """
+    bits = F.col(tally) if tally else F.lit(0)
+    seekers = entries.select("bucket", "id", bits.alias("bits"))
+    anchors = entries.where("is_anchor").select(
+        "bucket", F.col("id").alias("anchor"), bits.alias("anchor_bits")
+    )
     # Spark's size estimate ignores that entries were multiplied, so it must not broadcast them.
-    mates = salted_join(entries.select("bucket", "id"), anchors, ["bucket"], "inner", skew, "merge")
-    return mates.where(F.col("id") != F.col("anchor")).select(
+    if skew.hot_keys.isEmpty():
+        mates = seekers.join(anchors.hint("merge"), "bucket")
+    else:
+        mates = salted_join(seekers, anchors, ["bucket"], "inner", skew, "merge")
+    may_be_close = F.bit_count(F.col("bits").bitwiseXOR(F.col("anchor_bits"))) <= 2 * MAX_EDITS
+    return mates.where(may_be_close & (F.col("id") != F.col("anchor"))).select(
         F.least("id", "anchor").alias("id_a"), F.greatest("id", "anchor").alias("id_b")
     )
 
 
+def _tally(text: Column) -> Column:
+    """64 bits, of which every character flips one. An edit thus changes two at most.
+
+    Letters take the lower half, so that they never cancel a digit.
+    """
+
+    def flip(bits: Column, character: Column) -> Column:
+        code = F.ascii(character)
+        place = F.when(code < 64, code).otherwise(code % 32)
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), flip)
+
+
+def _cuts(shortfall: int) -> list[tuple[int, ...]]:
+    """The ways to leave two segments out of a text that is so much shorter than its anchor.
+
+    Each gives the segment bounds of two stretches, then their changes in length. Neighbouring
+    segments are one stretch, since it makes no difference which of them an edit falls in.
+    """
+    cuts, changes = [], [pair for pair in _LENGTH_CHANGES if sum(pair) == -shortfall]
+    for first, second in combinations(range(SEGMENTS), 2):
+        if second == first + 1:
+            cuts.append((first, second + 1, second + 1, second + 1, -shortfall, 0))
+        else:
+            cuts += [(first, first + 1, second, second + 1, *pair) for pair in changes]
+    return cuts
+
+
 def _refile(entries: DataFrame) -> DataFrame:
     """Move entries to finer buckets, named by the kept segments; ``text`` becomes the rest."""
-    left_out = combinations(range(SEGMENTS), 2)
-    cuts = [segments + changes for segments in left_out for changes in _LENGTH_CHANGES]
-    first, second, first_change, second_change = (F.col("cut")[index] for index in range(4))
+    cuts = constant([_cuts(n) for n in range(MAX_EDITS + 1)], "array<array<array<int>>>")
+    *bounds, first_change, second_change = (F.col("cut")[index] for index in range(6))
     text, length = F.col("text"), F.col("anchor_length")
 
     def start_of(segment: Column) -> Column:
@@ -111,19 +155,19 @@ def _refile(entries: DataFrame) -> DataFrame:
     def between(start: Column, end: Column) -> Column:
         return text.substr(start + 1, end - start)
 
-    # Where the two left-out segments begin and end in this entry's own text.
-    a, b = start_of(first), start_of(first + 1) + first_change
-    c, d = start_of(second) + first_change, start_of(second + 1) + first_change + second_change
-    fits = (first_change + second_change == F.length(text) - length) & (a <= b) & (c <= d)
-    kept = [between(F.lit(0), a), between(b, c), between(d, F.length(text))]
+    # Where the two left-out stretches begin and end in this entry's own text.
+    shifts = (0, first_change, first_change, first_change + second_change)
+    a, b, c, d = (start_of(bound) + shift for bound, shift in zip(bounds, shifts))
+    kept = [between(F.lit(0), a), between(b, c), between(d, length + shifts[-1])]
     return (
-        entries.withColumn("cut", F.explode(constant(cuts, "array<array<int>>")))
-        .where(fits)
+        entries.withColumn("cut", F.explode(F.get(cuts, length - F.length(text))))
+        .where((a <= b) & (c <= d))
         .select(
             "id",
+            "tally",
             F.concat(between(a, b), between(c, d)).alias("text"),
             (b - a + d - c - first_change - second_change).alias("anchor_length"),
-            F.xxhash64("bucket", first, second, *kept).alias("bucket"),
+            F.xxhash64("bucket", bounds[0], bounds[-1], *kept).alias("bucket"),
             (F.col("is_anchor") & (first_change == 0) & (second_change == 0)).alias("is_anchor"),
         )
     )

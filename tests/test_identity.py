@@ -55,6 +55,21 @@ def test_names_that_share_most_of_their_text_are_not_all_compared(spark):
     assert candidates.count() < 10 * len(suffixes)
 
 
+def test_sister_products_in_small_buckets_are_cleared_where_they_meet(spark):
+    random = Random(11)
+
+    def word(length: int) -> str:
+        return "".join(random.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=length))
+
+    ranges = [word(30) for _ in range(20)]
+    names = {f"{name} ref {word(5)}" for name in ranges for _ in range(25)}
+    texts = dict(enumerate(sorted(names | {mutate(random, name) for name in sorted(names)[::10]})))
+    candidates = candidate_pairs(frame(spark, "id long, text string", texts.items()), 32).collect()
+    close = {pair[:2] for pair in close_pairs(texts)}
+    assert len(close) > 20 and close <= set(map(tuple, candidates))
+    assert len(candidates) < len(texts)
+
+
 def test_similar_product_names_pairs_codes_by_their_first_name(huge, tmp_path):
     long_name = "nome longo " * 300
     names = {f"SAME{n}": "Luva Azul" for n in range(9)} | {f"NEAR{n}": "luva azu" for n in range(5)}

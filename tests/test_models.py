@@ -300,6 +300,21 @@ def test_a_name_on_thousands_of_codes_gives_few_pairs_per_code(spark, tmp_path):
     assert scored.where("propose_merge").isEmpty()
 
 
+def test_a_name_like_no_other_seeks_no_partner(spark):
+    names = {"A": "luva azul", "B": "azul luva", "C": "gaze 10", "D": "gaze 12", "E": "funil leve"}
+    rows = [(code, name, 1) for code, name in names.items()]
+    descriptions = frame(spark, "product_code string, name string, count long", rows)
+    seekers = duplicates._aliased_names(descriptions).select("product_code", "alias", "distance")
+    assert sorted(seekers.collect()) == [
+        ("A", "azul luva", 0),
+        ("B", "azul luva", 0),
+        ("C", "10 gaze", 0),
+        ("C", "12 gaze", 2),
+        ("D", "10 gaze", 2),
+        ("D", "12 gaze", 0),
+    ]
+
+
 def test_a_placeholder_beside_their_own_names_brings_no_codes_together(spark, tmp_path):
     rng = random.Random(1)
     sales = [
